@@ -155,8 +155,7 @@ def compare_line_keys(modules: Modules) -> DataFrame:
     )
     side = F.col("side")
     per_key = (
-        stack([roster, women])
-        .where(has_whole_key())
+        stack([roster.where(has_whole_key()), women])
         .groupBy(*PERSON_KEY, "level")
         .agg(F.count_if(side == "wm").alias("women"), *[F.bool_or(side == n).alias(n) for n in lines])
         .groupBy(*PERSON_KEY)

@@ -4,3 +4,20 @@ Each is a function of a session and that folder (see `doorstep.sources.tables`)
 DataFrame. One that also writes files takes `output`, and otherwise writes to a new folder under
 `spark.checkpoint.dir`. The `sql` package states the same results in plain SQL, for the tests.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from doorstep.queries import citations, coverage, downloads, estimates, people, quality, variables
+
+
+def by_name() -> dict[str, Callable[..., DataFrame]]:
+    """All queries, for choosing one from the command line."""
+    return {
+        name: function
+        for module in (citations, coverage, downloads, estimates, people, quality, variables)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -2,13 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
-_READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "mode": "FAILFAST"}
+_READ_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "multiLine": True,
+    "mode": "FAILFAST",
+    "enforceSchema": False,
+    "recursiveFileLookup": True,
+}
 _WRITE_OPTIONS = {
     "header": True,
     "escape": '"',
@@ -27,14 +34,19 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: str) -> DataFra
     stays text. A header that lacks a declared column is refused at once if it is the first one
     read; a later file whose header differs from the first fails the job that reads it.
     """
-    declared = StructType.fromDDL(schema)
-    reader = spark.read.options(**_READ_OPTIONS, enforceSchema=False, recursiveFileLookup=True)
-    text = reader.csv(path)
-    header = {name.lower() for name in text.columns}
+    declared, header = StructType.fromDDL(schema), read_header(spark, path)
     lacking = [name for name in declared.names if name.lower() not in header]
     if lacking:
         raise ValueError(f"the CSV header in {path} lacks {', '.join(lacking)}")
-    return text.select(*[text[f.name].cast(f.dataType).alias(f.name) for f in declared])
+    as_text = StructType([StructField(name, StringType()) for name in header])
+    typed = [F.col(field.name).cast(field.dataType).alias(field.name) for field in declared]
+    return _reader(spark).schema(as_text).csv(path).select(typed)
+
+
+def read_header(spark: SparkSession, path: str | list[str]) -> list[str]:
+    """The lower-case column names of the first file; empty text for a column without a name."""
+    names = _reader(spark).csv(path).columns
+    return ["" if name == f"_c{n}" else name.lower() for n, name in enumerate(names)]
 
 
 def write_csv(rows: DataFrame, path: str, byte_order_mark: bool = False) -> None:
@@ -56,8 +68,7 @@ def write_csv_per_survey(
 
 def read_csv_per_survey(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read back what `write_csv_per_survey` made of rows with this schema."""
-    reader = spark.read.options(**_READ_OPTIONS, enforceSchema=False, recursiveFileLookup=True)
-    return reader.schema(schema).csv(path)
+    return _reader(spark).schema(schema).csv(path)
 
 
 def csv_writer(rows: DataFrame, byte_order_mark: bool = False) -> DataFrameWriter:
@@ -66,3 +77,7 @@ def csv_writer(rows: DataFrame, byte_order_mark: bool = False) -> DataFrameWrite
         # The first header name opens each file, so the mark can ride in front of it.
         rows = rows.withColumnRenamed(rows.columns[0], BYTE_ORDER_MARK + rows.columns[0])
     return rows.write.mode("overwrite").options(**_WRITE_OPTIONS)
+
+
+def _reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.options(**_READ_OPTIONS)

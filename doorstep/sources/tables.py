@@ -4,9 +4,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from doorstep.sources.csv_files import read_csv
+from doorstep.sources.csv_files import read_csv, read_header
 
 
 def _records(lines: str, variables: str) -> str:
@@ -62,11 +63,20 @@ def read_table(spark: SparkSession, path: str, name: str, only: Sequence[str] =
     schema = SCHEMAS[name]
     if only:
         schema = StructType([StructType.fromDDL(schema)[column] for column in only]).toDDL()
-    if path.rstrip("/").endswith(".parquet"):
+    if _is_parquet(path):
         return spark.read.schema(schema).parquet(path)
     return read_csv(spark, path, schema)
 
 
+def read_download_list(spark: SparkSession, path: str) -> DataFrame:
+    """Read a list of surveys to fetch. One without `line_no`, such as a manifest, is numbered."""
+    columns = ["iso", "round", "year", "link"]
+    if _is_parquet(path) or "line_no" in read_header(spark, path):
+        return read_table(spark, path, "download_list", only=["line_no", *columns])
+    lines = read_table(spark, path, "download_list", only=columns)
+    return lines.withColumn("line_no", F.monotonically_increasing_id())
+
+
 @dataclass(frozen=True)
 class Tables:
     """A folder that holds each table as `<name>.parquet`. `tables["roster"]` reads one."""
@@ -82,3 +92,7 @@ def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Write `rows` as Parquet in place of an earlier run's, and return them as stored."""
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _is_parquet(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
