@@ -1,0 +1,67 @@
+"""The session and the table folders that the tests share."""
+
+import os
+from pathlib import Path
+
+import pytest
+
+from doorstep.session import build_session
+from tests.support.awkward import awkward_tables
+from tests.support.builders import read_rows, write_tables, write_tree
+
+# Folders under TEST_DATA_DIR to compare on as well, such as "sf0.01,sf0.1".
+FURTHER_TABLES = os.environ.get("TEST_TABLES", "").replace(",", " ").split()
+
+
+@pytest.fixture(scope="session")
+def spark():
+    settings = {
+        "spark.master": "local[4]",
+        "spark.driver.memory": "4g",
+        "spark.sql.shuffle.partitions": "4",
+        "spark.ui.showConsoleProgress": "false",
+        # Far from UTC, to show that no result depends on the session's zone.
+        "spark.sql.session.timeZone": "Pacific/Auckland",
+    }
+    session = build_session("doorstep-tests", settings)
+    session.sparkContext.setLogLevel("OFF")
+    return session
+
+
+@pytest.fixture
+def configure(spark):
+    """Change session settings for one test."""
+    changed = []
+
+    def apply(settings):
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+            changed.append(key)
+
+    yield apply
+    for key in changed:
+        spark.conf.unset(key)
+
+
+@pytest.fixture(scope="session")
+def data_root():
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture(scope="session", params=["awkward", *FURTHER_TABLES])
+def data_dir(request):
+    if request.param == "awkward":
+        return request.getfixturevalue("awkward_dir")
+    return str(request.getfixturevalue("data_root") / request.param)
+
+
+@pytest.fixture(scope="session")
+def download_tree(data_dir, tmp_path_factory):
+    """The rows of `survey_files` laid out as files. Tests must not change them."""
+    files = {row["file_path"]: row["body"] for row in read_rows(data_dir, "survey_files")}
+    return write_tree(tmp_path_factory.mktemp("tree"), files)
