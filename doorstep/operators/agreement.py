@@ -116,12 +116,15 @@ def shared_column_conflicts(
     modules: Modules, variables: Sequence[str] = (*SHARED_VARIABLES, "ed4a")
 ) -> DataFrame:
     """Per survey and variable held by both roster and women, how the two copies compare."""
-    decoded = stack(
-        modules.codebook.decode(modules.records[module], variables).select(
+    records = modules.on_all_cores().records
+    roster, women = (
+        modules.codebook.decode(records[module], variables).select(
             *PERSON_KEY, F.lit(module == "hl").alias("on_roster"), *variables
         )
         for module in ("hl", "wm")
     )
+    interviewed = modules.records["wm"].select(*PERSON_KEY).distinct().hint("merge")
+    decoded = stack([join_null_safe(roster, interviewed, PERSON_KEY, "left_semi"), women])
     on_roster, filled = F.col("on_roster"), F.isnotnull("answer")
     per_key = (
         decoded.unpivot([*PERSON_KEY, "on_roster"], list(variables), "var", "answer")

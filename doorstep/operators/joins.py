@@ -20,6 +20,7 @@ DEFAULT_BROADCAST_BYTES = 64 << 20
 ROWS_PER_CELL = 1_000_000
 MAX_SLICES = 100_000
 MAX_HOT_KEYS = 1_000
+_DRAWS_PER_SLICE = 5
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
@@ -62,13 +63,18 @@ def find_hot_keys(
     """Plan `join_in_slices`: the keys that need splitting, with their `slices` in each table.
 
     Slices are so small that one of each table together yield about `rows_per_cell` rows at most.
-    Only key columns are read. The plan names at most `MAX_HOT_KEYS` keys, the largest, which makes
-    it safe to broadcast. Any other key holds under a thousandth of the rows and is joined whole.
+    Key sizes are estimated from a random draw, as Spark does for range partitions; the plan only
+    decides where rows are joined, never which. It names at most `MAX_HOT_KEYS` keys, the largest,
+    so it is safe to broadcast. Any other key holds under a thousandth of the rows.
     """
     sides = range(len(tables))
     rows_per_slice = round(rows_per_cell ** (1 / len(tables)))
-    tagged = stack(table.select(*keys, F.lit(n).alias("side")) for n, table in enumerate(tables))
-    needed = [F.ceil(F.count_if(F.col("side") == n) / rows_per_slice) for n in sides]
+    draws_per_slice = min(_DRAWS_PER_SLICE, rows_per_slice)
+    tagged = stack(
+        table.select(*keys, F.lit(n).alias("side")).sample(draws_per_slice / rows_per_slice, seed=n)
+        for n, table in enumerate(tables)
+    )
+    needed = [F.ceil(F.count_if(F.col("side") == n) / draws_per_slice) for n in sides]
     slices = F.array(*[F.greatest(F.lit(1), F.least(n, F.lit(MAX_SLICES))) for n in needed])
     return (
         tagged.groupBy(*keys)

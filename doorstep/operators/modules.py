@@ -1,7 +1,7 @@
 """The questionnaire modules of all surveys, as the person-level operators take them."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +12,7 @@ from doorstep.functions.text import recode
 from doorstep.operators.codebook import Codebook, read_with_entries
 from doorstep.operators.joins import stack
 from doorstep.programme import MERGED_ROUNDS, QUESTIONS, is_weight
+from doorstep.session import use_all_cores
 from doorstep.sources.tables import Tables
 
 
@@ -34,6 +35,10 @@ class Modules:
         records = {"hl": roster, "mn": tables["men"], "wm": tables["women"]}
         return cls(records, Codebook(tables["module_variables"]))
 
+    def on_all_cores(self) -> Self:
+        """The same records, spread out first if they lie in too few splits to decode quickly."""
+        return replace(self, records={m: use_all_cores(rows) for m, rows in self.records.items()})
+
     def answer_variables(self, module: str) -> list[str]:
         """The columns of a module that hold answer codes, as opposed to ids, keys and weights."""
         columns = self.records[module].dtypes

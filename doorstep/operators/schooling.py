@@ -25,9 +25,8 @@ def school_attendance_rates(modules: Modules) -> DataFrame:
         & is_usable_weight("hhweight")
     )
     is_known = attends | (F.col("in_school") == NO) | (F.col("ever") == NO)
-    children = modules.answers(
-        "hl", codes=["hl4", "hl6", "hh6", "ever", "in_school"], where=is_child & is_known
-    )
+    asked = ["hl4", "hl6", "hh6", "ever", "in_school"]
+    children = modules.answers("hl", codes=asked, where=is_child).where(is_known)
     return children.groupBy(
         "survey",
         recode(F.col("hl4"), _SEXES).alias("sex"),

@@ -64,7 +64,7 @@ class SurveyWarehouse:
         self.unreadable_files.upsert(files.unreadable())
 
         merge = merge_of_files(files, extra)
-        people = materialise(merge.people())
+        people = merge.people()
         self.collection.replace(people, merge.dictionary())
         write_dictionary(self.collection.dictionary(), self._output)
 

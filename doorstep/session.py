@@ -2,9 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -54,14 +57,46 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialise_wide(rows: DataFrame) -> DataFrame:
+    """Like `materialise`, but as Parquet, so that later steps read only the columns they need."""
+    spark = rows.sparkSession
+    path = new_folder(spark, "rows")
+    # Code generated for many columns can outgrow what the JVM compiles, and then runs interpreted.
+    with unless_set(spark, "spark.sql.codegen.hugeMethodLimit", 8000):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def unless_set(spark: SparkSession, key: str, value: int) -> Iterator[None]:
+    """Give a tuning setting a value for the length of a block, if the user has not chosen one."""
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at once, so that small jobs fill the gaps of large ones."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in started]
+
+
 def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan of few splits before costly per-row work. Large inputs pass unshuffled."""
+    """Spread a scan of few splits by its first column, an id. Large inputs pass unshuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    few_splits = 2 * scan.rdd.getNumPartitions() <= cores
+    return scan.repartition(cores, scan.columns[0]) if few_splits else scan
 
 
-def spread(rows: DataFrame, *columns: str) -> DataFrame:
+def spread(rows: DataFrame, *columns: Column | str) -> DataFrame:
     """Shuffle rows that are small but costly into tasks that Spark will not merge by their size."""
     spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartition(max(partitions, spark.sparkContext.defaultParallelism), *columns)

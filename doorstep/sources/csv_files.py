@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSessio
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from doorstep.session import unless_set
+
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 _READ_OPTIONS = {
@@ -68,7 +70,10 @@ def write_csv_per_survey(
 
 def read_csv_per_survey(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read back what `write_csv_per_survey` made of rows with this schema."""
-    return _reader(spark).schema(schema).csv(path)
+    # By default Spark would list the folders with a task for each survey.
+    tasks = spark.sparkContext.defaultParallelism
+    with unless_set(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks):
+        return _reader(spark).schema(schema).csv(path)
 
 
 def csv_writer(rows: DataFrame, byte_order_mark: bool = False) -> DataFrameWriter:

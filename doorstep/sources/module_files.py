@@ -162,7 +162,7 @@ class ModuleFiles:
 
 def _numbers(name: str) -> Column:
     """One variable's values in a run. An absent one is empty, which zips as nulls."""
-    return F.coalesce(F.col("numbers")[name], F.array().cast("array<double>")).alias(name)
+    return F.expr(f"coalesce(numbers.`{name}`, array()) AS `{name}`")
 
 
 def _keys() -> list[Column]:

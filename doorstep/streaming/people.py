@@ -45,7 +45,7 @@ def maintain_person_collection(
         if not touched.isEmpty():
             rows = _of_surveys(decoded.read(before=batch_no + 1), touched)
             merge = merge_of_files(ModuleFiles(materialise(rows)), extra)
-            collection.replace(materialise(merge.people()), merge.dictionary())
+            collection.replace(merge.people(), merge.dictionary())
 
     writer = find_module_files(files, MERGED_ROUNDS).writeStream.foreachBatch(update)
     run({"collection": writer}, output, every)
