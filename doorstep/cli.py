@@ -59,7 +59,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command and show the first rows of its result."""
     options = vars(_parser().parse_args(arguments))
     run, programme = options.pop("run"), options.pop("programme")
-    spark = build_session(f"doorstep {run.__name__}", {NAME_SETTING: programme} if programme else {})
+    spark = build_session(
+        f"doorstep {run.__name__}", {NAME_SETTING: programme} if programme else {}
+    )
     run(spark, **options).show(truncate=40)
 
 
@@ -72,8 +74,12 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for option in list(inspect.signature(run).parameters.values())[1:]:
-            given = {"required": True} if option.default is option.empty else {"default": option.default}
-            command.add_argument("--" + option.name.replace("_", "-"), **given, **_OPTIONS[option.name])
+            given = {"required": True} if option.default is option.empty else {
+                "default": option.default
+            }
+            command.add_argument(
+                "--" + option.name.replace("_", "-"), **given, **_OPTIONS[option.name]
+            )
     return parser
 
 

@@ -34,8 +34,8 @@ def answer_text(value: str, entry: str) -> Column:
     Whole numbers, which nearly all codes are, bypass the much slower number formatter.
     """
     code = f"double(`{value}`)"
-    digits = f"if({code} = floor({code}), concat(floor({code}), '.0'), format_number({code}, '0.0'))"
-    text = f"coalesce(`{entry}`.labels[{code}], {digits})"
+    whole, other = f"concat(floor({code}), '.0')", f"format_number({code}, '0.0')"
+    text = f"coalesce(`{entry}`.labels[{code}], if({code} = floor({code}), {whole}, {other}))"
     return F.expr(f"if({_is_no_answer(value, entry)}, NULL, {text})")
 
 

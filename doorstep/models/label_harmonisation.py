@@ -35,9 +35,13 @@ def harmonise_labels(codebook: Codebook, min_support: float = 0.5) -> DataFrame:
         F.sort_array("value_labels")["label"].alias("labels"),
     ).agg(F.count("*").alias("variables"))
     uses = materialise(
-        lists.withColumns({"wordings": F.transform("labels", plain_words), "choices": F.size("labels")})
+        lists.withColumns(
+            {"wordings": F.transform("labels", plain_words), "choices": F.size("labels")}
+        )
         .select("*", F.posexplode("labels").alias("place", "label"))
-        .select(*_SLOT, "label", F.get("wordings", "place").alias("wording"), "wordings", "variables")
+        .select(
+            *_SLOT, "label", F.get("wordings", "place").alias("wording"), "wordings", "variables"
+        )
     )
     links = materialise(_link_wordings(uses, min_support))
     ends = follow_chains(links).join(links, "start").withColumnRenamed("start", "wording")
@@ -52,7 +56,7 @@ def harmonise_labels(codebook: Codebook, min_support: float = 0.5) -> DataFrame:
 
 
 def with_record_counts(categories: DataFrame, modules: Modules) -> DataFrame:
-    """Add the number of stored `answers` that bear each label, to show what a wrong link would cost."""
+    """Add the number of stored `answers` that bear each label: the cost of a wrong link."""
     used = code_counts(modules).groupBy(F.col("entry.labels")[F.col("code")].alias("label"))
     counted = categories.join(used.agg(F.sum("records").alias("answers")), "label", "left")
     return counted.fillna(0, "answers")

@@ -28,7 +28,9 @@ def fit_per_survey(respondents: DataFrame) -> DataFrame:
         )
         .agg(F.count("*").alias("respondents"), F.count_if("literate").alias("literate"))
     )
-    schema = ", ".join(["survey string", "respondents bigint", *(f"{name} double" for name in _ODDS)])
+    schema = ", ".join(
+        ["survey string", "respondents bigint", *(f"{name} double" for name in _ODDS)]
+    )
     return cells.groupBy("survey").applyInArrow(_fit_survey, schema)
 
 
@@ -36,7 +38,9 @@ def _fit_survey(cells: pa.Table) -> pa.Table:
     design = np.column_stack([np.ones(len(cells)), *(cells[term].to_numpy() for term in _TERMS)])
     trials = cells["respondents"].to_numpy()
     odds = np.exp(_solve(design, trials, cells["literate"].to_numpy()))
-    row = {"survey": cells["survey"][0].as_py(), "respondents": trials.sum(), **dict(zip(_ODDS, odds))}
+    row = {
+        "survey": cells["survey"][0].as_py(), "respondents": trials.sum(), **dict(zip(_ODDS, odds))
+    }
     return pa.Table.from_pylist([row])
 
 

@@ -19,15 +19,13 @@ from pyspark.sql import functions as F
 
 from doorstep.functions.text import plain_words
 from doorstep.models.holdout import is_held_out
-from doorstep.operators.joins import join_null_safe, stack
+from doorstep.operators.joins import find_hot_keys, join_in_slices, join_null_safe, stack
 from doorstep.operators.modules import Modules
 from doorstep.operators.numbering import number_rows
-from doorstep.programme import FEMALE, HOUSEHOLD_KEY, INTERVIEW_AGES, MALE
+from doorstep.programme import FEMALE, HOUSEHOLD_KEY, INTERVIEW_AGES, MALE, OLDEST_AGE
 from doorstep.session import materialise
 
 MAX_AGE_GAP = 2
-# Higher age codes stand for "not known" or "no answer", even where a file does not declare so.
-OLDEST_AGE = 95
 # The score of a pattern without training pairs, such as that of a woman who answered nothing.
 PRIOR_SCORE = 0.1
 
@@ -40,6 +38,7 @@ _SEATS_PER_RUN = 10_000
 
 def link_respondents(modules: Modules, min_score: float = 0.02) -> DataFrame:
     """Give each women's record the `roster_record_id` judged to be hers and a `score`, or nulls."""
+    modules = modules.on_all_cores()
     women = materialise(_describe(modules, "wm", line="ln"))
     roster = materialise(_describe(modules, "hl", line="hl7"))
     known = materialise(_known_pairs(women, roster))
@@ -55,7 +54,9 @@ def link_respondents(modules: Modules, min_score: float = 0.02) -> DataFrame:
     profile = [*HOUSEHOLD_KEY, "module", *_ANSWERS]
     seats = number_rows(linkable.drop("line"), [*profile, "record_id"])
     profiles = seats.groupBy(profile).agg(
-        F.min("row_no").alias("seat"), F.count("*").alias("seats"), F.count("trains").alias("trains")
+        F.min("row_no").alias("seat"),
+        F.count("*").alias("seats"),
+        F.count("trains").alias("trains"),
     )
     scored = _with_scores(materialise(_candidates(profiles)), known)
 
@@ -89,13 +90,14 @@ def _describe(modules: Modules, module: str, line: str) -> DataFrame:
 def _known_pairs(women: DataFrame, roster: DataFrame) -> DataFrame:
     """The patterns of the training women and the one roster row that bears their line."""
     key = [*HOUSEHOLD_KEY, "line"]
-    training = women.where(F.col("age").between(*INTERVIEW_AGES) & ~is_held_out())
-    sole_bearers = (
-        roster.groupBy(key)
-        .agg(F.count("*").alias("rows"), *[F.max(name).alias(f"roster_{name}") for name in _ANSWERS])
-        .where(F.col("rows") == 1)
+    is_training = F.col("age").between(*INTERVIEW_AGES) & ~is_held_out()
+    training = women.where(is_training).dropna(subset=key)
+    answers = [F.max(name).alias(f"roster_{name}") for name in _ANSWERS]
+    bearers = roster.groupBy(key).agg(
+        F.count("*").alias("bearers"), F.max("record_id").alias("roster_id"), *answers
     )
-    pairs = join_null_safe(training.dropna(subset=key), sole_bearers.hint("merge"), key, "inner")
+    tables = {"record_id": training, "roster_id": bearers.where("bearers = 1")}
+    pairs = join_in_slices(tables, key, "inner", find_hot_keys([training, None], key))
     return _with_pattern(pairs).select("record_id", *_PATTERN)
 
 
@@ -136,7 +138,9 @@ def _with_pattern(pairs: DataFrame) -> DataFrame:
 def _with_scores(candidates: DataFrame, known: DataFrame) -> DataFrame:
     possible = candidates.withColumn("possible", F.col("trains") * F.col("roster_seats"))
     share = (F.count("record_id") + PRIOR_SCORE) / (F.zeroifnull(F.sum("possible")) + 1)
-    scores = stack([possible, known]).groupBy(_PATTERN).agg(F.least(share, F.lit(1.0)).alias("score"))
+    scores = stack([possible, known]).groupBy(_PATTERN).agg(
+        F.least(share, F.lit(1.0)).alias("score")
+    )
     # The parts of a pattern allow about ten thousand of them, whatever the size of the data.
     return join_null_safe(candidates, F.broadcast(scores), _PATTERN, "inner")
 

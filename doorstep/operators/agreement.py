@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from doorstep.functions.totals import sum_if
 from doorstep.operators.joins import join_null_safe, stack
 from doorstep.operators.modules import Modules, has_whole_key
 from doorstep.programme import PERSON_KEY, SHARED_VARIABLES
@@ -53,9 +54,9 @@ def disagreement_rates(modules: Modules, items: Sequence[str] = ("ever", "level"
         .groupBy("survey", "module", "item")
         .agg(
             F.sum("pairs").alias("compared"),
-            _sum_if(unpaired, "pairs").alias("no_roster_row"),
-            _sum_if(~unpaired & F.isnull("on_roster"), "pairs").alias("roster_blank"),
-            _sum_if(F.col("own") != F.col("on_roster"), "pairs").alias("different"),
+            sum_if(unpaired, "pairs").alias("no_roster_row"),
+            sum_if(~unpaired & F.isnull("on_roster"), "pairs").alias("roster_blank"),
+            sum_if(F.col("own") != F.col("on_roster"), "pairs").alias("different"),
         )
         .withColumn("rate", failing / F.col("compared"))
     )
@@ -69,11 +70,11 @@ def level_agreement(modules: Modules) -> DataFrame:
     equal = F.col("ed4a") == F.col("wb4")
     totals = table.groupBy("survey").agg(
         F.sum("pairs").alias("pairs"),
-        _sum_if(equal, "pairs").alias("agreeing"),
+        sum_if(equal, "pairs").alias("agreeing"),
         F.min(F.when(~equal, F.struct(-F.col("pairs"), "ed4a", "wb4"))).alias("confused"),
     )
     margins = table.unpivot(["survey", "pairs"], ["ed4a", "wb4"], "side", "level")
-    ed4a, wb4 = (_exact(_sum_if(F.col("side") == side, "pairs")) for side in ("ed4a", "wb4"))
+    ed4a, wb4 = (_exact(sum_if(F.col("side") == side, "pairs")) for side in ("ed4a", "wb4"))
     chance = (
         margins.groupBy("survey", "level")
         .agg((ed4a * wb4).alias("by_chance"))
@@ -102,7 +103,7 @@ def interviewer_disagreement(modules: Modules, top: int = 3, min_pairs: int = 10
         .groupBy("survey", F.col("hh3").alias("interviewer"))
         .agg(
             F.sum("pairs").alias("pairs"),
-            _sum_if(F.col("ed4a") != F.col("wb4"), "pairs").alias("disagreeing"),
+            sum_if(F.col("ed4a") != F.col("wb4"), "pairs").alias("disagreeing"),
         )
         .where(F.col("pairs") >= min_pairs)
         .withColumn("rate", F.col("disagreeing") / F.col("pairs"))
@@ -118,23 +119,23 @@ def shared_column_conflicts(
     """Per survey and variable held by both roster and women, how the two copies compare."""
     records = modules.on_all_cores().records
     roster, women = (
-        modules.codebook.decode(records[module], variables).select(
-            *PERSON_KEY, F.lit(module == "hl").alias("on_roster"), *variables
-        )
-        for module in ("hl", "wm")
+        modules.codebook.decode(records[module], variables)
+        .groupBy(*PERSON_KEY, *variables)
+        .agg(F.count("*").alias(side))
+        for module, side in (("hl", "roster"), ("wm", "women"))
     )
     interviewed = modules.records["wm"].select(*PERSON_KEY).distinct().hint("merge")
-    decoded = stack([join_null_safe(roster, interviewed, PERSON_KEY, "left_semi"), women])
-    on_roster, filled = F.col("on_roster"), F.isnotnull("answer")
+    filled = F.isnotnull("answer")
     per_key = (
-        decoded.unpivot([*PERSON_KEY, "on_roster"], list(variables), "var", "answer")
+        stack([join_null_safe(roster, interviewed, PERSON_KEY, "left_semi"), women])
+        .unpivot([*PERSON_KEY, "roster", "women"], list(variables), "var", "answer")
         .groupBy(*PERSON_KEY, "var", "answer")
-        .agg(F.count_if(on_roster).alias("roster"), F.count_if(~on_roster).alias("women"))
+        .agg(*[F.zeroifnull(F.sum(side)).alias(side) for side in ("roster", "women")])
         .groupBy(*PERSON_KEY, "var")
         .agg(
-            _sum_if(filled, F.col("roster") * F.col("women")).alias("same"),
-            *[_sum_if(filled, side).alias(f"{side}_filled") for side in ("roster", "women")],
-            *[_sum_if(~filled, side).alias(f"{side}_blank") for side in ("roster", "women")],
+            sum_if(filled, F.col("roster") * F.col("women")).alias("same"),
+            *[sum_if(filled, side).alias(f"{side}_filled") for side in ("roster", "women")],
+            *[sum_if(~filled, side).alias(f"{side}_blank") for side in ("roster", "women")],
         )
         .where("roster_filled + roster_blank > 0 AND women_filled + women_blank > 0")
     )
@@ -160,12 +161,14 @@ def compare_line_keys(modules: Modules) -> DataFrame:
     per_key = (
         stack([roster.where(has_whole_key()), women])
         .groupBy(*PERSON_KEY, "level")
-        .agg(F.count_if(side == "wm").alias("women"), *[F.bool_or(side == n).alias(n) for n in lines])
+        .agg(
+            F.count_if(side == "wm").alias("women"), *[F.bool_or(side == n).alias(n) for n in lines]
+        )
         .groupBy(*PERSON_KEY)
         .agg(
             F.sum("women").alias("women"),
             *[F.bool_or(n).alias(n) for n in lines],
-            *[_sum_if(F.col(n) & F.isnotnull("level"), "women").alias(f"same_{n}") for n in lines],
+            *[sum_if(F.col(n) & F.isnotnull("level"), "women").alias(f"same_{n}") for n in lines],
         )
     )
     better = F.when(F.col("agreeing_hl7") > F.col("agreeing_hl1"), "HL7").otherwise("HL1")
@@ -174,7 +177,7 @@ def compare_line_keys(modules: Modules) -> DataFrame:
         .groupBy("survey")
         .agg(
             F.sum("women").alias("women_rows"),
-            *[_sum_if(F.col(n), "women").alias(f"matched_{n}") for n in lines],
+            *[sum_if(F.col(n), "women").alias(f"matched_{n}") for n in lines],
             *[F.sum(f"same_{n}").alias(f"agreeing_{n}") for n in lines],
         )
         .withColumn("better_key", better)
@@ -192,10 +195,5 @@ def _level_pairs(modules: Modules, women_codes: Sequence[str] = ()) -> DataFrame
     )
 
 
-def _sum_if(condition: Column, value: Column | str) -> Column:
-    value = F.col(value) if isinstance(value, str) else value
-    return F.sum(F.when(condition, value).otherwise(0))
-
-
 def _exact(count: Column) -> Column:
     return count.cast("decimal(19, 0)")

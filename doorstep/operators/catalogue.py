@@ -20,11 +20,15 @@ def is_available() -> Column:
 
 def available_surveys(catalogue: DataFrame, links: DataFrame, countries: Countries) -> DataFrame:
     """The downloadable rows, once per link or with a null `link`, with standard names and `iso`."""
-    sides = [
-        materialise(side.withColumn("record_id", F.monotonically_increasing_id()))
-        for side in (catalogue.where(is_available()), links.select(*LISTING_KEY, "link"))
-    ]
-    linked = join_in_slices(sides, LISTING_KEY, "left", find_hot_keys(sides, LISTING_KEY))
+    sides = {
+        "row_id": catalogue.where(is_available()), "link_id": links.select(*LISTING_KEY, "link")
+    }
+    sides = {
+        row_id: materialise(rows.withColumn(row_id, F.monotonically_increasing_id()))
+        for row_id, rows in sides.items()
+    }
+    hot_keys = find_hot_keys(list(sides.values()), LISTING_KEY)
+    linked = join_in_slices(sides, LISTING_KEY, "left", hot_keys)
     return countries.standardise(linked, CATALOGUE).select("iso", *catalogue.columns, "link")
 
 

@@ -65,12 +65,15 @@ SCHOOL_LEVEL = Comparison(5, "ed4a", "wb4", roster_context=["ed3"], women_contex
 EVER_IN_SCHOOL = Comparison(5, "ed3", "wb3", roster_line="hl7")
 
 
-def survey_status(variables: DataFrame, round_no: int, required: Mapping[str, str]) -> DataFrame:
-    """Say which surveys of a round can be `checked`, given a required variable per module.
+def survey_status(
+    variables: DataFrame, comparison: Comparison, required: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Say for each survey of the comparison's round whether it can be `checked`.
 
-    `variables` has `survey`, `module` and `name`. The other values of `status` are
-    `missing_module` and `missing_variable`.
+    It needs one variable in each module of `required`, by default the compared ones; otherwise its
+    `status` is `missing_module` or `missing_variable`. `variables` has `survey`, `module`, `name`.
     """
+    required = required or comparison.compared
     module, name = F.col("module"), F.col("name")
     has_modules = [F.count_if(module == m) > 0 for m in required]
     has_variables = [F.count_if((module == m) & (name == v)) > 0 for m, v in required.items()]
@@ -79,7 +82,8 @@ def survey_status(variables: DataFrame, round_no: int, required: Mapping[str, st
         .when(F.array_contains(F.array(has_variables), False), "missing_variable")
         .otherwise(CHECKED)
     )
-    return variables.where(round_number() == round_no).groupBy("survey").agg(status.alias("status"))
+    surveys = variables.where(round_number() == comparison.round_no).groupBy("survey")
+    return surveys.agg(status.alias("status"))
 
 
 def disagreements(modules: Modules, comparison: Comparison, status: DataFrame) -> DataFrame:
@@ -91,12 +95,15 @@ def disagreements(modules: Modules, comparison: Comparison, status: DataFrame) -
     checked = as_lookup(status.where(F.col("status") == CHECKED))
     sides = _sides(modules, comparison)
     women, roster = (
-        _labelled(modules, comparison, module, join_null_safe(rows, checked, ["survey"], "left_semi"))
+        _labelled(
+            modules, comparison, module, join_null_safe(rows, checked, ["survey"], "left_semi")
+        )
         for module, rows in sides.items()
     )
     on_roster, own = (F.col(comparison.column(*pair)) for pair in comparison.compared.items())
     hot_keys = find_hot_keys(list(sides.values()), PERSON_KEY)
-    pairs = join_in_slices([women.where(own.isNotNull()), roster], PERSON_KEY, "left", hot_keys)
+    tables = {"woman_record_id": women.where(own.isNotNull()), "roster_record_id": roster}
+    pairs = join_in_slices(tables, PERSON_KEY, "left", hot_keys)
     return pairs.where(~own.eqNullSafe(on_roster)).select(
         "woman_record_id",
         "roster_record_id",
@@ -150,23 +157,21 @@ def respondents_with_roster(
         for module in ("wm", "mn")
     )
     roster = modules.records["hl"]
-    matches = roster.groupBy(*PERSON_KEY).agg(F.count("*").alias("roster_matches"))
-    tables = [
-        join_null_safe(respondents, matches.hint("merge"), PERSON_KEY, "left").withColumn(
-            "own_id", F.col("record_id")
-        ),
-        modules.codebook.decode(roster, variables).select(
-            "record_id", F.col("record_id").alias("roster_record_id"), *PERSON_KEY, *variables
+    repeated = roster.groupBy(*PERSON_KEY).count().where(F.col("count") > 1)
+    tables = {
+        "record_id": join_null_safe(respondents, as_lookup(repeated), PERSON_KEY, "left"),
+        "roster_record_id": modules.codebook.decode(roster, variables).select(
+            F.col("record_id").alias("roster_record_id"), *PERSON_KEY, *variables
         ),
-    ]
+    }
     hot_keys = find_hot_keys([respondents, roster], PERSON_KEY)
     return join_in_slices(tables, PERSON_KEY, "left", hot_keys).select(
         "module",
-        F.col("own_id").alias("record_id"),
+        "record_id",
         "roster_record_id",
         *PERSON_KEY,
         *variables,
-        F.zeroifnull("roster_matches").alias("roster_matches"),
+        F.coalesce("count", F.isnotnull("roster_record_id").cast("long")).alias("roster_matches"),
     )
 
 
@@ -179,7 +184,8 @@ def missing_answer_records(
     """All records of the women who have a record without an answer to `variable`."""
     women = modules.of_rounds("wm", [round_no])
     blank = modules.codebook.decode(women, codes=[variable]).where(F.isnull(variable))
-    records = join_null_safe(women, blank.select(*PERSON_KEY).distinct(), PERSON_KEY, "left_semi")
+    flagged = as_lookup(blank.select(*PERSON_KEY).distinct())
+    records = join_null_safe(women, flagged, PERSON_KEY, "left_semi")
     numbers = {f"raw_{variable}": number(variable), "wmweight": number("wmweight")}
     decoded = modules.codebook.decode(records.withColumns(numbers), shown)
     return decoded.select("record_id", *PERSON_KEY, f"raw_{variable}", *shown, "wmweight")
@@ -198,7 +204,6 @@ def _labelled(modules: Modules, comparison: Comparison, module: str, rows: DataF
     described = modules.codebook.with_entries(rows, comparison.shown[module])
     described = described.withColumn("question", F.col(f"{compared}_entry.question"))
     return read_with_entries(described, comparison.shown[module]).select(
-        "record_id",
         *[F.col(name).alias(f"{role}_{name}") for name in ("record_id", "file_id")],
         *PERSON_KEY,
         *[F.col(name).alias(comparison.column(module, name)) for name in comparison.shown[module]],

@@ -14,7 +14,7 @@ from doorstep.programme import programme_name
 
 
 def with_citations(observations: DataFrame) -> DataFrame:
-    """Keep the rows that cite a survey by the standing rule; add `country` and `year` as written."""
+    """Keep the citing rows by the standing rule; add `country` and `year` as written."""
     # Exploding the single match filters and extracts with one pass of the pattern over the note.
     matches = F.regexp_extract_all("note", F.lit(citations.standing_pattern()), 1)
     return (
@@ -26,7 +26,7 @@ def with_citations(observations: DataFrame) -> DataFrame:
 
 
 def with_corrected_citation(observations: DataFrame) -> DataFrame:
-    """Keep the rows that cite a survey by the corrected rule; add the matched text as `citation`."""
+    """Keep the citing rows by the corrected rule; add the matched text as `citation`."""
     matches = F.regexp_extract_all("note", F.lit(citations.corrected_pattern()), 0)
     return observations.withColumn("citation", F.explode(matches))
 
@@ -67,7 +67,7 @@ def corrected_holdings(observations: DataFrame, countries: Countries) -> DataFra
 
 
 def citation_use(observations: DataFrame, countries: Countries) -> DataFrame:
-    """Per cited `iso` and `year`: distinct `observations` and `indicators`, and `last_published`."""
+    """Per `iso` and `year`: distinct `observations` and `indicators`, and `last_published`."""
     by_indicator = (
         with_citations(observations)
         .groupBy("country", "year", "indicator_code")

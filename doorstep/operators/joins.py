@@ -6,7 +6,7 @@ always has that shape, even against an aggregate of the same keys. Spark cannot
 side of a left join or either side of a full join; `join_in_slices` does that itself.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -58,14 +58,15 @@ def as_lookup(table: DataFrame, known_bytes: int | None = None) -> DataFrame:
 
 
 def find_hot_keys(
-    tables: Sequence[DataFrame], keys: Sequence[str], rows_per_cell: int = ROWS_PER_CELL
+    tables: Sequence[DataFrame | None], keys: Sequence[str], rows_per_cell: int = ROWS_PER_CELL
 ) -> DataFrame:
     """Plan `join_in_slices`: the keys that need splitting, with their `slices` in each table.
 
     Slices are so small that one of each table together yield about `rows_per_cell` rows at most.
     Key sizes are estimated from a random draw, as Spark does for range partitions; the plan only
     decides where rows are joined, never which. It names at most `MAX_HOT_KEYS` keys, the largest,
-    so it is safe to broadcast. Any other key holds under a thousandth of the rows.
+    so it is safe to broadcast. Any other key holds under a thousandth of the rows. Pass None
+    for a table that has one row per key.
     """
     sides = range(len(tables))
     rows_per_slice = round(rows_per_cell ** (1 / len(tables)))
@@ -73,6 +74,7 @@ def find_hot_keys(
     tagged = stack(
         table.select(*keys, F.lit(n).alias("side")).sample(draws_per_slice / rows_per_slice, seed=n)
         for n, table in enumerate(tables)
+        if table is not None
     )
     needed = [F.ceil(F.count_if(F.col("side") == n) / draws_per_slice) for n in sides]
     slices = F.array(*[F.greatest(F.lit(1), F.least(n, F.lit(MAX_SLICES))) for n in needed])
@@ -87,37 +89,43 @@ def find_hot_keys(
 
 
 def join_in_slices(
-    tables: Sequence[DataFrame], keys: Sequence[str], how: str, hot_keys: DataFrame
+    tables: Mapping[str, DataFrame], keys: Sequence[str], how: str, hot_keys: DataFrame
 ) -> DataFrame:
-    """Join tables from left to right, `left` or `full`, with null keys equal to each other.
+    """Join tables from left to right, `inner`, `left` or `full`, with null keys matching.
 
-    The rows of a hot key are dealt into slices by their `record_id`, a column that the join uses
-    up. Every combination of one slice per table is a cell, joined on its own, and each row is
-    copied to the cells of its slice. All partners thus meet exactly once, in many tasks.
+    Each table is given under the name of its id column, by which the rows of a hot key are dealt
+    into slices. Every combination of one slice per table is a cell, joined on its own, and each
+    row is copied to the cells of its slice. All partners thus meet exactly once, in many tasks.
     `hot_keys` comes from `find_hot_keys` on tables with the same keys, in the same order.
     """
     plan = hot_keys.collect()
     if not plan:
-        whole = [table.drop("record_id") for table in tables]
-        return reduce(lambda a, b: join_null_safe(a, b, keys, how), whole)
+        return _join_all(tables.values(), keys, how)
 
     hot_keys = F.broadcast(hot_keys.sparkSession.createDataFrame(plan, hot_keys.schema))
     sides = range(len(tables))
-    cell = [f"slice_{n}" for n in sides]
-    dealt = [_deal(join_null_safe(tables[n], hot_keys, keys, "left"), n, sides) for n in sides]
-    joined = reduce(lambda a, b: join_null_safe(a, b, [*keys, *cell], how), dealt)
+    cell, plans = ([f"{name}_{n}" for n in sides] for name in ("slice", "slices"))
+    dealt = (
+        _deal(join_null_safe(table, hot_keys, keys, "left"), row_id, side, sides)
+        for side, (row_id, table) in enumerate(tables.items())
+    )
+    joined = _join_all(dealt, [*keys, *cell], how)
 
     # A sliced table does hold the key. Where a slice came out empty, rows only seem unmatched.
-    plans = [f"slices_{n}" for n in sides]
     for n in sides:
         joined = joined.where(F.isnotnull(plans[n]) | (F.coalesce(*plans)[n] == 1))
     return joined.drop(*cell, *plans)
 
 
-def _deal(table: DataFrame, side: int, sides: range) -> DataFrame:
+def _join_all(tables: Iterable[DataFrame], keys: Sequence[str], how: str) -> DataFrame:
+    """All sides grow with the data, so none may be broadcast on the strength of an estimate."""
+    return reduce(lambda a, b: join_null_safe(a, b.hint("merge"), keys, how), tables)
+
+
+def _deal(table: DataFrame, row_id: str, side: int, sides: range) -> DataFrame:
     table = table.withColumn("slices", F.coalesce("slices", F.lit([1] * len(sides))))
     for n in sides:
         count = F.col("slices")[n]
-        own, every = F.pmod(F.xxhash64("record_id"), count), F.sequence(F.lit(0), count - 1)
+        own, every = F.pmod(F.xxhash64(row_id), count), F.sequence(F.lit(0), count - 1)
         table = table.withColumn(f"slice_{n}", own if n == side else F.explode(every))
-    return table.withColumnRenamed("slices", f"slices_{side}").drop("record_id")
+    return table.withColumnRenamed("slices", f"slices_{side}")

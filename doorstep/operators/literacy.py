@@ -9,6 +9,7 @@ from doorstep import programme
 from doorstep.functions.answers import usable_weight
 from doorstep.functions.periods import first_year, last_year
 from doorstep.functions.text import recode
+from doorstep.functions.totals import sum_if
 from doorstep.operators.joins import join_null_safe, stack
 from doorstep.operators.modules import Modules, has_whole_key
 from doorstep.programme import PERSON_KEY
@@ -16,6 +17,7 @@ from doorstep.programme import PERSON_KEY
 ALL = "all"
 
 _LITERATE = {programme.READS_NOTHING: False, programme.READS_SOME: False, programme.READS_ALL: True}
+_ATTENDED = {programme.YES: True, programme.NO: False}
 _SEXES = {"wm": "female", "mn": "male"}
 
 
@@ -37,7 +39,7 @@ def harmonised_literacy(
             *PERSON_KEY,
             age.alias("age"),
             recode(F.col("reading"), _LITERATE).alias("literate"),
-            recode(F.col("ever"), {programme.YES: True, programme.NO: False}).alias("ever_attended"),
+            recode(F.col("ever"), _ATTENDED).alias("ever_attended"),
             usable_weight(programme.WEIGHTS[module]).alias("weight"),
             *texts,
             *codes,
@@ -118,17 +120,36 @@ def literacy_trends(rates: DataFrame, country_codes: DataFrame, sex: str = "fema
 
 
 def literacy_by_level(modules: Modules) -> DataFrame:
-    """Tested literacy by the school level that the roster records for the respondent."""
-    group = ["survey", "module"]
+    """Tested literacy by the school level in the first roster row of the respondent's key.
+
+    Roster and respondents meet in one aggregation by key, which needs no join.
+    """
+    roster = modules.answers("hl", ["level"], where=has_whole_key()).select(
+        *PERSON_KEY, "level", F.col("record_id").alias("roster_id")
+    )
     respondents = harmonised_literacy(modules).dropna(subset=["literate", "weight"])
+    by_module = [
+        F.struct(F.lit(module).alias("module"), *_weighted_totals(F.col("module") == module))
+        for module in _SEXES
+    ]
     levels = (
-        join_null_safe(respondents, first_roster_rows(modules, ["level"]), PERSON_KEY, "inner")
-        .groupBy(*group, "level")
-        .agg(*_weighted_totals())
+        stack([roster, respondents])
+        .groupBy(*PERSON_KEY)
+        .agg(
+            F.count("roster_id").alias("roster_rows"),
+            F.min_by("level", "roster_id").alias("level"),
+            F.array(by_module).alias("totals"),
+        )
+        .where(F.col("roster_rows") > 0)
+        .select("survey", "level", F.inline("totals"))
+        .where(F.col("respondents") > 0)
+        .groupBy("survey", "module", "level")
+        .agg(*[F.sum(name).alias(name) for name in ("respondents", "weight_sum", "literate_sum")])
     )
-    all_levels = F.sum("weight_sum").over(Window.partitionBy(group))
+    all_levels = F.sum("weight_sum").over(Window.partitionBy("survey", "module"))
     return levels.select(
-        *group,
+        "survey",
+        "module",
         "level",
         "respondents",
         (F.col("literate_sum") / F.col("weight_sum")).alias("literacy_rate"),
@@ -136,18 +157,10 @@ def literacy_by_level(modules: Modules) -> DataFrame:
     )
 
 
-def first_roster_rows(
-    modules: Modules, texts: Sequence[str] = (), codes: Sequence[str] = ()
-) -> DataFrame:
-    """For joining on whole person keys: the answers of each key's roster row with the lowest id."""
-    roster = modules.answers("hl", texts, codes, where=has_whole_key())
-    firsts = [F.min_by(name, "record_id").alias(name) for name in (*texts, *codes)]
-    return roster.groupBy(*PERSON_KEY).agg(*firsts).hint("merge")
-
-
-def _weighted_totals() -> list[Column]:
+def _weighted_totals(among: Column | None = None) -> list[Column]:
+    among = F.lit(True) if among is None else among
     return [
-        F.count("*").alias("respondents"),
-        F.sum("weight").alias("weight_sum"),
-        F.sum(F.when(F.col("literate"), F.col("weight")).otherwise(0.0)).alias("literate_sum"),
+        F.count_if(among).alias("respondents"),
+        sum_if(among, "weight").alias("weight_sum"),
+        sum_if(among & F.col("literate"), "weight").alias("literate_sum"),
     ]

@@ -12,7 +12,7 @@ from doorstep.functions.text import recode
 from doorstep.operators.codebook import Codebook, read_with_entries
 from doorstep.operators.joins import stack
 from doorstep.programme import MERGED_ROUNDS, QUESTIONS, is_weight
-from doorstep.session import use_all_cores
+from doorstep.session import tune, use_all_cores
 from doorstep.sources.tables import Tables
 
 
@@ -27,6 +27,9 @@ class Modules:
     records: Mapping[str, DataFrame]
     codebook: Codebook
 
+    def __post_init__(self) -> None:
+        tune(self.codebook.variables.sparkSession)
+
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> Self:
         """Read the tables `roster`, whose line is `hl1`, `men`, `women` and `module_variables`."""
@@ -78,13 +81,17 @@ class Modules:
 
         def by_round(suffix: str) -> dict[str, Column]:
             return {
-                name + suffix: recode(F.col("round_no"), {n: F.col(v + suffix) for n, v in vs.items()})
+                name + suffix: recode(
+                    F.col("round_no"), {n: F.col(v + suffix) for n, v in vs.items()}
+                )
                 for name, vs in asked.items()
             }
 
         where = F.lit(True) if where is None else where
         raw = self.of_rounds(module, rounds).withColumns(by_round("")).where(where)
-        variables = [v for name in names for v in (asked[name].values() if name in asked else [name])]
+        variables = [
+            v for name in names for v in (asked[name].values() if name in asked else [name])
+        ]
         described = self.codebook.with_entries(raw, variables).withColumns(by_round("_entry"))
         return read_with_entries(described, texts, codes).where(where)
 

@@ -16,7 +16,7 @@ INCOMPLETE_KEY, REPEATED_KEY = "incomplete_key", "repeated_key"
 
 
 def mark_key_faults(modules: Modules) -> Modules:
-    """Add each record's `key_fault`, if any, and whether it `is_first` (lowest id) of a whole key."""
+    """Add each record's `key_fault`, if any, and whether it `is_first` by id of a whole key."""
     repeated = as_lookup(
         modules.stacked()
         .where(has_whole_key())

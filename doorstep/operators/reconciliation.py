@@ -130,7 +130,9 @@ def period_groups(catalogue: DataFrame, holdings: DataFrame, countries: Countrie
     """Group each country's listed and cited periods into episodes of overlapping years."""
     sources = {True: countries.standardise(catalogue, CATALOGUE), False: holdings}
     periods = (
-        stack(rows.select(*MATCH_KEY, F.lit(flag).alias("listed")) for flag, rows in sources.items())
+        stack(
+            rows.select(*MATCH_KEY, F.lit(flag).alias("listed")) for flag, rows in sources.items()
+        )
         .dropna()
         .groupBy(MATCH_KEY)
         .agg(F.max("listed").alias("in_catalogue"), (~F.min("listed")).alias("in_notes"))

@@ -1,18 +1,21 @@
 """The samples behind the estimates: their sizes, their weights and who did not respond."""
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep import programme
 from doorstep.functions.answers import is_usable_weight
-from doorstep.operators.joins import join_null_safe, stack
+from doorstep.functions.totals import sum_if
+from doorstep.operators.joins import stack
 from doorstep.operators.modules import Modules, has_whole_key
 from doorstep.programme import HOUSEHOLD_KEY, PERSON_KEY
 
 RAKING_PASSES = 20
 
+_AREAS = (programme.TOWN, programme.COUNTRYSIDE)
 # Sketches keep 2**14 hashes: counts are exact up to that many and within about 1% beyond.
 _SKETCH_BITS = 14
 _QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
@@ -40,27 +43,30 @@ def women_response_rates(modules: Modules) -> DataFrame:
 def rake_weights(modules: Modules, passes: int = RAKING_PASSES) -> DataFrame:
     """Fit interviewed women's weights to the roster's totals by age group and by area.
 
-    Raking scales everyone in a cell alike. The records are therefore summed once into six cells
-    per survey, and all passes run on those within a single expression.
+    Raking scales everyone in a cell alike. The records are therefore summed into six cells, first
+    per person and then per survey, and all passes run on those within a single expression.
     """
-    usable = (
-        _is_eligible()
-        & F.col("hh6").isin(programme.TOWN, programme.COUNTRYSIDE)
-        & is_usable_weight("hhweight")
+    usable = _is_eligible() & F.col("hh6").isin(*_AREAS) & is_usable_weight("hhweight")
+    age = F.col("hl6")
+    age_group = F.when(age < 25, "15-24").when(age < 35, "25-34").otherwise("35-49")
+    eligible = modules.answers("hl", codes=["hl4", "hl6", "hh6"], where=usable).select(
+        *PERSON_KEY, age_group.alias("age_group"), "hh6", "hhweight"
     )
-    eligible = modules.answers("hl", codes=["hl4", "hl6", "hh6"], where=usable)
-    interviewed = _interviews(modules).where("done").distinct().hint("merge")
-    age_group = F.when(F.col("hl6") < 25, "15-24").when(F.col("hl6") < 35, "25-34").otherwise("35-49")
-    cells = (
-        join_null_safe(eligible, interviewed, PERSON_KEY, "left")
-        .groupBy("survey", age_group.alias("age_group"), F.col("hh6").cast("int").alias("area"))
-        .agg(
-            F.count("done").alias("respondents"),
-            F.sum("hhweight").alias("target"),
-            F.sum(F.when(F.col("done"), F.col("hhweight")).otherwise(0.0)).alias("start"),
+    per_person, cells = [], []
+    for n, (ages, area) in enumerate(product(("15-24", "25-34", "35-49"), _AREAS)):
+        weight = F.when((F.col("age_group") == ages) & (F.col("hh6") == area), F.col("hhweight"))
+        per_person += [F.count(weight).alias(f"rows_{n}"), F.sum(weight).alias(f"weight_{n}")]
+        start = sum_if(F.col("done"), F.zeroifnull(f"weight_{n}"))
+        cell = F.struct(
+            F.lit(ages).alias("age_group"),
+            F.lit(area).alias("area"),
+            sum_if(F.col("done"), f"rows_{n}").alias("respondents"),
+            F.zeroifnull(F.sum(f"weight_{n}")).alias("target"),
+            start.alias("start"),
+            start.alias("raked_weight"),
         )
-    )
-    cell = F.struct(*cells.columns[1:], F.col("start").alias("raked_weight"))
+        cells.append(cell)
+
     raked = F.aggregate(
         F.lit([True, False] * passes),
         F.col("cells"),
@@ -68,14 +74,12 @@ def rake_weights(modules: Modules, passes: int = RAKING_PASSES) -> DataFrame:
             _fit_margin(fitted, "area")
         ),
     )
-    nullable_cells = F.col("cells").cast(
-        "array<struct<age_group: string, area: int, respondents: bigint, "
-        "target: double, start: double, raked_weight: double>>"
-    )
     return (
-        cells.groupBy("survey")
-        .agg(F.sort_array(F.collect_list(cell)).alias("cells"))
-        .withColumn("cells", nullable_cells)
+        stack([eligible, _interviews(modules)])
+        .groupBy(*PERSON_KEY)
+        .agg(F.bool_or("done").alias("done"), *per_person)
+        .groupBy("survey")
+        .agg(F.array(cells).alias("cells"))
         .select("survey", F.inline(raked))
         .where(F.col("respondents") > 0)
         .withColumn("factor", F.col("raked_weight") / F.col("start"))
@@ -90,10 +94,14 @@ def approximate_sample_sizes(roster: DataFrame) -> DataFrame:
     """
     keys = {"households": HOUSEHOLD_KEY, "persons": PERSON_KEY}
     per_survey = roster.groupBy("survey").agg(
-        F.count("*").alias("records"), *[_count_roughly(key).alias(name) for name, key in keys.items()]
+        F.count("*").alias("records"), *[
+            _count_roughly(key).alias(name) for name, key in keys.items()
+        ]
     )
     # Keys include the survey, so the surveys' counts add up.
-    overall = per_survey.agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in ("records", *keys)])
+    overall = per_survey.agg(
+        *[F.zeroifnull(F.sum(name)).alias(name) for name in ("records", *keys)]
+    )
     return stack([per_survey, overall])
 
 
@@ -139,4 +147,6 @@ def _fit_margin(cells: Column, margin: str) -> Column:
 
 def _count_roughly(key: Sequence[str]) -> Column:
     filled = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in key))
-    return F.theta_sketch_estimate(F.theta_sketch_agg(F.when(filled, F.xxhash64(*key)), _SKETCH_BITS))
+    return F.theta_sketch_estimate(
+        F.theta_sketch_agg(F.when(filled, F.xxhash64(*key)), _SKETCH_BITS)
+    )

@@ -1,12 +1,15 @@
-"""School attendance of the children on the household roster."""
+"""Schooling by the household roster: children in school, and how far adults got."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorstep.functions.answers import is_usable_weight
 from doorstep.functions.text import recode
+from doorstep.functions.totals import sum_if
 from doorstep.operators.modules import Modules
-from doorstep.programme import COUNTRYSIDE, FEMALE, MALE, NO, SCHOOL_AGES, TOWN, YES
+from doorstep.programme import COUNTRYSIDE, FEMALE, MALE, NO, OLDEST_AGE, SCHOOL_AGES, TOWN, YES
+
+NO_SCHOOLING = "No schooling"
 
 _SEXES = {MALE: "male", FEMALE: "female"}
 _AREAS = {TOWN: "town", COUNTRYSIDE: "countryside"}
@@ -34,5 +37,27 @@ def school_attendance_rates(modules: Modules) -> DataFrame:
     ).agg(
         F.count("*").alias("children"),
         F.sum(weight).alias("weight_sum"),
-        (F.sum(F.when(attends, weight).otherwise(0.0)) / F.sum(weight)).alias("attendance_rate"),
+        (sum_if(attends, weight) / F.sum(weight)).alias("attendance_rate"),
+    )
+
+
+def adults_by_level(modules: Modules, min_age: int = 25) -> DataFrame:
+    """Count and weigh the roster's adults per survey and top school `level`, as each file words it.
+
+    Those who never went to school have `NO_SCHOOLING`; a level that is not known is null.
+    """
+    is_adult = F.col("hl6").between(min_age, OLDEST_AGE) & is_usable_weight("hhweight")
+    adults = modules.answers("hl", ["level"], ["hl6", "ever"], where=is_adult)
+    level = F.when(F.col("ever") == NO, NO_SCHOOLING).otherwise(F.col("level"))
+    return adults.groupBy("survey", level.alias("level")).agg(
+        F.count("*").alias("adults"), F.sum("hhweight").alias("weight_sum")
+    )
+
+
+def level_shares(adults: DataFrame) -> DataFrame:
+    """Add up rows of `adults_by_level` with equal levels, and give each its weighted `share`."""
+    levels = adults.groupBy("survey", "level").agg(
+        F.sum("adults").alias("adults"), F.sum("weight_sum").alias("weight_sum")
     )
+    all_levels = F.sum("weight_sum").over(Window.partitionBy("survey"))
+    return levels.withColumn("share", F.col("weight_sum") / all_levels)

@@ -39,7 +39,7 @@ def _shortened_forms(names: DataFrame, others: DataFrame, deletions: int) -> Dat
     for _ in range(deletions):
         forms = F.array_distinct(F.flatten(F.transform(forms, _with_one_deletion_or_none)))
     hashed_forms = F.transform(forms, lambda form: F.xxhash64(form))
-    return spread(in_reach, *names.columns).withColumn("form", F.explode(hashed_forms))
+    return spread(in_reach, F.xxhash64(name)).withColumn("form", F.explode(hashed_forms))
 
 
 def _with_one_deletion_or_none(text: Column) -> Column:

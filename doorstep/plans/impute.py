@@ -12,7 +12,7 @@ from doorstep.sources.tables import save_table
 
 def impute_literacy(modules: Modules, output: str) -> DataFrame:
     """Write `model`, `predictions` made with the saved model, and their `held_out_quality`."""
-    respondents = materialise(literacy_imputation.describe_respondents(modules))
+    respondents = materialise(literacy_imputation.describe_respondents(modules.on_all_cores()))
     literacy_imputation.train(respondents).write().overwrite().save(f"{output}/model")
     scored = literacy_imputation.score(respondents, PipelineModel.load(f"{output}/model"))
     predictions = save_table(scored, f"{output}/predictions")

@@ -79,7 +79,9 @@ class SurveyWarehouse:
 
     def outcomes(self, surveys: DataFrame) -> DataFrame:
         """Add each survey's `outcome`, its `module_files` and, if merged, its sizes."""
-        verdicts = self.archives.inventory().where(F.col("kind").isin(ARCHIVE, BAD_ARCHIVE, FETCH_ERROR))
+        verdicts = self.archives.inventory().where(
+            F.col("kind").isin(ARCHIVE, BAD_ARCHIVE, FETCH_ERROR)
+        )
         outcome = (
             F.when(F.col("kind") != ARCHIVE, F.col("kind"))
             .when(F.isnull("module_files"), ROUND_SKIPPED)

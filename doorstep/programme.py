@@ -88,6 +88,8 @@ READS_NOTHING, READS_SOME, READS_ALL = 1, 2, 3
 
 INTERVIEW_AGES = (15, 49)
 SCHOOL_AGES = (6, 17)
+# Higher age codes stand for "not known" or "no answer", even where a file does not declare so.
+OLDEST_AGE = 95
 
 
 def programme_name() -> str:

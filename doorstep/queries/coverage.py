@@ -32,7 +32,9 @@ def link_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def mismatch_report_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-sided surveys with repaired citations, no repeats and no matches between nulls."""
     tables = Tables(spark, data_dir)
-    surveys = catalogue.distinct_available(tables["survey_catalogue"], Countries.from_tables(tables))
+    surveys = catalogue.distinct_available(
+        tables["survey_catalogue"], Countries.from_tables(tables)
+    )
     return reconciliation.corrected_mismatch_report(surveys, corrected_holdings(spark, data_dir))
 
 

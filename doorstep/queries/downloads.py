@@ -31,10 +31,19 @@ def fetch_archives(spark: SparkSession, data_dir: str, output: str | None = None
     return acquire.fetch_archives(tables["download_list"], _host(tables), store)
 
 
+def shared_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed surveys whose links lead to one and the same ZIP, which would be merged twice."""
+    tables = Tables(spark, data_dir)
+    surveys = download_list.listed_surveys(tables["download_list"])
+    return download_list.shared_archives(_host(tables).fetch(surveys))
+
+
 def archive_members(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every file inside the hosted ZIPs, and whether it survives when folders are flattened."""
     responses = use_all_cores(Tables(spark, data_dir)["host_responses"])
-    return acquire.inventory_hosted_archives(responses, output or new_folder(spark, "archive_members"))
+    return acquire.inventory_hosted_archives(
+        responses, output or new_folder(spark, "archive_members")
+    )
 
 
 def acquire_archives(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from doorstep.models.label_harmonisation import harmonise_labels, pool_answers
 from doorstep.models.literacy_regression import fit_per_survey
 from doorstep.operators import literacy, samples, schooling
 from doorstep.operators.modules import Modules
@@ -53,6 +54,14 @@ def school_attendance_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return schooling.school_attendance_rates(Modules.read(spark, data_dir))
 
 
+def pooled_school_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adults from 25 by top school level, in categories that compare across languages."""
+    modules = Modules.read(spark, data_dir)
+    categories = harmonise_labels(modules.codebook)
+    pooled = pool_answers(schooling.adults_by_level(modules), "level", categories)
+    return schooling.level_shares(pooled)
+
+
 def women_response_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many eligible women on the roster have a record, and a finished interview."""
     return samples.women_response_rates(Modules.read(spark, data_dir))

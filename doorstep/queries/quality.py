@@ -14,7 +14,7 @@ _PAIR = ("woman_record_id", "roster_record_id")
 
 
 def module_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per survey, the people in each combination of modules and the rows the merge makes of them."""
+    """Per survey, the people in each combination of modules and the rows that merging makes."""
     return person_keys.module_overlap(Modules.read(spark, data_dir))
 
 
@@ -31,10 +31,17 @@ def consistency_report(spark: SparkSession, data_dir: str, output: str | None =
     return report.drop("woman_file_id", "roster_file_id")
 
 
+def consistency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per round 5 survey, whether its school levels can be checked and how many then differ."""
+    modules = Modules.read(spark, data_dir)
+    status = consistency.survey_status(modules.codebook.variables, SCHOOL_LEVEL)
+    return consistency.count_disagreements(modules, SCHOOL_LEVEL, status)
+
+
 def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five rows of the consistency report per survey, always the same five, for review by eye."""
     modules = Modules.read(spark, data_dir)
-    status = consistency.survey_status(modules.codebook.variables, SCHOOL_LEVEL.round_no, SCHOOL_LEVEL.compared)
+    status = consistency.survey_status(modules.codebook.variables, SCHOOL_LEVEL)
     shown = [*_PAIR, "ed4a", "wb4"]
     report = consistency.disagreements(modules, SCHOOL_LEVEL, status).select("survey", *shown)
     sample = consistency.review_sample(materialise(report))
@@ -45,7 +52,7 @@ def attendance_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     """By the roster's line HL7, the round 5 women who differ on having ever been to school."""
     modules = Modules.read(spark, data_dir)
     has_line = {"hl": EVER_IN_SCHOOL.roster_line}
-    status = consistency.survey_status(modules.codebook.variables, EVER_IN_SCHOOL.round_no, has_line)
+    status = consistency.survey_status(modules.codebook.variables, EVER_IN_SCHOOL, has_line)
     pairs = consistency.disagreements(modules, EVER_IN_SCHOOL, status)
     return pairs.select(*_PAIR, *PERSON_KEY, "ed3", "wb3")
 
@@ -71,7 +78,7 @@ def level_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def interviewer_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each survey's three interviewers whose women's interviews most often contradict the roster."""
+    """Each survey's three interviewers whose women most often contradict the roster."""
     return agreement.interviewer_disagreement(Modules.read(spark, data_dir))
 
 

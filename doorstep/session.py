@@ -2,14 +2,20 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
-SETTINGS = {
+# Settings that change no result, but make the person tables several times faster.
+TUNING = {
+    # Code generated for fifty columns outgrows what the JVM compiles and would run interpreted.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A folder per survey would otherwise be listed with a task per survey.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "128",
+}
+SETTINGS = TUNING | {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -25,9 +31,19 @@ SETTINGS = {
 }
 
 
-def build_session(name: str = "doorstep", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    name: str = "doorstep", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start a session with `SETTINGS` and `settings`; master and memory are spark-submit's."""
-    return SparkSession.builder.appName(name).config(map=SETTINGS | dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map=SETTINGS | dict(settings or {}))
+    return builder.getOrCreate()
+
+
+def tune(spark: SparkSession) -> None:
+    """Apply `TUNING` to a session that was started elsewhere, wherever its user has not chosen."""
+    for key, value in TUNING.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -59,25 +75,9 @@ def materialise(rows: DataFrame) -> DataFrame:
 
 def materialise_wide(rows: DataFrame) -> DataFrame:
     """Like `materialise`, but as Parquet, so that later steps read only the columns they need."""
-    spark = rows.sparkSession
-    path = new_folder(spark, "rows")
-    # Code generated for many columns can outgrow what the JVM compiles, and then runs interpreted.
-    with unless_set(spark, "spark.sql.codegen.hugeMethodLimit", 8000):
-        rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-@contextmanager
-def unless_set(spark: SparkSession, key: str, value: int) -> Iterator[None]:
-    """Give a tuning setting a value for the length of a block, if the user has not chosen one."""
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.unset(key)
+    path = new_folder(rows.sparkSession, "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:

@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSessio
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from doorstep.session import unless_set
-
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 _READ_OPTIONS = {
@@ -63,17 +61,16 @@ def write_csv_per_survey(
 
     `rows` must already be partitioned by survey. Earlier files at `path` are replaced.
     """
-    ordered = rows.withColumn("survey_id", F.col("survey")).sortWithinPartitions("survey_id", *order)
+    ordered = rows.withColumn("survey_id", F.col("survey")).sortWithinPartitions(
+        "survey_id", *order
+    )
     writer = csv_writer(ordered, byte_order_mark=True).partitionBy("survey_id")
     writer.options(maxRecordsPerFile=rows_per_file, partitionOverwriteMode="static").csv(path)
 
 
 def read_csv_per_survey(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read back what `write_csv_per_survey` made of rows with this schema."""
-    # By default Spark would list the folders with a task for each survey.
-    tasks = spark.sparkContext.defaultParallelism
-    with unless_set(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks):
-        return _reader(spark).schema(schema).csv(path)
+    return _reader(spark).schema(schema).csv(path)
 
 
 def csv_writer(rows: DataFrame, byte_order_mark: bool = False) -> DataFrameWriter:

@@ -6,8 +6,8 @@ A root is a path on a shared mount or any URI that Arrow can open (`s3`, `gs`, `
 """
 
 import math
-import os
 import posixpath
+import re
 import uuid
 from collections import deque
 from collections.abc import Iterator
@@ -30,10 +30,8 @@ class Folder:
     """A root folder, with the few operations on relative paths that the jobs need."""
 
     def __init__(self, root: str):
-        if ":/" in root:
-            self._fs, path = fs.FileSystem.from_uri(quote(root.replace("s3a:", "s3:", 1), "/:@"))
-        else:
-            self._fs, path = fs.LocalFileSystem(), os.path.abspath(root)
+        uri = re.sub("^s3a:", "s3:", _resolve(root))
+        self._fs, path = fs.FileSystem.from_uri(quote(uri, safe="/:@"))
         self._prefix = path.rstrip("/") + "/"
 
     def info(self, path: str) -> fs.FileInfo:
@@ -116,6 +114,13 @@ def write_files(files: DataFrame, root: str, replace: bool = True) -> DataFrame:
     return materialise(expand_rows(files, save, "written boolean", others))
 
 
+def _resolve(root: str) -> str:
+    """The full URI as Spark reads it, so that a bare path means the cluster's file system."""
+    context = SparkSession.active().sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(root)
+    return path.getFileSystem(context._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
 def _walk(tree: Folder, visit: int, row: dict) -> Iterator[dict]:
     queue = deque([row["folder"]])
     for _ in range(visit):

@@ -19,7 +19,9 @@ from doorstep.sources.row_tasks import expand_rows
 MARKER = "Available"
 
 # HTML elements that have neither children nor an end tag.
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 
 
 def read_pages(spark: SparkSession, root: str) -> DataFrame:

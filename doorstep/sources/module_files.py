@@ -24,6 +24,7 @@ from doorstep.session import materialise, spread
 from doorstep.sources.row_tasks import expand_rows
 from doorstep.sources.spss import UnreadableFile, decode_system_file
 
+LENIENT_SETTING = "spark.doorstep.lenientSpss"
 CASES_PER_RUN = 4_096
 
 CONTENT_SCHEMA = (
@@ -36,7 +37,9 @@ CONTENT_SCHEMA = (
 def find_module_files(files: DataFrame, rounds: Iterable[int] | None = None) -> DataFrame:
     """Keep the module files, judged by `file_path` alone, and add their `survey` and `module`."""
     path = F.col("file_path")
-    tagged = files.withColumns({"survey": survey_of_microdata(path), "module": module_of_file(path)})
+    tagged = files.withColumns(
+        {"survey": survey_of_microdata(path), "module": module_of_file(path)}
+    )
     found = tagged.dropna(subset=["survey", "module"])
     return found if rounds is None else found.where(round_number().isin(*rounds))
 
@@ -75,7 +78,8 @@ class ModuleFiles:
     @classmethod
     def decode(cls, files: DataFrame, names: Iterable[str]) -> Self:
         """Decode the `body` of rows from `find_module_files`, loading the variables in `names`."""
-        decode = partial(_decode, frozenset(name.lower() for name in names))
+        lenient = files.sparkSession.conf.get(LENIENT_SETTING, "false").lower() == "true"
+        decode = partial(_decode, frozenset(name.lower() for name in names), lenient)
         rows = expand_rows(files, decode, CONTENT_SCHEMA, files.drop("body").columns, batch_rows=32)
         return cls(materialise(spread(rows, "file_path", "first_case")))
 
@@ -132,8 +136,8 @@ class ModuleFiles:
             F.explode("numbers").alias("name", "code"),
         ).where(F.col("name").isin(names) & is_wanted(F.col("name"), extra))
         entries = as_lookup(codebook.entries(names), codebook.size_bytes(names))
-        described = join_null_safe(runs, entries, ["file_id", "name"], "left")
-        cells = described.orderBy("survey", "file_id", "first_case").select(
+        with_entries = join_null_safe(runs, entries, ["file_id", "name"], "left")
+        cells = with_entries.orderBy("survey", "file_id", "first_case").select(
             F.col("file_id").alias("file_path"),
             F.upper("name").alias("var"),
             "survey",
@@ -142,9 +146,8 @@ class ModuleFiles:
             F.inline(F.arrays_zip("case_no", *programme.PERSON_KEY[1:], "code")),
         )
         answer = F.when(~F.col("var").endswith("WEIGHT"), answer_text("code", "entry"))
-        return cells.where(~F.isnan("code")).select(
-            "file_path", "case_no", "var", "survey", "module", *_keys(), "code", answer.alias("answer")
-        )
+        described = ["file_path", "case_no", "var", "survey", "module", *_keys()]
+        return cells.where(~F.isnan("code")).select(*described, "code", answer.alias("answer"))
 
     def _records(self, module: str, names: list[str]) -> DataFrame:
         names = list(dict.fromkeys(names))
@@ -169,9 +172,9 @@ def _keys() -> list[Column]:
     return [number(key).cast("long").alias(key) for key in programme.PERSON_KEY[1:]]
 
 
-def _decode(names: frozenset[str], file: dict) -> Iterator[dict]:
+def _decode(names: frozenset[str], lenient: bool, file: dict) -> Iterator[dict]:
     try:
-        variables, cases = decode_system_file(file["body"])
+        variables, cases = decode_system_file(file["body"], lenient)
         numbers = {
             variable.name.lower(): np.where(np.isin(values, variable.missing_codes), np.nan, values)
             for variable, values in zip(variables, cases.T)
@@ -187,7 +190,9 @@ def _decode(names: frozenset[str], file: dict) -> Iterator[dict]:
         yield {"problem": str(error)}
         return
 
-    described = [(v.name, v.label, list(v.value_labels.items()), v.missing_codes) for v in variables]
+    described = [
+        (v.name, v.label, list(v.value_labels.items()), v.missing_codes) for v in variables
+    ]
     yield {"variables": described}
     for first in range(0, len(cases) if names else 0, CASES_PER_RUN):
         end = min(first + CASES_PER_RUN, len(cases))

@@ -21,7 +21,9 @@ def run(writers: dict[str, DataStreamWriter], output: str, every: str | None) ->
     try:
         for name, writer in writers.items():
             checkpoint = f"{output}/checkpoints/{name}"
-            running.append(writer.option("checkpointLocation", checkpoint).trigger(**trigger).start())
+            running.append(
+                writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+            )
         while running:
             running = [query for query in running if not query.awaitTermination(1)]
     finally:

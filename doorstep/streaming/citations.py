@@ -44,13 +44,20 @@ def maintain_holdings(
         table.accumulate(holdings.identify(spellings, countries), combine, batch_no)
 
     cited = holdings.with_citations(observations).select("obs_id", "country", "year", "loaded_at")
-    run({"holdings": cited.dropDuplicates(["obs_id"]).writeStream.foreachBatch(update)}, output, every)
+    run(
+        {"holdings": cited.dropDuplicates(["obs_id"]).writeStream.foreachBatch(update)},
+        output,
+        every,
+    )
     return table.read()
 
 
 def gaps_table(spark: SparkSession, output: str) -> KeyedTable:
     """The table that `maintain_open_gaps` keeps."""
-    schema = "iso string, round string, year string, is_open boolean, closed_at timestamp, closed_by bigint"
+    schema = (
+        "iso string, round string, year string, "
+        "is_open boolean, closed_at timestamp, closed_by bigint"
+    )
     return KeyedTable(spark, f"{output}/gaps", schema, SURVEY_KEY)
 
 
@@ -72,7 +79,9 @@ def maintain_open_gaps(
         table.reset(national_surveys(catalogue, countries).withColumns(still_open), batch_no=0)
 
     def update(batch: DataFrame, batch_no: int) -> None:
-        arrival = F.struct(F.col("loaded_at").alias("closed_at"), F.col("obs_id").alias("closed_by"))
+        arrival = F.struct(
+            F.col("loaded_at").alias("closed_at"), F.col("obs_id").alias("closed_by")
+        )
         spellings = batch.groupBy("citation").agg(F.min(arrival).alias("first"))
         cited = holdings.identify_corrected(spellings, countries).withColumnRenamed("year", "cited")
         closed = (
@@ -124,7 +133,9 @@ def maintain_daily_citations(
     undated = observations.where(F.isnull("published_at")).dropDuplicates(["obs_id"])
     writers = {
         "days": days.writeStream.outputMode("update").foreachBatch(table.upsert),
-        "undated": undated.writeStream.format("parquet").option("path", f"{output}/undated_observations"),
+        "undated": undated.writeStream.format("parquet").option(
+            "path", f"{output}/undated_observations"
+        ),
     }
     run(writers, output, every)
     return table.read()

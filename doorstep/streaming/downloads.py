@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.functions.paths import ARCHIVE, DOCUMENTATION, MICRODATA
+from doorstep.functions.totals import sum_if
+from doorstep.operators.catalogue import LISTING_KEY
 from doorstep.sources.listing_pages import extract_links
 from doorstep.sources.zip_archives import unpack_archives
-from doorstep.operators.catalogue import LISTING_KEY
 from doorstep.stores.batch_tables import KeyedTable
 from doorstep.streaming.arrivals import run
 
@@ -74,7 +75,7 @@ def intake_log(members: DataFrame) -> DataFrame:
         "microdata_files": F.count_if(kept & (kind == MICRODATA)),
         "documentation_files": F.count_if(kept & (kind == DOCUMENTATION)),
         "overwritten_files": F.count_if(~kept),
-        "stored_bytes": F.sum(F.when(kept, F.col("size_bytes")).otherwise(0)),
+        "stored_bytes": sum_if(kept, "size_bytes"),
     }
     return members.groupBy("url").agg(
         sound.alias("sound"), *[F.when(sound, count).alias(name) for name, count in counts.items()]

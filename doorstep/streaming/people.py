@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from doorstep.functions.surveys import round_number
 from doorstep.operators.codebook import Codebook
 from doorstep.operators.consistency import Comparison
-from doorstep.operators.joins import as_lookup, join_null_safe
-from doorstep.operators.modules import Modules, has_whole_key
+from doorstep.operators.joins import as_lookup, find_hot_keys, join_in_slices, stack
+from doorstep.operators.modules import Modules
 from doorstep.plans.merge import COLLECTION, merge_of_files
 from doorstep.programme import MERGED_ROUNDS, PERSON_KEY, all_wanted
 from doorstep.session import materialise
@@ -18,13 +19,16 @@ from doorstep.stores.person_collection import PersonCollection
 from doorstep.streaming.arrivals import run
 
 _MAX_SURVEYS_IN_FILTER = 2_000
-_INCOMPLETE_KEY_SLICES = 8
+_ANSWER_SCHEMA = (
+    "module string, record_id bigint, survey string, hh1 bigint, hh2 bigint, ln bigint, "
+    "answer string"
+)
 
 
 def decoded_files_table(spark: SparkSession, output: str) -> AppendTable:
     """Every module file that has arrived, as `ModuleFiles` rows, the unreadable ones included."""
-    schema = f"file_path string, modified_at timestamp, survey string, module string, {CONTENT_SCHEMA}"
-    return AppendTable(spark, f"{output}/decoded_files", schema)
+    file = "file_path string, modified_at timestamp, survey string, module string"
+    return AppendTable(spark, f"{output}/decoded_files", f"{file}, {CONTENT_SCHEMA}")
 
 
 def maintain_person_collection(
@@ -54,7 +58,9 @@ def maintain_person_collection(
 
 def disagreements_table(spark: SparkSession, output: str, comparison: Comparison) -> AppendTable:
     """The table that `collect_disagreements` keeps."""
-    answers = ", ".join(f"{comparison.column(*pair)} string" for pair in comparison.compared.items())
+    answers = ", ".join(
+        f"{comparison.column(*pair)} string" for pair in comparison.compared.items()
+    )
     schema = f"woman_record_id bigint, roster_record_id bigint, survey string, {answers}"
     return AppendTable(spark, f"{output}/disagreements", schema)
 
@@ -67,48 +73,49 @@ def collect_disagreements(
     comparison: Comparison = Comparison(),
     every: str | None = None,
 ) -> DataFrame:
-    """Join two streams of records and append each pair whose answers differ, once both have come.
+    """Pair two streams of records and append each pair whose answers differ, once both have come.
 
-    The join keeps only ids and one raw code per record. Labels are looked up afterwards, in each
-    batch of new pairs.
+    A partner may come at any time, so every answer must be kept. They go to the table
+    `answers_seen` and not into join state, where a hot key would be tied to one task for good.
+    A batch reads back only its own surveys and makes only the pairs that have a new record.
     """
-    table = disagreements_table(roster.sparkSession, output, comparison)
-    modules = Modules({"hl": roster.withColumnRenamed("hl1", "ln"), "wm": women}, Codebook(variables))
-    roles = {"hl": "roster", "wm": "woman"}
-    answers = {module: comparison.column(module, name) for module, name in comparison.compared.items()}
-
-    def side(module: str) -> DataFrame:
-        line = comparison.roster_line if module == "hl" else "ln"
-        records = modules.of_rounds(module, [comparison.round_no]).withColumn("ln", F.col(line))
-        return _with_slice(records, copied=module == "wm").select(
-            *PERSON_KEY,
-            "slice",
-            *[F.col(name).alias(f"{roles[module]}_{name}") for name in ("record_id", "file_id")],
-            F.col(comparison.compared[module]).alias(answers[module]),
-        )
-
-    def update(pairs: DataFrame, batch_no: int) -> None:
-        pairs = materialise(pairs)
-        for module, name in comparison.compared.items():
-            own = {"file_id": F.col(f"{roles[module]}_file_id"), name: F.col(answers[module])}
-            labelled = modules.codebook.decode(pairs.withColumns(own), texts=[name])
-            pairs = labelled.withColumn(answers[module], F.col(name))
-        own, on_roster = F.col(answers["wm"]), F.col(answers["hl"])
-        table.append(pairs.where(own.isNotNull() & ~own.eqNullSafe(on_roster)), batch_no)
-
-    pairs = join_null_safe(side("wm"), side("hl"), [*PERSON_KEY, "slice"], "inner")
-    run({"disagreements": pairs.writeStream.foreachBatch(update)}, output, every)
-    return table.read()
+    spark, codebook = roster.sparkSession, Codebook(variables)
+    table = disagreements_table(spark, output, comparison)
+    seen = AppendTable(spark, f"{output}/answers_seen", _ANSWER_SCHEMA)
 
+    def update(batch: DataFrame, batch_no: int) -> None:
+        answers = stack(
+            codebook.decode(batch.where(F.col("module") == module), texts=[name]).select(
+                "module", "record_id", *PERSON_KEY, F.col(name).alias("answer")
+            )
+            for module, name in comparison.compared.items()
+        ).where((F.col("module") == "hl") | F.isnotnull("answer"))
+        new = seen.append(answers.sortWithinPartitions("survey"), batch_no)
+        old = _of_surveys(seen.read(before=batch_no), new.select("survey").distinct())
+        pairs = [_differing(new, old.union(new), comparison), _differing(old, new, comparison)]
+        table.append(stack(pairs), batch_no)
+
+    roster = roster.withColumnRenamed("hl1", "ln").withColumn("ln", F.col(comparison.roster_line))
+    records = Modules({"hl": roster, "wm": women}, codebook).stacked()
+    compared = records.where(round_number() == comparison.round_no).select(
+        "module", "record_id", "file_id", *PERSON_KEY, *sorted({*comparison.compared.values()})
+    )
+    run({"disagreements": compared.writeStream.foreachBatch(update)}, output, every)
+    return table.read()
 
-def _with_slice(records: DataFrame, copied: bool) -> DataFrame:
-    """Salt the incomplete keys, under which unrelated records pile up.
 
-    A stream cannot find its hot keys beforehand, and its state cannot move once it is placed.
-    """
-    slices = F.when(has_whole_key(), 1).otherwise(_INCOMPLETE_KEY_SLICES).cast("long")
-    own, every = F.pmod(F.xxhash64("record_id"), slices), F.sequence(F.lit(0), slices - 1)
-    return records.withColumn("slice", F.explode(every) if copied else own)
+def _differing(women_from: DataFrame, roster_from: DataFrame, comparison: Comparison) -> DataFrame:
+    own, on_roster = (comparison.column(m, comparison.compared[m]) for m in ("wm", "hl"))
+    sides = {
+        "woman_record_id": women_from.where("module = 'wm'").withColumnRenamed("answer", own),
+        "roster_record_id": roster_from.where("module = 'hl'").withColumnRenamed(
+            "answer", on_roster
+        ),
+    }
+    hot_keys = find_hot_keys(list(sides.values()), PERSON_KEY)
+    tables = {n: rows.withColumnRenamed("record_id", n).drop("module") for n, rows in sides.items()}
+    pairs = join_in_slices(tables, PERSON_KEY, "inner", hot_keys)
+    return pairs.where(~F.col(own).eqNullSafe(F.col(on_roster)))
 
 
 def _of_surveys(rows: DataFrame, surveys: DataFrame) -> DataFrame:
@@ -125,5 +132,7 @@ def _progress(files: DataFrame) -> DataFrame:
     totals = files.groupBy("survey").agg(
         F.count("*").alias("module_files"), F.max("modified_at").alias("last_file_at")
     )
-    ready = totals.join(second.select("survey", F.col("modified_at").alias("ready_at")), "survey", "left")
+    ready = totals.join(
+        second.select("survey", F.col("modified_at").alias("ready_at")), "survey", "left"
+    )
     return ready.select("survey", "module_files", "ready_at", "last_file_at")

@@ -45,8 +45,8 @@ NOTE_FORMS = [
 ENTRY_FORMS = [
     *['<div><a href="{0}"><img src="z.png"></a> <span>Available</span></div>'] * 4,
     '<DIV><A CLASS=get HREF="{0}">get</A><BR><SPAN><b>Avail</b>able now</SPAN></DIV>',
-    '<div><a href="{0}">1</a><a title="a > b" href="{0}?v=2&amp;x">2</a><span>Available</span></div>',
-    '<div><a href="{0}">get</a><span>Available</span><a href="/help">?</a><span>Available</span></div>',
+    '<p><a href="{0}">1</a><a title="a > b" href="{0}?v=2&amp;x">2</a><span>Available</span></p>',
+    '<p><a href="{0}">get</a><span>Available</span><a href="/help">?</a><span>Available</span></p>',
     '<div><a class="locked">no</a><span>Available</span><a href="{0}">after</a></div>',
     '<div><a href="{0}">get</a><span>Not available</span><b>Available</b></div>',
     '<div><p><a href="{0}">nested</a></p><span>Available</span></div>',
@@ -148,7 +148,9 @@ def _pages(random, links):
         for path, chosen in ((path, random.choices(links, k=30)) for path in paths)
     }
     pages |= {"empty.html": "", "set 0/files/site.css": "span { color: red }"}
-    return [{"page_path": p, "saved_at": _moment(random), "html": html} for p, html in pages.items()]
+    return [
+        {"page_path": p, "saved_at": _moment(random), "html": html} for p, html in pages.items()
+    ]
 
 
 def _observations(random):
@@ -158,7 +160,9 @@ def _observations(random):
             "obs_id": n,
             "indicator_code": random.choice(["READ", "ATTEND", "", None]),
             "obs_value": random.choice([0.1 + 0.2, -1e-300, 52.0, NAN, INFINITY, None]),
-            "note": random.choice(NOTE_FORMS).format(random.choice(names), random.choice(CITED_PERIODS)),
+            "note": random.choice(NOTE_FORMS).format(
+                random.choice(names), random.choice(CITED_PERIODS)
+            ),
             "published_at": _moment(random) if n % 9 else None,
             "loaded_at": _moment(random),
         }
@@ -197,15 +201,21 @@ def _value(random, name):
 
 def _module_tables(random):
     tables = {name: [] for name in (*MODULE_TABLES.values(), "module_variables")}
-    files = [(survey, module) for survey, modules in SURVEY_FILES.items() for module in modules.split()]
+    files = [
+        (survey, module) for survey, modules in SURVEY_FILES.items() for module in modules.split()
+    ]
     for file_id, (survey, module) in enumerate(files):
-        file = {"file_id": file_id, "survey": survey, "module": module, "file_name": f"{module}.sav"}
+        file = {
+            "file_id": file_id, "survey": survey, "module": module, "file_name": f"{module}.sav"
+        }
         tables["module_variables"] += [file | v for v in _variables(random, module)]
         records, names = tables[MODULE_TABLES[module]], arrow_schema(MODULE_TABLES[module]).names
         for n in range(45):
             values = {name: _value(random, name) for name in names[3:]}
             own_file = file_id if n else -1
-            records.append(values | {"record_id": -len(records), "file_id": own_file, "survey": survey})
+            records.append(
+                values | {"record_id": -len(records), "file_id": own_file, "survey": survey}
+            )
     # One key holds a large part of the roster, enough for the merge to join it in slices.
     roster = tables["roster"]
     hot = {"survey": "TAVIA_HELS5_2014-2015", "file_id": 0, "hh1": 1, "hh2": 1, "hl1": None}
@@ -223,9 +233,13 @@ def _module_file(random, module):
 
 def _archives(random):
     hl, wm, mn = (_module_file(random, module) for module in MODULE_TABLES)
-    good = zip_file(("d/", b""), ("d/hl.sav", hl), ("d/e/WM.SAV", wm), ("mn.sav", mn), ("a.txt", b"hi"))
+    good = zip_file(
+        ("d/", b""), ("d/hl.sav", hl), ("d/e/WM.SAV", wm), ("mn.sav", mn), ("a.txt", b"hi")
+    )
     papers = ["a.doc", "a.DOC", "fieldtxt", "a.TXT", "a.docx", "Présentation.pdf", "_x", ".y"]
-    hostile = ["../../../../escape.txt", "/absolute.txt", "up/..", "w\\..\\..\\x", "n" * 300 + "wm.sav"]
+    hostile = [
+        "../../../../escape.txt", "/absolute.txt", "up/..", "w\\..\\..\\x", "n" * 300 + "wm.sav"
+    ]
     return [
         *[good] * 3,
         zip_file(("x/hl.sav", hl), ("y/hl.sav", hl[:-30]), ("wm.sav", mn), ("wm.sav", wm)),
@@ -246,8 +260,12 @@ def _downloads(random, catalogue, links, archives):
     direct = [url for url in answers if "z.example" in url]
     answers |= {f"hop/{n}": (302, f"hop/{n - 1}", None) for n in range(1, 33)}
     answers |= {"hop/0": (200, "ignored", archives[0]), "gone": (404, None, b"Not found")}
-    answers |= {"ping": (301, "pong", None), "pong": (308, "ping", None), "self": (303, "self", None)}
-    answers |= {"dead": (307, "void", None), "blank": (302, None, None), "cached": (304, "hop/0", None)}
+    answers |= {
+        "ping": (301, "pong", None), "pong": (308, "ping", None), "self": (303, "self", None)
+    }
+    answers |= {
+        "dead": (307, "void", None), "blank": (302, None, None), "cached": (304, "hop/0", None)
+    }
     special = "hop/1 hop/30 hop/31 hop/32 gone ping self dead blank cached void".split()
     lines = [
         {"iso": f"S{n:04d}", "round": "HELS5", "year": "2014", "link": link}
@@ -256,7 +274,9 @@ def _downloads(random, catalogue, links, archives):
     lines.append({"iso": "../..", "round": "HELS5", "year": "2014/15", "link": "hop/0"})
     iso = {name: code for code, name in CODES.items()} | {"Korin, Realm of": "KORIN"}
     lines += [
-        row | {"iso": iso.get(row["country"]), "link": random.choice([_link(row)] * 3 + [None, "gone"])}
+        row | {
+            "iso": iso.get(row["country"]), "link": random.choice([_link(row)] * 3 + [None, "gone"])
+        }
         for row in catalogue[:60] + catalogue[:10]
     ]
     random.shuffle(lines)

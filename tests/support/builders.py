@@ -90,7 +90,8 @@ def spss_file(variables, cases, compressed=True, declared=None):
     parts = [(b"$FL2".ljust(64) + sizes).ljust(176)]
     for n, v in enumerate(variables):
         missing = v["missing_codes"]
-        parts += [_ints(2, 0, v["label"] is not None, len(missing), 0, 0), b"V%-7d" % n]
+        shape = v.get("width", 0), v["label"] is not None, v.get("missing_count", len(missing))
+        parts += [_ints(2, *shape, 0, 0), b"V%-7d" % n]
         if v["label"] is not None:
             parts += [_ints(len(v["label"].encode())), _padded(v["label"].encode(), 4)]
         parts.append(struct.pack(f"<{len(missing)}d", *missing))

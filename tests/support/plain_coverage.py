@@ -72,7 +72,9 @@ def links_in(page):
             continue
         href = re.search(r"""(?i)\shref=(["'])(.*?)\1""", tag[3])
         parent = open_elements[-1]["start"]
-        elements.append({"tag": tag[2].lower(), "start": tag.start(), "parent": parent, "href": href})
+        elements.append(
+            {"tag": tag[2].lower(), "start": tag.start(), "parent": parent, "href": href}
+        )
         if tag[2].lower() not in ("br", "img", "meta", "link"):
             open_elements.append(elements[-1])
     found = [
@@ -126,7 +128,9 @@ def mismatch_report(data_dir):
             for other in cited[iso, year] or [{}]:
                 names = {"country_x": own.get("country"), "country_y": other.get("country")}
                 if None in names.values():
-                    report.append(dict.fromkeys(REPORT_COLUMNS) | own | names | {"iso": iso, "year": year})
+                    report.append(
+                        dict.fromkeys(REPORT_COLUMNS) | own | names | {"iso": iso, "year": year}
+                    )
     return report
 
 

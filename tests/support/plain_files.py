@@ -84,7 +84,9 @@ def read_spss(body):
         for name, value in case.items():
             if value == NO_VALUE or math.isnan(value) or value in variables[name]["missing"]:
                 case[name] = None
-        keys = {"hh1": case.get("hh1"), "hh2": case.get("hh2"), "ln": case.get("hl1", case.get("ln"))}
+        keys = {
+            "hh1": case.get("hh1"), "hh2": case.get("hh2"), "ln": case.get("hl1", case.get("ln"))
+        }
         if any(value and value % 1 for value in keys.values()):
             return None
         case.update({name: None if value is None else int(value) for name, value in keys.items()})
@@ -123,8 +125,10 @@ def _read_values(read, compressed, bias):
         for command in read("8B") if compressed else [253]:
             if command == 252:
                 return
-            if command:
-                yield read("d")[0] if command == 253 else NO_VALUE if command == 255 else command - bias
+            if command == 253:
+                yield read("d")[0]
+            elif command:
+                yield NO_VALUE if command == 255 else command - bias
 
 
 def answer_of(file, case, name):
@@ -174,7 +178,9 @@ def merge(survey, files):
     for key, modules in cases_by_key(files if len(files) >= 2 else []).items():
         for combination in product(*modules.values()):
             chosen = dict(zip(modules, combination))
-            answers = [answer_of(*chosen[m], v) if m in chosen else None for v, m in suppliers.values()]
+            answers = [
+                answer_of(*chosen[m], v) if m in chosen else None for v, m in suppliers.values()
+            ]
             rows.append(dict(zip(STANDARD_COLUMNS, (survey, *key, *answers))))
     return rows
 

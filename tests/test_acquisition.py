@@ -43,7 +43,9 @@ def expected_inventory(data_dir):
     rows = []
     for survey, body in listed_bodies(data_dir).items():
         if body is None or (entries := plain.entries_of(body)) is None:
-            rows.append((survey, "fetch_error" if body is None else "bad_archive", None, None, None))
+            rows.append(
+                (survey, "fetch_error" if body is None else "bad_archive", None, None, None)
+            )
             continue
         rows.append((survey, "archive", f"{survey}.zip", *described(body)))
         for name, (_, member) in plain.flatten(entries).items():
@@ -119,7 +121,14 @@ def test_archive_members(spark, data_dir, tmp_path):
     responses = (row for row in read_rows(data_dir, "host_responses") if row["http_status"] == 200)
     archives = {row["url"]: plain.entries_of(row["body"]) for row in responses}
     expected = [
-        (url, path, name, plain.kind_of(name), *described(body), plain.flatten(entries)[name][0] == path)
+        (
+            url,
+            path,
+            name,
+            plain.kind_of(name),
+            *described(body),
+            plain.flatten(entries)[name][0] == path,
+        )
         for url, entries in archives.items()
         for path, body in dict(entries or []).items()
         for name in path.split("/")[-1:]
@@ -167,7 +176,9 @@ def test_archives_to_people_and_its_rerun(spark, data_dir, tmp_path):
     surveys = listed_surveys(Tables(spark, data_dir)["download_list"])
     again = refresh.archives_to_people(surveys, host, str(tmp_path))
     assert_rows(again.drop("line_no", "link"), expected)
-    assert host.asked == {r["survey"] for r in expected if r["outcome"] in ("fetch_error", "bad_archive")}
+    assert host.asked == {
+        r["survey"] for r in expected if r["outcome"] in ("fetch_error", "bad_archive")
+    }
     assert read_tree(tmp_path / "collection") == collection
 
 

@@ -24,7 +24,9 @@ def test_step_by_step_for_another_programme(spark, run, configure, tmp_path):
     configure({cli.NAME_SETTING: "WAVE"})
     link = "https://depot.example/WAVE4/Delta/Old%20Korin/2010/Datasets/all.zip"
     ever = {1: "Yes", 2: "No"}
-    roster = spss_file(["HH1", "HH2", "HL1", "HL7", variable("ED3", "Ever?", ever)], [[1, 1, 3, 1, 1]])
+    roster = spss_file(
+        ["HH1", "HH2", "HL1", "HL7", variable("ED3", "Ever?", ever)], [[1, 1, 3, 1, 1]]
+    )
     women = spss_file(["HH1", "HH2", "LN", variable("WB3", "You?", ever)], [[1, 1, 1, 2]])
     inputs = {
         "pages/1.html": f'<p><a href="{link}">zip</a><span>Available</span></p>',
@@ -35,7 +37,9 @@ def test_step_by_step_for_another_programme(spark, run, configure, tmp_path):
         "aliases.csv": "origin,raw_name,canonical\ncatalogue,Old Korin,Korin\n",
     }
     at = write_tree(tmp_path, {path: text.encode() for path, text in inputs.items()})
-    response = {"url": link, "http_status": 200, "body": zip_file(("hl.sav", roster), ("wm.sav", women))}
+    response = {
+        "url": link, "http_status": 200, "body": zip_file(("hl.sav", roster), ("wm.sav", women))
+    }
     write_rows(f"{at}/host.parquet", "host_responses", [response])
 
     run(
@@ -47,7 +51,9 @@ def test_step_by_step_for_another_programme(spark, run, configure, tmp_path):
         f"acquire-archives --download-list {at}/download_manifest --root {at}/store"
         f" --responses {at}/host.parquet"
     )
-    run(f"check-files --root {at}/store --output {at} --round-no 4 --pair ED3 WB3 --roster-line HL7")
+    run(
+        f"check-files --root {at}/store --output {at} --round-no 4 --pair ED3 WB3 --roster-line HL7"
+    )
 
     assert read_tree(f"{at}/store")["data_downloaded/KOR_WAVE4_2010/microdata/wm.sav"] == women
     pairs = spark.read.parquet(f"{at}/disagreements")
@@ -60,7 +66,9 @@ def test_check_of_a_variable_that_both_modules_hold(spark, run, awkward_dir, tmp
 
     report = spark.read.parquet(f"{tmp_path}/disagreements")
     assert {"ed4a_hl", "ed4a_wm", "ed4a_hl_label", "ed4a_wm_label"} <= set(report.columns)
-    counts = read_csv(spark, f"{tmp_path}/disagreement_counts", "survey string, disagreements bigint")
+    counts = read_csv(
+        spark, f"{tmp_path}/disagreement_counts", "survey string, disagreements bigint"
+    )
     assert_rows(counts, report.groupBy("survey").count().collect())
     skipped = read_csv(spark, f"{tmp_path}/surveys_skipped", "survey string, status string")
     assert ("KORIN_HELS5_2016", "missing_module") in skipped.collect()

@@ -39,7 +39,9 @@ def test_report_from_pages_and_csv_files(spark, data_dir, tmp_path):
     pages = {row["page_path"]: row["html"].encode() for row in read_rows(data_dir, "saved_pages")}
     tables = ("survey_catalogue", "observations", "country_codes", "country_aliases")
     inputs = reconcile.Reconciliation.from_files(
-        spark, write_tree(tmp_path / "pages", pages), *(export(data_dir, t, tmp_path) for t in tables)
+        spark, write_tree(tmp_path / "pages", pages), *(
+            export(data_dir, t, tmp_path) for t in tables
+        )
     )
     write_tree(tmp_path / "out", {"mismatch_report/earlier.csv": b"row_no\n0\n", "notes.txt": b""})
 
@@ -49,7 +51,9 @@ def test_report_from_pages_and_csv_files(spark, data_dir, tmp_path):
     assert_rows(report, expected)
     written = csv_rows(tmp_path / "out/mismatch_report")
     assert [int(row["row_no"]) for row in written] == list(range(len(expected)))
-    assert len(csv_rows(tmp_path / "out/unmatched_names")) == len(run_sql("unmatched_names", data_dir))
+    assert len(csv_rows(tmp_path / "out/unmatched_names")) == len(
+        run_sql("unmatched_names", data_dir)
+    )
     assert (tmp_path / "out/notes.txt").exists()
 
 
@@ -94,12 +98,18 @@ def test_sweep_of_an_empty_report_gives_zeros(spark):
     assert_rows(reconciliation.sweep_tolerance(report), [(n, 0, 0, 0) for n in range(4)])
 
 
-@pytest.mark.parametrize(("tolerance", "left"), [(0, ["2012", "2015", "soon"]), (1, ["2012", "soon"])])
+@pytest.mark.parametrize(
+    ("tolerance", "left"), [(0, ["2012", "2015", "soon"]), (1, ["2012", "soon"])]
+)
 def test_adjacent_years_are_a_gap_unless_tolerated(spark, tolerance, left):
-    listed = [{"iso": "TAVIA", "country_x": "Tavia", "year": y} for y in ("2012", "2015", "2016", "soon")]
+    listed = [
+        {"iso": "TAVIA", "country_x": "Tavia", "year": y} for y in ("2012", "2015", "2016", "soon")
+    ]
     cited = {"iso": "TAVIA", "country_y": "Tavia", "year": "2016-2017"}
     schema = ", ".join(f"{c} string" for c in plain.REPORT_COLUMNS)
-    manifest = reconciliation.download_manifest(spark.createDataFrame([*listed, cited], schema), tolerance)
+    manifest = reconciliation.download_manifest(
+        spark.createDataFrame([*listed, cited], schema), tolerance
+    )
     assert sorted(row.year for row in manifest.collect()) == left
 
 
@@ -108,7 +118,9 @@ def test_false_gaps(spark, data_dir):
     expected = []
     for iso, round_name, year in group(plain.download_manifest(data_dir), "iso", "round", "year"):
         if hits := [h for h in holdings[iso,] if years(h["year"]) & years(year)]:
-            cited, exact = sum(h["observations"] for h in hits), any(h["year"] == year for h in hits)
+            cited, exact = sum(h["observations"] for h in hits), any(
+                h["year"] == year for h in hits
+            )
             expected.append((iso, round_name, year, len(hits), cited, exact))
     assert expected
     assert_rows(coverage.false_gaps(spark, data_dir), expected)
@@ -147,11 +159,15 @@ def test_link_field_check(spark, data_dir):
 
 
 def test_alias_suggestions_miss_no_candidate(spark, data_dir):
-    codes = [(row["country_name_en"], row["country_id"]) for row in read_rows(data_dir, "country_codes")]
+    codes = [
+        (row["country_name_en"], row["country_id"]) for row in read_rows(data_dir, "country_codes")
+    ]
     expected = []
     for row in run_sql("unmatched_names", data_dir):
         if row["stage"] == "after" and row["country"] is not None:
-            scored = ((plain.edit_distance(row["country"].lower(), c[0].lower()), *c) for c in codes)
+            scored = (
+                (plain.edit_distance(row["country"].lower(), c[0].lower()), *c) for c in codes
+            )
             close = [candidate for candidate in scored if candidate[0] <= 2]
             distance, name, iso = min(close, default=(None, None, None))
             expected.append((row["origin"], row["country"], name, iso, distance, len(close)))
@@ -165,7 +181,9 @@ def test_download_list_merge_and_its_repeat(spark, data_dir, tmp_path):
     expected += [(survey, "retired", old[survey]) for survey in old.keys() - new.keys()]
     for survey in old.keys() & new.keys():
         relinked = new[survey] not in (None, old[survey])
-        expected.append((survey, "relinked", new[survey]) if relinked else (survey, "kept", old[survey]))
+        expected.append(
+            (survey, "relinked", new[survey]) if relinked else (survey, "kept", old[survey])
+        )
 
     assert_rows(coverage.download_list_merge(spark, data_dir, str(tmp_path)), expected)
     stored = reconcile.stored_download_list(spark, str(tmp_path))
@@ -173,6 +191,8 @@ def test_download_list_merge_and_its_repeat(spark, data_dir, tmp_path):
     assert_rows(stored.read(), after_first)
 
     manifest = spark.createDataFrame(list(new.items()), "filename string, link string")
-    again = reconcile.merge_download_list(Tables(spark, data_dir)["download_list"], manifest, str(tmp_path))
+    again = reconcile.merge_download_list(
+        Tables(spark, data_dir)["download_list"], manifest, str(tmp_path)
+    )
     assert {row["action"] for row in rows_of(again)} == {"kept", "retired"}
     assert_rows(stored.read(), after_first)

@@ -70,7 +70,9 @@ def test_sample_sizes_are_close(spark, data_dir):
 
 
 def test_large_sample_size_ignores_repeats_and_order(spark):
-    people = spark.range(200_000).selectExpr("'S' AS survey", "id DIV 4 AS hh1", "1L AS hh2", "id AS ln")
+    people = spark.range(200_000).selectExpr(
+        "'S' AS survey", "id DIV 4 AS hh1", "1L AS hh2", "id AS ln"
+    )
     once, twice = (
         samples.approximate_sample_sizes(rows).drop("records").collect()
         for rows in (people, people.union(people).repartition(7))
@@ -99,7 +101,9 @@ def test_weight_quantiles_are_close(spark, data_dir):
         assert (profile["weights"], profile["max_weight"]) == (len(weights), weights[-1])
         slack = 0.01 * len(weights) + 1
         for name, q in (("p05", 0.05), ("p50", 0.5), ("p95", 0.95)):
-            first, last = bisect_left(weights, profile[name]) + 1, bisect_right(weights, profile[name])
+            first, last = bisect_left(weights, profile[name]) + 1, bisect_right(
+                weights, profile[name]
+            )
             assert first <= last and first - slack <= q * len(weights) <= last + slack
 
 
@@ -109,7 +113,9 @@ def assert_minimises_the_loss(fits, respondents):
     assert len(fits) == len(surveys)
     for survey, count, *odds in fits:
         rows = surveys[survey,]
-        x = np.array([[1, (r["age"] - 30) / 10, r["module"] == "mn", r["ever_attended"]] for r in rows])
+        x = np.array(
+            [[1, (r["age"] - 30) / 10, r["module"] == "mn", r["ever_attended"]] for r in rows]
+        )
         errors = 1 / (1 + np.exp(-x @ np.log(odds))) - [row["literate"] for row in rows]
         assert count == len(rows)
         assert x.T @ errors + np.log(odds) == pytest.approx(np.zeros(4), abs=1e-7)
@@ -134,7 +140,9 @@ def test_regression_with_alike_and_separable_answers(spark):
 def test_imputation_on_held_out_clusters(spark, data_root, tmp_path):
     rows = rows_of(estimates.literacy_imputation(spark, str(data_root / "sf0.01"), str(tmp_path)))
     tested = [row for row in rows if row["held_out"] and row["literate"] is not None]
-    yes, no = (np.array([r["p_literate"] for r in tested if r["literate"] == v]) for v in (True, False))
+    yes, no = (
+        np.array([r["p_literate"] for r in tested if r["literate"] == v]) for v in (True, False)
+    )
     area = (np.sign(yes[:, None] - no).mean() + 1) / 2
 
     assert len(tested) > 1_000 and area > 0.85
@@ -183,7 +191,9 @@ def test_crosswalk_of_odd_descriptions(spark, tmp_path):
 
 
 def assert_one_to_one_within_households(links, data_dir):
-    women, roster = ({r["record_id"]: r for r in read_rows(data_dir, t)} for t in ("women", "roster"))
+    women, roster = (
+        {r["record_id"]: r for r in read_rows(data_dir, t)} for t in ("women", "roster")
+    )
     asked = [n for n, woman in women.items() if round_of(woman["survey"]) in (3, 4, 5, 6)]
     assert sorted(link["record_id"] for link in links) == sorted(asked)
     made = [link for link in links if link["roster_record_id"] is not None]
@@ -220,7 +230,9 @@ def test_linkage_ignores_held_out_line_numbers(spark, awkward_dir, tmp_path):
 
 
 def test_linkage_in_a_household_of_many_identical_records(spark, tmp_path):
-    person = {"survey": "A_HELS5_2014", "file_id": 1, "hh1": 1, "hh2": 1, "hl4": 2, "hl6": 20, "wb2": 20}
+    person = {
+        "survey": "A_HELS5_2014", "file_id": 1, "hh1": 1, "hh2": 1, "hl4": 2, "hl6": 20, "wb2": 20
+    }
     records = [person | {"record_id": n} for n in range(25_000)]
     tables = write_tables(tmp_path, {"women": records, "roster": records[:22_000]})
     links = quality.respondent_linkage(spark, tables)
@@ -252,7 +264,10 @@ def test_labels_are_grouped_across_languages_and_code_schemes(spark):
     assert_rows(categories.select("label", "category"), pairs)
 
     answers = spark.createDataFrame(zip(["Éveil", "7.0", None]), "level string")
-    assert_rows(label_harmonisation.pool_answers(answers, "level", categories), zip(["Nursery", "7.0", None]))
+    assert_rows(
+        label_harmonisation.pool_answers(answers, "level", categories),
+        zip(["Nursery", "7.0", None]),
+    )
 
 
 def test_sample_labels_never_merge_two_answers_of_one_question(spark, data_root):
@@ -265,3 +280,21 @@ def test_sample_labels_never_merge_two_answers_of_one_question(spark, data_root)
     assert category["Oui"] == category["Sí"] == "Yes"
     assert category["Lit tout"] == category["Lee todo"] == "Reads it all"
     assert len(set(category.values())) < len(category) / 5
+
+
+def test_pooled_school_levels(spark, data_dir):
+    harmonised = rows_of(variables.answer_label_harmonisation(spark, data_dir))
+    category = {row["label"]: row["category"] for row in harmonised}
+    asked = {3: ("ed2", "ed3"), 4: ("ed3", "ed4a"), 5: ("ed3", "ed4a"), 6: ("ed4", "ed5")}
+    adults = []
+    for row in run_sql("decoded_records", data_dir):
+        if row["round"] in asked and 25 <= (row["code"].get("hl6") or 0) <= 95:
+            ever, level = asked[row["round"]]
+            label = "No schooling" if row["code"][ever] == 2 else row["answer"][level]
+            if 0 < (row["weight"] or 0) < math.inf:
+                adults.append(row | {"level": category.get(label, label)})
+    surveys, expected = group(adults, "survey"), []
+    for (survey, level), rows in group(adults, "survey", "level").items():
+        own, total = (sum(row["weight"] for row in part) for part in (rows, surveys[survey,]))
+        expected.append((survey, level, len(rows), own, own / total))
+    assert_rows(estimates.pooled_school_levels(spark, data_dir), expected)

@@ -7,11 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from doorstep.functions import paths, periods, surveys, urls
+from doorstep.functions.citations import corrected_fields
 from doorstep.operators import holdings
 from doorstep.operators.codebook import Codebook
 from doorstep.programme import NAME_SETTING, wanted_variables
 from doorstep.sources.tables import SCHEMAS
-from doorstep.functions.citations import corrected_fields
 from tests.support.builders import variable
 from tests.support.compare import assert_rows
 
@@ -22,7 +22,8 @@ def assert_maps(spark, function, cases):
 
 
 def test_percent_decoding_matches_the_standard_library(spark):
-    pieces = "% %2 %20 + é %C3 %a9 %E2 %82 %AC %ED %A0 %80 %F0 %9F %F4 %90 %C0 %25 %zz %-1 / a".split()
+    escapes = "%20 %25 %C3 %a9 %E2 %82 %AC %ED %A0 %80 %F0 %9F %F4 %90 %C0".split()
+    pieces = [*escapes, "%", "%2", "%zz", "%-1", "+", "é", "/", "a"]
     random = Random(3)
     links = {"".join(random.choices(pieces, k=random.randint(0, 6))) for _ in range(5_000)}
     assert_maps(spark, urls.percent_decode, {link: unquote(link) for link in links} | {None: None})
@@ -110,7 +111,9 @@ def test_programme_name_cannot_smuggle_in_a_pattern(configure):
 
 
 def test_wanted_variables_by_round():
-    assert {n: len(names) for n, names in wanted_variables().items()} == {3: 35, 4: 37, 5: 40, 6: 55}
+    assert {n: len(names) for n, names in wanted_variables().items()} == {
+        3: 35, 4: 37, 5: 40, 6: 55
+    }
     assert all("hh6" in names for names in wanted_variables(["HH6"]).values())
 
 

@@ -32,7 +32,9 @@ values = st.none() | st.integers(-200, 300) | st.floats(-1e300, 1e300)
 @given(st.lists(st.tuples(values, values, values), max_size=12), st.booleans(), st.booleans())
 def test_spss_cases_survive_a_round_trip(cases, compressed, count_known):
     body = spss_file(["A", "B", "C"], cases, compressed, declared=None if count_known else -1)
-    np.testing.assert_array_equal(decode_system_file(body)[1], np.array(cases, float).reshape(-1, 3))
+    np.testing.assert_array_equal(
+        decode_system_file(body)[1], np.array(cases, float).reshape(-1, 3)
+    )
 
 
 def test_spss_dictionary_keeps_texts_exactly():
@@ -42,6 +44,17 @@ def test_spss_dictionary_keeps_texts_exactly():
     assert (second.name, second.label) == ("hh1", None)
 
 
+def test_spss_text_variables_and_missing_ranges_need_leniency():
+    ranged = variable("AGE", missing=[97, 99, 0]) | {"missing_count": -3}
+    text = [variable("NAME") | {"width": 12}, variable("") | {"width": -1}]
+    body = spss_file([*text, ranged], [[0.5, 0.5, 96], [0.5, 0.5, 98]])
+    with pytest.raises(UnreadableFile, match="text variables"):
+        decode_system_file(body)
+    (age,), cases = decode_system_file(body, lenient=True)
+    assert (age.name, age.missing_codes) == ("AGE", [0])
+    np.testing.assert_array_equal(cases, [[96], [np.nan]])
+
+
 def test_spss_file_cut_anywhere_is_unreadable():
     for size in range(len(SAMPLE)):
         with pytest.raises(UnreadableFile):
@@ -112,14 +125,18 @@ def test_web_host_gives_the_outcomes_of_the_recorded_one(spark, awkward_dir):
     tables = Tables(spark, awkward_dir)
     links = tables["download_list"].select("line_no", "link")
     live = rows_of(WebHost(connections=2, new_session=Replay).fetch(links))
-    expected = [row | {"final_url": row["final_url"] and row["final_url"].lstrip("/")} for row in live]
+    expected = [
+        row | {"final_url": row["final_url"] and row["final_url"].lstrip("/")} for row in live
+    ]
     assert_rows(RecordedHost(tables["host_responses"]).fetch(links), expected)
     assert len({row["outcome"] for row in live}) == 5
 
 
 @pytest.mark.parametrize("byte_order_mark", [False, True])
 def test_csv_round_trip(spark, tmp_path, byte_order_mark):
-    texts = ["a\r\nb", "\r", "\n", " x ", "\t", '"', '""', 'a,"b"', "\\", '\\"', "#x", "é" * 70_000, None]
+    texts = [
+        "a\r\nb", "\r", "\n", " x ", "\t", '"', '""', 'a,"b"', "\\", '\\"', "#x", "é" * 70_000, None
+    ]
     moment = datetime(2024, 4, 6, 13, 30, 0, 7, tzinfo=UTC)
     rows = [(text, 0.1 + 0.2, moment, text) for text in texts] + [(None, None, None, None)]
     schema = "first string, number double, moment timestamp, last string"
@@ -136,9 +153,11 @@ def test_csv_header_that_lacks_a_column_is_refused(spark, tmp_path):
 
 
 def test_catalogue_load(spark, data_dir, tmp_path):
-    write_csv(Tables(spark, data_dir)["survey_catalogue"], str(tmp_path / "in"), byte_order_mark=True)
-    expected = []
-    for key, rows in plain.group(read_rows(data_dir, "survey_catalogue"), *plain.LISTING_KEY).items():
+    write_csv(
+        Tables(spark, data_dir)["survey_catalogue"], str(tmp_path / "in"), byte_order_mark=True
+    )
+    catalogue, expected = read_rows(data_dir, "survey_catalogue"), []
+    for key, rows in plain.group(catalogue, *plain.LISTING_KEY).items():
         problems = {
             "missing_key": None in key,
             "bad_round": key[2] not in [f"HELS{n}" for n in range(10)],
@@ -162,4 +181,6 @@ def test_observations_load_in_any_order_and_twice(spark, data_dir, tmp_path):
         stored = load.load_observations(spark, deliveries, str(tmp_path))
 
     distinct = {row["obs_id"]: row for row in read_rows(data_dir, "observations")}
-    assert_rows(stored, [[None if v == "" else v for v in row.values()] for row in distinct.values()])
+    assert_rows(
+        stored, [[None if v == "" else v for v in row.values()] for row in distinct.values()]
+    )

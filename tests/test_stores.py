@@ -56,7 +56,9 @@ def test_keyed_table_through_replays_and_snapshots(spark, rows, tmp_path, monkey
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.upsert(rows(("rest", 7)))
     for batch_no in (1, 1, 2, 2, 3):
-        table.accumulate(rows((None, 1), (None, 1), (f"k{batch_no}", 5)), {"amount": F.sum}, batch_no)
+        table.accumulate(
+            rows((None, 1), (None, 1), (f"k{batch_no}", 5)), {"amount": F.sum}, batch_no
+        )
 
     assert_rows(table.read(), [("rest", 7), (None, 6), ("k1", 5), ("k2", 5), ("k3", 5)])
     assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) == 2
@@ -104,13 +106,16 @@ def test_export_has_a_file_per_survey_unless_a_sheet_overflows(spark, tmp_path):
     sheets = []
     for path in tmp_path.glob("survey_csv/*/*.csv"):
         header, *lines = csv.reader(path.read_text(encoding="utf-8").splitlines())
-        assert header[:3] == ["﻿row_no", "survey", "hh1"]
-        sheets.append((path.parent.name.removeprefix("survey_id="), "".join(line[0] for line in lines)))
+        assert header[:3] == ["\ufeffrow_no", "survey", "hh1"]
+        sheets.append(
+            (path.parent.name.removeprefix("survey_id="), "".join(line[0] for line in lines))
+        )
     assert sorted(sheets) == [("big", "0123"), ("big", "4567"), ("big", "8"), ("small", "0123")]
 
 
 def test_person_table_outputs(spark, awkward_dir, tmp_path):
-    sizes = people.person_table(spark, awkward_dir, str(tmp_path)).groupBy("survey").count().collect()
+    everyone = people.person_table(spark, awkward_dir, str(tmp_path))
+    sizes = everyone.groupBy("survey").count().collect()
 
     exported = read_csv(spark, str(tmp_path / "survey_csv"), "survey string")
     assert_rows(exported.groupBy("survey").count(), sizes)
@@ -118,7 +123,9 @@ def test_person_table_outputs(spark, awkward_dir, tmp_path):
     numbers = read_csv(spark, str(tmp_path / "variable_dictionary"), "row_no bigint")
     assert_rows(numbers, zip(range(len(run_sql("variable_dictionary", awkward_dir)))))
     left_out = read_csv(spark, str(tmp_path / "surveys_left_out"), "survey string, reason string")
-    skipped = [(survey, "round_skipped") for survey in ("MERUA_HELS2_2000", "MERUA_HELS7_2023", "pilot")]
+    skipped = [
+        (survey, "round_skipped") for survey in ("MERUA_HELS2_2000", "MERUA_HELS7_2023", "pilot")
+    ]
     assert_rows(left_out, [*skipped, ("MERUA_HELS5_2014", "too_few_files")])
 
 
@@ -135,5 +142,7 @@ def test_every_record_is_either_a_unique_person_or_set_aside(spark, awkward_dir,
 
 def test_key_audit_stores_the_faulty_records(spark, awkward_dir, tmp_path):
     audit = rows_of(quality.person_key_audit(spark, awkward_dir, str(tmp_path)))
-    faulty = sum(row["incomplete_keys"] + row["repeated_keys"] + row["surplus_rows"] for row in audit)
+    faulty = sum(
+        row["incomplete_keys"] + row["repeated_keys"] + row["surplus_rows"] for row in audit
+    )
     assert spark.read.parquet(str(tmp_path / "faulty_keys")).count() == faulty

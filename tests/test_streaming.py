@@ -1,4 +1,4 @@
-"""Each stream is fed shuffled deliveries and restarted on the way, and must end like a batch run."""
+"""Each stream gets shuffled deliveries and a restart, and must end like a batch run."""
 
 from collections import Counter
 from datetime import timedelta
@@ -66,8 +66,8 @@ def test_holdings(feed, countries, data_dir, tmp_path):
         [notes],
         stopped_after(KeyedTable, "accumulate"),
     )
-    expected = []
-    for key, rows in group(distinct(plain_coverage.citations(data_dir)), "country", "year", "iso").items():
+    cited, expected = distinct(plain_coverage.citations(data_dir)), []
+    for key, rows in group(cited, "country", "year", "iso").items():
         loaded = [row["loaded_at"] for row in rows]
         expected.append((*key, len(rows), min(loaded), max(loaded)))
     assert_rows(table, expected)
@@ -82,7 +82,9 @@ def test_open_gaps(spark, feed, countries, data_dir, tmp_path):
     )
     cited, expected = group(run_sql("corrected_citations", data_dir), "iso"), []
     for survey in run_sql("survey_citation_counts", data_dir):
-        closing = [row for row in cited[survey["iso"],] if years(row["year"]) & years(survey["year"])]
+        closing = [
+            row for row in cited[survey["iso"],] if years(row["year"]) & years(survey["year"])
+        ]
         at, by = min(((row["loaded_at"], row["obs_id"]) for row in closing), default=(None, None))
         expected.append(survey | {"is_open": not closing, "closed_at": at, "closed_by": by})
     assert_rows(table, expected)
@@ -97,7 +99,9 @@ def test_daily_citations(spark, feed, data_dir, tmp_path):
     )
     citing = {row["obs_id"] for row in plain_coverage.citations(data_dir)}
     rows = distinct(read_rows(data_dir, "observations"))
-    days = group((row | {"day": row["published_at"] and row["published_at"].date()} for row in rows), "day")
+    days = group(
+        (row | {"day": row["published_at"] and row["published_at"].date()} for row in rows), "day"
+    )
     assert_rows(spark.read.parquet(str(tmp_path / "undated_observations")), days.pop((None,), []))
     expected = []
     for (day,), rows in days.items():
@@ -113,8 +117,8 @@ def test_latest_links(feed, data_dir, tmp_path):
         [pages],
         stopped_after(KeyedTable, "accumulate"),
     )
-    expected = []
-    for key, rows in group(plain_coverage.page_links(data_dir), *plain_coverage.LISTING_KEY).items():
+    links, expected = plain_coverage.page_links(data_dir), []
+    for key, rows in group(links, *plain_coverage.LISTING_KEY).items():
         if None not in key:
             by_page = sorted(group(rows, "saved_at", "page_path").items())
             ((first_seen, _), _), ((last_seen, path), latest) = by_page[0], by_page[-1]
