@@ -19,7 +19,7 @@ from doorstep.session import build_session
 from doorstep.sources.file_tree import list_files
 from doorstep.sources.hosts import Host, RecordedHost, WebHost
 from doorstep.sources.listing_pages import extract_links, read_pages
-from doorstep.sources.module_files import module_file_inventory
+from doorstep.sources.module_files import LENIENT_SETTING, module_file_inventory
 from doorstep.sources.tables import Tables, read_download_list, read_table, save_table
 from doorstep.stores.person_collection import PersonCollection
 from doorstep.streaming import citations, downloads, people
@@ -58,16 +58,27 @@ _COMMANDS: list[Callable[..., DataFrame]] = []
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command and show the first rows of its result."""
     options = vars(_parser().parse_args(arguments))
-    run, programme = options.pop("run"), options.pop("programme")
-    spark = build_session(
-        f"doorstep {run.__name__}", {NAME_SETTING: programme} if programme else {}
-    )
-    run(spark, **options).show(truncate=40)
+    run = options.pop("run")
+    chosen = {setting: options.pop(setting) for setting in (NAME_SETTING, LENIENT_SETTING)}
+    settings = {setting: value for setting, value in chosen.items() if value}
+    run(build_session(f"doorstep {run.__name__}", settings), **options).show(truncate=40)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="doorstep", description="Household surveys on Spark.")
-    parser.add_argument("--programme", help="the programme's name in ids, links and citations")
+    parser.add_argument(
+        "--programme",
+        dest=NAME_SETTING,
+        metavar="NAME",
+        help="the programme's name in ids, links and citations",
+    )
+    parser.add_argument(
+        "--lenient-spss",
+        dest=LENIENT_SETTING,
+        action="store_const",
+        const="true",
+        help="also read SPSS files with text variables or ranges of missing codes",
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for run in _COMMANDS:
         name = run.__name__.replace("_", "-")

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from doorstep.functions.text import first_group, recode
-from doorstep.programme import MODULES, programme_name, wanted_variables
+from doorstep.programme import MERGED_ROUNDS, MODULES, programme_name, wanted_variables
 
 
 def survey_id(iso: str = "iso", round_name: str = "round", year: str = "year") -> Column:
@@ -24,6 +24,11 @@ def round_number(survey: str = "survey") -> Column:
     return F.regexp_substr(survey, F.lit(rf"(?<={programme_name()})\d")).cast("int")
 
 
+def is_merged_round() -> Column:
+    """True if the row's `survey` is of a round that has wanted variables; never null."""
+    return round_number().isin(MERGED_ROUNDS).eqNullSafe(True)
+
+
 def is_wanted(name: Column, extra: Iterable[str] = ()) -> Column:
     """True if a lower-case variable name is wanted in the round of the row's `survey`."""
     wanted = {n: name.isin(sorted(names)) for n, names in wanted_variables(extra).items()}

@@ -55,6 +55,11 @@ class Comparison:
             "wm": [*self.women_context, self.women_variable],
         }
 
+    @property
+    def answer_columns(self) -> dict[str, str]:
+        """The result column of each module's compared variable."""
+        return {module: self.column(module, name) for module, name in self.compared.items()}
+
     def column(self, module: str, variable: str) -> str:
         """A variable's name in the result, suffixed by its module if both modules show it."""
         in_both = all(variable in names for names in self.shown.values())
@@ -100,7 +105,7 @@ def disagreements(modules: Modules, comparison: Comparison, status: DataFrame) -
         )
         for module, rows in sides.items()
     )
-    on_roster, own = (F.col(comparison.column(*pair)) for pair in comparison.compared.items())
+    on_roster, own = map(F.col, comparison.answer_columns.values())
     hot_keys = find_hot_keys(list(sides.values()), PERSON_KEY)
     tables = {"woman_record_id": women.where(own.isNotNull()), "roster_record_id": roster}
     pairs = join_in_slices(tables, PERSON_KEY, "left", hot_keys)
@@ -109,7 +114,7 @@ def disagreements(modules: Modules, comparison: Comparison, status: DataFrame) -
         "roster_record_id",
         *PERSON_KEY,
         *[comparison.column(m, name) for m, names in comparison.shown.items() for name in names],
-        *[f"{comparison.column(*pair)}_label" for pair in comparison.compared.items()],
+        *[f"{name}_label" for name in comparison.answer_columns.values()],
         "woman_file_id",
         "roster_file_id",
     )
@@ -117,7 +122,7 @@ def disagreements(modules: Modules, comparison: Comparison, status: DataFrame) -
 
 def count_disagreements(modules: Modules, comparison: Comparison, status: DataFrame) -> DataFrame:
     """Add to each checked survey the pairs `compared` and `disagreeing`, without listing them."""
-    columns = {m: comparison.column(m, name) for m, name in comparison.compared.items()}
+    columns = comparison.answer_columns
     women, roster = (
         _labelled(modules, comparison, module, rows).select(*PERSON_KEY, columns[module])
         for module, rows in _sides(modules, comparison).items()
@@ -207,5 +212,5 @@ def _labelled(modules: Modules, comparison: Comparison, module: str, rows: DataF
         *[F.col(name).alias(f"{role}_{name}") for name in ("record_id", "file_id")],
         *PERSON_KEY,
         *[F.col(name).alias(comparison.column(module, name)) for name in comparison.shown[module]],
-        F.col("question").alias(f"{comparison.column(module, compared)}_label"),
+        F.col("question").alias(f"{comparison.answer_columns[module]}_label"),
     )

@@ -72,30 +72,26 @@ class Modules:
         `where` is a condition on keys, weights and `codes` that a missing answer never meets.
         A code is its raw number or null, so the condition also filters the scan.
         """
-        names = [*texts, *codes]
-        asked = {
-            name: {n: variable for n, variable in QUESTIONS[name][module].items() if n in rounds}
-            for name in names
-            if name in QUESTIONS
-        }
-
-        def by_round(suffix: str) -> dict[str, Column]:
-            return {
-                name + suffix: recode(
-                    F.col("round_no"), {n: F.col(v + suffix) for n, v in vs.items()}
-                )
-                for name, vs in asked.items()
-            }
+        variables, values, entries = [], {}, {}
+        for name in (*texts, *codes):
+            if name in QUESTIONS:
+                asked = {n: var for n, var in QUESTIONS[name][module].items() if n in rounds}
+                variables += asked.values()
+                values[name] = _of_own_round(asked)
+                entries[f"{name}_entry"] = _of_own_round(asked, suffix="_entry")
+            else:
+                variables.append(name)
 
         where = F.lit(True) if where is None else where
-        raw = self.of_rounds(module, rounds).withColumns(by_round("")).where(where)
-        variables = [
-            v for name in names for v in (asked[name].values() if name in asked else [name])
-        ]
-        described = self.codebook.with_entries(raw, variables).withColumns(by_round("_entry"))
+        raw = self.of_rounds(module, rounds).withColumns(values).where(where)
+        described = self.codebook.with_entries(raw, variables).withColumns(entries)
         return read_with_entries(described, texts, codes).where(where)
 
 
 def has_whole_key() -> Column:
     """True for records whose cluster, household and line are all filled."""
     return F.isnotnull("hh1") & F.isnotnull("hh2") & F.isnotnull("ln")
+
+
+def _of_own_round(variables: Mapping[int, str], suffix: str = "") -> Column:
+    return recode(F.col("round_no"), {n: F.col(name + suffix) for n, name in variables.items()})

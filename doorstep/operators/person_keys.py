@@ -24,14 +24,9 @@ def mark_key_faults(modules: Modules) -> Modules:
         .agg(F.min("record_id").alias("first_id"), F.count("*").alias("key_rows"))
         .where(F.col("key_rows") > 1)
     )
-    marks = [
-        F.when(~has_whole_key(), INCOMPLETE_KEY)
-        .when(F.isnotnull("first_id"), REPEATED_KEY)
-        .alias("key_fault"),
-        (has_whole_key() & (F.coalesce("first_id", "record_id") == F.col("record_id"))).alias(
-            "is_first"
-        ),
-    ]
+    fault = F.when(~has_whole_key(), INCOMPLETE_KEY).when(F.isnotnull("first_id"), REPEATED_KEY)
+    is_first = has_whole_key() & (F.coalesce("first_id", "record_id") == F.col("record_id"))
+    marks = [fault.alias("key_fault"), is_first.alias("is_first")]
     marked = {}
     for module, records in modules.records.items():
         own = repeated.where(F.col("module") == module)

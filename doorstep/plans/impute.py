@@ -1,5 +1,7 @@
 """Train the literacy model, keep it, and score every respondent with it."""
 
+from datetime import UTC, datetime
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
@@ -11,10 +13,11 @@ from doorstep.sources.tables import save_table
 
 
 def impute_literacy(modules: Modules, output: str) -> DataFrame:
-    """Write `model`, `predictions` made with the saved model, and their `held_out_quality`."""
+    """Add a dated model to `models`; write the `predictions` and `held_out_quality` it gives."""
     respondents = materialise(literacy_imputation.describe_respondents(modules.on_all_cores()))
-    literacy_imputation.train(respondents).write().overwrite().save(f"{output}/model")
-    scored = literacy_imputation.score(respondents, PipelineModel.load(f"{output}/model"))
+    model_path = f"{output}/models/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+    literacy_imputation.train(respondents).save(model_path)
+    scored = literacy_imputation.score(respondents, PipelineModel.load(model_path))
     predictions = save_table(scored, f"{output}/predictions")
     write_csv(literacy_imputation.held_out_quality(predictions), f"{output}/held_out_quality")
     return predictions

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.functions.paths import ARCHIVE, MICRODATA, module_of_file
-from doorstep.functions.surveys import round_number
+from doorstep.functions.surveys import is_merged_round
 from doorstep.operators.download_list import manifest_surveys
 from doorstep.operators.people import ROUND_SKIPPED, TOO_FEW_FILES
 from doorstep.plans import reconcile
 from doorstep.plans.merge import COLLECTION, merge_of_files, write_dictionary
-from doorstep.programme import MERGED_ROUNDS, all_wanted
+from doorstep.programme import all_wanted
 from doorstep.session import materialise
 from doorstep.sources.file_tree import Folder, read_files
 from doorstep.sources.hosts import Host
@@ -49,7 +49,7 @@ class SurveyWarehouse:
         """Merge the stored surveys that are not finished yet, and then mark them as finished."""
         unfinished = materialise(
             self.archives.inventory()
-            .where(F.isnotnull("file_path") & round_number().isin(MERGED_ROUNDS))
+            .where(F.isnotnull("file_path") & is_merged_round())
             .join(self._finished.read(), "survey", "left_anti")
         )
         if self._finished.is_started() and unfinished.isEmpty():

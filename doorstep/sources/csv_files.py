@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSessio
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from doorstep.sources.file_tree import check_replaceable
+
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 _READ_OPTIONS = {
@@ -51,7 +53,8 @@ def read_header(spark: SparkSession, path: str | list[str]) -> list[str]:
 
 def write_csv(rows: DataFrame, path: str, byte_order_mark: bool = False) -> None:
     """Write `rows` as a folder of CSV files with headers, in place of an earlier run's."""
-    csv_writer(rows, byte_order_mark).csv(path)
+    check_replaceable(path)
+    csv_writer(rows, byte_order_mark).csv(path, mode="overwrite")
 
 
 def write_csv_per_survey(
@@ -65,7 +68,9 @@ def write_csv_per_survey(
         "survey_id", *order
     )
     writer = csv_writer(ordered, byte_order_mark=True).partitionBy("survey_id")
-    writer.options(maxRecordsPerFile=rows_per_file, partitionOverwriteMode="static").csv(path)
+    writer = writer.options(maxRecordsPerFile=rows_per_file, partitionOverwriteMode="static")
+    check_replaceable(path)
+    writer.csv(path, mode="overwrite")
 
 
 def read_csv_per_survey(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -78,7 +83,7 @@ def csv_writer(rows: DataFrame, byte_order_mark: bool = False) -> DataFrameWrite
     if byte_order_mark:
         # The first header name opens each file, so the mark can ride in front of it.
         rows = rows.withColumnRenamed(rows.columns[0], BYTE_ORDER_MARK + rows.columns[0])
-    return rows.write.mode("overwrite").options(**_WRITE_OPTIONS)
+    return rows.write.options(**_WRITE_OPTIONS)
 
 
 def _reader(spark: SparkSession) -> DataFrameReader:

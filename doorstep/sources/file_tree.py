@@ -24,6 +24,7 @@ from doorstep.sources.row_tasks import expand_rows
 FOLDERS_PER_VISIT = 2_000
 BYTES_PER_TASK = 128 << 20
 _OPENING_COST_BYTES = 64 << 10
+_SPARK_OUTPUT = re.compile(r"\.?(part-|_SUCCESS)|_temporary|\.spark-staging-|survey_id=")
 
 
 class Folder:
@@ -36,7 +37,7 @@ class Folder:
 
     def info(self, path: str) -> fs.FileInfo:
         """Return the type, size and time of whatever lies at `path`."""
-        return self._fs.get_file_info(self._prefix + path)
+        return self._fs.get_file_info((self._prefix + path).rstrip("/"))
 
     def exists(self, path: str = "") -> bool:
         """Say whether anything lies at `path`."""
@@ -114,6 +115,16 @@ def write_files(files: DataFrame, root: str, replace: bool = True) -> DataFrame:
     return materialise(expand_rows(files, save, "written boolean", others))
 
 
+def check_replaceable(path: str) -> None:
+    """Refuse an output path that holds anything but an earlier run's Spark output.
+
+    A rerun overwrites its results, and a mistyped path must not cost anyone their files.
+    """
+    folder = Folder(path)
+    if folder.info("").is_file or not all(_SPARK_OUTPUT.match(p) for p, _ in folder.entries()):
+        raise FileExistsError(f"{path} holds files that no earlier run wrote")
+
+
 def _resolve(root: str) -> str:
     """The full URI as Spark reads it, so that a bare path means the cluster's file system."""
     context = SparkSession.active().sparkContext

@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 from doorstep import programme
 from doorstep.functions.answers import answer_text, number
 from doorstep.functions.paths import module_of_file, survey_of_microdata
-from doorstep.functions.surveys import is_wanted, module_title, round_name, round_number
+from doorstep.functions.surveys import (
+    is_merged_round,
+    is_wanted,
+    module_title,
+    round_name,
+    round_number,
+)
 from doorstep.operators.codebook import Codebook
 from doorstep.operators.joins import as_lookup, join_null_safe
 from doorstep.operators.modules import Modules
@@ -50,7 +56,7 @@ def module_file_inventory(listing: DataFrame) -> DataFrame:
     counts = files.groupBy("survey").agg(F.count("*").alias("survey_file_count"))
     decision = (
         F.when(round_number() == programme.ROUND_WITHOUT_READING_TEST, "skipped_round")
-        .when(~round_number().isin(programme.MERGED_ROUNDS).eqNullSafe(True), "unknown_round")
+        .when(~is_merged_round(), "unknown_round")
         .when(F.col("survey_file_count") == 1, "single_file")
         .otherwise("merge")
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from doorstep.sources.csv_files import read_csv, read_header
+from doorstep.sources.file_tree import check_replaceable
 
 
 def _records(lines: str, variables: str) -> str:
@@ -90,6 +91,7 @@ class Tables:
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Write `rows` as Parquet in place of an earlier run's, and return them as stored."""
+    check_replaceable(path)
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -14,16 +14,19 @@ def read_arrivals(
     return reader.schema(SCHEMAS[table]).parquet(folder)
 
 
+def to_parquet(rows: DataFrame, path: str) -> DataStreamWriter:
+    """A writer to Spark's file sink, which commits each row exactly once."""
+    return rows.writeStream.format("parquet").option("path", path)
+
+
 def run(writers: dict[str, DataStreamWriter], output: str, every: str | None) -> None:
     """Run named writers side by side until all are done. If one fails, stop the rest and raise."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     running = []
     try:
         for name, writer in writers.items():
-            checkpoint = f"{output}/checkpoints/{name}"
-            running.append(
-                writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-            )
+            writer = writer.option("checkpointLocation", f"{output}/checkpoints/{name}")
+            running.append(writer.trigger(**trigger).start())
         while running:
             running = [query for query in running if not query.awaitTermination(1)]
     finally:

@@ -10,7 +10,7 @@ from doorstep.operators.countries import Countries
 from doorstep.operators.overlap import join_overlapping
 from doorstep.operators.reconciliation import SURVEY_KEY
 from doorstep.stores.batch_tables import KeyedTable
-from doorstep.streaming.arrivals import run
+from doorstep.streaming.arrivals import run, to_parquet
 
 _DAY_MICROS = 24 * 60 * 60 * 1_000_000
 
@@ -133,9 +133,7 @@ def maintain_daily_citations(
     undated = observations.where(F.isnull("published_at")).dropDuplicates(["obs_id"])
     writers = {
         "days": days.writeStream.outputMode("update").foreachBatch(table.upsert),
-        "undated": undated.writeStream.format("parquet").option(
-            "path", f"{output}/undated_observations"
-        ),
+        "undated": to_parquet(undated, f"{output}/undated_observations"),
     }
     run(writers, output, every)
     return table.read()

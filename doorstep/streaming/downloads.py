@@ -9,7 +9,7 @@ from doorstep.operators.catalogue import LISTING_KEY
 from doorstep.sources.listing_pages import extract_links
 from doorstep.sources.zip_archives import unpack_archives
 from doorstep.stores.batch_tables import KeyedTable
-from doorstep.streaming.arrivals import run
+from doorstep.streaming.arrivals import run, to_parquet
 
 
 def links_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -62,8 +62,7 @@ def take_in_archives(responses: DataFrame, output: str, every: str | None = None
     bodies = responses.where(F.col("http_status") == 200).select("url", "body")
     members = unpack_archives(bodies, with_bodies=True)
     store = f"{output}/members"
-    writer = members.writeStream.format("parquet").partitionBy("kind").option("path", store)
-    run({"members": writer}, output, every)
+    run({"members": to_parquet(members, store).partitionBy("kind")}, output, every)
     return intake_log(responses.sparkSession.read.schema(members.schema).parquet(store))
 
 

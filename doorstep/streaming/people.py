@@ -18,7 +18,7 @@ from doorstep.stores.batch_tables import AppendTable
 from doorstep.stores.person_collection import PersonCollection
 from doorstep.streaming.arrivals import run
 
-_MAX_SURVEYS_IN_FILTER = 2_000
+_MAX_SURVEYS_IN_FILTER = 200
 _ANSWER_SCHEMA = (
     "module string, record_id bigint, survey string, hh1 bigint, hh2 bigint, ln bigint, "
     "answer string"
@@ -31,6 +31,11 @@ def decoded_files_table(spark: SparkSession, output: str) -> AppendTable:
     return AppendTable(spark, f"{output}/decoded_files", f"{file}, {CONTENT_SCHEMA}")
 
 
+def unreadable_files(spark: SparkSession, output: str) -> DataFrame:
+    """The files that `maintain_person_collection` has set aside, each with its `problem`."""
+    return ModuleFiles(decoded_files_table(spark, output).read()).unreadable()
+
+
 def maintain_person_collection(
     files: DataFrame, output: str, extra: Sequence[str] = (), every: str | None = None
 ) -> DataFrame:
@@ -58,9 +63,7 @@ def maintain_person_collection(
 
 def disagreements_table(spark: SparkSession, output: str, comparison: Comparison) -> AppendTable:
     """The table that `collect_disagreements` keeps."""
-    answers = ", ".join(
-        f"{comparison.column(*pair)} string" for pair in comparison.compared.items()
-    )
+    answers = ", ".join(f"{name} string" for name in comparison.answer_columns.values())
     schema = f"woman_record_id bigint, roster_record_id bigint, survey string, {answers}"
     return AppendTable(spark, f"{output}/disagreements", schema)
 
@@ -105,17 +108,15 @@ def collect_disagreements(
 
 
 def _differing(women_from: DataFrame, roster_from: DataFrame, comparison: Comparison) -> DataFrame:
-    own, on_roster = (comparison.column(m, comparison.compared[m]) for m in ("wm", "hl"))
-    sides = {
-        "woman_record_id": women_from.where("module = 'wm'").withColumnRenamed("answer", own),
-        "roster_record_id": roster_from.where("module = 'hl'").withColumnRenamed(
-            "answer", on_roster
-        ),
-    }
-    hot_keys = find_hot_keys(list(sides.values()), PERSON_KEY)
-    tables = {n: rows.withColumnRenamed("record_id", n).drop("module") for n, rows in sides.items()}
-    pairs = join_in_slices(tables, PERSON_KEY, "inner", hot_keys)
-    return pairs.where(~F.col(own).eqNullSafe(F.col(on_roster)))
+    def side(answers: DataFrame, module: str, row_id: str) -> DataFrame:
+        names = {"record_id": row_id, "answer": comparison.answer_columns[module]}
+        return answers.where(F.col("module") == module).drop("module").withColumnsRenamed(names)
+
+    women = side(women_from, "wm", "woman_record_id")
+    roster = side(roster_from, "hl", "roster_record_id")
+    tables = {"woman_record_id": women, "roster_record_id": roster}
+    pairs = join_in_slices(tables, PERSON_KEY, "inner", find_hot_keys([women, roster], PERSON_KEY))
+    return pairs.where(~F.equal_null(*comparison.answer_columns.values()))
 
 
 def _of_surveys(rows: DataFrame, surveys: DataFrame) -> DataFrame:
@@ -128,11 +129,11 @@ def _of_surveys(rows: DataFrame, surveys: DataFrame) -> DataFrame:
 
 def _progress(files: DataFrame) -> DataFrame:
     in_time = Window.partitionBy("survey").orderBy("modified_at")
-    second = files.withColumn("place", F.row_number().over(in_time)).where(F.col("place") == 2)
-    totals = files.groupBy("survey").agg(
-        F.count("*").alias("module_files"), F.max("modified_at").alias("last_file_at")
-    )
-    ready = totals.join(
-        second.select("survey", F.col("modified_at").alias("ready_at")), "survey", "left"
+    placed = files.withColumn("place", F.row_number().over(in_time))
+    second = placed.where("place = 2").select("survey", F.col("modified_at").alias("ready_at"))
+    return (
+        files.groupBy("survey")
+        .agg(F.count("*").alias("module_files"), F.max("modified_at").alias("last_file_at"))
+        .join(second, "survey", "left")
+        .select("survey", "module_files", "ready_at", "last_file_at")
     )
-    return ready.select("survey", "module_files", "ready_at", "last_file_at")

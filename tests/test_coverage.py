@@ -43,7 +43,7 @@ def test_report_from_pages_and_csv_files(spark, data_dir, tmp_path):
             export(data_dir, t, tmp_path) for t in tables
         )
     )
-    write_tree(tmp_path / "out", {"mismatch_report/earlier.csv": b"row_no\n0\n", "notes.txt": b""})
+    write_tree(tmp_path / "out", {"mismatch_report/part-old.csv": b"row_no\n0\n", "notes.txt": b""})
 
     report = reconcile.report_mismatches(inputs, str(tmp_path / "out"))
 

@@ -152,6 +152,14 @@ def test_csv_header_that_lacks_a_column_is_refused(spark, tmp_path):
         read_csv(spark, str(tmp_path), "round string, year string").collect()
 
 
+@pytest.mark.parametrize("path", ["thesis", "thesis/draft.txt"])
+def test_output_never_replaces_files_of_other_origin(spark, tmp_path, path):
+    write_tree(tmp_path, {"thesis/draft.txt": b"Chapter 1"})
+    with pytest.raises(FileExistsError):
+        write_csv(spark.range(1), str(tmp_path / path))
+    assert read_tree(tmp_path) == {"thesis/draft.txt": b"Chapter 1"}
+
+
 def test_catalogue_load(spark, data_dir, tmp_path):
     write_csv(
         Tables(spark, data_dir)["survey_catalogue"], str(tmp_path / "in"), byte_order_mark=True

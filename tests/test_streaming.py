@@ -8,7 +8,6 @@ import pytest
 
 from doorstep.operators.countries import Countries
 from doorstep.operators.people import STANDARD_COLUMNS
-from doorstep.sources.module_files import ModuleFiles
 from doorstep.sources.tables import Tables
 from doorstep.stores.batch_tables import KeyedTable
 from doorstep.stores.person_collection import PersonCollection
@@ -169,7 +168,7 @@ def test_person_collection(spark, feed, data_dir, tmp_path):
     assert_rows(progress, expected)
     collection = PersonCollection(spark, str(tmp_path / "collection"))
     assert_rows(collection.people().select(STANDARD_COLUMNS), everyone)
-    set_aside = ModuleFiles(people.decoded_files_table(spark, str(tmp_path)).read()).unreadable()
+    set_aside = people.unreadable_files(spark, str(tmp_path))
     unreadable = [
         file
         for file in plain_files.module_files(data_dir)
