@@ -88,7 +88,7 @@ class KeyedTable(AppendTable):
             return
         changes = materialise(changes)
         untouched = join_null_safe(self.read(batch_no), changes, self._keys, "left_anti")
-        self.reset(untouched.union(changes.select(untouched.columns)), batch_no)
+        self.reset(untouched.unionByName(changes.select(untouched.columns)), batch_no)
 
     def reset(self, rows: DataFrame, batch_no: int | None = None) -> None:
         """Make `rows` the whole table, all at once."""

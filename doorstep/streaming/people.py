@@ -18,7 +18,8 @@ from doorstep.stores.batch_tables import AppendTable
 from doorstep.stores.person_collection import PersonCollection
 from doorstep.streaming.arrivals import run
 
-_MAX_SURVEYS_IN_FILTER = 200
+MAX_SURVEYS_IN_FILTER = 200
+
 _ANSWER_SCHEMA = (
     "module string, record_id bigint, survey string, hh1 bigint, hh2 bigint, ln bigint, "
     "answer string"
@@ -95,7 +96,7 @@ def collect_disagreements(
         ).where((F.col("module") == "hl") | F.isnotnull("answer"))
         new = seen.append(answers.sortWithinPartitions("survey"), batch_no)
         old = _of_surveys(seen.read(before=batch_no), new.select("survey").distinct())
-        pairs = [_differing(new, old.union(new), comparison), _differing(old, new, comparison)]
+        pairs = [_differing(new, stack([old, new]), comparison), _differing(old, new, comparison)]
         table.append(stack(pairs), batch_no)
 
     roster = roster.withColumnRenamed("hl1", "ln").withColumn("ln", F.col(comparison.roster_line))
@@ -121,8 +122,8 @@ def _differing(women_from: DataFrame, roster_from: DataFrame, comparison: Compar
 
 def _of_surveys(rows: DataFrame, surveys: DataFrame) -> DataFrame:
     """A few surveys become a filter, which skips the others' row groups; more become a join."""
-    few = [row.survey for row in surveys.take(_MAX_SURVEYS_IN_FILTER + 1)]
-    if len(few) <= _MAX_SURVEYS_IN_FILTER:
+    few = [row.survey for row in surveys.take(MAX_SURVEYS_IN_FILTER + 1)]
+    if len(few) <= MAX_SURVEYS_IN_FILTER:
         return rows.where(F.col("survey").isin(few))
     return rows.join(as_lookup(surveys), "survey", "left_semi")
 

@@ -165,9 +165,9 @@ def test_alias_suggestions_miss_no_candidate(spark, data_dir):
     expected = []
     for row in run_sql("unmatched_names", data_dir):
         if row["stage"] == "after" and row["country"] is not None:
-            scored = (
-                (plain.edit_distance(row["country"].lower(), c[0].lower()), *c) for c in codes
-            )
+            raw = row["country"].lower()
+            in_reach = (code for code in codes if abs(len(code[0].lower()) - len(raw)) <= 2)
+            scored = ((plain.edit_distance(raw, code[0].lower()), *code) for code in in_reach)
             close = [candidate for candidate in scored if candidate[0] <= 2]
             distance, name, iso = min(close, default=(None, None, None))
             expected.append((row["origin"], row["country"], name, iso, distance, len(close)))

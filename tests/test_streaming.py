@@ -177,7 +177,9 @@ def test_person_collection(spark, feed, data_dir, tmp_path):
     assert_rows(set_aside.select("file_path"), unreadable)
 
 
-def test_disagreements(spark, feed, data_dir, tmp_path):
+@pytest.mark.parametrize("surveys_in_filter", [0, 200])
+def test_disagreements(spark, feed, data_dir, tmp_path, monkeypatch, surveys_in_filter):
+    monkeypatch.setattr(people, "MAX_SURVEYS_IN_FILTER", surveys_in_filter)
     roster, women = feed("roster"), feed("women")
     variables = Tables(spark, data_dir)["module_variables"]
     table = run_with_a_stop(
