@@ -26,7 +26,7 @@ from doorstep.functions.surveys import (
 from doorstep.operators.codebook import Codebook
 from doorstep.operators.joins import as_lookup, join_null_safe
 from doorstep.operators.modules import Modules
-from doorstep.session import materialise, spread
+from doorstep.session import materialise
 from doorstep.sources.row_tasks import expand_rows
 from doorstep.sources.spss import UnreadableFile, decode_system_file
 
@@ -87,7 +87,7 @@ class ModuleFiles:
         lenient = files.sparkSession.conf.get(LENIENT_SETTING, "false").lower() == "true"
         decode = partial(_decode, frozenset(name.lower() for name in names), lenient)
         rows = expand_rows(files, decode, CONTENT_SCHEMA, files.drop("body").columns, batch_rows=32)
-        return cls(materialise(spread(rows, "file_path", "first_case")))
+        return cls(materialise(rows.repartition("file_path", "first_case")))
 
     def files(self) -> DataFrame:
         """One row per file, with the `problem` that makes it unreadable, else null."""
