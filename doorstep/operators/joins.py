@@ -96,7 +96,8 @@ def join_in_slices(
     Each table is given under the name of its id column, by which the rows of a hot key are dealt
     into slices. Every combination of one slice per table is a cell, joined on its own, and each
     row is copied to the cells of its slice. All partners thus meet exactly once, in many tasks.
-    `hot_keys` comes from `find_hot_keys` on tables with the same keys, in the same order.
+    `hot_keys` comes from `find_hot_keys` on these tables, or on rawer ones in the same order. A key
+    that was filtered out of one table since must not be expected in the result.
     """
     plan = hot_keys.collect()
     if not plan:

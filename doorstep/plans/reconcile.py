@@ -13,7 +13,7 @@ from doorstep.operators.countries import CATALOGUE, NOTES, Countries, unmatched_
 from doorstep.operators.download_list import list_changes, listed_surveys, manifest_surveys
 from doorstep.operators.holdings import cited_holdings, cited_spellings
 from doorstep.operators.numbering import number_rows
-from doorstep.session import materialise, use_all_cores
+from doorstep.session import materialise, run_together, use_all_cores
 from doorstep.sources.csv_files import read_csv, write_csv
 from doorstep.sources.listing_pages import extract_links, read_pages
 from doorstep.sources.tables import Tables, read_table
@@ -68,7 +68,9 @@ class Reconciliation:
 
     def report(self) -> DataFrame:
         """The surveys that are only downloadable or only cited."""
-        return reconciliation.mismatch_report(materialise(self.available()), self.holdings())
+        spark = self.catalogue.sparkSession
+        sides = run_together(spark, lambda: materialise(self.available()), self.holdings)
+        return reconciliation.mismatch_report(*sides)
 
     def unmatched_names(self) -> DataFrame:
         """Both sources' names that find no code, before and after correction."""
@@ -83,8 +85,9 @@ class Reconciliation:
 
 def report_mismatches(inputs: Reconciliation, output: str) -> DataFrame:
     """Write `mismatch_report` and `unmatched_names` as CSV; return the report."""
+    report = write_report(inputs.report(), output)
     write_csv(inputs.unmatched_names(), f"{output}/{UNMATCHED_NAMES}")
-    return write_report(inputs.report(), output)
+    return report
 
 
 def write_report(report: DataFrame, output: str) -> DataFrame:

@@ -32,7 +32,7 @@ def fetch_archives(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def shared_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listed surveys whose links lead to one and the same ZIP, which would be merged twice."""
+    """Each fetched ZIP's digest and how many surveys share it, as those would be merged twice."""
     tables = Tables(spark, data_dir)
     surveys = download_list.listed_surveys(tables["download_list"])
     return download_list.shared_archives(_host(tables).fetch(surveys))

@@ -10,4 +10,3 @@ FROM {{fetch_archives}}
 JOIN first_lines USING (survey)
 JOIN host_responses ON url = final_url
 WHERE outcome = 'ok' AND starts_with(hex(body), '504B0304')
-QUALIFY surveys > 1
