@@ -107,12 +107,7 @@ class JaccardJoin:
         The groups in a shingle's largest part are insiders there. The join key keeps insiders from
         meeting each other, so a connected family costs nothing, however large it is.
         """
-        counts = groups.postings.groupBy("token", "posting.part").count().dropna()
-        largest = counts.groupBy("token").agg(F.max(F.struct("count", "part")).alias("largest"))
-        outsider = F.expr("(posting.part = largest.part) IS NOT TRUE")
-        postings = join_null_safe(groups.postings, largest, ["token"], "left")
-        postings = store(postings.select("token", outsider.alias("outsider"), "posting"))
-
+        postings = store(self._contested_postings(groups))
         # The smaller set of a pair meets a set at least as large, so its prefix can be shorter.
         in_short_prefix = self._suffices(F.col("posting.remaining"), 2 * F.col("posting.size"))
         smaller = postings.where(in_short_prefix).select("*", "posting.group")
@@ -136,6 +131,25 @@ class JaccardJoin:
         ordered = F.when(F.col("a.members") <= F.col("b.members"), pair).otherwise(F.reverse(pair))
         return met.select(ordered[0].alias("group_a"), ordered[1].alias("group_b")).distinct()
 
+    def _contested_postings(self, groups: "_Groups") -> DataFrame:
+        """The postings that could still give a new link, marked `outsider` or not.
+
+        Most cannot: their shingle lies within one part, or too little of them remains to link even
+        with its smallest set.
+        """
+        parts = groups.postings.groupBy("token", "posting.part").agg(
+            F.sum("posting.members").alias("sets"), F.min("posting.size").alias("smallest")
+        )
+        tokens = parts.groupBy("token").agg(
+            F.expr("sum(if(part IS NULL, sets, 1)) AS rivals"),
+            F.expr("max(struct(sets, part)) FILTER (WHERE part IS NOT NULL) AS largest"),
+            F.min("smallest").alias("smallest"),
+        )
+        in_reach = self._suffices(F.col("posting.remaining"), F.expr("posting.size + smallest"))
+        outsider = F.expr("(posting.part = largest.part) IS NOT TRUE AS outsider")
+        contested = join_null_safe(groups.postings, tokens.where("rivals > 1"), ["token"], "inner")
+        return contested.where(in_reach).select("token", outsider, "posting")
+
     def _suffices(self, overlap: Column, sizes: Column) -> Column:
         """Whether `overlap` shingles link two sets that have `sizes` shingles together."""
         return (100 + self._percent) * overlap >= self._percent * sizes
