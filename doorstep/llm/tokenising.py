@@ -1,6 +1,7 @@
 """Turn documents into pieces of token ids that fit a training sequence."""
 
 import os
+import re
 from array import array
 from collections.abc import Iterator
 from pathlib import Path
@@ -19,6 +20,10 @@ ID_BYTES = 4
 _CACHED_CHUNKS = 600_000
 # Every white space character beyond ASCII has one of these as its last byte but one.
 _BEFORE_LAST_BYTE_OF_SPACE = [0x80, 0x81, 0x9A, 0xC2]
+_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ž]+")
+# Byte-level vocabularies spell these bytes with the characters from 256 on, and others as they are.
+_UNPRINTABLE = [*range(33), *range(127, 161), 173]
+_SPELLING = [256 + _UNPRINTABLE.index(b) if b in _UNPRINTABLE else b for b in range(256)]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -65,9 +70,9 @@ def _pieces(doc_ids: pa.Array, ids: pa.Buffer, offsets: np.ndarray, size: int) -
 class _ChunkEncoder:
     """Gives the tokenizer's own ids, but asks it only once about each distinct word.
 
-    Byte-level BPE never merges across the end of a word, or from a letter into punctuation, so a
-    text may be cut there and its chunks encoded alone. With any other kind of tokenizer, and for
-    texts that spell a special token, the whole text is one chunk.
+    Byte-level BPE never merges across the end of a word, from a letter into punctuation, or from a
+    lone line break into a letter, so a text may be cut there and its chunks encoded alone. With any
+    other kind of tokenizer, and for texts that spell a special token, the whole text is one chunk.
     """
 
     def __init__(self, tokenizer: Tokenizer, end_id: int):
@@ -109,6 +114,7 @@ class _ChunkEncoder:
             is_letter = (last | np.uint8(32)) - np.uint8(ord("a")) < 26
             borders[2:-1] = ends_word & ((coming == ord(" ")) | (coming == ord("\n")))
             borders[2:-1] |= is_letter & ((coming == ord(".")) | (coming == ord(",")))
+            borders[1:-2] |= is_letter & (before == ord("\n")) & borders[:-3]
             for token in self._special:
                 found = pc.match_substring_regex(texts, rf"\Q{token}\E")
                 for text in pc.indices_nonzero(found).to_pylist():
@@ -117,9 +123,10 @@ class _ChunkEncoder:
         return borders
 
     def _learn(self, chunk: str) -> bytes:
-        if self._by_word and chunk[0] == " " and chunk.isascii() and chunk[1:].isalpha():
-            # A plain word needs no splitting. Byte-level vocabularies spell its space with this.
-            ids = [token.id for token in self._model.tokenize(f"Ġ{chunk[1:]}")]
+        if self._by_word and _LATIN_WORD.fullmatch(chunk):
+            # A plain word needs no splitting and can go straight to the merges.
+            spelt = chunk.encode().decode("latin-1").translate(_SPELLING)
+            ids = [token.id for token in self._model.tokenize(spelt)]
         else:
             ids = self._tokenizer.encode(chunk, add_special_tokens=False).ids
         encoded = array("I", ids).tobytes()
