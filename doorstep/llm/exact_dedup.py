@@ -2,7 +2,7 @@
 
 A text's key is a hash of its bytes. The directory maps the leading bits of a key to a bucket, so a
 bucket is a range of keys. While a bucket is overfull, the directory doubles and that bucket alone
-splits in two. Each bucket goes to one owner task, which chains the different texts of a key by
+splits in two. Each task owns a range of buckets and chains the different texts of a key by
 comparing their bytes; a hash collision therefore never merges two texts.
 
 No split can part copies of one text. A bucket that they swell is dealt over overflow pages with an
@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from doorstep.llm.corpus import doc_id, keyed_rows, row_key, rows_with_keys, store, whole_text
 from doorstep.operators.joins import as_lookup, join_null_safe
-from doorstep.session import spread
 
 # However long the texts, a bucket has room for this many keys. That keeps the directory shallow.
 _MIN_KEYS_PER_BUCKET = 32
@@ -45,7 +44,7 @@ def find_copies(
     routed = records.withColumn("slot", _slot(depth, key_bits)).join(
         as_lookup(directory.select("slot", "bucket", "pages"), known_bytes=24 << depth), "slot"
     )
-    pages = store(_fill_pages(routed))
+    pages = store(_fill_pages(routed, depth))
 
     link = ["key", "page", "chain_no"]
     overflowed = pages.where("overflows").drop("keep_id", "group_size")
@@ -69,8 +68,7 @@ def build_directory(records: DataFrame, bucket_bytes: int, key_bits: int) -> tup
     size = F.length("bytes")
     loads = store(records.groupBy("key").agg(F.max(size).alias("once"), F.sum(size).alias("all")))
     keys, total = loads.agg(F.count("*"), F.zeroifnull(F.sum("once"))).first()
-    tasks = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    capacity = max(1, min(bucket_bytes, total // (_BUCKETS_PER_TASK * tasks)))
+    capacity = max(1, min(bucket_bytes, total // (_BUCKETS_PER_TASK * _owner_count(records))))
     fill = F.sum(F.least("once", F.lit(capacity / _MIN_KEYS_PER_BUCKET)))
 
     # Begin at the depth that even a perfectly uniform hash would need.
@@ -93,6 +91,10 @@ def build_directory(records: DataFrame, bucket_bytes: int, key_bits: int) -> tup
     return store(directory.select("slot", "local_depth", "bucket", "pages")), depth
 
 
+def _owner_count(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _slot(depth: int, key_bits: int) -> Column:
     return F.shiftright("key", key_bits - depth)
 
@@ -104,13 +106,17 @@ def _doubled(directory: DataFrame) -> DataFrame:
     return directory.select(F.explode(halves).alias("slot"), deeper.alias("local_depth"))
 
 
-def _fill_pages(routed: DataFrame) -> DataFrame:
+def _fill_pages(routed: DataFrame, depth: int) -> DataFrame:
     """The owners' work: each record's place in the chain of its key, and its copies on the page."""
     paged = routed.withColumn("page", F.pmod(F.xxhash64("doc_id"), F.col("pages")))
-    chain = Window.partitionBy("bucket", "page", "key").orderBy("bytes")
-    copies = Window.partitionBy("bucket", "page", "key", "bytes").orderBy(F.desc("doc_id"))
+    owners = _owner_count(routed)
+    owner = ((F.shiftright(F.col("bucket") * owners, depth) + F.col("page")) % owners).cast("int")
+    dealt = paged.withColumn("owner", owner).repartitionById(owners, "owner")
+
+    chain = Window.partitionBy("key", "owner", "page").orderBy("bytes")
+    copies = Window.partitionBy("key", "owner", "page", "bytes").orderBy(F.desc("doc_id"))
     all_copies = copies.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    owned = spread(paged, "bucket", "page").withColumns(
+    owned = dealt.withColumns(
         {
             "first_on_page": F.row_number().over(copies) == 1,
             "keep_id": F.max("doc_id").over(all_copies),
@@ -120,7 +126,8 @@ def _fill_pages(routed: DataFrame) -> DataFrame:
         }
     )
     needed_again = F.col("overflows") & F.col("first_on_page")
-    return owned.withColumn("bytes", F.when(needed_again, F.col("bytes"))).drop("slot", "pages")
+    entries = owned.withColumn("bytes", F.when(needed_again, F.col("bytes")))
+    return entries.drop("slot", "pages", "owner")
 
 
 def _merge_pages(pages: DataFrame) -> DataFrame:
