@@ -13,7 +13,17 @@ from doorstep.operators.countries import Countries
 from doorstep.operators.download_list import listed_surveys
 from doorstep.operators.modules import Modules
 from doorstep.operators.people import PersonMerge
-from doorstep.plans import acquire, check, ingest, load, merge, reconcile, refresh
+from doorstep.plans import (
+    acquire,
+    check,
+    households,
+    ingest,
+    load,
+    merge,
+    publish,
+    reconcile,
+    refresh,
+)
 from doorstep.programme import NAME_SETTING, all_wanted
 from doorstep.session import build_session
 from doorstep.sources.file_tree import list_files
@@ -47,6 +57,7 @@ _OPTIONS = {
     "roster_arrivals": {"help": "folder in which Parquet files of roster records arrive"},
     "roster_line": {"help": "roster variable that the women's line number refers to"},
     "round_no": {"help": "round to check", "type": int},
+    "rule": {"help": "how notes are read", "choices": [reconcile.STANDING, reconcile.CORRECTED]},
     "tables": {"help": "folder of the Parquet tables"},
     "tolerance_years": {"help": "count periods this far apart as one survey", "type": int},
     "women_arrivals": {"help": "folder in which Parquet files of women's records arrive"},
@@ -224,12 +235,61 @@ def archives_to_people(spark, download_list, output, extra=(), responses=None):
 
 @_command
 def full_refresh(
-    spark, pages, catalogue, observations, countries, aliases, output, extra=(), responses=None
+    spark,
+    pages,
+    catalogue,
+    observations,
+    countries,
+    aliases,
+    output,
+    rule=reconcile.STANDING,
+    tolerance_years=0,
+    extra=(),
+    responses=None,
 ):
     """Find the coverage gaps, acquire those surveys and merge their people."""
     paths = pages, catalogue, observations, countries, aliases
-    inputs = reconcile.Reconciliation.from_files(spark, *paths)
-    return refresh.full_refresh(inputs, _host(spark, responses), output, extra)
+    inputs = replace(reconcile.Reconciliation.from_files(spark, *paths), rule=rule)
+    return refresh.full_refresh(inputs, _host(spark, responses), output, extra, tolerance_years)
+
+
+@_command
+def steered_refresh(
+    spark,
+    pages,
+    catalogue,
+    observations,
+    countries,
+    aliases,
+    output,
+    rule=reconcile.CORRECTED,
+    tolerance_years=1,
+    extra=(),
+    responses=None,
+):
+    """Record a decision on every downloadable survey; acquire and merge only the missing ones."""
+    paths = pages, catalogue, observations, countries, aliases
+    inputs = replace(reconcile.Reconciliation.from_files(spark, *paths), rule=rule)
+    return refresh.steered_refresh(inputs, _host(spark, responses), output, extra, tolerance_years)
+
+
+@_command
+def full_interviews(spark, root, output):
+    """Store all cases of the SPSS files with all variables, and each interview's whole record."""
+    return save_table(ingest.full_interview_records(spark, root, output), f"{output}/interviews")
+
+
+@_command
+def household_table(spark, tables, output):
+    """Roll the module tables up into one row per household."""
+    return households.write_households(Modules.read(spark, tables), output)
+
+
+@_command
+def publish_figures(spark, tables, output):
+    """Add literacy figures of uncited surveys to the database that load-observations stored."""
+    countries = Countries.from_tables(Tables(spark, tables))
+    return publish.publish_literacy_figures(Modules.read(spark, tables), countries, output)
 
 
 @_command

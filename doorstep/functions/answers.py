@@ -34,8 +34,10 @@ def answer_text(value: str, entry: str) -> Column:
     Whole numbers, which nearly all codes are, bypass the much slower number formatter.
     """
     code = f"double(`{value}`)"
-    whole, other = f"concat(floor({code}), '.0')", f"format_number({code}, '0.0')"
-    text = f"coalesce(`{entry}`.labels[{code}], if({code} = floor({code}), {whole}, {other}))"
+    written = f"""CASE
+        WHEN abs({code}) < 1e18 AND {code} = floor({code}) THEN concat(floor({code}), '.0')
+        ELSE replace(format_number({code}, '0.0'), '∞', 'inf') END"""
+    text = f"coalesce(`{entry}`.labels[{code}], {written})"
     return F.expr(f"if({_is_no_answer(value, entry)}, NULL, {text})")
 
 

@@ -4,6 +4,7 @@
     data_downloaded/<survey>/<survey>.zip         unpacked
     data_downloaded/<survey>/microdata/<name>
     data_downloaded/<survey>/documentation/<name>
+    set_aside/<survey>/<random>.zip               a bad download, or a ZIP that was replaced
 """
 
 from pyspark.sql import Column
@@ -12,14 +13,15 @@ from pyspark.sql import functions as F
 from doorstep.functions.text import first_group
 from doorstep.programme import MODULES
 
-DOWNLOADS = "data_downloaded"
+DOWNLOADS, SET_ASIDE = "data_downloaded", "set_aside"
 ARCHIVE, MICRODATA, DOCUMENTATION = "archive", "microdata", "documentation"
 
 # Name endings of documentation files. Case matters and no dot is needed.
 DOCUMENTATION_ENDINGS = ("doc", "DOC", "txt")
 
-_MAX_NAME_BYTES = 240
-_UNSAFE_CHARACTER = r"[/\\\x00-\x1f]"
+# What file systems refuse in a name.
+_MAX_NAME_BYTES = 255
+_UNSAFE_CHARACTER = r"[/\x00]"
 
 
 def base_name(path: Column) -> Column:
@@ -55,6 +57,16 @@ def tree_path(survey: Column, kind: Column, name: Column) -> Column:
     return F.concat_ws("/", F.lit(DOWNLOADS), survey, F.nullif(kind, F.lit(ARCHIVE)), name)
 
 
+def stored_path(survey: Column, kind: Column, name: Column) -> Column:
+    """`tree_path` with names that can be written. A null `name` stands for the survey's ZIP."""
+    return tree_path(safe_name(survey), kind, safe_name(F.coalesce(name, archive_name(survey))))
+
+
+def fetched_path(survey: Column) -> Column:
+    """Where a survey's ZIP lies until it is unpacked."""
+    return F.concat_ws("/", F.lit(DOWNLOADS), safe_name(archive_name(survey)))
+
+
 def survey_of_archive(path: Column) -> Column:
     """The survey whose ZIP lies at `path`, unpacked or not; null for any other path."""
     return first_group(path, rf"^{DOWNLOADS}/([^/]*)(?:/\1)?\.zip\z")

@@ -23,33 +23,51 @@ class Codebook:
     def __init__(self, variables: DataFrame):
         self.variables = variables.withColumn("name", F.lower("var"))
 
-    def entries(self, names: Sequence[str]) -> DataFrame:
+    def entries(self, names: Sequence[str], questions: bool = False) -> DataFrame:
         """`file_id`, `name` and the `entry` that `doorstep.functions.answers` reads codes with."""
-        entry = F.struct(
-            F.map_from_entries("value_labels").alias("labels"),
-            F.col("missing_codes").alias("missing"),
-            F.col("label").alias("question"),
-        )
-        named = self.variables.where(F.col("name").isin(*names))
-        return named.select("file_id", "name", entry.alias("entry"))
+        return self._entries(names, (), questions)
+
+    def with_entries(
+        self,
+        records: DataFrame,
+        texts: Iterable[str],
+        codes: Iterable[str] = (),
+        questions: bool = False,
+    ) -> DataFrame:
+        """Add `<name>_entry` from each row's `file_id` for all names, in a single join.
 
-    def with_entries(self, records: DataFrame, names: Iterable[str]) -> DataFrame:
-        """Add `<name>_entry` from each row's `file_id` for all `names`, in a single join."""
-        names = sorted(set(names))
+        Only what is needed travels: missing codes, labels for `texts`, and `questions` on request.
+        """
+        texts = sorted(set(texts))
+        codes = sorted(set(codes).difference(texts))
         per_file = (
-            self.entries(names)
+            self._entries(texts, codes, questions)
             .groupBy("file_id")
             .agg(F.map_from_entries(F.collect_list(F.struct("name", "entry"))).alias("entries"))
-            .selectExpr("file_id", *[f"entries.`{name}` AS `{name}_entry`" for name in names])
+            .selectExpr("file_id", *[f"entries.`{n}` AS `{n}_entry`" for n in texts + codes])
         )
-        lookup = as_lookup(per_file, self.size_bytes(names))
+        lookup = as_lookup(per_file, self.size_bytes(texts + codes) if texts else None)
         return join_null_safe(records, lookup, ["file_id"], "left")
 
     def decode(
         self, records: DataFrame, texts: Sequence[str] = (), codes: Sequence[str] = ()
     ) -> DataFrame:
         """Turn the columns in `texts` into labels, and null the missing answers in `codes`."""
-        return read_with_entries(self.with_entries(records, [*texts, *codes]), texts, codes)
+        return read_with_entries(self.with_entries(records, texts, codes), texts, codes)
+
+    def _entries(self, texts: Sequence[str], codes: Sequence[str], questions: bool) -> DataFrame:
+        """Variables that have nothing to add are left out; they read the same without an entry."""
+        fields, says_something = [F.col("missing_codes").alias("missing")], F.size("missing_codes")
+        if texts:
+            labels = F.when(F.col("name").isin(*texts), F.map_from_entries("value_labels"))
+            fields.append(labels.alias("labels"))
+            says_something = F.greatest(says_something, F.size(labels))
+        named = self.variables.where(F.col("name").isin(*texts, *codes))
+        if questions:
+            fields.append(F.col("label").alias("question"))
+        else:
+            named = named.where(says_something > 0)
+        return named.select("file_id", "name", F.struct(fields).alias("entry"))
 
     def size_bytes(self, names: Sequence[str]) -> int:
         """An upper bound on the size of these variables' entries."""
@@ -68,7 +86,11 @@ class Codebook:
 def read_with_entries(
     rows: DataFrame, texts: Sequence[str] = (), codes: Sequence[str] = ()
 ) -> DataFrame:
-    """`Codebook.decode` for rows that already have their entries, which it then drops."""
+    """`Codebook.decode` for rows that already have their entries, which it then drops.
+
+    A name that is in both lists has its code in `<name>_code`.
+    """
     read = {name: answer_text(name, f"{name}_entry") for name in texts}
-    read |= {name: answer_code(name, f"{name}_entry") for name in codes}
+    for name in codes:
+        read[f"{name}_code" if name in texts else name] = answer_code(name, f"{name}_entry")
     return rows.withColumns(read).drop(*[name for name in rows.columns if name.endswith("_entry")])

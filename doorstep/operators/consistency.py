@@ -206,7 +206,7 @@ def _sides(modules: Modules, comparison: Comparison) -> dict[str, DataFrame]:
 
 def _labelled(modules: Modules, comparison: Comparison, module: str, rows: DataFrame) -> DataFrame:
     role, compared = {"hl": "roster", "wm": "woman"}[module], comparison.compared[module]
-    described = modules.codebook.with_entries(rows, comparison.shown[module])
+    described = modules.codebook.with_entries(rows, comparison.shown[module], questions=True)
     described = described.withColumn("question", F.col(f"{compared}_entry.question"))
     return read_with_entries(described, comparison.shown[module]).select(
         *[F.col(name).alias(f"{role}_{name}") for name in ("record_id", "file_id")],

@@ -11,8 +11,8 @@ from doorstep.functions.surveys import round_number
 from doorstep.functions.text import recode
 from doorstep.operators.codebook import Codebook, read_with_entries
 from doorstep.operators.joins import stack
-from doorstep.programme import MERGED_ROUNDS, QUESTIONS, is_weight
-from doorstep.session import tune, use_all_cores
+from doorstep.programme import MERGED_ROUNDS, QUESTIONS, WEIGHTS, is_weight
+from doorstep.session import use_all_cores
 from doorstep.sources.tables import Tables
 
 
@@ -27,9 +27,6 @@ class Modules:
     records: Mapping[str, DataFrame]
     codebook: Codebook
 
-    def __post_init__(self) -> None:
-        tune(self.codebook.variables.sparkSession)
-
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> Self:
         """Read the tables `roster`, whose line is `hl1`, `men`, `women` and `module_variables`."""
@@ -51,6 +48,10 @@ class Modules:
         """The records of all modules in one table, with their `module`."""
         return stack(rows.withColumn("module", F.lit(code)) for code, rows in self.records.items())
 
+    def variables_of_all_surveys(self) -> DataFrame:
+        """The codebook's variables, and a blank one for each survey that has records."""
+        return stack([self.codebook.variables, self.stacked().select("survey").distinct()])
+
     def of_rounds(self, module: str, rounds: Sequence[int] = MERGED_ROUNDS) -> DataFrame:
         """One module's records of the given rounds, with their `round_no`."""
         numbered = self.records[module].withColumn("round_no", round_number())
@@ -63,6 +64,7 @@ class Modules:
         codes: Sequence[str] = (),
         rounds: Sequence[int] = MERGED_ROUNDS,
         where: Column | None = None,
+        tally: bool = False,
     ) -> DataFrame:
         """Like `of_rounds`, with the answers named in `texts` labelled and `codes` cleaned.
 
@@ -71,9 +73,13 @@ class Modules:
 
         `where` is a condition on keys, weights and `codes` that a missing answer never meets.
         A code is its raw number or null, so the condition also filters the scan.
+
+        With `tally`, a file's records with equal answers are one row before they meet the codebook.
+        It has only `survey`, the answers, the number of `records` and the sum of their weights.
         """
-        variables, values, entries = [], {}, {}
+        labelled, cleaned, values, entries = [], [], {}, {}
         for name in (*texts, *codes):
+            variables = labelled if name in texts else cleaned
             if name in QUESTIONS:
                 asked = {n: var for n, var in QUESTIONS[name][module].items() if n in rounds}
                 variables += asked.values()
@@ -84,7 +90,11 @@ class Modules:
 
         where = F.lit(True) if where is None else where
         raw = self.of_rounds(module, rounds).withColumns(values).where(where)
-        described = self.codebook.with_entries(raw, variables).withColumns(entries)
+        if tally:
+            cells = raw.groupBy("file_id", "survey", "round_no", *dict.fromkeys([*texts, *codes]))
+            weight = WEIGHTS[module]
+            raw = cells.agg(F.count("*").alias("records"), F.sum(weight).alias(weight))
+        described = self.codebook.with_entries(raw, labelled, cleaned).withColumns(entries)
         return read_with_entries(described, texts, codes).where(where)
 
 

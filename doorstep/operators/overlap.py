@@ -51,6 +51,23 @@ def with_years_apart(rows: DataFrame, others: DataFrame) -> DataFrame:
     )
 
 
+def first_period_within(periods: DataFrame, others: DataFrame, years: int) -> DataFrame:
+    """Per `iso` and `year`, as `near`, the smallest period in `others` at most `years` from it."""
+    period = F.col("year")
+    reach = F.sequence(first_year(period) - years, last_year(period) + years)
+    reached = (
+        others.withColumn("calendar_year", F.explode(reach))
+        .groupBy("iso", "calendar_year")
+        .agg(F.min(period).alias("near"))
+    )
+    return (
+        periods.withColumn("calendar_year", F.explode(calendar_years(period)))
+        .join(reached, ["iso", "calendar_year"])
+        .groupBy("iso", "year")
+        .agg(F.min("near").alias("near"))
+    )
+
+
 def with_period_groups(periods: DataFrame) -> DataFrame:
     """Chain the valid `year` periods of each `iso` that overlap, directly or through others.
 

@@ -9,13 +9,19 @@ from doorstep.functions.surveys import survey_id
 from doorstep.operators.catalogue import is_available
 from doorstep.operators.countries import CATALOGUE, Countries
 from doorstep.operators.joins import join_null_safe, stack
-from doorstep.operators.overlap import join_overlapping, with_period_groups, with_years_apart
+from doorstep.operators.overlap import (
+    first_period_within,
+    join_overlapping,
+    with_period_groups,
+    with_years_apart,
+)
 from doorstep.session import materialise
 
 MATCH_KEY = ["iso", "year"]
 SURVEY_KEY = ["iso", "round", "year"]
 LISTED_COLUMNS = "iso round region country_x year status reports datasets link".split()
 REPORT_COLUMNS = [*LISTED_COLUMNS, "country_y"]
+CITED, NEARLY_CITED, MISSING = "cited", "nearly_cited", "missing"
 
 
 def mismatch_report(available: DataFrame, holdings: DataFrame) -> DataFrame:
@@ -56,6 +62,36 @@ def download_manifest(report: DataFrame, tolerance_years: int = 0) -> DataFrame:
     return gaps.select(*LISTED_COLUMNS, survey_id().alias("filename"))
 
 
+def decide_surveys(available: DataFrame, holdings: DataFrame, tolerance_years: int) -> DataFrame:
+    """Each downloadable national `survey` with its smallest `link` and the `decision` on it.
+
+    It is `cited` if a citation has its very period. It is `nearly_cited` if a citation that no
+    downloadable survey accounts for lies within `tolerance_years` of it, and else `missing`.
+    `cited_year` is the smallest period that decides this.
+    """
+    cited = materialise(holdings.select(MATCH_KEY).dropna().distinct())
+    surveys = available.dropna(subset=SURVEY_KEY).select(*MATCH_KEY, "link", survey_id())
+    surveys = surveys.toDF(*MATCH_KEY, "link", "survey")
+    spare = cited.join(available, MATCH_KEY, "left_anti")
+    exact = cited.withColumn("exact", F.col("year"))
+    near = first_period_within(surveys.select(MATCH_KEY).distinct(), spare, tolerance_years)
+    decision = (
+        F.when(F.count("exact") > 0, CITED)
+        .when(F.count("near") > 0, NEARLY_CITED)
+        .otherwise(MISSING)
+    )
+    return (
+        surveys.join(exact, MATCH_KEY, "left")
+        .join(near, MATCH_KEY, "left")
+        .groupBy("survey")
+        .agg(
+            F.min("link").alias("link"),
+            decision.alias("decision"),
+            F.coalesce(F.min("exact"), F.min("near")).alias("cited_year"),
+        )
+    )
+
+
 def near_matches(report: DataFrame) -> DataFrame:
     """Pair the one-sided rows of a country whose periods overlap."""
     listed = _uncited_national(report).select("iso", "round", F.col("year").alias("catalogue_year"))
@@ -114,14 +150,18 @@ def coverage_by_region_and_round(
         .agg(F.bool_or(is_available()).alias("is_available"))
     )
     cited = holdings.select(*MATCH_KEY, F.lit(True).alias("is_cited")).distinct()
+    counts = {
+        "listed": F.count("*"),
+        "available": F.count_if("is_available"),
+        "cited": F.count_if(F.col("is_available") & F.col("is_cited")),
+    }
+    cube = surveys.join(cited, MATCH_KEY, "left").cube(F.col("region"), F.col("round"))
+    # A cube of no rows has no overall row, so one of zeros is added to it.
+    nothing = catalogue.sparkSession.range(1).select([F.lit(0).alias(name) for name in counts])
     return (
-        surveys.join(cited, MATCH_KEY, "left")
-        .cube(F.col("region"), F.col("round"))
-        .agg(
-            F.count("*").alias("listed"),
-            F.count_if("is_available").alias("available"),
-            F.count_if(F.col("is_available") & F.col("is_cited")).alias("cited"),
-        )
+        stack([cube.agg(*(count.alias(name) for name, count in counts.items())), nothing])
+        .groupBy("region", "round")
+        .agg(*(F.sum(name).alias(name) for name in counts))
         .withColumn("cited_share", F.try_divide("cited", "available"))
     )
 

@@ -1,6 +1,6 @@
-"""Schooling by the household roster: children in school, and how far adults got."""
+"""Schooling by the household roster: children in school, their progress, how far adults got."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorstep.functions.answers import is_usable_weight
@@ -10,9 +10,11 @@ from doorstep.operators.modules import Modules
 from doorstep.programme import COUNTRYSIDE, FEMALE, MALE, NO, OLDEST_AGE, SCHOOL_AGES, TOWN, YES
 
 NO_SCHOOLING = "No schooling"
+AREAS = {TOWN: "town", COUNTRYSIDE: "countryside"}
 
 _SEXES = {MALE: "male", FEMALE: "female"}
-_AREAS = {TOWN: "town", COUNTRYSIDE: "countryside"}
+# Higher codes stand for "other", "not known" or "no answer".
+_LEVEL_CODES, _GRADE_CODES = (0, 6), (0, 96)
 
 
 def school_attendance_rates(modules: Modules) -> DataFrame:
@@ -24,33 +26,68 @@ def school_attendance_rates(modules: Modules) -> DataFrame:
     is_child = (
         F.col("hl6").between(*SCHOOL_AGES)
         & F.col("hl4").isin(*_SEXES)
-        & F.col("hh6").isin(*_AREAS)
+        & F.col("hh6").isin(*AREAS)
         & is_usable_weight("hhweight")
     )
     is_known = attends | (F.col("in_school") == NO) | (F.col("ever") == NO)
     asked = ["hl4", "hl6", "hh6", "ever", "in_school"]
-    children = modules.answers("hl", codes=asked, where=is_child).where(is_known)
+    children = modules.answers("hl", codes=asked, where=is_child, tally=True).where(is_known)
     return children.groupBy(
         "survey",
         recode(F.col("hl4"), _SEXES).alias("sex"),
-        recode(F.col("hh6"), _AREAS).alias("area"),
+        recode(F.col("hh6"), AREAS).alias("area"),
     ).agg(
-        F.count("*").alias("children"),
+        F.sum("records").alias("children"),
         F.sum(weight).alias("weight_sum"),
         (sum_if(attends, weight) / F.sum(weight)).alias("attendance_rate"),
     )
 
 
+def pupil_flow_rates(modules: Modules) -> DataFrame:
+    """Per survey, `level` and `grade` of last year, the weighted shares of where its pupils went.
+
+    They were promoted, repeat or left. `survival_rate` is the share of a level's entrants who would
+    reach the grade at these rates, however often they repeat. Round 6 did not ask for the grades.
+    """
+    weight, now = F.col("hhweight"), F.col("in_school")
+
+    def has_class(level: str, grade: str) -> Column:
+        return F.col(level).between(*_LEVEL_CODES) & F.col(grade).between(*_GRADE_CODES)
+
+    was_pupil = (F.col("ed7") == YES) & is_usable_weight("hhweight")
+    asked = ["ed7", "ed8a", "ed8b", "in_school", "ed6a", "ed6b"]
+    pupils = modules.answers("hl", ["ed8a"], asked, [3, 4, 5], was_pupil, tally=True)
+    moved_up = F.array("ed6a", "ed6b") > F.array("ed8a_code", "ed8b")
+    flow = F.when(now == NO, "leaving").when(
+        (now == YES) & has_class("ed6a", "ed6b"),
+        F.when(moved_up, "promotion").otherwise("repetition"),
+    )
+    rates = [
+        (sum_if(flow == name, weight) / F.sum(weight)).alias(f"{name}_rate")
+        for name in ("promotion", "repetition", "leaving")
+    ]
+    grades = (
+        pupils.where(has_class("ed8a_code", "ed8b") & flow.isNotNull())
+        .groupBy("survey", F.col("ed8a").alias("level"), F.col("ed8b").alias("grade"))
+        .agg(F.sum("records").alias("pupils"), *rates)
+    )
+    in_order = Window.partitionBy("survey", "level").orderBy("grade")
+    lower_grades = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    passing = F.try_divide("promotion_rate", F.col("promotion_rate") + F.col("leaving_rate"))
+    survival = F.coalesce(F.product(passing).over(lower_grades), F.lit(1.0))
+    return grades.withColumn("survival_rate", survival)
+
+
 def adults_by_level(modules: Modules, min_age: int = 25) -> DataFrame:
     """Count and weigh the roster's adults per survey and top school `level`, as each file words it.
 
     Those who never went to school have `NO_SCHOOLING`; a level that is not known is null.
     """
     is_adult = F.col("hl6").between(min_age, OLDEST_AGE) & is_usable_weight("hhweight")
-    adults = modules.answers("hl", ["level"], ["hl6", "ever"], where=is_adult)
+    adults = modules.answers("hl", ["level"], ["hl6", "ever"], where=is_adult, tally=True)
     level = F.when(F.col("ever") == NO, NO_SCHOOLING).otherwise(F.col("level"))
     return adults.groupBy("survey", level.alias("level")).agg(
-        F.count("*").alias("adults"), F.sum("hhweight").alias("weight_sum")
+        F.sum("records").alias("adults"), F.sum("hhweight").alias("weight_sum")
     )
 
 

@@ -8,24 +8,25 @@ from pyspark.sql import functions as F
 from doorstep.operators.dictionary import code_list
 from doorstep.programme import MERGED_ROUNDS, all_wanted
 from doorstep.sources.csv_files import write_csv
-from doorstep.sources.file_tree import list_files, read_files
+from doorstep.sources.file_tree import list_files
 from doorstep.sources.module_files import ModuleFiles, find_module_files
 from doorstep.sources.tables import save_table
+from doorstep.stores.case_store import CaseStore
 
 
 def read_module_files(
     spark: SparkSession,
     root: str,
     output: str,
-    names: Iterable[str],
+    names: Iterable[str] | None,
     rounds: Sequence[int] | None = MERGED_ROUNDS,
 ) -> ModuleFiles:
     """Decode the tree's module files of `rounds`, and list the `unreadable_files` in `output`.
 
-    Files are chosen by path, so no other file is opened.
+    Files are chosen by path, so no other file is opened. `names` of None loads all variables.
     """
     listing = find_module_files(list_files(spark, root), rounds)
-    files = ModuleFiles.decode(read_files(listing, root), names)
+    files = ModuleFiles.decode(listing, names, root)
     write_csv(files.unreadable().hint("rebalance"), f"{output}/unreadable_files")
     return files
 
@@ -49,3 +50,10 @@ def write_codebook(spark: SparkSession, root: str, output: str) -> DataFrame:
         *"var code survey module position label value_label is_missing".split(),
     )
     return save_table(codebook, f"{output}/codebook")
+
+
+def full_interview_records(spark: SparkSession, root: str, output: str) -> DataFrame:
+    """Store all cases of every round with all their variables; return the complete interviews."""
+    store = CaseStore(spark, output)
+    store.replace_all(read_module_files(spark, root, output, names=None, rounds=None))
+    return store.interviews()

@@ -11,7 +11,7 @@ from doorstep.operators import reconciliation
 from doorstep.operators.catalogue import available_names, available_surveys
 from doorstep.operators.countries import CATALOGUE, NOTES, Countries, unmatched_names
 from doorstep.operators.download_list import list_changes, listed_surveys, manifest_surveys
-from doorstep.operators.holdings import cited_holdings, cited_spellings
+from doorstep.operators.holdings import cited_holdings, cited_spellings, corrected_holdings
 from doorstep.operators.numbering import number_rows
 from doorstep.session import materialise, run_together, use_all_cores
 from doorstep.sources.csv_files import read_csv, write_csv
@@ -20,16 +20,25 @@ from doorstep.sources.tables import Tables, read_table
 from doorstep.stores.batch_tables import KeyedTable
 
 REPORT, UNMATCHED_NAMES, MANIFEST = "mismatch_report", "unmatched_names", "download_manifest"
+STANDING, CORRECTED = "standing", "corrected"
 
 
 @dataclass(frozen=True)
 class Reconciliation:
-    """The inputs of a reconciliation and the steps from them to its report."""
+    """The inputs of a reconciliation and the steps from them to its report.
+
+    `rule` says how notes are read: by the `standing` rule or by the `corrected` one.
+    """
 
     pages: DataFrame
     catalogue: DataFrame
     observations: DataFrame
     countries: Countries
+    rule: str = STANDING
+
+    def __post_init__(self) -> None:
+        if self.rule not in (STANDING, CORRECTED):
+            raise ValueError(f"there is no citation rule {self.rule!r}")
 
     @classmethod
     def from_tables(cls, tables: Tables) -> Self:
@@ -64,6 +73,8 @@ class Reconciliation:
 
     def holdings(self) -> DataFrame:
         """The cited surveys."""
+        if self.rule == CORRECTED:
+            return corrected_holdings(self.observations, self.countries).drop("observations")
         return cited_holdings(self._spellings, self.countries)
 
     def report(self) -> DataFrame:

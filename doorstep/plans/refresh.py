@@ -9,11 +9,13 @@ from doorstep.functions.paths import ARCHIVE, MICRODATA, module_of_file
 from doorstep.functions.surveys import is_merged_round
 from doorstep.operators.download_list import manifest_surveys
 from doorstep.operators.people import ROUND_SKIPPED, TOO_FEW_FILES
+from doorstep.operators.reconciliation import MISSING, decide_surveys
 from doorstep.plans import reconcile
 from doorstep.plans.merge import COLLECTION, merge_of_files, write_dictionary
 from doorstep.programme import all_wanted
-from doorstep.session import materialise
-from doorstep.sources.file_tree import Folder, read_files
+from doorstep.session import materialise, run_together
+from doorstep.sources.csv_files import write_csv
+from doorstep.sources.file_tree import Folder
 from doorstep.sources.hosts import Host
 from doorstep.sources.module_files import ModuleFiles
 from doorstep.sources.zip_archives import BAD_ARCHIVE
@@ -41,16 +43,18 @@ class SurveyWarehouse:
         self._finished = KeyedTable(
             spark,
             f"{output}/finished_surveys",
-            "survey string, module_files bigint, people bigint, households bigint",
+            "survey string, module_files bigint, people bigint, households bigint, extra string",
             ["survey"],
         )
 
     def merge_new_surveys(self, extra: Sequence[str] = ()) -> None:
-        """Merge the stored surveys that are not finished yet, and then mark them as finished."""
+        """Merge the stored surveys that are not finished with these variables, and mark them."""
+        variables = ",".join(sorted({name.lower() for name in extra}))
+        finished = self._finished.read().where(F.col("extra") == variables)
         unfinished = materialise(
             self.archives.inventory()
             .where(F.isnotnull("file_path") & is_merged_round())
-            .join(self._finished.read(), "survey", "left_anti")
+            .join(finished, "survey", "left_anti")
         )
         if self._finished.is_started() and unfinished.isEmpty():
             return
@@ -60,12 +64,11 @@ class SurveyWarehouse:
             .select("file_path", "size_bytes", "survey", "module")
             .dropna(subset="module")
         )
-        files = ModuleFiles.decode(read_files(listing, self.archives.root), all_wanted(extra))
+        files = ModuleFiles.decode(listing, all_wanted(extra), self.archives.root)
         self.unreadable_files.upsert(files.unreadable())
 
         merge = merge_of_files(files, extra)
-        people = merge.people()
-        self.collection.replace(people, merge.dictionary())
+        people = self.collection.replace(merge.in_parts(), merge.dictionary())
         write_dictionary(self.collection.dictionary(), self._output)
 
         file_counts = files.readable().groupBy("survey").agg(F.count("*").alias("module_files"))
@@ -73,6 +76,7 @@ class SurveyWarehouse:
             F.count("*").alias("people"), F.count_distinct("hh1", "hh2").alias("households")
         )
         surveys = unfinished.where(F.col("kind") == ARCHIVE).select("survey")
+        surveys = surveys.withColumn("extra", F.lit(variables))
         self._finished.upsert(
             surveys.join(file_counts, "survey", "left").join(sizes, "survey", "left").fillna(0)
         )
@@ -107,12 +111,17 @@ def archives_to_people(
 
 
 def full_refresh(
-    inputs: reconcile.Reconciliation, host: Host, output: str, extra: Sequence[str] = ()
+    inputs: reconcile.Reconciliation,
+    host: Host,
+    output: str,
+    extra: Sequence[str] = (),
+    tolerance_years: int = 0,
 ) -> DataFrame:
     """Report the gaps, acquire those surveys and merge their people; return each one's outcome.
 
-    A run that was stopped goes on after its last finished stage. After a complete run the next
-    one starts with a new report, but keeps the archives and people that are already stored.
+    A run that was stopped goes on after its last finished stage. After a complete run, or with
+    another rule or tolerance, the next one starts with a new report, but keeps the archives and
+    people that are already stored.
     """
     spark = inputs.catalogue.sparkSession
     warehouse = SurveyWarehouse(spark, output)
@@ -123,20 +132,51 @@ def full_refresh(
     report = f"{output}/{reconcile.REPORT}"
     stages = {
         "report": lambda: reconcile.report_mismatches(inputs, output),
-        "manifest": lambda: reconcile.write_download_manifest(spark, report, output),
+        "manifest": lambda: reconcile.write_download_manifest(
+            spark, report, output, tolerance_years
+        ),
         "acquire": lambda: warehouse.archives.acquire(gaps(), host),
         "merge": lambda: warehouse.merge_new_surveys(extra),
     }
-    _run_unfinished(stages, Folder(f"{output}/finished_stages"))
+    _run_unfinished(stages, Folder(f"{output}/finished_stages"), f"{inputs.rule} {tolerance_years}")
     return materialise(warehouse.outcomes(gaps()))
 
 
-def _run_unfinished(stages: dict[str, Callable[[], object]], marks: Folder) -> None:
-    """Run stages in order, leaving a mark after each. The last stage's marks count the runs."""
+def steered_refresh(
+    inputs: reconcile.Reconciliation,
+    host: Host,
+    output: str,
+    extra: Sequence[str] = (),
+    tolerance_years: int = 0,
+) -> DataFrame:
+    """Decide on every downloadable survey, then acquire and merge only the missing ones.
+
+    `survey_decisions` and `surveys_to_acquire` are written before anything is fetched. Every run
+    decides anew; the stores keep what earlier runs have fetched and merged.
+    """
+    spark = inputs.catalogue.sparkSession
+    sides = run_together(spark, lambda: materialise(inputs.available()), inputs.holdings)
+    decisions = materialise(decide_surveys(*sides, tolerance_years))
+    missing = decisions.where(F.col("decision") == MISSING).select("survey", "link")
+    write_csv(decisions, f"{output}/survey_decisions")
+    write_csv(missing, f"{output}/surveys_to_acquire", byte_order_mark=True)
+
+    acquired = archives_to_people(missing, host, output, extra).drop("link")
+    outcome = F.coalesce("outcome", "decision").alias("outcome")
+    return decisions.join(acquired, "survey", "left").select(
+        "survey", "link", outcome, "cited_year", "people"
+    )
+
+
+def _run_unfinished(stages: dict[str, Callable[[], object]], marks: Folder, options: str) -> None:
+    """Run stages in order, leaving a mark with the options after each.
+
+    The last stage's marks count the runs. Once one stage is due, so are all after it.
+    """
     *_, last = stages
-    run_no = sum(path.endswith(f"-{last}") for path, _ in marks.entries())
+    run_no, due = sum(path.endswith(f"-{last}") for path, _ in marks.entries()), False
     for name, stage in stages.items():
         mark = f"{run_no:06d}-{name}"
-        if not marks.exists(mark):
+        if due := due or not marks.exists(mark) or marks.read(mark) != options.encode():
             stage()
-            marks.write(mark, b"")
+            marks.write(mark, options.encode())

@@ -1,11 +1,13 @@
 """The download list and the archives behind it. `host_responses` answers all requests."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.operators import download_list
 from doorstep.operators.countries import Countries
 from doorstep.plans import acquire, refresh
-from doorstep.plans.reconcile import Reconciliation
+from doorstep.plans.reconcile import CORRECTED, Reconciliation
 from doorstep.session import new_folder, use_all_cores
 from doorstep.sources.hosts import RecordedHost
 from doorstep.sources.tables import Tables
@@ -35,7 +37,7 @@ def shared_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fetched ZIP's digest and how many surveys share it, as those would be merged twice."""
     tables = Tables(spark, data_dir)
     surveys = download_list.listed_surveys(tables["download_list"])
-    return download_list.shared_archives(_host(tables).fetch(surveys))
+    return download_list.shared_archives(surveys, _host(tables))
 
 
 def archive_members(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -70,5 +72,13 @@ def full_refresh(spark: SparkSession, data_dir: str, output: str | None = None)
     return outcomes.select("survey", "link", "outcome", "people")
 
 
+def steered_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Acquire and merge only the surveys that no corrected citation comes within a year of."""
+    tables = Tables(spark, data_dir)
+    inputs = replace(Reconciliation.from_tables(tables), rule=CORRECTED)
+    output = output or new_folder(spark, "steered_refresh")
+    return refresh.steered_refresh(inputs, _host(tables), output, tolerance_years=1)
+
+
 def _host(tables: Tables) -> RecordedHost:
     return RecordedHost(tables["host_responses"])

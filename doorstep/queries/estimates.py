@@ -1,11 +1,14 @@
 """Literacy and schooling estimates, and the samples and weights behind them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from doorstep.models.label_harmonisation import harmonise_labels, pool_answers
 from doorstep.models.literacy_regression import fit_per_survey
 from doorstep.operators import literacy, samples, schooling
+from doorstep.operators.countries import Countries
 from doorstep.operators.modules import Modules
+from doorstep.plans import publish
 from doorstep.plans.impute import impute_literacy
 from doorstep.session import new_folder
 from doorstep.sources.tables import Tables
@@ -80,3 +83,20 @@ def approx_sample_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_weight_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of each survey's and module's sampling weights, to spot extreme ones."""
     return samples.approximate_weight_quantiles(Modules.read(spark, data_dir))
+
+
+def pupil_flow_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many pupils of each grade move up, repeat or leave, and how many reach each grade."""
+    return schooling.pupil_flow_rates(Modules.read(spark, data_dir))
+
+
+def publish_literacy_figures(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Add literacy figures of the uncited surveys to a copy of the database; return them."""
+    tables, output = Tables(spark, data_dir), output or new_folder(spark, "indicator_database")
+    database = publish.indicator_database(spark, output)
+    if not database.is_started():
+        database.append(tables["observations"].withColumn("survey", F.lit(None)))
+    countries = Countries.from_tables(tables)
+    return publish.publish_literacy_figures(Modules.read(spark, data_dir), countries, output)

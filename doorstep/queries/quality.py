@@ -34,7 +34,7 @@ def consistency_report(spark: SparkSession, data_dir: str, output: str | None =
 def consistency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per round 5 survey, whether its school levels can be checked and how many then differ."""
     modules = Modules.read(spark, data_dir)
-    status = consistency.survey_status(modules.codebook.variables, SCHOOL_LEVEL)
+    status = consistency.survey_status(modules.variables_of_all_surveys(), SCHOOL_LEVEL)
     return consistency.count_disagreements(modules, SCHOOL_LEVEL, status)
 
 

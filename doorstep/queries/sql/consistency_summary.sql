@@ -5,7 +5,12 @@ WITH records AS MATERIALIZED {{decoded_records}}, surveys AS (
             THEN 'missing_variable'
         ELSE 'checked'
     END AS status
-    FROM module_variables
+    FROM (
+        SELECT survey, module, var FROM module_variables
+        UNION SELECT survey, NULL, NULL FROM roster
+        UNION SELECT survey, NULL, NULL FROM women
+        UNION SELECT survey, NULL, NULL FROM men
+    )
     WHERE regexp_extract(survey, 'HELS\d') = 'HELS5'
     GROUP BY survey
 ), pairs AS (

@@ -13,4 +13,3 @@ SELECT region, round, count(*) AS listed, count(*) FILTER (is_available) AS avai
        count(*) FILTER (is_cited) AS cited, cited / nullif(available, 0) AS cited_share
 FROM judged
 GROUP BY CUBE (region, round)
-HAVING count(*) > 0

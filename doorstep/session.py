@@ -8,14 +8,9 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
-# Settings that change no result, but make the person tables several times faster.
-TUNING = {
+SETTINGS = {
     # Code generated for fifty columns outgrows what the JVM compiles and would run interpreted.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # A folder per survey would otherwise be listed with a task per survey.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "128",
-}
-SETTINGS = TUNING | {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -39,13 +34,6 @@ def build_session(
     return builder.getOrCreate()
 
 
-def tune(spark: SparkSession) -> None:
-    """Apply `TUNING` to a session that was started elsewhere, wherever its user has not chosen."""
-    for key, value in TUNING.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-
-
 def shared_folder(spark: SparkSession) -> str:
     """Return `spark.checkpoint.dir`, the folder that every machine of the cluster can reach.
 

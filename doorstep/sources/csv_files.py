@@ -1,8 +1,6 @@
 """UTF-8 CSV files as spreadsheets read and write them: doubled quotes, text kept as it is."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -57,20 +55,10 @@ def write_csv(rows: DataFrame, path: str, byte_order_mark: bool = False) -> None
     csv_writer(rows, byte_order_mark).csv(path, mode="overwrite")
 
 
-def write_csv_per_survey(
-    rows: DataFrame, path: str, order: Sequence[str], rows_per_file: int
-) -> None:
-    """Write each survey's rows, with a byte order mark, to the folder `survey_id=<survey>`.
-
-    `rows` must already be partitioned by survey. Earlier files at `path` are replaced.
-    """
-    ordered = rows.withColumn("survey_id", F.col("survey")).sortWithinPartitions(
-        "survey_id", *order
-    )
-    writer = csv_writer(ordered, byte_order_mark=True).partitionBy("survey_id")
-    writer = writer.options(maxRecordsPerFile=rows_per_file, partitionOverwriteMode="static")
-    check_replaceable(path)
-    writer.csv(path, mode="overwrite")
+def csv_line(*values: Column | str) -> Column:
+    """The values as one line of this dialect, in bytes, with its line break."""
+    options = {name: str(value) for name, value in _WRITE_OPTIONS.items() if name != "header"}
+    return F.concat(F.to_csv(F.struct(*values), options), F.lit("\n")).cast("binary")
 
 
 def read_csv_per_survey(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -5,13 +5,17 @@ Spark's `binaryFile` source does not fit here. It hides empty files and names th
 A root is a path on a shared mount or any URI that Arrow can open (`s3`, `gs`, `hdfs`, `abfs`).
 """
 
+import hashlib
+import io
 import math
 import posixpath
 import re
 import uuid
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import partial, reduce
+from typing import BinaryIO
 from urllib.parse import quote
 
 from pyarrow import fs
@@ -19,10 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.session import materialise
-from doorstep.sources.row_tasks import expand_rows
+from doorstep.sources.row_tasks import expand_rows, for_each_row
 
 FOLDERS_PER_VISIT = 2_000
 BYTES_PER_TASK = 128 << 20
+PIECE_BYTES = 1 << 20
 _OPENING_COST_BYTES = 64 << 10
 _SPARK_OUTPUT = re.compile(r"\.?(part-|_SUCCESS)|_temporary|\.spark-staging-|survey_id=")
 
@@ -48,6 +53,10 @@ class Folder:
         for info in self._fs.get_file_info(fs.FileSelector(self._prefix + path, True)):
             yield posixpath.join(path, info.base_name), info
 
+    def open(self, path: str) -> BinaryIO:
+        """Open a file for reading and seeking."""
+        return _Reader(self._fs.open_input_file(self._prefix + path), 64 << 10)
+
     def read(self, path: str) -> bytes:
         """Return a file's bytes."""
         with self._fs.open_input_file(self._prefix + path) as file:
@@ -57,15 +66,51 @@ class Folder:
         """Make a folder and its parents, unless they exist."""
         self._fs.create_dir(self._prefix + path)
 
-    def write(self, path: str, body: bytes) -> None:
+    @contextmanager
+    def writing(self, path: str) -> Iterator[BinaryIO]:
         """Write a file under a temporary name first, so that a stop never leaves half of it."""
-        folder = posixpath.dirname(path)
+        folder = posixpath.dirname(_inside(path))
         partial_path = self._prefix + posixpath.join(folder, f".{uuid.uuid4().hex}.partial")
         self.create(folder)
-        with self._fs.open_output_stream(partial_path, compression=None) as file:
-            file.write(body)
+        with self._fs.open_output_stream(partial_path, None, PIECE_BYTES) as file:
+            yield file
         self._fs.move(partial_path, self._prefix + path)
 
+    def write(self, path: str, body: bytes | Iterable[bytes]) -> None:
+        """Write a file from its bytes or its pieces, wholly or not at all."""
+        with self.writing(path) as file:
+            for piece in [body] if isinstance(body, bytes) else body:
+                file.write(piece)
+
+    def move(self, path: str, target: str) -> None:
+        """Move a file, unless an earlier try has done so."""
+        if self.exists(path):
+            self.create(posixpath.dirname(_inside(target)))
+            self._fs.move(self._prefix + path, self._prefix + target)
+
+
+class _Reader(io.BufferedReader):
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        """Refuse a position before the start as ordinary files do, which `zipfile` relies on."""
+        try:
+            return super().seek(offset, whence)
+        except ValueError as error:
+            raise OSError(str(error)) from error
+
+
+def pieces_of(file: BinaryIO) -> Iterator[bytes]:
+    """The rest of a file, a little at a time."""
+    return iter(partial(file.read, PIECE_BYTES), b"")
+
+
+def measure(pieces: Iterable[bytes]) -> dict:
+    """The `size_bytes` and `sha256` of some pieces end to end."""
+    digest, size = hashlib.sha256(), 0
+    for piece in pieces:
+        digest.update(piece)
+        size += len(piece)
+    return {"size_bytes": size, "sha256": digest.hexdigest()}
+
 
 def list_files(spark: SparkSession, root: str, visit: int = FOLDERS_PER_VISIT) -> DataFrame:
     """List every file at any depth as `file_path` (relative), `size_bytes` and `modified_at`.
@@ -93,26 +138,34 @@ def probe_files(candidates: DataFrame, root: str) -> DataFrame:
     return materialise(expand_rows(candidates, probe, "size_bytes bigint", candidates.columns))
 
 
-def read_files(listing: DataFrame, root: str) -> DataFrame:
-    """Add each listed file's `body`. Filter the listing first: only paths are shuffled."""
+def spread_files(listing: DataFrame) -> DataFrame:
+    """Deal rows of `file_path` and `size_bytes` into tasks with a fair load of reading each."""
     load = listing.agg(F.sum(F.col("size_bytes") + _OPENING_COST_BYTES)).first()[0] or 0
     cores = listing.sparkSession.sparkContext.defaultParallelism
-    spread = listing.repartition(max(cores, math.ceil(load / BYTES_PER_TASK)), "file_path")
+    return listing.repartition(max(cores, math.ceil(load / BYTES_PER_TASK)), "file_path")
+
+
+def read_files(listing: DataFrame, root: str) -> DataFrame:
+    """Add each listed file's `body`, for files as small as web pages. Only paths are shuffled."""
     tree = Folder(root)
     return expand_rows(
-        spread, lambda row: [{"body": tree.read(row["file_path"])}], "body binary", listing.columns
+        spread_files(listing),
+        lambda row: [{"body": tree.read(row["file_path"])}],
+        "body binary",
+        listing.columns,
     )
 
 
-def write_files(files: DataFrame, root: str, replace: bool = True) -> DataFrame:
-    """Write each row's `body` to its `file_path` under `root`; return the rows without bodies.
+def digest_files(listing: DataFrame, root: str) -> DataFrame:
+    """Add each listed file's `sha256`. The files may be of any size."""
+    digest = partial(_digest, Folder(root))
+    return expand_rows(spread_files(listing), digest, "sha256 string", listing.columns)
 
-    Rows with a null path pass through unwritten. A task writes its rows in order, and writing a
-    file again is harmless, so tasks can be retried. Without `replace`, existing files stay.
-    """
-    save = partial(_save, Folder(root), replace)
-    others = [name for name in files.columns if name != "body"]
-    return materialise(expand_rows(files, save, "written boolean", others))
+
+def write_files(files: DataFrame, root: str) -> None:
+    """Write each row's `body` to its `file_path` under `root`."""
+    tree = Folder(root)
+    for_each_row(files, lambda row: tree.write(row["file_path"], row["body"]))
 
 
 def check_replaceable(path: str) -> None:
@@ -151,11 +204,12 @@ def _probe(tree: Folder, row: dict) -> Iterator[dict]:
         yield {"size_bytes": info.size}
 
 
-def _save(tree: Folder, replace: bool, row: dict) -> Iterator[dict]:
-    path = row["file_path"]
-    if path is not None and {"", ".", ".."} & set(path.split("/")):
+def _digest(tree: Folder, row: dict) -> Iterator[dict]:
+    with tree.open(row["file_path"]) as file:
+        yield measure(pieces_of(file))
+
+
+def _inside(path: str) -> str:
+    if {"", ".", ".."} & set(path.split("/")):
         raise ValueError(f"{path!r} is not a path inside the tree")
-    wanted = path is not None and (replace or not tree.exists(path))
-    if wanted:
-        tree.write(path, row["body"])
-    yield {"written": wanted}
+    return path

@@ -1,35 +1,40 @@
 """Download hosts. Each answers a table of links with a table of outcomes.
 
-`fetch` keeps the columns of its input, which must include `link`, and adds:
+`fetch` writes each body to its row's `file_path` in the task that receives it, so a stopped run
+keeps what it has downloaded. It keeps the columns of its input and adds:
 
 - `outcome`: `no_link`, `too_many_redirects`, `unreachable`, `http_error` or `ok`;
 - `final_url` and `redirects`, unless there is no link or no end to the redirects;
 - `http_status`, where the host gave a final answer;
-- `body`, for `ok` only.
+- `size_bytes` and `sha256` of the body, for `ok` only.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import Protocol
 from urllib.parse import urljoin
 
 import requests
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.operators.chains import follow_chains
 from doorstep.operators.joins import as_lookup, measure_bytes, stack
-from doorstep.session import materialise, spread
+from doorstep.session import materialise
+from doorstep.sources.file_tree import PIECE_BYTES, Folder, measure, pieces_of
 from doorstep.sources.row_tasks import expand_rows
 
 MAX_REDIRECTS = 30
 REDIRECT_STATUSES = [301, 302, 303, 307, 308]
 
+_MEASURED = "size_bytes bigint, sha256 string"
+
 
 class Host(Protocol):
     """Anything that can answer links."""
 
-    def fetch(self, links: DataFrame) -> DataFrame:
+    def fetch(self, links: DataFrame, root: str) -> DataFrame:
         """Request each row's `link`. A failure becomes an outcome and never stops the others."""
 
 
@@ -39,8 +44,21 @@ class RecordedHost:
 
     responses: DataFrame
 
-    def fetch(self, links: DataFrame) -> DataFrame:
-        """Resolve redirects on URLs alone, then read each body once, in the last join."""
+    def fetch(self, links: DataFrame, root: str) -> DataFrame:
+        """Look the links up, then read each body once. A list that fits travels to the bodies."""
+        tree, log = Folder(root), materialise(self.look_up(links))
+
+        def save(row: dict) -> Iterator[dict]:
+            tree.write(row["file_path"], body := row["body"] or b"")
+            yield measure([body])
+
+        succeeded = as_lookup(log.where(F.col("outcome") == "ok"), measure_bytes(log))
+        bodies = self.responses.select(F.col("url").alias("final_url"), "body")
+        saved = expand_rows(bodies.join(succeeded, "final_url"), save, _MEASURED, log.columns)
+        return materialise(stack([saved, log.where(F.col("outcome") != "ok")]))
+
+    def look_up(self, links: DataFrame, *described: Column) -> DataFrame:
+        """The outcomes alone, with columns that are `described` where the final body is read."""
         redirects = self.responses.where(F.col("http_status").isin(REDIRECT_STATUSES)).select(
             F.col("url").alias("start"), F.col("redirect_to").alias("next")
         )
@@ -51,7 +69,7 @@ class RecordedHost:
             F.when(direct, F.col("link")).otherwise(F.col("end")).alias("final_url"),
             F.when(direct, 0).otherwise(F.col("hops")).alias("redirects"),
         )
-        answers = self.responses.withColumnRenamed("url", "final_url")
+        answers = self.responses.select(F.col("url").alias("final_url"), "http_status", *described)
         outcome = (
             F.when(F.isnull("link"), "no_link")
             .when(F.isnull("final_url"), "too_many_redirects")
@@ -59,15 +77,7 @@ class RecordedHost:
             .when(F.col("http_status") == 200, "ok")
             .otherwise("http_error")
         )
-        log = resolved.join(answers.select("final_url", "http_status"), "final_url", "left")
-        log = materialise(log.withColumn("outcome", outcome))
-
-        # A short list travels to the bodies, so only those asked for are shuffled. That shuffle
-        # also spreads the copies of a body that many rows link to.
-        succeeded = as_lookup(log.where(F.col("outcome") == "ok"), measure_bytes(log))
-        bodies = answers.select("final_url", F.coalesce("body", F.lit(b"")).alias("body"))
-        fetched = stack([bodies.join(succeeded, "final_url"), log.where(F.col("outcome") != "ok")])
-        return spread(fetched, *links.columns)
+        return resolved.join(answers, "final_url", "left").withColumn("outcome", outcome)
 
 
 @dataclass(frozen=True)
@@ -81,29 +91,34 @@ class WebHost:
     timeout_seconds: float = 60
     new_session: Callable[[], requests.Session] = requests.Session
 
-    def fetch(self, links: DataFrame) -> DataFrame:
-        """Request every link once; the answers are kept, so later steps never ask again."""
-        schema = "outcome string, final_url string, redirects int, http_status int, body binary"
-        spread = links.repartition(self.connections)
-        return materialise(expand_rows(spread, self._request, schema, links.columns))
+    def fetch(self, links: DataFrame, root: str) -> DataFrame:
+        """Request every link once, and stream each body to its file."""
+        schema = f"outcome string, final_url string, redirects int, http_status int, {_MEASURED}"
+        spread, request = links.repartition(self.connections), partial(self._request, Folder(root))
+        return materialise(expand_rows(spread, request, schema, links.columns))
 
-    def _request(self, row: dict) -> Iterator[dict]:
+    def _request(self, tree: Folder, row: dict) -> Iterator[dict]:
         if row["link"] is None:
             yield {"outcome": "no_link"}
-        else:
-            with self.new_session() as session:
-                yield self._follow(session, row["link"])
-
-    def _follow(self, session: requests.Session, url: str) -> dict:
+            return
+        with self.new_session() as session:
+            log = self._follow(session, row["link"], partial(tree.write, row["file_path"]))
+        if log["outcome"] == "ok":
+            with tree.open(row["file_path"]) as file:
+                log |= measure(pieces_of(file))
+        yield log
+
+    def _follow(self, session: requests.Session, url: str, save: Callable) -> dict:
+        options = {"allow_redirects": False, "timeout": self.timeout_seconds, "stream": True}
         for redirects in range(MAX_REDIRECTS + 1):
             reached = {"final_url": url, "redirects": redirects}
             try:
-                response = session.get(url, allow_redirects=False, timeout=self.timeout_seconds)
+                with session.get(url, **options) as response:
+                    if (status := response.status_code) == 200:
+                        save(response.iter_content(PIECE_BYTES))
+                        return reached | {"outcome": "ok", "http_status": status}
             except (requests.RequestException, ValueError):
                 return reached | {"outcome": "unreachable"}
-            status = response.status_code
-            if status == 200:
-                return reached | {"outcome": "ok", "http_status": 200, "body": response.content}
             if status not in REDIRECT_STATUSES or "location" not in response.headers:
                 return reached | {"outcome": "http_error", "http_status": status}
             url = urljoin(url, response.headers["location"])

@@ -1,9 +1,11 @@
 """Turn the SPSS module files of all surveys into tables.
 
-Each file is decoded once, into a row that describes it and rows that each hold a run of its cases.
-The runs are spread over the cluster, so a large file is only one task's work until it is numbers.
+Each file is decoded once, block by block, into rows that each hold a run of its cases and one that
+describes it. The runs are spread over the cluster, so a large file is only one task's work until it
+is numbers.
 """
 
+import io
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -27,11 +29,13 @@ from doorstep.operators.codebook import Codebook
 from doorstep.operators.joins import as_lookup, join_null_safe
 from doorstep.operators.modules import Modules
 from doorstep.session import materialise
+from doorstep.sources.file_tree import Folder, spread_files
 from doorstep.sources.row_tasks import expand_rows
-from doorstep.sources.spss import UnreadableFile, decode_system_file
+from doorstep.sources.spss import SystemFile, UnreadableFile
 
 LENIENT_SETTING = "spark.doorstep.lenientSpss"
 CASES_PER_RUN = 4_096
+_VALUES_PER_RUN = 1 << 18
 
 CONTENT_SCHEMA = (
     "problem string, variables array<struct<var: string, label: string, "
@@ -82,12 +86,24 @@ class ModuleFiles:
     rows: DataFrame
 
     @classmethod
-    def decode(cls, files: DataFrame, names: Iterable[str]) -> Self:
-        """Decode the `body` of rows from `find_module_files`, loading the variables in `names`."""
+    def decode(cls, files: DataFrame, names: Iterable[str] | None, root: str | None = None) -> Self:
+        """Decode rows from `find_module_files`, loading the variables in `names`, or all for None.
+
+        The files are read from under `root` or, without one, from each row's `body`.
+        """
         lenient = files.sparkSession.conf.get(LENIENT_SETTING, "false").lower() == "true"
-        decode = partial(_decode, frozenset(name.lower() for name in names), lenient)
+        names = None if names is None else frozenset(name.lower() for name in names)
+        decode = partial(_decode, Folder(root) if root else None, names, lenient)
+        files = spread_files(files) if root else files
         rows = expand_rows(files, decode, CONTENT_SCHEMA, files.drop("body").columns, batch_rows=32)
-        return cls(materialise(rows.repartition("file_path", "first_case")))
+        rows = materialise(rows.repartition("file_path", "first_case"))
+
+        # A long file may prove unreadable after some of its runs have left the task.
+        withdrawn = rows.dropna(subset=["problem", "last_case"]).select("file_path").toDF("path")
+        if withdrawn.isEmpty():
+            return cls(rows)
+        is_their_run = (F.col("file_path") == F.col("path")) & F.isnotnull("first_case")
+        return cls(rows.join(as_lookup(withdrawn), is_their_run, "left_anti"))
 
     def files(self) -> DataFrame:
         """One row per file, with the `problem` that makes it unreadable, else null."""
@@ -155,6 +171,16 @@ class ModuleFiles:
         described = ["file_path", "case_no", "var", "survey", "module", *_keys()]
         return cells.where(~F.isnan("code")).select(*described, "code", answer.alias("answer"))
 
+    def cases(self) -> DataFrame:
+        """One row per file and case, with its key and the `codes` of all that was loaded."""
+        runs = self.rows.dropna(subset="first_case").select(
+            "*", F.explode(F.sequence("first_case", "last_case")).alias("case_no")
+        )
+        place = (F.col("case_no") - F.col("first_case")).cast("int")
+        keyed = runs.withColumns({k: F.get(_numbers(k), place) for k in programme.PERSON_KEY[1:]})
+        codes = F.transform(F.map_values("numbers"), lambda values: values[place]).alias("codes")
+        return keyed.select("file_path", "case_no", "survey", "module", *_keys(), codes)
+
     def _records(self, module: str, names: list[str]) -> DataFrame:
         names = list(dict.fromkeys(names))
         cases = F.arrays_zip(
@@ -171,36 +197,54 @@ class ModuleFiles:
 
 def _numbers(name: str) -> Column:
     """One variable's values in a run. An absent one is empty, which zips as nulls."""
-    return F.expr(f"coalesce(numbers.`{name}`, array()) AS `{name}`")
+    held = "numbers.hl1, numbers.ln" if name == "ln" else f"numbers.`{name}`"
+    return F.expr(f"coalesce({held}, array())").alias(name)
 
 
 def _keys() -> list[Column]:
     return [number(key).cast("long").alias(key) for key in programme.PERSON_KEY[1:]]
 
 
-def _decode(names: frozenset[str], lenient: bool, file: dict) -> Iterator[dict]:
-    try:
-        variables, cases = decode_system_file(file["body"], lenient)
+def _decode(
+    tree: Folder | None, names: frozenset[str] | None, lenient: bool, file: dict
+) -> Iterator[dict]:
+    run = {}
+    with tree.open(file["file_path"]) if tree else io.BytesIO(file["body"]) as stream:
+        try:
+            content = SystemFile(stream, lenient)
+            for run in _runs(content, names):
+                yield run
+        except UnreadableFile as error:
+            yield {"problem": str(error), "last_case": run.get("last_case")}
+            return
+    described = [
+        (v.name, v.label, list(v.value_labels.items()), v.missing_codes) for v in content.variables
+    ]
+    yield {"variables": described}
+
+
+def _runs(content: SystemFile, names: frozenset[str] | None) -> Iterator[dict]:
+    """The runs of a file. If no variable is asked for, its cases are only checked."""
+    wanted = {
+        name: variable
+        for variable in content.variables
+        if (name := variable.name.lower()) in programme.KEY_VARIABLES
+        or names is None
+        or name in names
+    }
+    keys = [key for key in ("hh1", "hh2", "hl1" if "hl1" in wanted else "ln") if key in wanted]
+    size, done = min(CASES_PER_RUN, _VALUES_PER_RUN // (len(wanted) + 1) + 1), 0
+    for cases in content.cases(list(wanted.values())):
         numbers = {
-            variable.name.lower(): np.where(np.isin(values, variable.missing_codes), np.nan, values)
-            for variable, values in zip(variables, cases.T)
-            if variable.name.lower() in names.union(programme.KEY_VARIABLES)
+            name: np.where(np.isin(values, variable.missing_codes), np.nan, values)
+            for (name, variable), values in zip(wanted.items(), cases.T)
         }
-        if "hl1" in numbers:
-            numbers["ln"] = numbers.pop("hl1")
-        for key in sorted(numbers.keys() & programme.KEY_VARIABLES):
+        for key in keys:
             filled = numbers[key][~np.isnan(numbers[key])]
             if ((filled != np.trunc(filled)) | (np.abs(filled) >= 2**63)).any():
                 raise UnreadableFile(f"the key {key.upper()} is not a whole number")
-    except UnreadableFile as error:
-        yield {"problem": str(error)}
-        return
-
-    described = [
-        (v.name, v.label, list(v.value_labels.items()), v.missing_codes) for v in variables
-    ]
-    yield {"variables": described}
-    for first in range(0, len(cases) if names else 0, CASES_PER_RUN):
-        end = min(first + CASES_PER_RUN, len(cases))
-        run = [(name, values[first:end]) for name, values in numbers.items()]
-        yield {"first_case": first, "last_case": end - 1, "numbers": run}
+        for first in range(0, len(cases) if names is None or names else 0, size):
+            end = min(first + size, len(cases))
+            run = [(name, values[first:end]) for name, values in numbers.items()]
+            yield {"first_case": done + first, "last_case": done + end - 1, "numbers": run}
+        done += len(cases)

@@ -41,3 +41,13 @@ def expand_rows(
             yield pa.RecordBatch.from_pylist(pending, arrow_schema)
 
     return rows.mapInArrow(run, result_schema)
+
+
+def for_each_row(rows: DataFrame, act: Callable[[dict], object]) -> None:
+    """Call `act` on the executors. Tasks can be retried, so a second call must do no harm."""
+
+    def run(row: dict) -> Iterable[dict]:
+        act(row)
+        return ()
+
+    expand_rows(rows, run, "done boolean").collect()

@@ -12,11 +12,12 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from doorstep.operators.joins import join_null_safe
+from doorstep.operators.joins import as_lookup, join_null_safe, stack
 from doorstep.session import materialise
 from doorstep.sources.file_tree import Folder
 
 SNAPSHOT_EVERY = 16
+MERGED_BATCHES = 8
 
 _COMMIT_MARK = re.compile(r"_committed/((\d+)-(?:changes|snapshot)-[0-9a-f]+)")
 
@@ -48,7 +49,8 @@ class AppendTable:
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         paths = [f"{self._path}/{folder}" for folder in folders]
-        return self._spark.read.schema(self._empty.schema).parquet(*paths) if paths else self._empty
+        reader = self._spark.read.schema(self._empty.schema).option("recursiveFileLookup", True)
+        return reader.parquet(*paths) if paths else self._empty
 
     def _commit(self, rows: DataFrame, batch_no: int | None, kind: str) -> str:
         if batch_no is None:
@@ -56,10 +58,13 @@ class AppendTable:
         folder = f"{batch_no:010d}-{kind}-{uuid.uuid4().hex}"
         typed = [F.col(field.name).cast(field.dataType) for field in self._empty.schema]
         batch = rows.withColumn("batch_no", F.lit(batch_no)).select(*typed)
-        batch.write.parquet(f"{self._path}/{folder}")
+        self._write(batch, f"{self._path}/{folder}")
         Folder(self._path).write(f"_committed/{folder}", b"")
         return folder
 
+    def _write(self, batch: DataFrame, path: str) -> None:
+        batch.write.parquet(path)
+
 
 class KeyedTable(AppendTable):
     """A table in which the rows of a key are those of the last batch that mentions it.
@@ -110,3 +115,50 @@ class KeyedTable(AppendTable):
         folders = list(self._folders(before).values())
         snapshots = [n for n, folder in enumerate(folders) if "-snapshot-" in folder]
         return folders[max(snapshots, default=0) :]
+
+
+class SurveyHistory(AppendTable):
+    """An `AppendTable` for streams that look back at a few surveys in every batch.
+
+    Batches are numbered without gaps, and stored in `buckets` by a hash of `survey`. Like the
+    digits of a counter, `MERGED_BATCHES` folders of one size merge into one of the next. A look
+    back thus opens logarithmically many folders, and in them only the buckets that it needs.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, buckets: int = 32):
+        super().__init__(spark, path, schema)
+        self._bucket = F.pmod(F.xxhash64("survey"), F.lit(buckets))
+
+    def add(self, rows: DataFrame, batch_no: int) -> None:
+        """Commit `rows` as the given batch."""
+        first = batch_no + 1 - _batches_held(batch_no)
+        merged = [folder for n, folder in self._folders(batch_no).items() if n >= first]
+        self._commit(stack([rows, self._scan(merged)]), batch_no, "changes")
+
+    def of_surveys(self, surveys: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows of the given distinct surveys, now or before a batch."""
+        touched = {f"bucket={n}" for (n,) in surveys.select(self._bucket).distinct().collect()}
+        table = Folder(self._path)
+        held = (path for f in self._folders(before).values() for path, _ in table.entries(f))
+        rows = self._scan([path for path in held if path.rpartition("/")[2] in touched])
+        return rows.drop("batch_no").join(as_lookup(surveys), "survey", "left_semi")
+
+    def _folders(self, before: int | None = None) -> dict[int, str]:
+        committed, live = super()._folders(before), {}
+        batch_no = max(committed, default=-1)
+        while batch_no >= 0:
+            live[batch_no] = committed[batch_no]
+            batch_no -= _batches_held(batch_no)
+        return live
+
+    def _write(self, batch: DataFrame, path: str) -> None:
+        bucketed = batch.withColumn("bucket", self._bucket).hint("rebalance", "bucket")
+        bucketed.sortWithinPartitions("bucket", "survey").write.partitionBy("bucket").parquet(path)
+
+
+def _batches_held(batch_no: int) -> int:
+    """How many batches, up to this one, its folder holds."""
+    held = 1
+    while (batch_no + 1) % (held * MERGED_BATCHES) == 0:
+        held *= MERGED_BATCHES
+    return held

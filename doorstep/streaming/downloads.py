@@ -11,6 +11,8 @@ from doorstep.sources.zip_archives import unpack_archives
 from doorstep.stores.batch_tables import KeyedTable
 from doorstep.streaming.arrivals import run, to_parquet
 
+CHUNK_BYTES = 256 << 10
+
 
 def links_table(spark: SparkSession, output: str) -> KeyedTable:
     """The table that `maintain_latest_links` keeps."""
@@ -55,12 +57,13 @@ def maintain_latest_links(pages: DataFrame, output: str, every: str | None = Non
 def take_in_archives(responses: DataFrame, output: str, every: str | None = None) -> DataFrame:
     """Unpack arriving bodies of status 200 into `members`, and return the log with a row per URL.
 
-    The store is partitioned by `kind`: bad bodies are set aside whole under `kind=bad_archive`, and
-    only kept members carry bytes. Spark's file sink commits each row exactly once, and no body is
-    shuffled. The log is read from the store's small columns, so the two cannot disagree.
+    The store is partitioned by `kind`: bad bodies are set aside under `kind=bad_archive`. Kept
+    members of any size carry their bytes in rows of `CHUNK_BYTES`, numbered by `chunk_no`. Spark's
+    file sink commits each row exactly once, and no body is shuffled. The log is read from the
+    store's small columns, so the two cannot disagree.
     """
     bodies = responses.where(F.col("http_status") == 200).select("url", "body")
-    members = unpack_archives(bodies, with_bodies=True)
+    members = unpack_archives(bodies, chunk_bytes=CHUNK_BYTES)
     store = f"{output}/members"
     run({"members": to_parquet(members, store).partitionBy("kind")}, output, every)
     return intake_log(responses.sparkSession.read.schema(members.schema).parquet(store))
@@ -76,6 +79,6 @@ def intake_log(members: DataFrame) -> DataFrame:
         "overwritten_files": F.count_if(~kept),
         "stored_bytes": sum_if(kept, "size_bytes"),
     }
-    return members.groupBy("url").agg(
+    return members.where(F.col("chunk_no") == 0).groupBy("url").agg(
         sound.alias("sound"), *[F.when(sound, count).alias(name) for name, count in counts.items()]
     )

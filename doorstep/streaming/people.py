@@ -8,28 +8,26 @@ from pyspark.sql import functions as F
 from doorstep.functions.surveys import round_number
 from doorstep.operators.codebook import Codebook
 from doorstep.operators.consistency import Comparison
-from doorstep.operators.joins import as_lookup, find_hot_keys, join_in_slices, stack
+from doorstep.operators.joins import find_hot_keys, join_in_slices, join_null_safe, stack
 from doorstep.operators.modules import Modules
 from doorstep.plans.merge import COLLECTION, merge_of_files
 from doorstep.programme import MERGED_ROUNDS, PERSON_KEY, all_wanted
 from doorstep.session import materialise
 from doorstep.sources.module_files import CONTENT_SCHEMA, ModuleFiles, find_module_files
-from doorstep.stores.batch_tables import AppendTable
+from doorstep.stores.batch_tables import AppendTable, SurveyHistory
 from doorstep.stores.person_collection import PersonCollection
 from doorstep.streaming.arrivals import run
 
-MAX_SURVEYS_IN_FILTER = 200
-
 _ANSWER_SCHEMA = (
     "module string, record_id bigint, survey string, hh1 bigint, hh2 bigint, ln bigint, "
     "answer string"
 )
 
 
-def decoded_files_table(spark: SparkSession, output: str) -> AppendTable:
+def decoded_files_table(spark: SparkSession, output: str) -> SurveyHistory:
     """Every module file that has arrived, as `ModuleFiles` rows, the unreadable ones included."""
     file = "file_path string, modified_at timestamp, survey string, module string"
-    return AppendTable(spark, f"{output}/decoded_files", f"{file}, {CONTENT_SCHEMA}")
+    return SurveyHistory(spark, f"{output}/decoded_files", f"{file}, {CONTENT_SCHEMA}")
 
 
 def unreadable_files(spark: SparkSession, output: str) -> DataFrame:
@@ -50,12 +48,12 @@ def maintain_person_collection(
 
     def update(batch: DataFrame, batch_no: int) -> None:
         arrived = ModuleFiles.decode(batch, all_wanted(extra))
-        decoded.append(arrived.rows.orderBy("survey", "file_path", "first_case"), batch_no)
+        decoded.add(arrived.rows, batch_no)
         touched = materialise(arrived.readable().select("survey").distinct())
         if not touched.isEmpty():
-            rows = _of_surveys(decoded.read(before=batch_no + 1), touched)
+            rows = decoded.of_surveys(touched, before=batch_no + 1)
             merge = merge_of_files(ModuleFiles(materialise(rows)), extra)
-            collection.replace(merge.people(), merge.dictionary())
+            collection.replace(merge.in_parts(), merge.dictionary())
 
     writer = find_module_files(files, MERGED_ROUNDS).writeStream.foreachBatch(update)
     run({"collection": writer}, output, every)
@@ -81,11 +79,11 @@ def collect_disagreements(
 
     A partner may come at any time, so every answer must be kept. They go to the table
     `answers_seen` and not into join state, where a hot key would be tied to one task for good.
-    A batch reads back only its own surveys and makes only the pairs that have a new record.
+    A batch reads back its own surveys' buckets once, and makes only pairs that have a new record.
     """
     spark, codebook = roster.sparkSession, Codebook(variables)
     table = disagreements_table(spark, output, comparison)
-    seen = AppendTable(spark, f"{output}/answers_seen", _ANSWER_SCHEMA)
+    seen = SurveyHistory(spark, f"{output}/answers_seen", _ANSWER_SCHEMA)
 
     def update(batch: DataFrame, batch_no: int) -> None:
         answers = stack(
@@ -94,8 +92,10 @@ def collect_disagreements(
             )
             for module, name in comparison.compared.items()
         ).where((F.col("module") == "hl") | F.isnotnull("answer"))
-        new = seen.append(answers.sortWithinPartitions("survey"), batch_no)
-        old = _of_surveys(seen.read(before=batch_no), new.select("survey").distinct())
+        seen.add(new := materialise(answers), batch_no)
+        earlier = seen.of_surveys(new.select("survey").distinct(), before=batch_no)
+        keys = new.select(*PERSON_KEY).distinct()
+        old = materialise(join_null_safe(earlier, keys, PERSON_KEY, "left_semi"))
         pairs = [_differing(new, stack([old, new]), comparison), _differing(old, new, comparison)]
         table.append(stack(pairs), batch_no)
 
@@ -120,14 +120,6 @@ def _differing(women_from: DataFrame, roster_from: DataFrame, comparison: Compar
     return pairs.where(~F.equal_null(*comparison.answer_columns.values()))
 
 
-def _of_surveys(rows: DataFrame, surveys: DataFrame) -> DataFrame:
-    """A few surveys become a filter, which skips the others' row groups; more become a join."""
-    few = [row.survey for row in surveys.take(MAX_SURVEYS_IN_FILTER + 1)]
-    if len(few) <= MAX_SURVEYS_IN_FILTER:
-        return rows.where(F.col("survey").isin(few))
-    return rows.join(as_lookup(surveys), "survey", "left_semi")
-
-
 def _progress(files: DataFrame) -> DataFrame:
     in_time = Window.partitionBy("survey").orderBy("modified_at")
     placed = files.withColumn("place", F.row_number().over(in_time))

@@ -1,20 +1,33 @@
 """Fetching, unpacking and storing archives, and the runs that go on to merged people."""
 
+import io
+import random
+from dataclasses import replace
 from hashlib import sha256
 from pathlib import Path
 
 import pytest
+import requests
 
 from doorstep.operators.download_list import listed_surveys
 from doorstep.plans import acquire, reconcile, refresh
 from doorstep.queries import downloads
-from doorstep.sources.hosts import RecordedHost
+from doorstep.sources.hosts import RecordedHost, WebHost
 from doorstep.sources.tables import Tables
 from doorstep.stores.batch_tables import KeyedTable
+from doorstep.streaming.arrivals import read_arrivals
+from doorstep.streaming.downloads import take_in_archives
 from tests.support import plain_files as plain
-from tests.support.builders import read_rows, read_tree, write_tables, write_tree, zip_file
-from tests.support.compare import assert_rows, rows_of
-from tests.support.plain_coverage import manifest_links
+from tests.support.builders import (
+    read_rows,
+    read_tree,
+    write_rows,
+    write_tables,
+    write_tree,
+    zip_file,
+)
+from tests.support.compare import assert_rows, rows_of, run_sql
+from tests.support.plain_coverage import available_surveys, group, manifest_links, years
 from tests.support.stopping import stopped_at
 
 
@@ -25,9 +38,9 @@ class WatchedHost:
         self._host = RecordedHost(Tables(spark, data_dir)["host_responses"])
         self.asked = None
 
-    def fetch(self, links):
+    def fetch(self, links, root):
         self.asked = {row.survey for row in links.collect()}
-        return self._host.fetch(links)
+        return self._host.fetch(links, root)
 
 
 def described(body):
@@ -77,7 +90,58 @@ def test_store_holds_exactly_its_inventory_and_nothing_escapes(spark, data_dir,
         for row in rows_of(inventory.dropna(subset="file_path"))
     }
     on_disk = {p: described(b) for p, b in read_tree(tmp_path).items() if "/inventory/" not in p}
+    set_aside = [on_disk.pop(path) for path in list(on_disk) if "/store/set_aside/" in path]
     assert on_disk == listed
+    bodies = (body for body in listed_bodies(data_dir).values() if body is not None)
+    assert sorted(set_aside) == sorted(described(b) for b in bodies if plain.entries_of(b) is None)
+
+
+def test_large_members_and_odd_names_survive_every_job(spark, tmp_path):
+    large = random.Random(1).randbytes(5_000_001)
+    members = {"hl.sav": large, "n" * 245: b"1", "Data\\hl.sav": b"2", "..": b"3", "n" * 300: b""}
+    response = {"url": "u", "http_status": 200, "body": zip_file(*members.items())}
+    line = {"line_no": 0, "iso": "A", "round": "HELS5", "year": "2014", "link": "u"}
+    folder = write_tables(tmp_path / "in", {"download_list": [line], "host_responses": [response]})
+    tables, store = Tables(spark, folder), str(tmp_path / "store")
+
+    acquire.acquire_archives(tables["download_list"], RecordedHost(tables["host_responses"]), store)
+    microdata = read_tree(f"{store}/data_downloaded/A_HELS5_2014/microdata")
+    assert sorted(microdata.values()) == sorted(members.values())
+    assert microdata.keys() & members.keys() == {"hl.sav", "n" * 245, "Data\\hl.sav"}
+    assert_rows(acquire.resume_extraction(spark, store).select("state"), [("same",)] * 5)
+
+    stopped = write_tree(tmp_path / "tree", {"data_downloaded/A_HELS5_2014.zip": response["body"]})
+    assert_rows(acquire.resume_extraction(spark, stopped).select("state"), [("missing",)] * 5)
+    assert read_tree(f"{stopped}/data_downloaded") == read_tree(f"{store}/data_downloaded")
+
+    write_rows(tmp_path / "arrivals/0.parquet", "host_responses", [response])
+    arrivals = read_arrivals(spark, str(tmp_path / "arrivals"), "host_responses")
+    assert_rows(take_in_archives(arrivals, str(tmp_path)), [("u", True, 5, 0, 0, len(large) + 3)])
+    chunks = spark.read.parquet(str(tmp_path / "members")).where("name = 'hl.sav'")
+    chunks = [row["body"] for row in rows_of(chunks.orderBy("chunk_no"))]
+    assert len(chunks) == 20 and b"".join(chunks) == large
+
+
+def test_a_fetch_stopped_halfway_keeps_its_downloads(spark, three_surveys, tmp_path):
+    answered = []
+
+    class StopsAfterOne(requests.Session):
+        """Opens no connection."""
+
+        def get(self, url, **options):
+            if answered:
+                raise RuntimeError("stopped on purpose")
+            answered.append(response := requests.Response())
+            response.status_code, response.raw = 200, io.BytesIO(b"first")
+            return response
+
+    download_list, store = Tables(spark, three_surveys)["download_list"], str(tmp_path / "store")
+    with pytest.raises(Exception, match="on purpose"):
+        acquire.fetch_archives(download_list, WebHost(1, new_session=StopsAfterOne), store)
+    host = WatchedHost(spark, three_surveys)
+    log = rows_of(acquire.fetch_archives(download_list, host, store))
+    (kept,) = (row for row in log if row["survey"] not in host.asked)
+    assert (kept["outcome"], kept["size_bytes"], kept["sha256"]) == ("ok", *described(b"first"))
 
 
 def test_restart_uses_the_stored_zip_and_retries_failures(spark, three_surveys, tmp_path):
@@ -138,10 +202,10 @@ def test_archive_members(spark, data_dir, tmp_path):
     assert_rows(bad, [(url,) for url, entries in archives.items() if entries is None])
 
 
-def test_resume_extraction_restores_and_never_overwrites(spark, download_tree, tmp_path):
+def test_resume_extraction_restores_and_discards_nothing(spark, download_tree, tmp_path):
     before = read_tree(download_tree)
     root = write_tree(tmp_path, before)
-    expected, restored = [], {}
+    expected, restored, moved = [], {}, {}
     for path, body in sorted(before.items(), reverse=True):
         survey = Path(path).name.removesuffix(".zip")
         folder = f"data_downloaded/{survey}"
@@ -150,7 +214,8 @@ def test_resume_extraction_restores_and_never_overwrites(spark, download_tree, t
         if (entries := plain.entries_of(body)) is None:
             expected.append((path, None, survey, "bad_archive"))
             continue
-        restored[f"{folder}/{survey}.zip"] = body
+        if path == f"{folder}.zip":
+            moved[path] = f"{folder}/{survey}.zip"
         for name, (_, member) in plain.flatten(entries).items():
             target = f"{folder}/{plain.kind_of(name)}/{name}"
             state = {None: "missing", member: "same"}.get(before.get(target), "differs")
@@ -158,7 +223,11 @@ def test_resume_extraction_restores_and_never_overwrites(spark, download_tree, t
             restored[target] = member
 
     assert_rows(acquire.resume_extraction(spark, root), expected)
-    assert read_tree(root) == restored | before
+    untouched = {path: body for path, body in before.items() if path not in moved}
+    after = read_tree(root)
+    replaced = [after.pop(path) for path in list(after) if path.startswith("set_aside/")]
+    assert after == restored | untouched | {new: before[old] for old, new in moved.items()}
+    assert sorted(replaced) == sorted(before[path] for path in moved.values() if path in before)
     assert acquire.resume_extraction(spark, root).where("state = 'missing'").isEmpty()
 
 
@@ -198,3 +267,43 @@ def test_full_refresh_goes_on_after_the_last_finished_stage(spark, data_dir, tmp
 
     with stopped_at(reconcile, "report_mismatches"):
         downloads.full_refresh(spark, data_dir, str(tmp_path))
+
+
+def test_steered_refresh_fetches_only_what_is_missing(spark, data_dir, tmp_path):
+    available = list(available_surveys(data_dir))
+    cited = {(row["iso"], row["year"]) for row in run_sql("corrected_holdings", data_dir)}
+    spare = cited - {(row["iso"], row["year"]) for row in available}
+    expected, links = [], {}
+    for (iso, round_name, year), rows in group(available, "iso", "round", "year").items():
+        if None in (iso, round_name, year):
+            continue
+        link = min((row["link"] for row in rows if row["link"] is not None), default=None)
+        reach = {y + shift for y in years(year) for shift in (-1, 0, 1)}
+        near = [period for code, period in spare if code == iso and reach & set(years(period))]
+        if (iso, year) in cited or near:
+            verdict = ("cited", year) if (iso, year) in cited else ("nearly_cited", min(near))
+            expected.append((f"{iso}_{round_name}_{year}", link, *verdict, None))
+        else:
+            links[f"{iso}_{round_name}_{year}"] = link
+    for survey, body in plain.fetch_all(data_dir, links).items():
+        outcome = plain.outcome_of(survey, body)
+        expected.append((survey, links[survey], outcome["outcome"], None, outcome["people"]))
+    assert {"cited", "nearly_cited"} < {row[2] for row in expected}
+    assert_rows(downloads.steered_refresh(spark, data_dir, str(tmp_path)), expected)
+
+
+def test_rule_and_tolerance_steer_a_full_refresh_even_after_a_stop(spark, tmp_path):
+    listed = {"round": "HELS5", "country": "New Tavia", "datasets": "Available"}
+    tables = {
+        "survey_catalogue": [listed | {"year": year} for year in ("2001", "2010", "2014")],
+        "country_codes": [{"country_id": "TAVIA", "country_name_en": "New Tavia"}],
+        "observations": [{"obs_id": y, "note": f"New Tavia HELS {y}."} for y in (2010, 2015)],
+    }
+    folder = write_tables(tmp_path / "in", tables)
+    inputs = reconcile.Reconciliation.from_tables(Tables(spark, folder))
+    host, output = WatchedHost(spark, folder), str(tmp_path / "out")
+    with stopped_at(refresh.SurveyWarehouse, "merge_new_surveys"):
+        refresh.full_refresh(inputs, host, output)
+    assert len(host.asked) == 3
+    refresh.full_refresh(replace(inputs, rule="corrected"), host, output, tolerance_years=1)
+    assert host.asked == {"TAVIA_HELS5_2001"}

@@ -15,7 +15,7 @@ from doorstep.sources import file_tree
 from doorstep.sources.csv_files import read_csv, write_csv
 from doorstep.sources.hosts import RecordedHost, WebHost
 from doorstep.sources.listing_pages import extract_links, read_pages
-from doorstep.sources.spss import UnreadableFile, decode_system_file
+from doorstep.sources.spss import SystemFile, UnreadableFile
 from doorstep.sources.tables import Tables
 from tests.support import plain_coverage as plain
 from tests.support.builders import read_rows, read_tree, spss_file, variable, write_tree
@@ -28,12 +28,18 @@ SAMPLE = spss_file(
 values = st.none() | st.integers(-200, 300) | st.floats(-1e300, 1e300)
 
 
+def decode_system_file(body, lenient=False, block_bytes=1 << 20):
+    file = SystemFile(io.BytesIO(body), lenient)
+    return file.variables, np.vstack(list(file.cases(file.variables, block_bytes)))
+
+
+@pytest.mark.parametrize("block_bytes", [5, 24, 80, 1 << 20])
 @settings(database=None, deadline=None)
 @given(st.lists(st.tuples(values, values, values), max_size=12), st.booleans(), st.booleans())
-def test_spss_cases_survive_a_round_trip(cases, compressed, count_known):
+def test_spss_cases_survive_a_round_trip(block_bytes, cases, compressed, count_known):
     body = spss_file(["A", "B", "C"], cases, compressed, declared=None if count_known else -1)
     np.testing.assert_array_equal(
-        decode_system_file(body)[1], np.array(cases, float).reshape(-1, 3)
+        decode_system_file(body, block_bytes=block_bytes)[1], np.array(cases, float).reshape(-1, 3)
     )
 
 
@@ -107,7 +113,7 @@ def test_links_in_unusual_markup(spark):
     assert_rows(links.select("page", "pos", "link"), expected)
 
 
-def test_web_host_gives_the_outcomes_of_the_recorded_one(spark, awkward_dir):
+def test_web_host_gives_the_outcomes_of_the_recorded_one(spark, awkward_dir, tmp_path):
     recorded = {row["url"]: row for row in read_rows(awkward_dir, "host_responses")}
 
     class Replay(requests.Session):
@@ -123,12 +129,14 @@ def test_web_host_gives_the_outcomes_of_the_recorded_one(spark, awkward_dir):
             return response
 
     tables = Tables(spark, awkward_dir)
-    links = tables["download_list"].select("line_no", "link")
-    live = rows_of(WebHost(connections=2, new_session=Replay).fetch(links))
+    links = tables["download_list"].selectExpr("string(line_no) AS file_path", "link")
+    live = rows_of(WebHost(connections=2, new_session=Replay).fetch(links, str(tmp_path / "web")))
     expected = [
         row | {"final_url": row["final_url"] and row["final_url"].lstrip("/")} for row in live
     ]
-    assert_rows(RecordedHost(tables["host_responses"]).fetch(links), expected)
+    replayed = RecordedHost(tables["host_responses"]).fetch(links, str(tmp_path / "log"))
+    assert_rows(replayed, expected)
+    assert read_tree(tmp_path / "web") == read_tree(tmp_path / "log") != {}
     assert len({row["outcome"] for row in live}) == 5
 
 

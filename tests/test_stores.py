@@ -11,7 +11,7 @@ from doorstep.queries import people, quality
 from doorstep.sources.csv_files import read_csv
 from doorstep.sources.file_tree import Folder
 from doorstep.stores import batch_tables
-from doorstep.stores.batch_tables import AppendTable, KeyedTable
+from doorstep.stores.batch_tables import AppendTable, KeyedTable, SurveyHistory
 from doorstep.stores.person_collection import PersonCollection
 from tests.support.builders import read_rows
 from tests.support.compare import assert_rows, rows_of, run_sql
@@ -64,6 +64,19 @@ def test_keyed_table_through_replays_and_snapshots(spark, rows, tmp_path, monkey
     assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) == 2
 
 
+def test_history_opens_few_folders_and_only_touched_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_tables, "MERGED_BATCHES", 2)
+    history = SurveyHistory(spark, str(tmp_path), "survey string, amount bigint")
+    for batch_no in (0, 1, 1, 2, 3, 4):
+        batch = spark.createDataFrame([(s, batch_no) for s in "ABC"], ["survey", "amount"])
+        history.add(batch, batch_no)
+
+    assert_rows(history.read(before=3), [(s, n) for s in "ABC" for n in range(3)])
+    one = history.of_surveys(spark.createDataFrame([("A",)], ["survey"]))
+    assert_rows(one, [("A", n) for n in range(5)])
+    assert len({path.rsplit("/", 1)[0] for path in one.inputFiles()}) == 2
+
+
 def test_collection_replaces_surveys_whole_or_not_at_all(spark, release, tmp_path):
     collection = PersonCollection(spark, str(tmp_path))
     assert collection.people().columns == STANDARD_COLUMNS
@@ -81,36 +94,43 @@ def test_collection_replaces_surveys_whole_or_not_at_all(spark, release, tmp_pat
     assert_rows(collection.surveys(), [("A", 2), ("B", 2), ("C", 1), ("D", 0)])
     assert_rows(collection.dictionary().select("survey", "var"), zip("ABCD", ["ed3", *["hh6"] * 3]))
 
+    assert len(collection.people().inputFiles()) == 3
+
+    everyone = rows_of(collection.people())
+    collection.compact()
+    assert_rows(collection.people(), everyone)
+    assert len({path.rsplit("/", 1)[0] for path in collection.people().inputFiles()}) == 1
+
     collection.replace_all(*release("ed3", E="x"))
     assert_rows(collection.people(), [("E", "x")])
 
 
-def test_loading_a_survey_opens_only_its_folder(spark, release, tmp_path):
+def test_loading_a_survey_opens_only_its_files(spark, release, tmp_path):
     collection = PersonCollection(spark, str(tmp_path))
     collection.replace(*release("ed3", **{"A": "xy", "B/[1]": "z", "B:[1]": "w"}))
-    assert ["/survey_id=A/" in path for path in collection.load("A").inputFiles()] == [True]
+    assert ["/survey-A-" in path for path in collection.load("A").inputFiles()] == [True]
     assert_rows(collection.load("B/[1]"), [("B/[1]", "z")])
     assert collection.load("unknown").isEmpty()
 
 
-def test_export_has_a_file_per_survey_unless_a_sheet_overflows(spark, tmp_path):
-    def export(**sizes):
-        rows = [(survey, n) for survey, size in sizes.items() for n in range(size)]
-        table = spark.createDataFrame(rows, "survey string, hh1 bigint")
+def test_export_has_one_file_per_survey_at_any_size(spark, tmp_path):
+    def export(size, other):
+        table = spark.range(size).selectExpr(f"if(id < 4, 'small', '{other}') survey", "-id hh1")
         filled = table.withColumns(dict.fromkeys(merge.EXPORT_ORDER[1:], F.lit("é, ")))
-        merge.export_survey_csv(filled, str(tmp_path), rows_per_file=4)
-
-    export(old=2, small=1)
-    export(small=4, big=9)
-
-    sheets = []
-    for path in tmp_path.glob("survey_csv/*/*.csv"):
-        header, *lines = csv.reader(path.read_text(encoding="utf-8").splitlines())
-        assert header[:3] == ["\ufeffrow_no", "survey", "hh1"]
-        sheets.append(
-            (path.parent.name.removeprefix("survey_id="), "".join(line[0] for line in lines))
-        )
-    assert sorted(sheets) == [("big", "0123"), ("big", "4567"), ("big", "8"), ("small", "0123")]
+        merge.export_survey_csv(filled, str(tmp_path))
+
+    export(6, "old")
+    export(1_100_004, "big")
+
+    sizes = {}
+    for path in tmp_path.glob("survey_csv/*/*"):
+        with path.open(encoding="utf-8", newline="") as file:
+            lines = csv.reader(file)
+            assert next(lines)[:3] == ["\ufeffrow_no", "survey", "hh1"]
+            numbers = [(int(line[0]), int(line[2])) for line in lines]
+        assert numbers == list(enumerate(sorted(hh1 for _, hh1 in numbers)))
+        sizes[str(path.relative_to(tmp_path / "survey_csv"))] = len(numbers)
+    assert sizes == {"survey_id=big/people.csv": 1_100_000, "survey_id=small/people.csv": 4}
 
 
 def test_person_table_outputs(spark, awkward_dir, tmp_path):

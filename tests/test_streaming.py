@@ -5,6 +5,7 @@ from datetime import timedelta
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from doorstep.operators.countries import Countries
 from doorstep.operators.people import STANDARD_COLUMNS
@@ -150,7 +151,8 @@ def test_archive_intake(spark, feed, data_dir, tmp_path):
             stored += [(row["url"], plain_files.kind_of(name), name, kept[name]) for name in kept]
     assert_rows(log, expected)
     members = spark.read.parquet(str(tmp_path / "members")).where("kind <> 'archive'")
-    assert_rows(members.dropna(subset="body").select("url", "kind", "name", "body"), stored)
+    whole = F.expr("listagg(body) WITHIN GROUP (ORDER BY chunk_no)")
+    assert_rows(members.dropna(subset="body").groupBy("url", "kind", "name").agg(whole), stored)
 
 
 def test_person_collection(spark, feed, data_dir, tmp_path):
@@ -177,9 +179,9 @@ def test_person_collection(spark, feed, data_dir, tmp_path):
     assert_rows(set_aside.select("file_path"), unreadable)
 
 
-@pytest.mark.parametrize("surveys_in_filter", [0, 200])
-def test_disagreements(spark, feed, data_dir, tmp_path, monkeypatch, surveys_in_filter):
-    monkeypatch.setattr(people, "MAX_SURVEYS_IN_FILTER", surveys_in_filter)
+@pytest.mark.parametrize("merged_batches", [2, 8])
+def test_disagreements(spark, feed, data_dir, tmp_path, monkeypatch, merged_batches):
+    monkeypatch.setattr("doorstep.stores.batch_tables.MERGED_BATCHES", merged_batches)
     roster, women = feed("roster"), feed("women")
     variables = Tables(spark, data_dir)["module_variables"]
     table = run_with_a_stop(
