@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 _TERMS = ["age_decades", "male", "attended"]
 _ODDS = ["base_odds", "age_odds_ratio", "male_odds_ratio", "school_odds_ratio"]
-_MAX_STEPS = 200
-_TOLERANCE = 1e-11
+_GRADIENT_PER_RESPONDENT = 1e-13
+_STEPS_BEFORE_FAILING = 500
 
 
 def fit_per_survey(respondents: DataFrame) -> DataFrame:
@@ -37,22 +37,32 @@ def fit_per_survey(respondents: DataFrame) -> DataFrame:
 def _fit_survey(cells: pa.Table) -> pa.Table:
     design = np.column_stack([np.ones(len(cells)), *(cells[term].to_numpy() for term in _TERMS)])
     trials = cells["respondents"].to_numpy()
-    odds = np.exp(_solve(design, trials, cells["literate"].to_numpy()))
+    odds = np.exp(solve_logistic(design, trials, cells["literate"].to_numpy()))
     row = {
         "survey": cells["survey"][0].as_py(), "respondents": trials.sum(), **dict(zip(_ODDS, odds))
     }
     return pa.Table.from_pylist([row])
 
 
-def _solve(design: np.ndarray, trials: np.ndarray, successes: np.ndarray) -> np.ndarray:
-    """Newton's method. A step that moves no log-odds by more than 1 always lowers this loss."""
+def solve_logistic(design: np.ndarray, trials: np.ndarray, successes: np.ndarray) -> np.ndarray:
+    """The ridge logistic fit, by Newton's method with backtracking until the gradient vanishes."""
+
+    def loss(coefficients: np.ndarray) -> float:
+        misses = np.logaddexp(0, np.outer([-1, 1], design @ coefficients))
+        total = misses[0] @ successes + misses[1] @ (trials - successes)
+        return total + coefficients @ coefficients / 2
+
     coefficients = np.zeros(design.shape[1])
-    for _ in range(_MAX_STEPS):
-        chance = 1 / (1 + np.exp(-design @ coefficients))
-        gradient = design.T @ (trials * chance - successes) + coefficients
-        curvature = (design.T * (trials * chance * (1 - chance))) @ design + np.eye(len(gradient))
+    for _ in range(_STEPS_BEFORE_FAILING):
+        chance, rest = np.exp(-np.logaddexp(0, np.outer([-1, 1], design @ coefficients)))
+        gradient = design.T @ ((trials - successes) * chance - successes * rest) + coefficients
+        if np.abs(gradient).max() <= _GRADIENT_PER_RESPONDENT * trials.sum():
+            return coefficients
+        curvature = (design.T * (trials * chance * rest)) @ design + np.eye(len(gradient))
         step = np.linalg.solve(curvature, gradient)
-        coefficients -= step / max(1.0, np.abs(design @ step).max())
-        if np.abs(step).max() < _TOLERANCE:
-            break
-    return coefficients
+        # Near the minimum, gains are smaller than the rounding of the loss.
+        allowed = loss(coefficients) * (1 + 1e-12)
+        while loss(coefficients - step) > allowed - gradient @ step / 4:
+            step /= 2
+        coefficients -= step
+    raise ArithmeticError("the regression does not converge")

@@ -3,66 +3,88 @@
 1. Records of a household with the same answers form a profile. Each record gets a seat number, and
    a profile's seats are consecutive. However many records a household has, the possible answers
    bound the number of its profiles.
-2. Profiles of about the same age are candidates. The way their answers agree is their pattern.
+2. The profiles of a block are candidates. The way their answers agree is their pattern.
 3. A pattern's score is the share of its training candidates that are known to be one person.
-4. Within a household, seats are paired off from the best score down, so no record is used twice.
+4. Within a block, seats are paired off from the best score down, so no record is used twice. A
+   woman who is left over falls back on any member of interview age who is, whatever the gap.
+
+An ordinary household is one block. A crowded one is matched in passes: each divides the free seats
+by some answers, and then into small blocks, which spread over the cluster. What is left goes on.
 
 Line numbers only say which training pairs are known, and never those of held-out clusters.
 """
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain, repeat
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorstep.functions.text import plain_words
 from doorstep.models.holdout import is_held_out
-from doorstep.operators.joins import find_hot_keys, join_in_slices, join_null_safe, stack
+from doorstep.operators.joins import as_lookup, find_hot_keys, join_in_slices, join_null_safe, stack
 from doorstep.operators.modules import Modules
 from doorstep.operators.numbering import number_rows
 from doorstep.programme import FEMALE, HOUSEHOLD_KEY, INTERVIEW_AGES, MALE, OLDEST_AGE
 from doorstep.session import materialise
 
-MAX_AGE_GAP = 2
 # The score of a pattern without training pairs, such as that of a woman who answered nothing.
 PRIOR_SCORE = 0.1
+PROFILES_PER_BLOCK = 32
 
 _COMPARED = ["ever", "level", "grade"]
 _ANSWERS = ["sex", "age", *_COMPARED]
 _PATTERN = ["is_female", "has_age", "age_gap", *(f"same_{name}" for name in _COMPARED)]
-_AGE_UNKNOWN, _ANY_ELIGIBLE_AGE = -100, -200
+# Wider gaps in age are too rare to be told apart, and share one pattern.
+_WIDEST_GAP = 6
+# The answers that divide a crowded household in each pass.
+_PASSES = [["age", *_COMPARED], ["age DIV 5", *_COMPARED], ["age"], []]
+_BLOCK = [*HOUSEHOLD_KEY, "block"]
+_RUN_COUNTS = ["profile", "roster_profile", "seat", "roster_seat", "seats"]
 _SEATS_PER_RUN = 10_000
 
 
 def link_respondents(modules: Modules, min_score: float = 0.02) -> DataFrame:
-    """Give each women's record the `roster_record_id` judged to be hers and a `score`, or nulls."""
+    """Give each women's record the `roster_record_id` judged to be hers and a `score`, or nulls.
+
+    Links that score below `min_score` are only made as the fallback.
+    """
     modules = modules.on_all_cores()
     women = materialise(_describe(modules, "wm", line="ln"))
     roster = materialise(_describe(modules, "hl", line="hl7"))
     known = materialise(_known_pairs(women, roster))
 
-    youngest, oldest = INTERVIEW_AGES
-    in_reach = F.isnull("age") | F.col("age").between(youngest - MAX_AGE_GAP, oldest + MAX_AGE_GAP)
     linkable = stack(
         [
             women.join(known.select("record_id", F.lit(1).alias("trains")), "record_id", "left"),
-            roster.where(~F.col("sex").eqNullSafe(MALE) & in_reach),
+            roster.where(~F.col("sex").eqNullSafe(MALE)),
         ]
     ).dropna(subset=HOUSEHOLD_KEY)
     profile = [*HOUSEHOLD_KEY, "module", *_ANSWERS]
     seats = number_rows(linkable.drop("line"), [*profile, "record_id"])
-    profiles = seats.groupBy(profile).agg(
-        F.min("row_no").alias("seat"),
-        F.count("*").alias("seats"),
-        F.count("trains").alias("trains"),
+    profiles = materialise(
+        seats.groupBy(profile).agg(
+            F.min("row_no").alias("seat"),
+            F.count("*").alias("seats"),
+            F.count("trains").alias("trains"),
+        )
     )
-    scored = _with_scores(materialise(_candidates(profiles)), known)
-
+    household = list(HOUSEHOLD_KEY)
+    sizes = profiles.groupBy(household).count()
+    crowded = as_lookup(sizes.where(F.col("count") > 2 * PROFILES_PER_BLOCK))
+    ordinary = profiles.join(crowded, household, "left_anti").withColumn("block", F.lit(0))
+    candidates = materialise(_candidates(ordinary))
+    scores = materialise(_learn_scores(candidates, known.join(crowded, household, "left_anti")))
+
+    runs = [_pair_seats(candidates, scores, min_score)]
+    if not crowded.isEmpty():
+        runs += _match_in_passes(profiles.join(crowded, household, "left_semi"), scores, min_score)
+    steps = stack(runs).repartition("seat").selectExpr("*", "explode(sequence(0, seats - 1)) AS n")
     ids = seats.select("row_no", "record_id")
     links = (
-        _pair_seats(scored.where(F.col("score") >= min_score))
+        steps.selectExpr("seat + n AS seat", "roster_seat + n AS roster_seat", "score")
         .join(ids.toDF("seat", "record_id"), "seat")
         .join(ids.toDF("roster_seat", "roster_record_id"), "roster_seat")
     )
@@ -98,76 +120,90 @@ def _known_pairs(women: DataFrame, roster: DataFrame) -> DataFrame:
     )
     tables = {"record_id": training, "roster_id": bearers.where("bearers = 1")}
     pairs = join_in_slices(tables, key, "inner", find_hot_keys([training, None], key))
-    return _with_pattern(pairs).select("record_id", *_PATTERN)
+    return _with_pattern(pairs).select(*HOUSEHOLD_KEY, "record_id", *_PATTERN)
+
+
+def _match_in_passes(free: DataFrame, scores: DataFrame, min_score: float) -> Iterator[DataFrame]:
+    """Yield the runs of each pass. The last, undivided pass repeats while it links anyone."""
+    for answers in chain(_PASSES, repeat(_PASSES[-1])):
+        divided = free.withColumn("class", F.xxhash64(F.lit(0), *map(F.expr, answers)))
+        by_age = Window.partitionBy(*HOUSEHOLD_KEY, "class", "module").orderBy(
+            F.desc(_is_of_interview_age("age")), "age", "seat"
+        )
+        block = F.xxhash64("class", F.ceil(F.row_number().over(by_age) / PROFILES_PER_BLOCK))
+        candidates = _candidates(divided.withColumn("block", block))
+        runs = materialise(_pair_seats(candidates, scores, min_score))
+        if not answers and runs.isEmpty():
+            return
+        yield runs
+        ends = runs.select(F.explode(F.array("profile", "roster_profile")).alias("seat"), "seats")
+        used = free.join(ends.groupBy("seat").agg(F.sum("seats").alias("taken")), "seat", "left")
+        taken = F.zeroifnull("taken")
+        rest = used.withColumns({"seat": F.col("seat") + taken, "seats": F.col("seats") - taken})
+        free = materialise(rest.where(F.col("seats") > 0).drop("taken"))
+
+
+def _is_of_interview_age(age: str) -> Column:
+    return F.isnull(age) | F.col(age).between(*INTERVIEW_AGES)
 
 
 def _candidates(profiles: DataFrame) -> DataFrame:
-    """Pair the profiles of a household that meet in an age block; no pair meets in two."""
-    age, width = F.col("age"), 2 * MAX_AGE_GAP + 1
-    near = [F.floor((age + gap) / width) for gap in (-MAX_AGE_GAP, MAX_AGE_GAP)]
-    sought = F.when(age.isNull(), F.array(F.lit(_ANY_ELIGIBLE_AGE))).otherwise(
-        F.array_distinct(F.array(*near, F.lit(_AGE_UNKNOWN)))
-    )
-    offered = F.array(
-        F.coalesce(F.floor(age / width), F.lit(_AGE_UNKNOWN)),
-        F.when(age.isNull() | age.between(*INTERVIEW_AGES), _ANY_ELIGIBLE_AGE),
-    )
-    women = profiles.where(F.col("module") == "wm").withColumn("block", F.explode(sought))
+    women = profiles.where(F.col("module") == "wm")
     roster = profiles.where(F.col("module") == "hl").select(
-        *HOUSEHOLD_KEY,
-        F.explode(offered).alias("block"),
-        *[F.col(name).alias(f"roster_{name}") for name in ("seat", "seats", *_ANSWERS)],
-    )
-    pairs = _with_pattern(women.join(roster, [*HOUSEHOLD_KEY, "block"]))
-    return pairs.where(F.isnull("age_gap") | (F.col("age_gap") <= MAX_AGE_GAP)).select(
-        *HOUSEHOLD_KEY, "seat", "seats", "trains", "roster_seat", "roster_seats", *_PATTERN
+        *_BLOCK, *[F.col(name).alias(f"roster_{name}") for name in ("seat", "seats", *_ANSWERS)]
     )
+    seats = ["seat", "seats", "trains", "roster_seat", "roster_seats"]
+    pairs = _with_pattern(women.join(roster, _BLOCK))
+    return pairs.select(*_BLOCK, *seats, "roster_age", "years_apart", *_PATTERN)
 
 
 def _with_pattern(pairs: DataFrame) -> DataFrame:
+    gap = F.abs(F.col("age") - F.col("roster_age"))
     return pairs.withColumns(
         {
             "is_female": F.col("roster_sex").eqNullSafe(FEMALE),
             "has_age": F.isnotnull("age"),
-            "age_gap": F.abs(F.col("age") - F.col("roster_age")),
+            "years_apart": gap,
+            "age_gap": F.when(gap > _WIDEST_GAP, _WIDEST_GAP).otherwise(gap),
             **{f"same_{name}": F.col(name) == F.col(f"roster_{name}") for name in _COMPARED},
         }
     )
 
 
-def _with_scores(candidates: DataFrame, known: DataFrame) -> DataFrame:
+def _learn_scores(candidates: DataFrame, known: DataFrame) -> DataFrame:
     possible = candidates.withColumn("possible", F.col("trains") * F.col("roster_seats"))
     share = (F.count("record_id") + PRIOR_SCORE) / (F.zeroifnull(F.sum("possible")) + 1)
-    scores = stack([possible, known]).groupBy(_PATTERN).agg(
-        F.least(share, F.lit(1.0)).alias("score")
-    )
-    # The parts of a pattern allow about ten thousand of them, whatever the size of the data.
-    return join_null_safe(candidates, F.broadcast(scores), _PATTERN, "inner")
-
-
-def _pair_seats(candidates: DataFrame) -> DataFrame:
-    runs = (
-        candidates.repartition(*HOUSEHOLD_KEY)
-        .sortWithinPartitions(*HOUSEHOLD_KEY, F.desc("score"), "seat", "roster_seat")
-        .select(*HOUSEHOLD_KEY, "seat", "seats", "roster_seat", "roster_seats", "score")
-        .mapInArrow(_take_best_first, "seat bigint, roster_seat bigint, seats bigint, score double")
+    patterns = stack([possible, known]).groupBy(_PATTERN)
+    return patterns.agg(F.least(share, F.lit(1.0)).alias("score"))
+
+
+def _pair_seats(candidates: DataFrame, scores: DataFrame, min_score: float) -> DataFrame:
+    """Runs of `seats` from `seat` and `roster_seat` on that are linked, and their two profiles."""
+    # The parts of a pattern allow under a thousand of them, whatever the size of the data.
+    scored = join_null_safe(candidates, F.broadcast(scores), _PATTERN, "left")
+    best_first = [F.desc("score"), F.asc_nulls_last("years_apart"), "seat", "roster_seat"]
+    return (
+        scored.fillna(PRIOR_SCORE, "score")
+        .where((F.col("score") >= min_score) | _is_of_interview_age("roster_age"))
+        .repartition(*_BLOCK)
+        .sortWithinPartitions(*_BLOCK, *best_first)
+        .select(*_BLOCK, "seat", "seats", "roster_seat", "roster_seats", "score")
+        .mapInArrow(_take_best_first, " bigint, ".join([*_RUN_COUNTS, "score double"]))
     )
-    steps = runs.repartition("seat").withColumn("step", F.expr("explode(sequence(0, seats - 1))"))
-    return steps.selectExpr("seat + step AS seat", "roster_seat + step AS roster_seat", "score")
 
 
 def _take_best_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Walk the sorted candidates and give each as many seats as both its profiles still have."""
-    counts = [(name, pa.int64()) for name in ("seat", "roster_seat", "seats")]
+    counts = [(name, pa.int64()) for name in _RUN_COUNTS]
     run_type = pa.struct([*counts, ("score", pa.float64())])
     current, taken = None, Counter()
     for batch in batches:
         runs = []
-        for *household, seat, seats, other, others, score in zip(*batch.to_pydict().values()):
-            if household != current:
-                current, taken = household, Counter()
+        for *block, seat, seats, other, others, score in zip(*batch.to_pydict().values()):
+            if block != current:
+                current, taken = block, Counter()
             while count := min(seats - taken[seat], others - taken[other], _SEATS_PER_RUN):
-                runs.append((seat + taken[seat], other + taken[other], count, score))
+                runs.append((seat, other, seat + taken[seat], other + taken[other], count, score))
                 taken[seat] += count
                 taken[other] += count
         yield pa.RecordBatch.from_struct_array(pa.array(runs, run_type))

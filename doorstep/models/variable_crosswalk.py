@@ -15,6 +15,7 @@ from doorstep.operators.joins import as_lookup, join_null_safe
 from doorstep.programme import MERGED_ROUNDS
 from doorstep.session import materialise
 
+_ANY_DESCRIPTION = "any description"
 _RUN_LENGTH = 5
 # A token never seen in training votes for nothing but still lowers the confidence.
 _UNSEEN_WEIGHT = 0.25
@@ -59,19 +60,25 @@ def _tokens(text: Column, answers: Column) -> Column:
     starts = F.sequence(F.lit(1), F.greatest(F.length(framed) - _RUN_LENGTH + 1, F.lit(1)))
     runs = F.transform(starts, lambda start: F.substring(framed, start, _RUN_LENGTH))
     labels = F.transform(answers, lambda label: F.concat(F.lit("answer: "), plain_words(label)))
-    return F.array_distinct(F.concat(runs, labels, F.array(framed, F.lit("any description"))))
+    return F.array_distinct(F.concat(runs, labels, F.array(framed, F.lit(_ANY_DESCRIPTION))))
 
 
 def _learn_votes(tokens: DataFrame) -> DataFrame:
-    """A token's `vote` for a `target`: its share of the token's uses, times the token's weight."""
+    """A token's `vote` for a `target`: its share of the token's uses, times the token's weight.
+
+    The token that every row has votes only for its module's commonest target, as a fallback.
+    """
     token = ["module", "token"]
     uses = tokens.groupBy(*token, "target").agg(F.sum("count").cast("double").alias("uses"))
     totals = uses.groupBy(token).agg(
-        F.sum("uses").alias("total"), F.sum(F.col("uses") ** 2).alias("squares")
+        F.sum("uses").alias("total"),
+        F.sum(F.col("uses") ** 2).alias("squares"),
+        F.max(F.struct("uses", "target"))["target"].alias("commonest"),
     )
     purity = F.col("squares") / F.col("total") ** 2
     vote = purity**2 * F.col("uses") / (F.col("total") + 1)
-    return uses.join(totals, token).select(*token, "target", vote.alias("vote"))
+    counts = (F.col("token") != _ANY_DESCRIPTION) | (F.col("target") == F.col("commonest"))
+    return uses.join(totals, token).where(counts).select(*token, "target", vote.alias("vote"))
 
 
 def _predict(tokens: DataFrame, votes: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from doorstep.models import label_harmonisation
-from doorstep.models.literacy_regression import fit_per_survey
+from doorstep.models import label_harmonisation, respondent_linkage
+from doorstep.models.literacy_regression import fit_per_survey, solve_logistic
 from doorstep.operators import samples
 from doorstep.operators.codebook import Codebook
 from doorstep.queries import estimates, quality, variables
@@ -137,6 +137,16 @@ def test_regression_with_alike_and_separable_answers(spark):
     assert_minimises_the_loss(fit_per_survey(respondents).collect(), rows_of(respondents))
 
 
+def test_regression_on_millions_of_separable_answers():
+    ages, flags = np.arange(-1.5, 2, 0.1), (0, 1)
+    design = np.array([(1, age, male, went) for age in ages for male in flags for went in flags])
+    trials = np.full(len(design), 100_000)
+    successes = trials * (design[:, 1] < -0.65)
+    fit = solve_logistic(design, trials, successes)
+    gradient = design.T @ (trials / (1 + np.exp(-design @ fit)) - successes) + fit
+    assert len(design) == 140 and np.abs(gradient).max() < 1e-5
+
+
 def test_imputation_on_held_out_clusters(spark, data_root, tmp_path):
     rows = rows_of(estimates.literacy_imputation(spark, str(data_root / "sf0.01"), str(tmp_path)))
     tested = [row for row in rows if row["held_out"] and row["literate"] is not None]
@@ -240,6 +250,27 @@ def test_linkage_in_a_household_of_many_identical_records(spark, tmp_path):
     assert counts.first() == (25_000, 22_000, 22_000)
 
 
+def test_linkage_splits_a_crowded_household_and_bridges_age_gaps(spark, tmp_path, monkeypatch):
+    def person(n, hh2, age, roster_age):
+        answers = {"wb4": n % 4, "ed4a": n % 4, "wb5": n % 9, "ed4b": n % 9, "hl4": 2}
+        key = {"survey": "A_HELS5_2014", "file_id": 1, "hh1": 1, "hh2": hh2, "record_id": n}
+        return key | answers | {"wb2": age, "hl6": roster_age}
+
+    records = [person(n, 1, 15 + n % 35, 15 + n % 35) for n in range(1_260)]
+    records += [person(2_000, 1, 60, 70), person(2_001, 2, 30, 33)]
+    tables = write_tables(tmp_path, {"women": records, "roster": records})
+    pair_seats, block_sizes = respondent_linkage._pair_seats, []
+
+    def watched(candidates, *arguments):
+        block_sizes.extend(row[-1] for row in candidates.groupBy("hh2", "block").count().collect())
+        return pair_seats(candidates, *arguments)
+
+    monkeypatch.setattr(respondent_linkage, "_pair_seats", watched)
+    links = quality.respondent_linkage(spark, tables).select("record_id", "roster_record_id")
+    assert_rows(links, [(row["record_id"],) * 2 for row in records])
+    assert block_sizes == [1] * len(records)
+
+
 def test_labels_are_grouped_across_languages_and_code_schemes(spark):
     lists = [
         *[{0: "Nursery", 1: "Primary", 2: "Higher"}] * 5,
