@@ -64,6 +64,17 @@ class JaccardJoin:
         ends = [F.least("a", "b").alias("doc_a"), F.greatest("a", "b").alias("doc_b")]
         return links.select(*ends, "jaccard")
 
+    def link_counts(self) -> DataFrame:
+        """One row per input row: `doc_id`, and `n_links` to other rows, its copies included."""
+        rows = self._sets.documents.join(self._sets.distinct.drop("doc_id"), SET_KEY, "left")
+        copies = store(rows.groupBy("set_id").count().dropna())
+        links = self._all_links(_Groups(self._sets.linkable, self._percent))
+        both_ways = links.selectExpr("stack(2, set_a, set_b, set_b, set_a) AS (own, set_id)")
+        reached = both_ways.union(copies.select("set_id", "set_id")).join(copies, "set_id")
+        counts = reached.groupBy("own").agg(F.sum("count") - 1).toDF("set_id", "n_links")
+        counted = join_null_safe(rows, counts, ["set_id"], "left")
+        return counted.select("doc_id", F.zeroifnull("n_links").alias("n_links"))
+
     def _connect(self) -> DataFrame:
         """A `component` label for each `set_id` that has a link."""
         linkable = self._sets.linkable

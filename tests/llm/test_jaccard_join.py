@@ -58,6 +58,12 @@ def test_pairs_and_components_of_dense_sets(spark):
     assert_rows(found, list(plain_components(rows, 60, 1)))
 
 
+def test_link_counts_include_copies(spark):
+    texts = ["a b c d e", "A b c d e", "a b c d", "a b c d e f", "z", "", ""]
+    counts = JaccardJoin(documents(spark, enumerate(texts)), shingle_words=1).link_counts()
+    assert_rows(counts, list(enumerate([3, 3, 2, 2, 0, 0, 0])))
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     edges = [(n, n + 1) for n in range(40)] + [(900, n) for n in range(500, 800)] + [(99, 99)]
     expected = [(n, 0) for n in range(41)] + [(n, 500) for n in (*range(500, 800), 900)]
