@@ -75,6 +75,7 @@ class PageTree:
         self._current, self._open = self.elements[0], Counter()
         self._parts, self._link_chars, self._links, self._in_link = [], 0, 0, False
         self._muted_tag, self._muted_depth, self._muted_in = None, 0, None
+        self._after_break = False
 
         pieces = _MARKUP.split(page)
         self._add_text(pieces[0])
@@ -100,9 +101,10 @@ class PageTree:
             self.elements.append(element)
             self._current = element
             self._open[tag] += 1
-        elif tag == "br":
+        elif tag == "br" and not self._after_break:
             self._add_text(" ")
-        elif tag == "hr":
+            self._after_break = True
+        elif tag in ("br", "hr"):
             self._end_block()
         elif tag in _VOID or tag in _IMPLIED or (attributes.endswith("/") and tag != "a"):
             pass
@@ -138,6 +140,7 @@ class PageTree:
     def _add_text(self, written: str) -> None:
         if not self._muted_depth:
             self._parts.append(text := _decoded(written) if "&" in written else written)
+            self._after_break = self._after_break and text.isspace()
             if self._in_link:
                 self._link_chars += len(text.strip())
 

@@ -39,6 +39,7 @@ SCRAPS = [*"<>/=&\"' a", "<p>", "</p>", "<li>", "</div>", "<div ", "<svg>"]
         f'<TITLE>{NOISE}</TITLE><script>x="<p>{NOISE}"</script><!-- <p>{NOISE} -->{STORY}',
         f'<div>{STORY}<p hidden>{NOISE}<p style="display: none">{NOISE}</p><button>More</button>',
         f'<div title="a > b">{STORY}<form><p>{NOISE}<textarea><p></textarea></form></div></b></i>',
+        f"<div><h1>Flood</h1>{ONE}<br>\n<br/>{TWO}<br></div>",
         "<div>" * 5000 + STORY,
     ],
     ids=lambda page: page[:40],
