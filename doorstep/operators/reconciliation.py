@@ -32,7 +32,7 @@ def mismatch_report(available: DataFrame, holdings: DataFrame) -> DataFrame:
     against the other's distinct keys. Only a catalogue row without a name is reported as a pair.
     """
     listed = available.withColumnRenamed("country", "country_x")
-    cited = materialise(holdings.withColumnRenamed("country", "country_y"))
+    cited = holdings.withColumnRenamed("country", "country_y")
     parts = [
         join_null_safe(listed, cited.select(MATCH_KEY).distinct(), MATCH_KEY, "left_anti"),
         join_null_safe(cited, listed.select(MATCH_KEY).distinct(), MATCH_KEY, "left_anti"),
@@ -69,7 +69,7 @@ def decide_surveys(available: DataFrame, holdings: DataFrame, tolerance_years: i
     downloadable survey accounts for lies within `tolerance_years` of it, and else `missing`.
     `cited_year` is the smallest period that decides this.
     """
-    cited = materialise(holdings.select(MATCH_KEY).dropna().distinct())
+    cited = holdings.select(MATCH_KEY).dropna().distinct()
     surveys = available.dropna(subset=SURVEY_KEY).select(*MATCH_KEY, "link", survey_id())
     surveys = surveys.toDF(*MATCH_KEY, "link", "survey")
     spare = cited.join(available, MATCH_KEY, "left_anti")

@@ -74,7 +74,8 @@ class Reconciliation:
     def holdings(self) -> DataFrame:
         """The cited surveys."""
         if self.rule == CORRECTED:
-            return corrected_holdings(self.observations, self.countries).drop("observations")
+            corrected = corrected_holdings(self.observations, self.countries)
+            return materialise(corrected.drop("observations"))
         return cited_holdings(self._spellings, self.countries)
 
     def report(self) -> DataFrame:
@@ -96,9 +97,13 @@ class Reconciliation:
 
 def report_mismatches(inputs: Reconciliation, output: str) -> DataFrame:
     """Write `mismatch_report` and `unmatched_names` as CSV; return the report."""
-    report = write_report(inputs.report(), output)
-    write_csv(inputs.unmatched_names(), f"{output}/{UNMATCHED_NAMES}")
-    return report
+    report = inputs.report()
+    written, _ = run_together(
+        report.sparkSession,
+        lambda: write_report(report, output),
+        lambda: write_csv(inputs.unmatched_names(), f"{output}/{UNMATCHED_NAMES}"),
+    )
+    return written
 
 
 def write_report(report: DataFrame, output: str) -> DataFrame:

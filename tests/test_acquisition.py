@@ -21,6 +21,7 @@ from tests.support import plain_files as plain
 from tests.support.builders import (
     read_rows,
     read_tree,
+    spss_file,
     write_rows,
     write_tables,
     write_tree,
@@ -251,6 +252,19 @@ def test_archives_to_people_and_its_rerun(spark, data_dir, tmp_path):
     assert read_tree(tmp_path / "collection") == collection
 
 
+def test_a_rerun_with_extra_variables_merges_finished_surveys_again(spark, tmp_path):
+    module = spss_file(["LN", "WS1"], [[1, 4]])
+    body = zip_file(("hl.sav", module), ("wm.sav", spss_file(["LN"], [[1]])))
+    responses = [{"url": "u", "http_status": 200, "body": body}]
+    host = WatchedHost(spark, write_tables(tmp_path / "in", {"host_responses": responses}))
+    surveys = spark.createDataFrame([("A_HELS5_2014", "u")], ["survey", "link"])
+    for extra in ([], ["WS1"]):
+        refresh.archives_to_people(surveys, host, str(tmp_path), extra)
+    people = refresh.SurveyWarehouse(spark, str(tmp_path)).collection.people()
+    assert_rows(people.select("ws1"), [("4.0",)])
+    assert not host.asked
+
+
 def test_full_refresh_goes_on_after_the_last_finished_stage(spark, data_dir, tmp_path):
     links = manifest_links(data_dir)
     expected = [
