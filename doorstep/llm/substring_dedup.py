@@ -74,7 +74,7 @@ def _find_repeats(
     else:
         crowded = passages.join(crowds, "anchor", "left_semi")
         as_texts = crowded.withColumnsRenamed(dict(zip(_PASSAGE, ROW_KEY)))
-        by_window = _find_repeats(as_texts, window, window, shard_words, crowd)
+        by_window = store(_find_repeats(as_texts, window, window, shard_words, crowd))
         matches = _search_shards(passages.join(crowds, "anchor", "left_anti"), window, shard_words)
         matches = matches.unionByName(by_window.withColumnsRenamed(dict(zip(ROW_KEY, _PASSAGE))))
 
