@@ -31,7 +31,7 @@ SCHEMES = ["http", "https", "ftp", "ssh", "imap", "smtp"]
 _MAILBOX_CHARS = frozenset(ascii_letters + digits + "._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
 _DISGUISED_DOMAIN = re.compile(r"(?ai) ?[a-z0-9-]++(?:(?:\.| ?[\[(]dot[\])] ?)[a-z0-9-]++)+")
-_DOTTED_QUAD = re.compile(r"[0-9]++(?:\.[0-9]++){3}")
+_DOTTED_QUAD = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IPV6 = re.compile(r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?!\w|:\w)")

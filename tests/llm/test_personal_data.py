@@ -67,6 +67,7 @@ def test_further_kinds_are_bounded_and_checked(spark):
             ("account", "000-12-3456"),
         ],
         "1" * 50_000 + ".1.1.1 " + "a" * 50_000 + "@ " + ":" * 20_000: [],
+        "7" * 500_000: [],
     }
     texts = list(cases)
     for row in rows_of(find_personal_data(documents(spark, enumerate(texts)))):
