@@ -79,8 +79,8 @@ def fit_rule_ensemble(
 ) -> RuleEnsemble:
     """Learn from rows of `doc_id`, `FEATURES` and `label`.
 
-    At most `max_examples` rows are used, drawn by a hash of the id; this bounds the driver's share
-    of the work. A larger `penalty` leaves fewer rules. Without examples of both labels, the model
+    At most `max_examples` rows are used, drawn by a hash of the id; this bounds the memory that
+    fitting needs. A larger `penalty` leaves fewer rules. Without examples of both labels, the model
     is the smoothed share of label 1, which is a half if there are none at all.
     """
     drawn = examples.orderBy(F.xxhash64("doc_id", F.lit(seed)), *FEATURES).limit(max_examples)
