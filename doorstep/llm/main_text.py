@@ -7,29 +7,18 @@ siblings that read like it. Pages are independent, so the job is one scan withou
 
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.llm.page_tree import (
-    ARTICLE_WORDS,
-    FURNITURE,
-    FURNITURE_WORDS,
-    GROUPS,
-    HEADINGS,
-    PARAGRAPHS,
-    Block,
-    Element,
-    PageTree,
-)
+from doorstep.llm.furniture import find_furniture
+from doorstep.llm.page_tree import GROUPS, HEADINGS, PARAGRAPHS, Block, Element, PageTree, Totals
 from doorstep.llm.words import slices
 
 # What a paragraph's container and the next ancestors get of its points.
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 SIBLING_SHARE = 0.2
-MENU_LINK_DENSITY = 0.7
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -56,23 +45,15 @@ def main_text(page: str) -> str:
     return "\n\n".join(block.text for block in _ScoredPage(PageTree(page)).article())
 
 
-class _Totals:
-    """Sums of a value per block over any element, in constant time."""
-
-    def __init__(self, values):
-        self._sums = [0, *accumulate(values)]
-
-    def __getitem__(self, element: Element) -> float:
-        return self._sums[element.last] - self._sums[element.first]
-
-
 class _ScoredPage:
     def __init__(self, tree: PageTree):
-        self.blocks, self.furniture = tree.blocks, _find_furniture(tree)
+        self.blocks, self.furniture = tree.blocks, find_furniture(tree)
         content = [None if b.owner in self.furniture else b for b in tree.blocks]
-        self.chars = _Totals(len(b.text) if b else 0 for b in content)
-        self.link_chars = _Totals(b.link_chars if b else 0 for b in content)
-        self.headlines = _Totals(bool(b) and b.owner.tag == "h1" for b in content)
+        self.chars = Totals(len(b.text) if b else 0 for b in content)
+        self.link_chars = Totals(b.link_chars if b else 0 for b in content)
+        self.headlines = Totals(bool(b) and b.owner.tag == "h1" for b in content)
+        self.sentences = Totals(bool(b) and b.is_sentence for b in content)
+        self.scope = self._headlined_article(tree) or tree.elements[0]
 
         points = defaultdict(float)
         for block in filter(None, content):
@@ -89,7 +70,9 @@ class _ScoredPage:
         }
 
     def article(self) -> list[Block]:
-        best = max(self.scores, key=self.scores.get, default=None)
+        first, last = self.scope.first, self.scope.last
+        rivals = (e for e in self.scores if first <= e.first and e.last <= last)
+        best = max(rivals, key=self.scores.get, default=None)
         if best is None or not self.scores[best]:
             return []
         best = self._whole_article(best)
@@ -99,6 +82,12 @@ class _ScoredPage:
         blocks = (block for part in parts for block in self.blocks[part.first : part.last])
         return [block for block in blocks if block.owner not in self.furniture]
 
+    def _headlined_article(self, tree: PageTree) -> Element | None:
+        """An `article` with text and every headline of the page. No text outside can beat it."""
+        headlines = self.headlines[tree.elements[0]]
+        articles = (e for e in tree.elements if e.tag == "article" and self.sentences[e])
+        return next((e for e in articles if 0 < self.headlines[e] == headlines), None)
+
     def _link_density(self, element: Element) -> float:
         return self.link_chars[element] / max(self.chars[element], 1)
 
@@ -106,9 +95,8 @@ class _ScoredPage:
         """Markup that declares an article counts for more, and the bare page for less."""
         if element.parent is None:
             return 0.75
-        declared = element.tag in ("article", "main") or bool(element.names & ARTICLE_WORDS)
         titled = any(child.tag == "h1" for child in element.children)
-        return 1 + 2 * (element.tag == "article") + declared + 2 * titled
+        return 1 + 2 * (element.tag == "article") + element.declares_article + 2 * titled
 
     def _is_complete(self, element: Element) -> bool:
         """Whether no more of an article can lie outside: a headline's table cell is page layout."""
@@ -150,45 +138,3 @@ def _points(block: Block) -> float:
     if size < 25 or block.owner.tag in HEADINGS:
         return min(size, 25) / 50
     return 1 + block.text.count(",") + block.text.count("，") + min(size / 100, 3)
-
-
-def _find_furniture(tree: PageTree) -> set[Element]:
-    """The elements that are no part of any article, by tag, name or links, with descendants."""
-    chars = _Totals(len(b.text) for b in tree.blocks)
-    link_chars = _Totals(b.link_chars for b in tree.blocks)
-    links = _Totals(b.links for b in tree.blocks)
-    headlines = _Totals(b.owner.tag == "h1" for b in tree.blocks)
-    prose = _Totals(len(b.text) - b.link_chars if b.owner.tag != "h1" else 0 for b in tree.blocks)
-
-    holds_main = set()
-    for element in reversed(tree.elements):
-        if element.tag == "main" or element in holds_main:
-            holds_main |= {element, element.parent}
-
-    root, furniture, in_article, article_heads = tree.elements[0], set(), set(), set()
-    for element in tree.elements[1:]:
-        parent, marks = element.parent, element.names & FURNITURE_WORDS
-        marks |= FURNITURE & {element.tag}
-        if element.tag in ("article", "main") or parent in in_article:
-            in_article.add(element)
-        if element.hidden or (parent in furniture and parent not in article_heads):
-            furniture.add(element)
-        elif element.tag in HEADINGS and marks <= {"header"}:
-            pass
-        elif marks == {"header"} and (parent in in_article or element.names & ARTICLE_WORDS):
-            # Of an article's own header, only the headings are text.
-            furniture.add(element)
-            article_heads.add(element)
-        elif marks:
-            # Some sites wrap the whole page in a form, or name the wrapper after its sidebar.
-            wraps_page = headlines[element] and prose[element] > prose[root] / 2
-            may_wrap = element.tag == "form" or element.tag not in FURNITURE
-            if element not in holds_main and not (wraps_page and may_wrap):
-                furniture.add(element)
-        elif parent in article_heads:
-            furniture.add(element)
-            article_heads.add(element)
-        elif links[element] > 1 and link_chars[element] > MENU_LINK_DENSITY * chars[element]:
-            if prose[element] < prose[root] / 2 or not element.children:
-                furniture.add(element)
-    return furniture

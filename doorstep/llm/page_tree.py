@@ -3,7 +3,9 @@
 import html
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 # HTML elements by how they bear on the text of a page.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -19,13 +21,14 @@ _ENDED_BY_NEXT = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"
 _ENDED_BY_NEXT |= {"th": {"td", "th"}, "tr": {"tr", "td", "th"}}
 _BLOCKS = PARAGRAPHS | GROUPS | CONTAINERS | FURNITURE
 
-# Words in a class, id or role that mark page furniture, and those that mark the article.
-FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising alert alertdialog banner breadcrumb
-    breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog
-    discussion footer gdpr header masthead menu modal nav navbar navigation newsletter notice
-    pager pagination popup promo recommended related replies reply respond share sharing sidebar
-    signup social sponsor sponsored subscribe toolbar widget""".split()
+# Words in a class, id or role that mark comments, any page furniture, and the article.
+COMMENT_WORDS = frozenset("comment comments discussion disqus replies reply respond".split())
+FURNITURE_WORDS = COMMENT_WORDS | frozenset(
+    """ad ads adsbygoogle advert adverts advertisement advertising alert alertdialog banner
+    breadcrumb breadcrumbs complementary consent contentinfo cookie cookies dialog footer gdpr
+    header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
+    recommended related share sharing sidebar signup social sponsor sponsored subscribe toolbar
+    topbar widget""".split()
 )
 ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
 
@@ -40,31 +43,55 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Furniture words that stay telling when run together with another, as in `commentlist`.
+_RUN_TOGETHER = re.compile(
+    r"\b(?:comment(?!a)|advert|cookie|footer|sidebar)|(?:comments|footer|menu|nav|sidebar)\b"
+)
+_SENTENCE_END = re.compile(r"""[.!?…。]["'”’»)]?$""")
 _STATE_CLASS = re.compile(r"(?i)(?<![a-z])(?:has|with|without|no|tag|category)[-_]\S*")
 _INVISIBLE = re.compile(r"(?i)display\s*:\s*none|visibility\s*:\s*hidden")
 
 
 @dataclass(eq=False)
 class Element:
-    """A block element. Its own and its descendants' text is `blocks[first:last]` of the page."""
+    """A block element, at `place` among its siblings. Its text is `blocks[first:last]`."""
 
     tag: str
     parent: "Element | None"
     names: frozenset[str] = frozenset()
     hidden: bool = False
+    place: int = 0
     first: int = 0
     last: int = 0
     children: list["Element"] = field(default_factory=list)
 
+    @property
+    def declares_article(self) -> bool:
+        return self.tag in ("article", "main") or not self.names.isdisjoint(ARTICLE_WORDS)
+
 
 @dataclass
 class Block:
-    """A run of text without a block border, with white space folded and references decoded."""
+    """A run of text without a block border, with white space folded and references decoded.
+
+    It `is_sentence` if it is no heading, ends like a sentence and has words outside its links.
+    """
 
     owner: Element
     text: str
     link_chars: int
     links: int
+    is_sentence: bool
+
+
+class Totals:
+    """Sums of a value per block over any element, in constant time."""
+
+    def __init__(self, values: Iterable[float]):
+        self._sums = [0, *accumulate(values)]
+
+    def __getitem__(self, element: Element) -> float:
+        return self._sums[element.last] - self._sums[element.first]
 
 
 class PageTree:
@@ -75,7 +102,7 @@ class PageTree:
         self._current, self._open = self.elements[0], Counter()
         self._parts, self._link_chars, self._links, self._in_link = [], 0, 0, False
         self._muted_tag, self._muted_depth, self._muted_in = None, 0, None
-        self._after_break = False
+        self._after_break = self._has_own_words = False
 
         pieces = _MARKUP.split(page)
         self._add_text(pieces[0])
@@ -96,8 +123,9 @@ class PageTree:
             while (last := self._current.tag) == "p" or last in HEADINGS or last in ended:
                 self._close()
             self._end_block()
-            element = Element(tag, self._current, names, hidden, first=len(self.blocks))
-            self._current.children.append(element)
+            siblings = self._current.children
+            element = Element(tag, self._current, names, hidden, len(siblings), len(self.blocks))
+            siblings.append(element)
             self.elements.append(element)
             self._current = element
             self._open[tag] += 1
@@ -143,13 +171,17 @@ class PageTree:
             self._after_break = self._after_break and text.isspace()
             if self._in_link:
                 self._link_chars += len(text.strip())
+            elif not self._has_own_words:
+                self._has_own_words = any(map(str.isalpha, text))
 
     def _end_block(self) -> None:
         if self._parts:
             if text := " ".join("".join(self._parts).split()):
-                link_chars = min(self._link_chars, len(text))
-                self.blocks.append(Block(self._current, text, link_chars, self._links))
-            self._parts, self._link_chars, self._links = [], 0, 0
+                owner, link_chars = self._current, min(self._link_chars, len(text))
+                is_worded = self._has_own_words and owner.tag not in HEADINGS
+                is_sentence = is_worded and bool(_SENTENCE_END.search(text[-2:]))
+                self.blocks.append(Block(owner, text, link_chars, self._links, is_sentence))
+            self._parts, self._link_chars, self._links, self._has_own_words = [], 0, 0, False
 
 
 def _described(attributes: str) -> tuple[frozenset[str], bool]:
@@ -163,7 +195,8 @@ def _described(attributes: str) -> tuple[frozenset[str], bool]:
             hidden |= bool(_INVISIBLE.search(value))
         else:
             hidden |= name == "hidden" or (name == "aria-hidden" and "true" in value)
-    return frozenset(map(str.lower, names)), hidden
+    words = " ".join(names).lower()
+    return frozenset(words.split() + _RUN_TOGETHER.findall(words)), hidden
 
 
 def _decoded(written: str) -> str:

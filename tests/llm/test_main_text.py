@@ -18,6 +18,7 @@ TWO = "Boats were brought from the lake, though few of the crews had rowed befor
 NOISE = "This is not the article, however long it runs, and however many commas, at that, it has."
 MENU = '<ul><li><a href="/">Home</a><li><a href="/news">News</a><li><a href="/x">Sport</a></ul>'
 STORY = f"<h1>Flood</h1><p>{ONE}</p><p>{TWO}</p>"
+POST = f"<div><b>reader 7</b><p>{NOISE}</p></div>"
 SCRAPS = [*"<>/=&\"' a", "<p>", "</p>", "<li>", "</div>", "<div ", "<svg>"]
 
 
@@ -41,6 +42,21 @@ SCRAPS = [*"<>/=&\"' a", "<p>", "</p>", "<li>", "</div>", "<div ", "<svg>"]
         f'<div title="a > b">{STORY}<form><p>{NOISE}<textarea><p></textarea></form></div></b></i>',
         f"<div><h1>Flood</h1>{ONE}<br>\n<br/>{TWO}<br></div>",
         "<div>" * 5000 + STORY,
+        f"<div>{STORY}</div><div>{POST * 3}</div>",
+        f'<div class="x1">{STORY}</div><div class="x2"><div>{POST * 40}</div></div>',
+        f"<article>{STORY}</article><div>{f'<p>{NOISE}' * 40}</div>",
+        f"<article>{STORY}<section><article><p>{NOISE}</article></section></article>",
+        f"<main>{STORY}<h2>Comments (2)</h2><p>{NOISE}<p>{NOISE}</main>",
+        f"<main>{STORY}<div><h3>12 Kommentare</h3></div><div><p>{NOISE}</div></main>",
+        f"<article><h1>Flood</h1><p>{ONE}<h3>Related stories</h3>{MENU}<p>{TWO}</article>",
+        f"<article><h1>Flood</h1><p>{ONE}<div><i>Advertisement</i><p>{NOISE}</div><p>{TWO}",
+        f'<article><h1>Flood</h1><p>{ONE}<div><a href="/shop">Dry boots, cheap.</a></div><p>{TWO}',
+        f"<div>We use cookies. <button>Accept</button></div>{STORY}<div>© The Paper</div>",
+        f'<div>{STORY}<div class="commentlist">{NOISE}</div><div id="subnav">{NOISE}</div></div>',
+        f'<div class="post social-science"><h2>Flood</h2><p>{ONE}<p>{TWO}</div>',
+        f'<div class="sidebar-right"><div id="content"><h2>Flood</h2><p>{ONE}<p>{TWO}</div></div>',
+        f"<form>{MENU}<div><h2>Flood</h2><p>{ONE}<p>{TWO}</div></form>",
+        f'<div class="commentary">{STORY}</div><div class="widget">{NOISE * 3}</div>',
     ],
     ids=lambda page: page[:40],
 )
@@ -48,6 +64,35 @@ def test_only_the_article_is_kept(page):
     assert main_text(page) == f"Flood\n\n{ONE}\n\n{TWO}"
 
 
+@pytest.mark.parametrize(
+    "markup, blocks",
+    [
+        ('<p>See <a href="a">the report</a> and <a href="b">the long reply to it</a>.', 1),
+        ('<p><a href="a">The full report</a>', 1),
+        ("<p>© 2024 The Paper. All rights reserved.<p>Bakers use cookies as bait.", 2),
+        ("<h2>Comments by the mayor</h2><p>None.", 2),
+        ("<p>Comments<p>Advertisement", 2),
+        ("<div><div><b>Step 1</b><p>Row.</div><div><b>Step 2</b><p>Bail.</div></div>", 4),
+    ],
+)
+@pytest.mark.parametrize("container", ["article", "div"])
+def test_text_that_resembles_furniture_stays(container, markup, blocks):
+    text = main_text(f"{MENU}<{container}>{STORY}{markup}</{container}>")
+    assert len(text.split("\n\n")) == 3 + blocks
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'{MENU}<div class="sidebar"><div class="content"><p>{NOISE}<p>{NOISE}</div></div>',
+        f'{MENU}<div class="comment-list"><div class="text"><p>{NOISE}<p>{NOISE}</div></div>',
+        f"{MENU}<form><h2>Sign in</h2><p>{NOISE}<p>{NOISE}<input></form>",
+    ],
+)
+def test_a_page_without_an_article_is_empty(page):
+    assert main_text(page) == ""
+
+
 def test_blocks_keep_their_order_and_short_lines():
     page = """<article><h1> A &amp;\n B </h1><p><b>un<i>closed<br>line<p>1 < 2 &#x1F600;&lt;p&gt;
         <ul><li>x<li>see <a href="/y">y</a></ul>loose<blockquote>Yes.</blockquote></article>"""
