@@ -2,6 +2,7 @@
 
 Three patterns catch the well-known forms. Any other long token is a candidate that must pass a
 battery of randomness tests, since keys are drawn at random and identifiers and slugs are not.
+A readable prefix or a URL's path would hide a key, so the long parts of a token are tested too.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,6 +23,7 @@ PATTERNS = {
 KINDS = [*PATTERNS, "random"]
 MIN_ASSIGNED_CHARS = 6
 
+_ALPHANUMERIC, _SEPARATORS = "A-Za-z0-9", "+/_-"
 _LEVELS_PER_DECADE = 20
 _SMALLEST_P_VALUE = 1e-20
 
@@ -33,17 +35,18 @@ def find_secrets(
 
     Positions count code points, end exclusive. Spans of one kind are leftmost and do not overlap.
     Kind `random` marks tokens of at least `min_token_chars` in which the tests discover no
-    structure. The discoveries are controlled over the whole corpus, per encoding and length: of
-    the tokens dismissed, a share of about `false_discovery_rate` at most is truly random.
+    structure, and such parts, between separators, of the other tokens. The discoveries are
+    controlled over the whole corpus, per encoding and length: of the candidates dismissed, a share
+    of about `false_discovery_rate` at most is truly random.
 
     A null or empty text has no spans. Repeated rows and null ids each get their own result.
     Only positions are stored or shuffled, never the secrets.
     """
-    patterns = PATTERNS | {"random": f"[A-Za-z0-9+/_-]{{{min_token_chars},}}"}
     kind, match = F.col("kind"), F.col("match")
-    tested = with_randomness(_matches(docs, patterns), F.when(kind == "random", match))
+    is_known = kind.isin(*PATTERNS)
+    tested = with_randomness(_matches(docs, min_token_chars), F.when(~is_known, match))
     assigned = F.length(F.regexp_extract(match, PATTERNS["assign"], 2))
-    by_pattern = (kind != "random") & ((kind != "assign") | (assigned >= MIN_ASSIGNED_CHARS))
+    by_pattern = is_known & ((kind != "assign") | (assigned >= MIN_ASSIGNED_CHARS))
     candidates = store(
         tested.withColumns(
             {
@@ -59,26 +62,41 @@ def find_secrets(
     cutoffs = F.broadcast(_cutoffs(candidates, false_discovery_rate))
     so_far = Window.partitionBy("row_no", "kind").orderBy("match_no")
     end = F.sum(F.col("gap") + F.col("size")).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
-    placed = candidates.join(cutoffs, ["encoding", "band"], "left").repartition("row_no")
-    span = F.struct(
-        (F.col("end") - F.col("size")).alias("start"),
-        F.array_position(F.lit(KINDS), kind).alias("kind_no"),
-        "kind",
-        "end",
-    )
     is_secret = F.col("by_pattern") | (F.col("p_value") > F.zeroifnull("cutoff"))
+    by_row = candidates.join(cutoffs, ["encoding", "band"], "left").repartition("row_no")
+    judged = by_row.withColumns({"end": end, "is_secret": is_secret})
+    return _spans_per_row(judged.withColumn("start", F.col("end") - F.col("size")))
+
+
+def _spans_per_row(judged: DataFrame) -> DataFrame:
+    """Gather the matches that are secrets, less the parts of tokens that are reported whole."""
+    kind, is_secret = F.col("kind"), F.col("is_secret")
+    from_left = Window.partitionBy("row_no").orderBy("start")
+    reported_to = F.max(F.when(is_secret & (kind == "token"), F.col("end"))).over(from_left)
+    is_new = (kind != "part") | (F.col("end") > F.zeroifnull(reported_to))
+
+    shown = F.when(kind.isin(*PATTERNS), kind).otherwise("random")
+    span = F.struct("start", F.array_position(F.lit(KINDS), shown), shown.alias("kind"), "end")
     in_order = F.sort_array(F.collect_list(F.when(is_secret, span)))
     spans = F.transform(in_order, lambda s: F.struct(s.kind, s.start, s.end))
     return (
-        placed.withColumn("end", end)
+        judged.withColumn("is_secret", is_secret & is_new)
         .groupBy("row_no", "doc_id")
         .agg(spans.cast("array<struct<kind: string, start: long, end: long>>").alias("spans"))
         .drop("row_no")
     )
 
 
-def _matches(docs: DataFrame, patterns: dict[str, str]) -> DataFrame:
+def _matches(docs: DataFrame, min_chars: int) -> DataFrame:
     """Each match with its `gap` after the last of its kind; a row of nulls where there is none."""
+    run = f"[{_ALPHANUMERIC}]{{{min_chars},}}+"
+    patterns = PATTERNS | {
+        "token": f"[{_ALPHANUMERIC}{_SEPARATORS}]{{{min_chars},}}",
+        "part": f"(?<=[{_SEPARATORS}]){run}|(?<![{_ALPHANUMERIC}]){run}(?=[{_SEPARATORS}])",
+    }
+
+    def all_of(kind: str) -> Column:
+        return F.regexp_extract_all("text", F.lit(patterns[kind]), 0)
 
     def described(kind: str) -> Column:
         gaps = F.when(F.size(kind) > 0, F.slice(F.split("text", patterns[kind]), 1, F.size(kind)))
@@ -94,9 +112,9 @@ def _matches(docs: DataFrame, patterns: dict[str, str]) -> DataFrame:
         )
 
     found = docs.select(F.monotonically_increasing_id().alias("row_no"), doc_id(), whole_text())
-    found = found.withColumns(
-        {kind: F.regexp_extract_all("text", F.lit(p), 0) for kind, p in patterns.items()}
-    )
+    found = found.withColumns({kind: all_of(kind) for kind in (*PATTERNS, "token")})
+    has_parts = F.exists("token", lambda token: token.rlike(patterns["part"]))
+    found = found.withColumn("part", F.when(has_parts, all_of("part")))
     of_all_kinds = F.flatten(F.array_compact(F.array(*map(described, patterns))))
     return found.select("row_no", "doc_id", F.inline_outer(of_all_kinds))
 

@@ -75,6 +75,34 @@ def test_random_tokens_are_found_and_structured_ones_are_not(spark):
     assert found.items() <= {n: (2, 2 + len(key)) for n, key in enumerate(keys)}.items()
 
 
+def test_keys_are_found_behind_a_prefix_and_within_a_path(spark):
+    keys = [key for key in random_tokens(300) if key.isalnum()]
+    frames = [
+        ("service-account-access-key-for-the-billing-team-", ""),
+        ("https://example.com/services/incoming/messages/", "/send"),
+        ("", "_is_the_setting_of_the_staging_environment"),
+    ]
+    texts, wanted = [], set()
+    for n, key in enumerate(keys):
+        before, after = frames[n % len(frames)]
+        texts.append(f"{before}{key}{after} and /docs/AbstractSingletonProxyFactoryBean2/index")
+        wanted.add((n, len(before), len(before) + len(key)))
+    found = {
+        (row["doc_id"], span["start"], span["end"])
+        for row in rows_of(find_secrets(documents(spark, list(enumerate(texts)))))
+        for span in row["spans"]
+        if span["kind"] == "random"
+    }
+    assert found <= wanted and len(found) >= 0.95 * len(keys)
+
+
+def test_a_key_with_separators_is_reported_once(spark):
+    keys = [key for key in random_tokens(300) if not key.isalnum() and len(key) == 64]
+    found = rows_of(find_secrets(documents(spark, list(enumerate(keys)))))
+    whole = [row["spans"] == [{"kind": "random", "start": 0, "end": 64}] for row in found]
+    assert sum(whole) >= 0.9 * len(keys) > 0
+
+
 def test_empty_table(spark):
     assert_rows(find_secrets(documents(spark, [])), [])
 
