@@ -41,15 +41,13 @@ def find_copies(
     records = docs.select(doc_id(), text, F.struct(doc_id(), *carried).alias("carried"))
     records = records.withColumn("key", F.shiftrightunsigned(F.xxhash64("bytes"), 64 - key_bits))
     directory, depth = build_directory(records, bucket_bytes, key_bits)
-    routed = records.withColumn("slot", _slot(depth, key_bits)).join(
-        as_lookup(directory.select("slot", "bucket", "pages"), known_bytes=24 << depth), "slot"
-    )
-    pages = store(_fill_pages(routed, depth))
+    pages = store(_fill_pages(route(records, directory, depth, key_bits)))
 
     link = ["key", "page", "chain_no"]
+    settled = pages.where("NOT overflows").withColumn("keep_page", F.col("page"))
     overflowed = pages.where("overflows").drop("keep_id", "group_size")
-    entries = pages.where("NOT overflows").unionByName(overflowed.join(_merge_pages(pages), link))
-    kept = F.col("first_on_page") & F.col("doc_id").eqNullSafe(F.col("keep_id"))
+    entries = settled.unionByName(overflowed.join(_merge_pages(pages), link))
+    kept = F.col("first_on_page") & (F.col("page") == F.col("keep_page"))
     further = [F.col("carried")[name].alias(name) for name in docs.select(*carried).columns]
     return entries.select("doc_id", "keep_id", "group_size", kept.alias("kept"), *further)
 
@@ -91,6 +89,24 @@ def build_directory(records: DataFrame, bucket_bytes: int, key_bits: int) -> tup
     return store(directory.select("slot", "local_depth", "bucket", "pages")), depth
 
 
+def route(records: DataFrame, directory: DataFrame, depth: int, key_bits: int) -> DataFrame:
+    """Add to rows of `doc_id` and `key` their `bucket`, their `page` of its `pages`, and `owner`.
+
+    The page also depends on the input partition, which spreads copies that share an id or lack one.
+    """
+    salt = F.xxhash64("doc_id", F.spark_partition_id())
+    buckets = as_lookup(directory.select("slot", "bucket", "pages"), known_bytes=24 << depth)
+    owners = _owner_count(records)
+    owner = (F.shiftright(F.col("bucket") * owners, depth) + F.col("page")) % owners
+    return (
+        records.withColumns({"slot": _slot(depth, key_bits), "salt": salt})
+        .join(buckets, "slot")
+        .withColumn("page", F.pmod("salt", "pages"))
+        .withColumn("owner", owner.cast("int"))
+        .drop("slot", "salt")
+    )
+
+
 def _owner_count(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -106,13 +122,9 @@ def _doubled(directory: DataFrame) -> DataFrame:
     return directory.select(F.explode(halves).alias("slot"), deeper.alias("local_depth"))
 
 
-def _fill_pages(routed: DataFrame, depth: int) -> DataFrame:
+def _fill_pages(routed: DataFrame) -> DataFrame:
     """The owners' work: each record's place in the chain of its key, and its copies on the page."""
-    paged = routed.withColumn("page", F.pmod(F.xxhash64("doc_id"), F.col("pages")))
-    owners = _owner_count(routed)
-    owner = ((F.shiftright(F.col("bucket") * owners, depth) + F.col("page")) % owners).cast("int")
-    dealt = paged.withColumn("owner", owner).repartitionById(owners, "owner")
-
+    dealt = routed.repartitionById(_owner_count(routed), "owner")
     chain = Window.partitionBy("key", "owner", "page").orderBy("bytes")
     copies = Window.partitionBy("key", "owner", "page", "bytes").orderBy(F.desc("doc_id"))
     all_copies = copies.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -127,14 +139,16 @@ def _fill_pages(routed: DataFrame, depth: int) -> DataFrame:
     )
     needed_again = F.col("overflows") & F.col("first_on_page")
     entries = owned.withColumn("bytes", F.when(needed_again, F.col("bytes")))
-    return entries.drop("slot", "pages", "owner")
+    return entries.drop("pages", "owner")
 
 
 def _merge_pages(pages: DataFrame) -> DataFrame:
-    """For each text on an overflow page, its `keep_id` and `group_size` over all pages."""
+    """For each text on an overflow page, its `keep_id`, `keep_page` and whole `group_size`."""
     firsts = pages.where("overflows AND first_on_page")
     totals = firsts.groupBy("key", "bytes").agg(
-        F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size")
+        F.max("keep_id").alias("keep_id"),
+        F.max(F.struct("keep_id", "page"))["page"].alias("keep_page"),
+        F.sum("group_size").alias("group_size"),
     )
     places = firsts.select("key", "page", "chain_no", "bytes")
     return join_null_safe(places, totals.hint("merge"), ["key", "bytes"], "inner").drop("bytes")
