@@ -51,6 +51,23 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, batch_pieces: int = 819
     return packed.select("piece.*", "sequence_id", "offset")
 
 
+def assemble_sequences(packed: DataFrame) -> DataFrame:
+    """The training rows: per `sequence_id`, its `length`, its `ids` end to end, and its `pieces`.
+
+    `packed` holds tokenised pieces that went through `pack_pieces`, so no sequence exceeds its
+    capacity. `pieces` gives each one's `offset`, `length` and `doc_id` in order, for masking
+    attention between documents. Pieces without a sequence are left out.
+    """
+    pieces = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "ids")))
+    sequences = packed.dropna(subset="sequence_id").groupBy("sequence_id")
+    return sequences.agg(F.sum("length").alias("length"), pieces.alias("pieces")).select(
+        "sequence_id",
+        "length",
+        F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+        F.transform("pieces", lambda piece: piece.dropFields("ids")).alias("pieces"),
+    )
+
+
 def _pack_and_repack(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     bins, offsets = sum_of_squares(lengths, capacity)
     while True:

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from doorstep.llm import queries
-from doorstep.llm.packing import pack_pieces, sum_of_squares
+from doorstep.llm.packing import assemble_sequences, pack_pieces, sum_of_squares
 from doorstep.llm.tokenising import tokenise_in_pieces, tokenizer_file
 from tests.llm.samples import documents, odd_rows
 from tests.support.builders import read_rows
@@ -72,6 +72,18 @@ def test_batches_ties_and_pieces_that_cannot_be_packed(spark):
     assert max(filled) == 100 and sum(filled) == 30_000 and len(filled) <= 315
 
 
+def test_assembled_sequences_give_back_every_piece(spark):
+    rows, vocabulary = odd_rows(), queries.VOCABULARY
+    pieces = tokenise_in_pieces(documents(spark, rows), tokenizer_file(vocabulary), max_tokens=256)
+    unpacked = Counter()
+    for sequence in rows_of(assemble_sequences(pack_pieces(pieces, capacity=256))):
+        assert len(sequence["ids"]) == 4 * sequence["length"] <= 4 * 256
+        for piece in sequence["pieces"]:
+            start, end = 4 * piece["offset"], 4 * (piece["offset"] + piece["length"])
+            unpacked[piece["doc_id"], sequence["ids"][start:end]] += 1
+    assert unpacked == Counter((p[0], p[4]) for p in plain_pieces(rows, vocabulary, 256))
+
+
 def test_empty_table(spark):
     assert_rows(queries.packing_plan(documents(spark, [])), [])
 
