@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorstep import programme
-from doorstep.functions.answers import usable_weight
+from doorstep.functions.answers import is_usable_weight, usable_weight
 from doorstep.functions.periods import first_year, last_year
 from doorstep.functions.text import recode
 from doorstep.functions.totals import sum_if
@@ -48,16 +48,41 @@ def harmonised_literacy(
     )
 
 
-def literacy_rates(respondents: DataFrame) -> DataFrame:
+def tally_tested(
+    modules: Modules,
+    where: Column,
+    codes: Sequence[str] = (),
+    keys: Sequence[str] = (),
+    of: Sequence[str] = ("wm", "mn"),
+) -> DataFrame:
+    """Respondents who have a test result and a weight and meet `where`, summed up within files.
+
+    A row has `module`, `survey`, `keys`, `codes` and `literate`, with its `records` and `weight`.
+    Only these sums meet the codebook, so no single record is shuffled.
+    """
+
+    def tallied(module: str) -> DataFrame:
+        weight = programme.WEIGHTS[module]
+        tested = where & F.col("reading").isin(*_LITERATE) & is_usable_weight(weight)
+        asked = ["reading", *codes]
+        cells = modules.answers(module, codes=asked, where=tested, tally=True, keys=keys)
+        literate = recode(F.col("reading"), _LITERATE).alias("literate")
+        described = [F.lit(module).alias("module"), "survey", *keys, *codes, literate]
+        return cells.select(*described, "records", F.col(weight).alias("weight"))
+
+    return stack(map(tallied, of))
+
+
+def literacy_rates(modules: Modules, of: Sequence[str] = ("wm", "mn")) -> DataFrame:
     """Weighted literacy per survey, `sex` and `age_group`, with `all` for the totals."""
     cells = (
-        respondents.dropna(subset=["age", "literate", "weight"])
+        tally_tested(modules, F.col("age").between(*programme.INTERVIEW_AGES), ["age"], of=of)
         .groupBy(
             "survey",
             recode(F.col("module"), _SEXES).alias("sex"),
             F.when(F.col("age") < 25, "15-24").otherwise("25-49").alias("age_group"),
         )
-        .agg(*_weighted_totals())
+        .agg(F.sum("records").alias("respondents"), *_weighted_totals())
     )
     for name in ("sex", "age_group"):
         cells = cells.withColumn(name, F.explode(F.array(name, F.lit(ALL))))
@@ -68,13 +93,13 @@ def literacy_rates(respondents: DataFrame) -> DataFrame:
     )
 
 
-def literacy_standard_errors(respondents: DataFrame) -> DataFrame:
+def literacy_standard_errors(modules: Modules) -> DataFrame:
     """Literacy per survey and module, with its delete-one-cluster jackknife standard error.
 
     The rate without a cluster follows from two sums, so the records are read only once.
     """
     group = ["survey", "module"]
-    usable = respondents.dropna(subset=["hh1", "literate", "weight"])
+    usable = tally_tested(modules, F.isnotnull("hh1"), keys=["hh1"])
     clusters = usable.groupBy(*group, "hh1").agg(*_weighted_totals())
     totals = clusters.groupBy(group).agg(
         F.count("*").alias("clusters"),
@@ -128,17 +153,19 @@ def literacy_by_level(modules: Modules) -> DataFrame:
         *PERSON_KEY, "level", F.col("record_id").alias("roster_id")
     )
     respondents = harmonised_literacy(modules).dropna(subset=["literate", "weight"])
-    by_module = [
-        F.struct(F.lit(module).alias("module"), *_weighted_totals(F.col("module") == module))
-        for module in _SEXES
-    ]
+
+    def totals_of(module: str) -> Column:
+        among = F.col("module") == module
+        counted = F.count_if(among).alias("respondents")
+        return F.struct(F.lit(module).alias("module"), counted, *_weighted_totals(among))
+
     levels = (
         stack([roster, respondents])
         .groupBy(*PERSON_KEY)
         .agg(
             F.count("roster_id").alias("roster_rows"),
             F.min_by("level", "roster_id").alias("level"),
-            F.array(by_module).alias("totals"),
+            F.array(*map(totals_of, _SEXES)).alias("totals"),
         )
         .where(F.col("roster_rows") > 0)
         .select("survey", "level", F.inline("totals"))
@@ -160,7 +187,6 @@ def literacy_by_level(modules: Modules) -> DataFrame:
 def _weighted_totals(among: Column | None = None) -> list[Column]:
     among = F.lit(True) if among is None else among
     return [
-        F.count_if(among).alias("respondents"),
         sum_if(among, "weight").alias("weight_sum"),
         sum_if(among & F.col("literate"), "weight").alias("literate_sum"),
     ]

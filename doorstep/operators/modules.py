@@ -65,6 +65,7 @@ class Modules:
         rounds: Sequence[int] = MERGED_ROUNDS,
         where: Column | None = None,
         tally: bool = False,
+        keys: Sequence[str] = (),
     ) -> DataFrame:
         """Like `of_rounds`, with the answers named in `texts` labelled and `codes` cleaned.
 
@@ -75,7 +76,7 @@ class Modules:
         A code is its raw number or null, so the condition also filters the scan.
 
         With `tally`, a file's records with equal answers are one row before they meet the codebook.
-        It has only `survey`, the answers, the number of `records` and the sum of their weights.
+        It has only `survey`, any `keys`, the answers, the number of `records` and their weight.
         """
         labelled, cleaned, values, entries = [], [], {}, {}
         for name in (*texts, *codes):
@@ -91,7 +92,8 @@ class Modules:
         where = F.lit(True) if where is None else where
         raw = self.of_rounds(module, rounds).withColumns(values).where(where)
         if tally:
-            cells = raw.groupBy("file_id", "survey", "round_no", *dict.fromkeys([*texts, *codes]))
+            asked = dict.fromkeys([*texts, *codes])
+            cells = raw.groupBy("file_id", "survey", "round_no", *keys, *asked)
             weight = WEIGHTS[module]
             raw = cells.agg(F.count("*").alias("records"), F.sum(weight).alias(weight))
         described = self.codebook.with_entries(raw, labelled, cleaned).withColumns(entries)

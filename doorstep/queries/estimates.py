@@ -21,19 +21,19 @@ def harmonised_literacy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def literacy_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted literacy rates per survey by sex and age group, with totals."""
-    return literacy.literacy_rates(harmonised_literacy(spark, data_dir))
+    return literacy.literacy_rates(Modules.read(spark, data_dir))
 
 
 def literacy_standard_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each survey's literacy rate with a standard error that respects its cluster sample."""
-    return literacy.literacy_standard_errors(harmonised_literacy(spark, data_dir))
+    return literacy.literacy_standard_errors(Modules.read(spark, data_dir))
 
 
 def literacy_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Women's literacy from one survey of a country to the next."""
-    women = literacy.harmonised_literacy(Modules.read(spark, data_dir), of=["wm"])
+    rates = literacy.literacy_rates(Modules.read(spark, data_dir), of=["wm"])
     codes = Tables(spark, data_dir)["country_codes"]
-    return literacy.literacy_trends(literacy.literacy_rates(women), codes)
+    return literacy.literacy_trends(rates, codes)
 
 
 def literacy_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
