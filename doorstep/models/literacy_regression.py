@@ -5,6 +5,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from doorstep.functions.totals import sum_if
+
 _TERMS = ["age_decades", "male", "attended"]
 _ODDS = ["base_odds", "age_odds_ratio", "male_odds_ratio", "school_odds_ratio"]
 _GRADIENT_PER_RESPONDENT = 1e-13
@@ -12,7 +14,7 @@ _STEPS_BEFORE_FAILING = 500
 
 
 def fit_per_survey(respondents: DataFrame) -> DataFrame:
-    """Fit unweighted rows of `harmonised_literacy` and return the coefficients as odds.
+    """Fit the counts of `literacy_by_background` and return the coefficients as odds.
 
     Age is counted in decades from 30. A ridge penalty of one on all four coefficients keeps them
     finite where everyone answers alike. Spark reduces each survey to counts per age, sex and
@@ -26,7 +28,10 @@ def fit_per_survey(respondents: DataFrame) -> DataFrame:
             (F.col("module") == "mn").cast("double").alias("male"),
             F.col("ever_attended").cast("double").alias("attended"),
         )
-        .agg(F.count("*").alias("respondents"), F.count_if("literate").alias("literate"))
+        .agg(
+            F.sum("records").alias("respondents"),
+            sum_if(F.col("literate"), "records").alias("literate"),
+        )
     )
     schema = ", ".join(
         ["survey string", "respondents bigint", *(f"{name} double" for name in _ODDS)]

@@ -31,7 +31,7 @@ def harmonised_literacy(
 
     A respondent is `literate` who read all of the test card, and not who read some or nothing.
     """
-    age = F.when(F.col("age").between(*programme.INTERVIEW_AGES), F.col("age"))
+    age = F.when(_has_interview_age(), F.col("age"))
     return stack(
         modules.answers(module, texts, ["age", "reading", "ever", *codes]).select(
             F.lit(module).alias("module"),
@@ -54,8 +54,9 @@ def tally_tested(
     codes: Sequence[str] = (),
     keys: Sequence[str] = (),
     of: Sequence[str] = ("wm", "mn"),
+    weighted: bool = True,
 ) -> DataFrame:
-    """Respondents who have a test result and a weight and meet `where`, summed up within files.
+    """Sum up per file those who have a test result, meet `where` and, if `weighted`, have a weight.
 
     A row has `module`, `survey`, `keys`, `codes` and `literate`, with its `records` and `weight`.
     Only these sums meet the codebook, so no single record is shuffled.
@@ -63,7 +64,9 @@ def tally_tested(
 
     def tallied(module: str) -> DataFrame:
         weight = programme.WEIGHTS[module]
-        tested = where & F.col("reading").isin(*_LITERATE) & is_usable_weight(weight)
+        tested = where & F.col("reading").isin(*_LITERATE)
+        if weighted:
+            tested &= is_usable_weight(weight)
         asked = ["reading", *codes]
         cells = modules.answers(module, codes=asked, where=tested, tally=True, keys=keys)
         literate = recode(F.col("reading"), _LITERATE).alias("literate")
@@ -73,10 +76,18 @@ def tally_tested(
     return stack(map(tallied, of))
 
 
+def literacy_by_background(modules: Modules) -> DataFrame:
+    """Unweighted `records` by survey, module, `age`, `ever_attended` and `literate`, per file."""
+    is_known = _has_interview_age() & F.col("ever").isin(*_ATTENDED)
+    cells = tally_tested(modules, is_known, ["age", "ever"], weighted=False)
+    attended = recode(F.col("ever"), _ATTENDED).alias("ever_attended")
+    return cells.select("survey", "module", "age", attended, "literate", "records")
+
+
 def literacy_rates(modules: Modules, of: Sequence[str] = ("wm", "mn")) -> DataFrame:
     """Weighted literacy per survey, `sex` and `age_group`, with `all` for the totals."""
     cells = (
-        tally_tested(modules, F.col("age").between(*programme.INTERVIEW_AGES), ["age"], of=of)
+        tally_tested(modules, _has_interview_age(), ["age"], of=of)
         .groupBy(
             "survey",
             recode(F.col("module"), _SEXES).alias("sex"),
@@ -184,6 +195,10 @@ def literacy_by_level(modules: Modules) -> DataFrame:
     )
 
 
+def _has_interview_age() -> Column:
+    return F.col("age").between(*programme.INTERVIEW_AGES)
+
+
 def _weighted_totals(among: Column | None = None) -> list[Column]:
     among = F.lit(True) if among is None else among
     return [

@@ -43,7 +43,7 @@ def literacy_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def literacy_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per survey, the odds of literacy and how age, sex and schooling change them."""
-    return fit_per_survey(harmonised_literacy(spark, data_dir))
+    return fit_per_survey(literacy.literacy_by_background(Modules.read(spark, data_dir)))
 
 
 def literacy_imputation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

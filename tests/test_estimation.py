@@ -133,6 +133,7 @@ def test_regression_with_alike_and_separable_answers(spark):
         "double(15 + id % 35) AS age",
         "id % 2 = 0 AS ever_attended",
         "id < 20000 OR id % 35 < 9 AS literate",
+        "1 AS records",
     )
     assert_minimises_the_loss(fit_per_survey(respondents).collect(), rows_of(respondents))
 
