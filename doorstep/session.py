@@ -4,8 +4,9 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
 SETTINGS = {
@@ -55,6 +56,22 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """Like `new_folder`, for intermediate results. They are removed when the application ends."""
+    return f"{_scratch_root(spark.sparkContext, shared_folder(spark))}/{name}-{uuid.uuid4().hex}"
+
+
+@cache
+def _scratch_root(context: SparkContext, shared: str) -> str:
+    """Make a folder that is this application's alone, so that nobody else's files go with it."""
+    root = f"{shared}/scratch-{uuid.uuid4().hex}"
+    path = context._jvm.org.apache.hadoop.fs.Path(root)
+    files = path.getFileSystem(context._jsc.hadoopConfiguration())
+    files.mkdirs(path)
+    files.deleteOnExit(path)
+    return root
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they outlive the loss of an executor."""
     shared_folder(rows.sparkSession)
@@ -63,7 +80,7 @@ def materialise(rows: DataFrame) -> DataFrame:
 
 def materialise_wide(rows: DataFrame) -> DataFrame:
     """Like `materialise`, but as Parquet, so that later steps read only the columns they need."""
-    path = new_folder(rows.sparkSession, "rows")
+    path = scratch_folder(rows.sparkSession, "rows")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

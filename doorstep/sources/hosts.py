@@ -15,7 +15,6 @@ from functools import partial
 from typing import Protocol
 from urllib.parse import urljoin
 
-import requests
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +24,11 @@ from doorstep.session import materialise
 from doorstep.sources.file_tree import PIECE_BYTES, Folder, measure, pieces_of
 from doorstep.sources.row_tasks import expand_rows
 
+try:
+    import requests
+except ImportError:
+    requests = None
+
 MAX_REDIRECTS = 30
 REDIRECT_STATUSES = [301, 302, 303, 307, 308]
 
@@ -89,7 +93,11 @@ class WebHost:
 
     connections: int = 16
     timeout_seconds: float = 60
-    new_session: Callable[[], requests.Session] = requests.Session
+    new_session: Callable[[], "requests.Session"] | None = None
+
+    def __post_init__(self) -> None:
+        if requests is None:
+            raise ImportError("downloading over HTTP needs Requests: install doorstep[web]")
 
     def fetch(self, links: DataFrame, root: str) -> DataFrame:
         """Request every link once, and stream each body to its file."""
@@ -101,14 +109,14 @@ class WebHost:
         if row["link"] is None:
             yield {"outcome": "no_link"}
             return
-        with self.new_session() as session:
+        with (self.new_session or requests.Session)() as session:
             log = self._follow(session, row["link"], partial(tree.write, row["file_path"]))
         if log["outcome"] == "ok":
             with tree.open(row["file_path"]) as file:
                 log |= measure(pieces_of(file))
         yield log
 
-    def _follow(self, session: requests.Session, url: str, save: Callable) -> dict:
+    def _follow(self, session: "requests.Session", url: str, save: Callable) -> dict:
         options = {"allow_redirects": False, "timeout": self.timeout_seconds, "stream": True}
         for redirects in range(MAX_REDIRECTS + 1):
             reached = {"final_url": url, "redirects": redirects}
