@@ -39,6 +39,17 @@ def row_key(*further: str) -> list[Column]:
     ]
 
 
+def row_without_text() -> Column:
+    """All columns as one struct, for a step that has the text already. Its `text` is a flag."""
+    return F.struct("*").withField("text", F.isnotnull("text"))
+
+
+def restore_rows(rows: DataFrame, packed: str, text: Column) -> DataFrame:
+    """The original rows, from a `packed` column that `row_without_text` made and their `text`."""
+    row = F.col(packed).withField("text", F.when(F.col(packed)["text"], text))
+    return rows.select(row.alias("row")).select("row.*")
+
+
 def keyed_rows(docs: DataFrame, further: Sequence[str] = (), once: bool = False) -> DataFrame:
     """`ROW_KEY` and the whole `row` as a struct. With `once`, one row per key, always the same."""
     keyed = docs.select(*row_key(*further), F.struct("*").alias("row"))

@@ -1,12 +1,13 @@
 """Reject documents that are unlike the prose of their own language and source."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.llm.corpus import doc_id, keyed_rows, row_key, rows_with_keys, store
-from doorstep.llm.robust_covariance import chi_squared_quantile, with_robust_distance
+from doorstep.llm.corpus import doc_id, restore_rows, row_without_text, store
+from doorstep.llm.robust_covariance import RobustEstimates, chi_squared_quantile
 from doorstep.llm.text_statistics import ratio, text_statistics
 
 MIN_WORDS = 10
@@ -29,44 +30,64 @@ _LEAST_SPREAD_OF_LOG_WORD_LENGTH = 0.06
 _NOISY_WORDS = 30
 
 
-def judge_quality(
-    docs: DataFrame,
-    groups: Sequence[str] = ("lang", "source"),
-    significance: float = 1e-6,
-    support: float = 0.6,
-    min_group_rows: int = 50,
-) -> DataFrame:
-    """One row per input row: `doc_id`, its key, `groups`, the text statistics and the verdict.
+@dataclass(frozen=True)
+class OutlierRules:
+    """How texts are compared with others of their `groups`.
+
+    Each group's estimate rests on its most concentrated share `support`. One with fewer than
+    `min_group_rows` borrows a wider group's. A text is an outlier if normal data would be as far
+    out with a probability below `significance`.
+    """
+
+    groups: Sequence[str] = ("lang", "source")
+    significance: float = 1e-6
+    support: float = 0.6
+    min_group_rows: int = 50
+
+
+def judge_quality(docs: DataFrame, rules: OutlierRules = OutlierRules()) -> DataFrame:
+    """One row per input row: `doc_id`, its groups, the text statistics and the verdict.
 
     `base_failed` marks texts of under ten words and those of which over a fifth repeats. All
     others are used to estimate, robustly and per group, how word length and the shares of symbols,
     capitals and repetition vary together. `distance` is a text's Mahalanobis distance from that
-    estimate, eased for short texts. It is `kept` if it did not fail and normal data would be as far
-    out with a probability above `significance`. Small groups borrow a wider group's estimate.
+    estimate, eased for short texts. It is `kept` if it did not fail and is no outlier.
 
     A null text is empty and fails. A null language or source is a group like any other. Repeated
     rows each count in the estimate and get the same verdict.
     """
+    measured = store(text_statistics(docs, doc_id(), *rules.groups))
+    return _with_verdicts(measured, measured, rules)
+
+
+def drop_low_quality(docs: DataFrame, rules: OutlierRules = OutlierRules()) -> DataFrame:
+    """The rows that `judge_quality` keeps, with all their columns.
+
+    One scan gives the estimates and a second applies them, so the texts are not shuffled unless
+    there are too many groups to broadcast their estimates.
+    """
+    measured = store(text_statistics(docs, *rules.groups))
+    rows = text_statistics(docs, row_without_text().alias("row"), *rules.groups, keep_text=True)
+    return restore_rows(_with_verdicts(rows, measured, rules).where("kept"), "row", F.col("text"))
+
+
+def _with_verdicts(rows: DataFrame, corpus: DataFrame, rules: OutlierRules) -> DataFrame:
+    """Judge `rows` of text statistics by the stored statistics of their whole `corpus`."""
     words = F.col("n_words")
     base_failed = (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * words)
-    measured = store(text_statistics(docs, doc_id(), *row_key(*groups), *groups))
     vector = [
         F.log(F.greatest(ratio("word_chars", "n_words"), F.lit(1.0))),
         *(F.sqrt(ratio(*share)) for share in _SHARES),
     ]
-    least_spreads = [_LEAST_SPREAD_OF_LOG_WORD_LENGTH, *_SHARES.values()]
-    placed = with_robust_distance(
-        measured, vector, least_spreads, groups, ~base_failed, support, min_group_rows
+    spreads = [_LEAST_SPREAD_OF_LOG_WORD_LENGTH, *_SHARES.values()]
+    estimates = RobustEstimates(
+        corpus, vector, spreads, rules.groups, ~base_failed, rules.support, rules.min_group_rows
     )
     distance = F.sqrt(F.col("squared_distance") * words / (words + _NOISY_WORDS))
-    limit = chi_squared_quantile(1 - significance, len(vector)) ** 0.5
+    limit = chi_squared_quantile(1 - rules.significance, len(vector)) ** 0.5
     return (
-        placed.withColumns({"base_failed": base_failed, "distance": distance})
+        estimates.with_distance(rows)
+        .withColumns({"base_failed": base_failed, "distance": distance})
         .withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= limit))
         .drop("squared_distance")
     )
-
-
-def drop_low_quality(docs: DataFrame, groups: Sequence[str] = ("lang", "source")) -> DataFrame:
-    """The rows that `judge_quality` keeps, with all their columns."""
-    return rows_with_keys(keyed_rows(docs, groups), judge_quality(docs, groups).where("kept"))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.llm.corpus import store
-from doorstep.operators.joins import as_lookup, stack
+from doorstep.operators.joins import as_lookup, measure_bytes, stack
 
 _RINGS_PER_DOUBLING = 16
 # A step that shrinks the logarithm of the determinant by less than this is a group's last.
@@ -32,35 +32,47 @@ def chi_squared_quantile(probability: float, freedom: int) -> float:
     return freedom * NormalDist(1 - variance, variance**0.5).inv_cdf(probability) ** 3
 
 
-def with_robust_distance(
-    rows: DataFrame,
-    vector: Sequence[Column],
-    least_spreads: Sequence[float],
-    groups: Sequence[str],
-    fit_on: Column,
-    support: float,
-    min_group_rows: int,
-) -> DataFrame:
-    """Add `squared_distance`: that of each row's `vector` from the MCD estimate of its group.
+class RobustEstimates:
+    """The MCD estimate of the `vector` in each group of `rows`.
 
     Estimates use all rows that meet `fit_on`, and rest on the share `support` of them. The squares
     of `least_spreads` are added to the variances, which keeps the estimate regular where most of
     a group is alike. A group with under `min_group_rows` such rows is judged by the wider group
-    that lacks the last of the `groups` columns, and so on up to the whole table. The distance is
-    null if no row at all meets `fit_on`. `rows` is read several times, so it should be stored.
+    that lacks the last of the `groups` columns, and so on up to the whole table. `rows` is read
+    several times, so it should be stored.
     """
-    blanks = [F.isnull(name) for name in groups]
-    nested = [F.xxhash64(F.lit(n), *groups[:n], *blanks[:n]) for n in range(len(groups) + 1)]
-    points = rows.withColumns({"point": F.array(F.lit(1.0), *vector), "nested": F.array(nested)})
-    cohorts = store(_choose_cohorts(points, fit_on, min_group_rows))
-    members = store(
-        points.where(fit_on)
-        .select("point", F.explode("nested").alias("cohort"))
-        .join(cohorts.select("cohort"), "cohort", "left_semi")
-    )
-    models = _fit(members, np.array(least_spreads), support)
-    judged = points.join(cohorts, "nested").join(models, "cohort", "left")
-    return judged.select(*rows.columns, _squared_distance(len(vector)).alias("squared_distance"))
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        vector: Sequence[Column],
+        least_spreads: Sequence[float],
+        groups: Sequence[str],
+        fit_on: Column,
+        support: float,
+        min_group_rows: int,
+    ):
+        blanks = [F.isnull(name) for name in groups]
+        nested = [F.xxhash64(F.lit(n), *groups[:n], *blanks[:n]) for n in range(len(groups) + 1)]
+        self._placing = {"point": F.array(F.lit(1.0), *vector), "nested": F.array(nested)}
+        self._distance = _squared_distance(len(vector)).alias("squared_distance")
+        points = rows.withColumns(self._placing)
+        cohorts = store(_choose_cohorts(points, fit_on, min_group_rows))
+        members = store(
+            points.where(fit_on)
+            .select("point", F.explode("nested").alias("cohort"))
+            .join(cohorts.select("cohort"), "cohort", "left_semi")
+        )
+        self._cohorts = as_lookup(cohorts, measure_bytes(cohorts))
+        self._models = _fit(members, np.array(least_spreads), support)
+
+    def with_distance(self, rows: DataFrame) -> DataFrame:
+        """Add `squared_distance`: that of each row's vector from the estimate of its group.
+
+        It is null in a group that the fit did not see, and if no row at all met `fit_on`.
+        """
+        points = rows.withColumns(self._placing).join(self._cohorts, "nested", "left")
+        return points.join(self._models, "cohort", "left").select(*rows.columns, self._distance)
 
 
 def _choose_cohorts(points: DataFrame, fit_on: Column, min_rows: int) -> DataFrame:

@@ -27,8 +27,10 @@ _OF_REPETITION = ["n_lines", "n_dup_lines", "n_repeat_words", "n_echo_words"]
 STATISTICS = ["n_words", "word_chars", *_COUNTED, *_OF_REPETITION]
 
 
-def text_statistics(docs: DataFrame, *carried: Column | str) -> DataFrame:
-    """One row per input row: the `carried` columns, then `STATISTICS`, all 0 for a null text.
+def text_statistics(docs: DataFrame, *carried: Column | str, keep_text: bool = False) -> DataFrame:
+    """One row per input row: the `carried` columns, `text` on request, and `STATISTICS`.
+
+    All are 0 for a null text:
 
     - `n_words`, and `word_chars`, the code points in them
     - `n_symbols`, `n_stops` (full stops and commas), `n_marks` (other ASCII punctuation),
@@ -37,18 +39,19 @@ def text_statistics(docs: DataFrame, *carried: Column | str) -> DataFrame:
     - `n_repeat_words`: words in a five-word window that the text has twice or more
     - `n_echo_words`: words that equal the word before
     """
+    texts = docs.select(*carried, whole_text())
+    kept = StructType(texts.schema.fields if keep_text else texts.schema.fields[:-1])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words = Words(batch["text"])
             counts = _count_characters(words) | _count_lines(batch["text"])
             counts |= _count_repeats(words) | {"n_words": words.counts}
-            columns = [*batch.columns[:-1], *(pa.array(counts[n], pa.int64()) for n in STATISTICS)]
-            yield pa.record_batch(columns, names=[*batch.schema.names[:-1], *STATISTICS])
+            found = {name: pa.array(counts[name], pa.int64()) for name in STATISTICS}
+            yield pa.record_batch({name: batch[name] for name in kept.names} | found)
 
-    texts = docs.select(*carried, whole_text())
     counts = [StructField(name, LongType()) for name in STATISTICS]
-    return texts.mapInArrow(count, StructType(texts.schema.fields[:-1] + counts))
+    return texts.mapInArrow(count, StructType(kept.fields + counts))
 
 
 def ratio(part: str, whole: str) -> Column:
