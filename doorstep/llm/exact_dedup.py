@@ -16,9 +16,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from doorstep.llm.corpus import doc_id, keyed_rows, row_key, rows_with_keys, store, whole_text
+from doorstep.llm.corpus import doc_id, restore_rows, row_without_text, store, whole_text
 from doorstep.operators.joins import as_lookup, join_null_safe
 
+BUCKET_BYTES = 64 << 20
+KEY_BITS = 62
+
 # However long the texts, a bucket has room for this many keys. That keeps the directory shallow.
 _MIN_KEYS_PER_BUCKET = 32
 _BUCKETS_PER_TASK = 8
@@ -28,8 +31,8 @@ _PAGE_TO_BUCKET_BYTES = 4
 def find_copies(
     docs: DataFrame,
     carried: Sequence[Column | str] = (),
-    bucket_bytes: int = 64 << 20,
-    key_bits: int = 62,
+    bucket_bytes: int = BUCKET_BYTES,
+    key_bits: int = KEY_BITS,
 ) -> DataFrame:
     """One row per input row: `doc_id`, `keep_id`, `group_size`, `kept` and the `carried` columns.
 
@@ -37,11 +40,9 @@ def find_copies(
     null text equals an empty one, and a null id is the smallest. Of repeated rows that tie for
     the largest id, exactly one is kept. `bucket_bytes` and `key_bits` do not affect the result.
     """
-    text = whole_text().cast("binary").alias("bytes")
-    records = docs.select(doc_id(), text, F.struct(doc_id(), *carried).alias("carried"))
-    records = records.withColumn("key", F.shiftrightunsigned(F.xxhash64("bytes"), 64 - key_bits))
-    directory, depth = build_directory(records, bucket_bytes, key_bits)
-    pages = store(_fill_pages(route(records, directory, depth, key_bits)))
+    filled = _fill_pages(_records(docs, F.struct(doc_id(), *carried), bucket_bytes, key_bits))
+    needed_again = F.col("overflows") & F.col("first_on_page")
+    pages = store(filled.withColumn("bytes", F.when(needed_again, F.col("bytes"))))
 
     link = ["key", "page", "chain_no"]
     settled = pages.where("NOT overflows").withColumn("keep_page", F.col("page"))
@@ -52,9 +53,23 @@ def find_copies(
     return entries.select("doc_id", "keep_id", "group_size", kept.alias("kept"), *further)
 
 
-def drop_copies(docs: DataFrame) -> DataFrame:
-    """The rows that `find_copies` keeps, with all their columns."""
-    return rows_with_keys(keyed_rows(docs, once=True), find_copies(docs, row_key()).where("kept"))
+def drop_copies(
+    docs: DataFrame, bucket_bytes: int = BUCKET_BYTES, key_bits: int = KEY_BITS
+) -> DataFrame:
+    """Of each text, the row with the largest id, unchanged; texts and ids as in `find_copies`.
+
+    Rows that tie for that id are told apart by their other columns, so reruns keep the same one.
+    These columns travel to the owners with the text, which saves a join back to the corpus.
+    """
+    records = _records(docs, row_without_text(), bucket_bytes, key_bits)
+    tie_break = F.to_json("carried")
+    settled, overflowed = (
+        _fill_pages(records.where(pages), tie_break.desc()).where("first_on_page")
+        for pages in ("pages = 1", "pages > 1")
+    )
+    last = F.max_by("carried", F.struct("doc_id", tie_break))
+    kept = settled.select("bytes", "carried").union(overflowed.groupBy("bytes").agg(last))
+    return restore_rows(kept, "carried", F.col("bytes").cast("string"))
 
 
 def build_directory(records: DataFrame, bucket_bytes: int, key_bits: int) -> tuple[DataFrame, int]:
@@ -107,6 +122,14 @@ def route(records: DataFrame, directory: DataFrame, depth: int, key_bits: int) -
     )
 
 
+def _records(docs: DataFrame, carried: Column, bucket_bytes: int, key_bits: int) -> DataFrame:
+    """Each row's `doc_id`, `bytes`, `key` and `carried` struct, routed through a new directory."""
+    text = whole_text().cast("binary").alias("bytes")
+    records = docs.select(doc_id(), text, carried.alias("carried"))
+    records = records.withColumn("key", F.shiftrightunsigned(F.xxhash64("bytes"), 64 - key_bits))
+    return route(records, *build_directory(records, bucket_bytes, key_bits), key_bits)
+
+
 def _owner_count(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -122,11 +145,12 @@ def _doubled(directory: DataFrame) -> DataFrame:
     return directory.select(F.explode(halves).alias("slot"), deeper.alias("local_depth"))
 
 
-def _fill_pages(routed: DataFrame) -> DataFrame:
+def _fill_pages(routed: DataFrame, *tie_break: Column) -> DataFrame:
     """The owners' work: each record's place in the chain of its key, and its copies on the page."""
     dealt = routed.repartitionById(_owner_count(routed), "owner")
     chain = Window.partitionBy("key", "owner", "page").orderBy("bytes")
-    copies = Window.partitionBy("key", "owner", "page", "bytes").orderBy(F.desc("doc_id"))
+    copies = Window.partitionBy("key", "owner", "page", "bytes")
+    copies = copies.orderBy(F.desc("doc_id"), *tie_break)
     all_copies = copies.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     owned = dealt.withColumns(
         {
@@ -137,9 +161,7 @@ def _fill_pages(routed: DataFrame) -> DataFrame:
             "overflows": F.col("pages") > 1,
         }
     )
-    needed_again = F.col("overflows") & F.col("first_on_page")
-    entries = owned.withColumn("bytes", F.when(needed_again, F.col("bytes")))
-    return entries.drop("pages", "owner")
+    return owned.drop("pages", "owner")
 
 
 def _merge_pages(pages: DataFrame) -> DataFrame:
