@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate, mix and pack.
 
 Each stage works on all that the one before it kept. All but the last return their input's columns,
-further ones included. How they treat nulls, empty texts and repeated rows is stated by the
-operator that each calls; an empty table gives an empty table.
+further ones included, whatever their names. Texts are read whole however long they are, and an
+empty table gives an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,27 +16,42 @@ from doorstep.llm.source_mixing import cyclic_weights, mix_sources
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are too short, repeat themselves, or are outliers among their like."""
+    """Drop texts that are too short, repeat themselves, or are outliers among their like.
+
+    Null and empty texts go. A null language or source is a group; repeated rows share a verdict.
+    """
     return drop_low_quality(docs)
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of identical texts, keep the one with the largest id."""
+    """Of identical texts, keep the one with the largest id.
+
+    A null text equals an empty one, and a null id is the smallest. Of rows that tie, one stays.
+    """
     return drop_copies(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that are connected by 80% Jaccard similarity, keep the one with the smallest id."""
+    """Of texts that are connected by 80% Jaccard similarity, keep the one with the smallest id.
+
+    A null id comes last. Texts without words link with nothing and stay; a repeated row stays once.
+    """
     return drop_near_copies(docs)
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document never, once or twice, so that the sources reach their weights."""
+    """Take each document never, once or twice, so that the sources reach their weights.
+
+    A null source is a source, and a null text has no words. Repeated rows are each sampled.
+    """
     return mix_sources(docs, cyclic_weights(docs, SOURCE_WEIGHTS))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row its place in a sequence of 2,048 tokens."""
+    """Give every piece of every row its place in a sequence of 2,048 tokens.
+
+    A null or empty text is the end mark alone. Repeated rows and null ids each give their pieces.
+    """
     return packing_plan(docs)
 
 

@@ -50,20 +50,13 @@ def restore_rows(rows: DataFrame, packed: str, text: Column) -> DataFrame:
     return rows.select(row.alias("row")).select("row.*")
 
 
-def keyed_rows(docs: DataFrame, further: Sequence[str] = (), once: bool = False) -> DataFrame:
-    """`ROW_KEY` and the whole `row` as a struct. With `once`, one row per key, always the same."""
+def keyed_rows(docs: DataFrame, further: Sequence[str] = ()) -> DataFrame:
+    """Each `ROW_KEY` once, with a whole `row` of that key as a struct: always the same one."""
     keyed = docs.select(*row_key(*further), F.struct("*").alias("row"))
-    if not once:
-        return keyed
     other_columns = F.to_json(F.col("row").dropFields("text"))
     return keyed.groupBy(ROW_KEY).agg(F.min_by("row", other_columns).alias("row"))
 
 
-def rows_with_keys(keyed: DataFrame, keys: DataFrame) -> DataFrame:
-    """The original rows behind those of `keyed_rows` whose `ROW_KEY` is among `keys`."""
-    return keyed.join(keys.select(ROW_KEY).hint("merge"), ROW_KEY, "left_semi").select("row.*")
-
-
 def store(rows: DataFrame) -> DataFrame:
     """Write `rows` to the shared folder and read on from there.
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.llm.components import connected_components
-from doorstep.llm.corpus import ROW_KEY, keyed_rows, rows_with_keys, store
+from doorstep.llm.corpus import ROW_KEY, keyed_rows, store
 from doorstep.llm.shingles import BITMAP, SET_KEY, ShingleSets
 from doorstep.operators.joins import find_hot_keys, join_in_slices, join_null_safe
 
@@ -194,7 +194,8 @@ class JaccardJoin:
 def drop_near_copies(docs: DataFrame, percent: int = 80, shingle_words: int = 5) -> DataFrame:
     """One row per component of `JaccardJoin`, that with the smallest id, with all its columns."""
     firsts = JaccardJoin(docs, percent, shingle_words).components().where("is_first")
-    return rows_with_keys(keyed_rows(docs, once=True), firsts)
+    keys = firsts.select(ROW_KEY).hint("merge")
+    return keyed_rows(docs).join(keys, ROW_KEY, "left_semi").select("row.*")
 
 
 class _Groups:

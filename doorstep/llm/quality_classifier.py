@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from doorstep.llm.corpus import doc_id, store
 from doorstep.llm.text_statistics import ratio, text_statistics
-from doorstep.session import new_folder
+from doorstep.session import scratch_folder
 
 _RATIOS = {
     "word_length": ("word_chars", "n_words"),
@@ -139,7 +139,7 @@ def _tree_rules(sample: DataFrame, trees: int, depth: int, seed: int) -> list[Ru
     forest = RandomForestClassifier(
         numTrees=trees, maxDepth=depth, maxBins=128, featureSubsetStrategy="0.5", seed=seed
     ).fit(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(sample))
-    forest.save(folder := new_folder(sample.sparkSession, "forest"))
+    forest.save(folder := scratch_folder(sample.sparkSession, "forest"))
     saved = sample.sparkSession.read.parquet(f"{folder}/data").collect()
     nodes = {(row.treeID, row.nodeData.id): row.nodeData for row in saved}
 

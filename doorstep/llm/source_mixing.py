@@ -56,7 +56,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, **settings) -> DataFrame:
     """The mixed corpus: each row, with all its columns, as often as `plan_mix` says."""
     plan = plan_mix(docs, weights, **settings).where("copies > 0")
     copies = plan.groupBy(ROW_KEY).agg(F.sum("copies").alias("copies"))
-    taken = keyed_rows(docs, ["source"], once=True).join(copies.hint("merge"), ROW_KEY)
+    taken = keyed_rows(docs, ["source"]).join(copies.hint("merge"), ROW_KEY)
     return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 

@@ -1,5 +1,7 @@
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from doorstep.llm.corpus import store
 from tests.llm.samples import documents, edited, odd_rows, prose
@@ -30,6 +32,21 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark):
     assert ids["packing"] == ids["source_mixing"]
 
 
+@pytest.mark.parametrize(
+    ("name", "ids"),
+    [
+        ("quality_rules", [-4, -5, -5, -6, -6, None]),
+        ("exact_dedup", [-1, -3, -4, -5, -6, -6, -7, -8, None]),
+        ("near_dedup", [-1, -2, -3, -4, -5, -6, -6, -7, -8, None, None]),
+    ],
+)
+def test_each_filter_takes_odd_rows_that_no_earlier_stage_has_cleaned(spark, name, ids):
+    docs = documents(spark, odd_rows())
+    kept = store(dict(corpus_pipeline.STAGES)[name](spark, docs, "unused")).collect()
+    assert Counter(row["doc_id"] for row in kept) == Counter(ids)
+    assert Counter(kept) <= Counter(docs.collect())
+
+
 def test_an_empty_folder_of_documents(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert_rows(corpus_pipeline.run(spark, str(tmp_path)), [])
