@@ -3,23 +3,23 @@
 1. Records of a household with the same answers form a profile. Each record gets a seat number, and
    a profile's seats are consecutive. However many records a household has, the possible answers
    bound the number of its profiles.
-2. The profiles of a block are candidates. The way their answers agree is their pattern.
+2. The profiles of a household are candidates. The way their answers agree is their pattern.
 3. A pattern's score is the share of its training candidates that are known to be one person.
-4. Within a block, seats are paired off from the best score down, so no record is used twice. A
-   woman who is left over falls back on any member of interview age who is, whatever the gap.
+4. Seats are paired off from the best score down, so no record is used twice. A woman who is left
+   over falls back on any member of interview age who is, whatever the gap.
 
-An ordinary household is one block. A crowded one is matched in passes: each divides the free seats
-by some answers, and then into small blocks, which spread over the cluster. What is left goes on.
+An ordinary household is one block. A crowded one gets the same links from one pass per pattern,
+best first. Each pass joins the free profiles on what its pattern makes equal, which divides them
+into blocks that spread over the cluster. What is left goes on.
 
 Line numbers only say which training pairs are known, and never those of held-out clusters.
 """
 
 from collections import Counter
-from collections.abc import Iterator
-from itertools import chain, repeat
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from doorstep.functions.text import plain_words
@@ -28,19 +28,19 @@ from doorstep.operators.joins import as_lookup, find_hot_keys, join_in_slices, j
 from doorstep.operators.modules import Modules
 from doorstep.operators.numbering import number_rows
 from doorstep.programme import FEMALE, HOUSEHOLD_KEY, INTERVIEW_AGES, MALE, OLDEST_AGE
-from doorstep.session import materialise
+from doorstep.session import materialise, materialise_wide
 
 # The score of a pattern without training pairs, such as that of a woman who answered nothing.
 PRIOR_SCORE = 0.1
-PROFILES_PER_BLOCK = 32
+# A household with more profiles is crowded. This decides where links are made, never which.
+ORDINARY_PROFILES = 64
 
 _COMPARED = ["ever", "level", "grade"]
 _ANSWERS = ["sex", "age", *_COMPARED]
-_PATTERN = ["is_female", "has_age", "age_gap", *(f"same_{name}" for name in _COMPARED)]
+_SIGNS = [*(f"same_{name}" for name in _COMPARED), "is_female", "has_age"]
+_PATTERN = ["age_gap", *_SIGNS]
 # Wider gaps in age are too rare to be told apart, and share one pattern.
 _WIDEST_GAP = 6
-# The answers that divide a crowded household in each pass.
-_PASSES = [["age", *_COMPARED], ["age DIV 5", *_COMPARED], ["age"], []]
 _BLOCK = [*HOUSEHOLD_KEY, "block"]
 _RUN_COUNTS = ["profile", "roster_profile", "seat", "roster_seat", "seats"]
 _SEATS_PER_RUN = 10_000
@@ -73,14 +73,18 @@ def link_respondents(modules: Modules, min_score: float = 0.02) -> DataFrame:
     )
     household = list(HOUSEHOLD_KEY)
     sizes = profiles.groupBy(household).count()
-    crowded = as_lookup(sizes.where(F.col("count") > 2 * PROFILES_PER_BLOCK))
-    ordinary = profiles.join(crowded, household, "left_anti").withColumn("block", F.lit(0))
-    candidates = materialise(_candidates(ordinary))
-    scores = materialise(_learn_scores(candidates, known.join(crowded, household, "left_anti")))
+    large = as_lookup(sizes.where(F.col("count") > ORDINARY_PROFILES))
+    ordinary = profiles.join(large, household, "left_anti")
+    crowded = None if large.isEmpty() else materialise(profiles.join(large, household, "left_semi"))
+    candidates = materialise(_candidates(_join_sides(ordinary, household), block=F.lit(0)))
+    possible = [candidates.withColumn("possible", F.col("trains") * F.col("roster_seats"))]
+    if crowded is not None:
+        possible.append(_count_pairs(crowded))
+    scores = materialise(_learn_scores(stack(possible), known))
 
     runs = [_pair_seats(candidates, scores, min_score)]
-    if not crowded.isEmpty():
-        runs += _match_in_passes(profiles.join(crowded, household, "left_semi"), scores, min_score)
+    if crowded is not None:
+        runs += _match_in_passes(crowded, scores, min_score)
     steps = stack(runs).repartition("seat").selectExpr("*", "explode(sequence(0, seats - 1)) AS n")
     ids = seats.select("row_no", "record_id")
     links = (
@@ -120,49 +124,91 @@ def _known_pairs(women: DataFrame, roster: DataFrame) -> DataFrame:
     )
     tables = {"record_id": training, "roster_id": bearers.where("bearers = 1")}
     pairs = join_in_slices(tables, key, "inner", find_hot_keys([training, None], key))
-    return _with_pattern(pairs).select(*HOUSEHOLD_KEY, "record_id", *_PATTERN)
+    return _with_pattern(pairs).select("record_id", *_PATTERN)
 
 
 def _match_in_passes(free: DataFrame, scores: DataFrame, min_score: float) -> Iterator[DataFrame]:
-    """Yield the runs of each pass. The last, undivided pass repeats while it links anyone."""
-    for answers in chain(_PASSES, repeat(_PASSES[-1])):
-        divided = free.withColumn("class", F.xxhash64(F.lit(0), *map(F.expr, answers)))
-        by_age = Window.partitionBy(*HOUSEHOLD_KEY, "class", "module").orderBy(
-            F.desc(_is_of_interview_age("age")), "age", "seat"
-        )
-        block = F.xxhash64("class", F.ceil(F.row_number().over(by_age) / PROFILES_PER_BLOCK))
-        candidates = _candidates(divided.withColumn("block", block))
-        runs = materialise(_pair_seats(candidates, scores, min_score))
-        if not answers and runs.isEmpty():
+    """Yield the runs of the best pattern that free seats still have, until they have none."""
+    while True:
+        patterns = _allowed(_count_pairs(free), scores, min_score)
+        best = patterns.orderBy(_best_pattern_first()).first()
+        if best is None:
             return
+        runs = materialise(_pair_seats(_candidates_with(best, free), scores, min_score))
         yield runs
         ends = runs.select(F.explode(F.array("profile", "roster_profile")).alias("seat"), "seats")
         used = free.join(ends.groupBy("seat").agg(F.sum("seats").alias("taken")), "seat", "left")
         taken = F.zeroifnull("taken")
         rest = used.withColumns({"seat": F.col("seat") + taken, "seats": F.col("seats") - taken})
-        free = materialise(rest.where(F.col("seats") > 0).drop("taken"))
+        # A checkpoint would keep Spark's size estimate, whose digits multiply with every pass.
+        free = materialise_wide(rest.where(F.col("seats") > 0).drop("taken"))
 
 
-def _is_of_interview_age(age: str) -> Column:
-    return F.isnull(age) | F.col(age).between(*INTERVIEW_AGES)
+def _candidates_with(pattern: Row, profiles: DataFrame) -> DataFrame:
+    """All candidates that have `pattern`, in blocks that share no profile."""
+    equal = {f"equal_{name}": F.col(name) for name in _COMPARED if pattern[f"same_{name}"]}
+    keys, age, gap, age_class = dict(equal), F.col("age"), pattern["age_gap"], F.lit(0)
+    if gap is not None and gap < _WIDEST_GAP:
+        shifts = F.when(F.col("module") == "wm", F.lit(sorted({-gap, gap}))).otherwise(F.lit([0]))
+        profiles = profiles.withColumn("shift", F.explode(shifts))
+        keys["shifted_age"] = age + F.col("shift")
+        # Women whose ages are twice the gap apart compete for the members between them.
+        age_class = age % (2 * gap) if gap else age
+    pairs = _join_sides(profiles.withColumns(keys), [*HOUSEHOLD_KEY, *keys])
+    candidates = _candidates(pairs, block=F.xxhash64(age_class, *equal))
+    for name in _PATTERN:
+        candidates = candidates.where(F.col(name).eqNullSafe(pattern[name]))
+    return candidates
 
 
-def _candidates(profiles: DataFrame) -> DataFrame:
-    women = profiles.where(F.col("module") == "wm")
-    roster = profiles.where(F.col("module") == "hl").select(
-        *_BLOCK, *[F.col(name).alias(f"roster_{name}") for name in ("seat", "seats", *_ANSWERS)]
+def _count_pairs(profiles: DataFrame) -> DataFrame:
+    """The patterns that occur, with their `possible` training pairs, without listing candidates.
+
+    Profiles are totalled with each answer shown and with it hidden, and the totals meet on what
+    they show. The pairs that differ in an answer are those that gave one, less those that agree.
+    """
+    keys = [*HOUSEHOLD_KEY, *(f"shown_{name}" for name in _COMPARED)]
+    for name in _COMPARED:
+        views = F.explode(F.array_distinct(F.array(name, F.lit(None))))
+        given = F.when(F.isnotnull(name), True)
+        profiles = profiles.withColumn(f"shown_{name}", views).withColumn(name, given)
+    sums = [F.sum(name).alias(name) for name in ("seats", "trains")]
+    totals = profiles.groupBy(*keys, "module", *_ANSWERS).agg(*sums)
+    pairs, partners = _with_pattern(_join_sides(totals, keys)), F.col("roster_seats")
+    for name in _COMPARED:
+        is_shown, differs = F.isnotnull(f"shown_{name}"), ~F.col(f"same_{name}")
+        outcomes = F.when(is_shown, F.lit([True, False])).otherwise(F.array(differs))
+        pairs = pairs.withColumn(f"same_{name}", F.explode(outcomes))
+        partners *= F.when(is_shown & differs, -1).otherwise(1)
+    counts = pairs.groupBy(*_PATTERN, "of_interview_age").agg(
+        F.sum(F.col("seats") * partners).alias("pairs"),
+        F.sum(F.col("trains") * partners).alias("possible"),
     )
+    return counts.where("pairs > 0")
+
+
+def _join_sides(profiles: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each women's row beside the roster's rows of the same `keys`."""
+    names = {name: f"roster_{name}" for name in profiles.columns if name not in keys}
+    roster = profiles.where(F.col("module") == "hl").withColumnsRenamed(names)
+    women = profiles.where(F.col("module") == "wm")
+    return join_null_safe(women, roster.hint("merge"), keys, "inner")
+
+
+def _candidates(pairs: DataFrame, block: Column) -> DataFrame:
     seats = ["seat", "seats", "trains", "roster_seat", "roster_seats"]
-    pairs = _with_pattern(women.join(roster, _BLOCK))
-    return pairs.select(*_BLOCK, *seats, "roster_age", "years_apart", *_PATTERN)
+    described = _with_pattern(pairs).withColumn("block", block)
+    return described.select(*_BLOCK, *seats, "of_interview_age", "years_apart", *_PATTERN)
 
 
 def _with_pattern(pairs: DataFrame) -> DataFrame:
-    gap = F.abs(F.col("age") - F.col("roster_age"))
+    roster_age = F.col("roster_age")
+    gap = F.abs(F.col("age") - roster_age)
     return pairs.withColumns(
         {
             "is_female": F.col("roster_sex").eqNullSafe(FEMALE),
             "has_age": F.isnotnull("age"),
+            "of_interview_age": F.isnull(roster_age) | roster_age.between(*INTERVIEW_AGES),
             "years_apart": gap,
             "age_gap": F.when(gap > _WIDEST_GAP, _WIDEST_GAP).otherwise(gap),
             **{f"same_{name}": F.col(name) == F.col(f"roster_{name}") for name in _COMPARED},
@@ -170,21 +216,30 @@ def _with_pattern(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _learn_scores(candidates: DataFrame, known: DataFrame) -> DataFrame:
-    possible = candidates.withColumn("possible", F.col("trains") * F.col("roster_seats"))
+def _learn_scores(possible: DataFrame, known: DataFrame) -> DataFrame:
     share = (F.count("record_id") + PRIOR_SCORE) / (F.zeroifnull(F.sum("possible")) + 1)
     patterns = stack([possible, known]).groupBy(_PATTERN)
     return patterns.agg(F.least(share, F.lit(1.0)).alias("score"))
 
 
+def _allowed(pairs: DataFrame, scores: DataFrame, min_score: float) -> DataFrame:
+    """The pairs that may be linked, on their `score` or as the fallback."""
+    # The parts of a pattern allow under a thousand of them, whatever the size of the data.
+    scored = join_null_safe(pairs, F.broadcast(scores), _PATTERN, "left")
+    may_link = (F.col("score") >= min_score) | F.col("of_interview_age")
+    return scored.fillna(PRIOR_SCORE, "score").where(may_link)
+
+
+def _best_pattern_first() -> list[Column]:
+    """Equal scores are told apart by the gap in age, and then by the answers that agree."""
+    return [F.desc("score"), F.asc_nulls_last("age_gap"), *map(F.desc, _SIGNS)]
+
+
 def _pair_seats(candidates: DataFrame, scores: DataFrame, min_score: float) -> DataFrame:
     """Runs of `seats` from `seat` and `roster_seat` on that are linked, and their two profiles."""
-    # The parts of a pattern allow under a thousand of them, whatever the size of the data.
-    scored = join_null_safe(candidates, F.broadcast(scores), _PATTERN, "left")
-    best_first = [F.desc("score"), F.asc_nulls_last("years_apart"), "seat", "roster_seat"]
+    best_first = [*_best_pattern_first(), "years_apart", "seat", "roster_seat"]
     return (
-        scored.fillna(PRIOR_SCORE, "score")
-        .where((F.col("score") >= min_score) | _is_of_interview_age("roster_age"))
+        _allowed(candidates, scores, min_score)
         .repartition(*_BLOCK)
         .sortWithinPartitions(*_BLOCK, *best_first)
         .select(*_BLOCK, "seat", "seats", "roster_seat", "roster_seats", "score")

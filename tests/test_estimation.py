@@ -1,8 +1,10 @@
 """Iterative, approximate and learnt results, against exact arithmetic or held-out truth."""
 
 import math
+import random
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -272,6 +274,61 @@ def test_linkage_splits_a_crowded_household_and_bridges_age_gaps(spark, tmp_path
     assert block_sizes == [1] * len(records)
 
 
+def plain_links(women, roster):
+    """Best-first links over all pairs of (hh1, sex, age, level, grade, id). Ids are lines too."""
+
+    def pattern(woman, member):
+        gap = math.inf if None in (woman[2], member[2]) else abs(woman[2] - member[2])
+        answers = [2 if None in pair else pair[0] != pair[1] for pair in zip(woman, member)][3:5]
+        return 6 if 6 < gap < math.inf else gap, *answers, member[1] != 2, woman[2] is None
+
+    def score(pair):
+        return (known[pattern(*pair)] + 0.1) / (possible[pattern(*pair)] + 1)
+
+    def order(pair):
+        seats = [[math.inf if value is None else value for value in row] for row in pair]
+        ages = [row[2] for row in pair]
+        return -score(pair), pattern(*pair), 0 if None in ages else abs(ages[0] - ages[1]), seats
+
+    pairs = [(woman, member) for woman, member in product(women, roster) if woman[0] == member[0]]
+    training = [(w, m) for w, m in pairs if w[0] % 5 and 15 <= (w[2] or 0) <= 49]
+    possible = Counter(pattern(w, m) for w, m in training)
+    known = Counter(pattern(w, m) for w, m in training if w[-1] == m[-1])
+    links, taken = {}, set()
+    for pair in sorted(pairs, key=order):
+        woman, member = pair
+        may_link = score(pair) >= 0.02 or member[2] is None or 15 <= member[2] <= 49
+        if may_link and woman not in links and member not in taken:
+            links[woman] = member[-1], score(pair)
+            taken.add(member)
+    return [(woman[-1], *links.get(woman, (None, None))) for woman in women]
+
+
+def test_linkage_of_crowded_households_is_best_first(spark, tmp_path):
+    def record(hh1, sex, age, level, grade, n):
+        key = {"survey": "A_HELS5_2014", "file_id": 1, "hh1": hh1, "hh2": 1, "record_id": n}
+        answers = {"wb4": level, "ed4a": level, "wb5": grade, "ed4b": grade, "hl4": sex}
+        return key | answers | {"wb2": age, "hl6": age, "ln": n, "hl7": n}
+
+    # Made-up people. Households 1 and 5 are crowded, 5 is held out, and all have spare members.
+    draw, women, roster = random.Random(3), [], []
+    for n, hh1 in enumerate([1] * 150 + [5] * 100 + [2] * 10):
+        age, level, grade = draw.randint(20, 30), draw.randrange(3), draw.randrange(5)
+        women.append((hh1, 2, age, level, grade, n))
+        roster.append((hh1, 2, age + draw.choice([-1, 0, 0, 1]), level, grade, n))
+        roster.append((hh1, 2, age, 3, 5 + n % 4, 1_000 + n))
+    women += [(5, 2, 44, 1, 1, 900), (5, 2, None, 1, None, 901), (5, 2, 12, 4, 9, 902)]
+    roster += [(5, 2, 45, 1, 1, 900), (5, 2, 44, 2, 2, 903), (5, None, None, None, 1, 904)]
+    roster += [(5, 2, 12, 3, 8, 905)]
+    people = {"women": women, "roster": roster}
+    tables = write_tables(tmp_path, {t: [record(*row) for row in people[t]] for t in people})
+
+    expected = plain_links(women, roster)
+    assert (900, 900) in [link[:2] for link in expected]
+    links = quality.respondent_linkage(spark, tables)
+    assert_rows(links.select("record_id", "roster_record_id", "score"), expected)
+
+
 def test_labels_are_grouped_across_languages_and_code_schemes(spark):
     lists = [
         *[{0: "Nursery", 1: "Primary", 2: "Higher"}] * 5,
