@@ -21,7 +21,7 @@ _SHARES = {
     ("n_marks", "word_chars"): 0.05,
     ("n_capitals", "word_chars"): 0.04,
     ("n_digits", "word_chars"): 0.08,
-    ("n_dup_lines", "n_lines"): 0.2,
+    ("n_dup_lines", "n_lines"): 0.1,
     ("n_repeat_words", "n_words"): 0.2,
     ("n_echo_words", "n_words"): 0.06,
 }
