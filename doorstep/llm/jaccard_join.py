@@ -32,14 +32,19 @@ class JaccardJoin:
     def __init__(self, docs: DataFrame, percent: int = 80, shingle_words: int = 5):
         self._percent, self._sets = percent, ShingleSets(docs, percent, shingle_words)
 
-    def components(self) -> DataFrame:
+    def components(self, count_links: bool = False) -> DataFrame:
         """One row per input row: `doc_id`, its key, `n_shingles`, `component_id` and `is_first`.
 
         `component_id` is the smallest id that links reach, the row's own included; null ids count
         only where there is no other. `is_first` holds for one key per component, with that id.
+        `count_links` adds the `n_links` of `link_counts`.
         """
         labelled = self._sets.distinct.join(self._connect(), "set_id", "left")
-        labels = labelled.select(*SET_KEY, F.coalesce("component", "set_id").alias("component"))
+        counts = [F.zeroifnull("n_links").alias("n_links")] if count_links else []
+        if count_links:
+            labelled = labelled.join(self._count_links(), "set_id", "left")
+        component = F.coalesce("component", "set_id").alias("component")
+        labels = labelled.select(*SET_KEY, component, *counts)
         rows = store(self._sets.documents.join(labels, SET_KEY, "left").drop(*SET_KEY))
         own = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key_hash")
         firsts = rows.groupBy("component").agg(F.min(own).alias("first")).dropna()
@@ -50,6 +55,7 @@ class JaccardJoin:
             F.col("size").alias("n_shingles"),
             first["doc_id"].alias("component_id"),
             (first == own).alias("is_first"),
+            *counts,
         )
 
     def pairs(self) -> DataFrame:
@@ -66,15 +72,38 @@ class JaccardJoin:
 
     def link_counts(self) -> DataFrame:
         """One row per input row: `doc_id`, and `n_links` to other rows, its copies included."""
-        rows = self._sets.documents.join(self._sets.distinct.drop("doc_id"), SET_KEY, "left")
-        copies = store(rows.groupBy("set_id").count().dropna())
-        links = self._all_links(_Groups(self._sets.linkable, self._percent))
-        both_ways = links.selectExpr("stack(2, set_a, set_b, set_b, set_a) AS (own, set_id)")
-        reached = both_ways.union(copies.select("set_id", "set_id")).join(copies, "set_id")
-        counts = reached.groupBy("own").agg(F.sum("count") - 1).toDF("set_id", "n_links")
-        counted = join_null_safe(rows, counts, ["set_id"], "left")
+        counts = self._sets.distinct.join(self._count_links(), "set_id").select(*SET_KEY, "n_links")
+        counted = self._sets.documents.join(counts, SET_KEY, "left")
         return counted.select("doc_id", F.zeroifnull("n_links").alias("n_links"))
 
+    def _count_links(self) -> DataFrame:
+        """For each `set_id`, the `n_links` of a row that has this set.
+
+        Sets of one size that differ only in shingles of their own are of a kind. They have the same
+        overlap with every other set, so one of them is joined for all.
+        """
+        copies = self._sets.documents.groupBy(SET_KEY).agg(F.count("*").alias("copies"))
+        copies = store(self._sets.distinct.join(copies, SET_KEY).select("set_id", "copies"))
+        linkable, kind = self._sets.linkable, ["size", "shared", "kind"]
+        members = linkable.select("set_id", "size", "shared", F.xxhash64("tokens").alias("kind"))
+        members = store(members.join(copies, "set_id"))
+        totals = [F.min("set_id").alias("agent"), F.sum("copies").alias("rows")]
+        kinds = store(members.groupBy(kind).agg(*totals))
+
+        agents = linkable.join(kinds.select(F.col("agent").alias("set_id")), "set_id", "left_semi")
+        links = self._all_links(_Groups(agents, self._percent))
+        both_ways = links.selectExpr("stack(2, set_a, set_b, set_b, set_a) AS (own, agent)")
+        reached = both_ways.join(kinds, "agent").groupBy("own").agg(F.sum("rows"))
+        kinds = kinds.join(store(reached.toDF("agent", "reached")), "agent", "left")
+
+        is_clique = self._suffices(F.col("shared"), 2 * F.col("size"))
+        within = F.when(is_clique, F.col("rows") - F.col("copies")).otherwise(0)
+        others = join_null_safe(members, kinds, kind, "inner").select(
+            "set_id", (within + F.zeroifnull("reached")).alias("others")
+        )
+        n_links = (F.col("copies") - 1 + F.zeroifnull("others")).alias("n_links")
+        return copies.join(others, "set_id", "left").select("set_id", n_links)
+
     def _connect(self) -> DataFrame:
         """A `component` label for each `set_id` that has a link."""
         linkable = self._sets.linkable

@@ -72,9 +72,9 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, the smallest id that it reaches by links of 80% Jaccard similarity."""
-    components = JaccardJoin(read_corpus(spark, folder)).components()
-    return components.select("doc_id", "n_shingles", "component_id")
+    """Per document, its number of links of 80% Jaccard similarity and the least id they reach."""
+    components = JaccardJoin(read_corpus(spark, folder)).components(count_links=True)
+    return components.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

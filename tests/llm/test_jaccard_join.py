@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import combinations
 
 from doorstep.llm import queries
@@ -34,6 +35,12 @@ def plain_components(rows, percent=80, width=5):
         yield row[0], len(shingles), min(ids, default=None)
 
 
+def plain_report(rows, percent=80, width=5):
+    links = plain_links([shingles_of(row[1], width) for row in rows], percent)
+    counts = Counter(end for link in links for end in link[:2])
+    return [(*row, counts[n]) for n, row in enumerate(plain_components(rows, percent, width))]
+
+
 def test_families_chains_and_the_threshold(spark):
     draw, family, line = random.Random(5), prose("family", 150), words_of(prose("line", 900))
     texts = [
@@ -64,6 +71,15 @@ def test_link_counts_include_copies(spark):
     assert_rows(counts, list(enumerate([3, 3, 2, 2, 0, 0, 0])))
 
 
+def test_links_are_counted_among_sets_that_differ_in_words_of_their_own(spark):
+    texts = [f"a b c d e f g h own{n}" for n in range(30)] + ["a b c d e f g h own0"]
+    texts += [f"p q r s other{n}" for n in range(20)] + ["p q r s"] * 2 + ["a b c d e f g h"]
+    rows = [*enumerate(texts), *odd_rows()]
+    found = JaccardJoin(documents(spark, rows), shingle_words=1).components(count_links=True)
+    report = found.select("doc_id", "n_shingles", "component_id", "n_links")
+    assert_rows(report, plain_report(rows, width=1))
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     edges = [(n, n + 1) for n in range(40)] + [(900, n) for n in range(500, 800)] + [(99, 99)]
     expected = [(n, 0) for n in range(41)] + [(n, 500) for n in (*range(500, 800), 900)]
@@ -76,4 +92,4 @@ def test_empty_table(spark):
 
 def test_report_on_the_sample_corpus(spark, corpus_dir):
     rows = [(row["doc_id"], row["text"]) for row in read_rows(corpus_dir, "documents")]
-    assert_rows(queries.near_copies(spark, corpus_dir), list(plain_components(rows)))
+    assert_rows(queries.near_copies(spark, corpus_dir), plain_report(rows))
