@@ -3,7 +3,8 @@
 Let N(g) be the number of open sequences with g tokens of room. Each piece goes where the sum of
 the squares of all N(g) becomes smallest (Csirik and others, 2006). That keeps a stock of every
 size of gap, so later pieces tend to find one that they close exactly. The stock that is left at the
-end is unpacked and goes through the rule again, for as long as that saves sequences.
+end is unpacked and goes through the rule again, for as long as that saves sequences: first within a
+batch, and then together with what other batches have left.
 """
 
 import math
@@ -12,9 +13,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from doorstep.llm.corpus import store
+from doorstep.operators.joins import stack
 from doorstep.session import spread
 
 
@@ -23,32 +24,34 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, batch_pieces: int = 819
 
     A sequence's pieces lie gapless from offset 0 and hold at most `capacity` tokens. The pieces
     are dealt at random into batches of about `batch_pieces`, each packed by one task, longest
-    first. Of equally good gaps the tightest is taken. Repeated rows are each packed. A piece whose
-    length is null, below 1 or above `capacity` gets nulls.
+    first. Of equally good gaps the tightest is taken. Unfilled sequences are dealt into new batches
+    until one batch has held them all or a deal saves none. Repeated rows are each packed. A piece
+    whose length is null, below 1 or above `capacity` gets nulls.
     """
     given = pieces.drop("sequence_id", "offset")
     numbered = store(
         given.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("piece"))
     )
-    batches = max(1, math.ceil(numbered.count() / batch_pieces))
-    dealt = numbered.withColumns(
-        {
-            "batch": F.pmod(F.xxhash64("number"), F.lit(batches)),
-            "length": F.zeroifnull("piece.length").cast("long"),
-        }
-    )
-
-    def pack(batch: pa.Table) -> pa.Table:
-        batch = batch.sort_by([("length", "descending"), ("number", "ascending")])
-        openers, offsets = _pack_and_repack(batch["length"].to_numpy(), capacity)
-        unfit = openers < 0
-        sequence_ids = pa.array(batch["number"].to_numpy()[openers], mask=unfit)
-        columns = [batch["piece"], sequence_ids, pa.array(offsets, mask=unfit)]
-        return pa.table(columns, names=["piece", "sequence_id", "offset"])
-
-    schema = StructType([dealt.schema["piece"]]).add("sequence_id", "long").add("offset", "long")
-    packed = spread(dealt, "batch").groupBy("batch").applyInArrow(pack, schema)
-    return packed.select("piece.*", "sequence_id", "offset")
+    measured = numbered.withColumn("length", F.zeroifnull("piece.length").cast("long"))
+    fits = F.col("length").between(1, capacity)
+    alone = {"sequence_id": F.col("number"), "offset": F.expr("0L"), "unfilled": F.lit(True)}
+    loose, settled = measured.where(fits).withColumns(alone), [measured.where(~fits)]
+    loose_pieces = loose_sequences = loose.count()
+    while True:
+        batches = max(1, math.ceil(loose_pieces / batch_pieces))
+        packed = _pack_in_batches(loose, capacity, batches, seed=len(settled))
+        if batches == 1:
+            break
+        packed, before = store(packed), loose_sequences
+        opens, unfilled = F.col("offset") == 0, F.col("unfilled")
+        counts = packed.agg(*map(F.count_if, [opens, opens & unfilled, unfilled]))
+        sequences, loose_sequences, loose_pieces = counts.first()
+        # The first deal may save nothing only because it parted the pieces that fit together.
+        if sequences == before and len(settled) > 1:
+            break
+        settled.append(packed.where(~unfilled))
+        loose = packed.where(unfilled)
+    return stack([*settled, packed]).select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -68,15 +71,31 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _pack_and_repack(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    bins, offsets = sum_of_squares(lengths, capacity)
+def _pack_in_batches(placed: DataFrame, capacity: int, batches: int, seed: int) -> DataFrame:
+    """Sequences are dealt whole, so a batch can keep them as they are if it finds no fewer."""
+
+    def pack(batch: pa.Table) -> pa.Table:
+        longest_first = batch.sort_by([("length", "descending"), ("number", "ascending")])
+        return _repack(longest_first.drop_columns("batch"), capacity)
+
+    batch = F.pmod(F.xxhash64("sequence_id", F.lit(seed)), F.lit(batches))
+    dealt = spread(placed.withColumn("batch", batch), "batch")
+    return dealt.groupBy("batch").applyInArrow(pack, placed.schema)
+
+
+def _repack(placed: pa.Table, capacity: int) -> pa.Table:
+    """Pack the pieces of unfilled sequences anew while that saves any, and mark those that stay."""
+    numbers, lengths, ids, offsets = (
+        placed[name].to_numpy().copy() for name in ("number", "length", "sequence_id", "offset")
+    )
     while True:
-        full = bins[offsets + lengths == capacity]
-        loose = np.flatnonzero((bins >= 0) & ~np.isin(bins, full))
-        new_bins, new_offsets = sum_of_squares(lengths[loose], capacity)
-        if len(np.unique(new_bins)) >= len(np.unique(bins[loose])):
-            return bins, offsets
-        bins[loose], offsets[loose] = loose[new_bins], new_offsets
+        loose = ~np.isin(ids, ids[offsets + lengths == capacity])
+        bins, new_offsets = sum_of_squares(lengths[loose], capacity)
+        if len(np.unique(bins)) >= len(np.unique(ids[loose])):
+            break
+        ids[loose], offsets[loose] = numbers[loose][bins], new_offsets
+    columns = dict(zip(placed.column_names, placed.columns))
+    return pa.table(columns | {"sequence_id": ids, "offset": offsets, "unfilled": loose})
 
 
 def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:

@@ -72,6 +72,18 @@ def test_batches_ties_and_pieces_that_cannot_be_packed(spark):
     assert max(filled) == 100 and sum(filled) == 30_000 and len(filled) <= 315
 
 
+def test_leftovers_of_different_batches_meet(spark):
+    pieces = spark.createDataFrame([(n,) for n in [100] * 1000 + [60, 40] * 20], "length int")
+    packed = pack_pieces(pieces, capacity=100, batch_pieces=50)
+    assert filled_sequences(rows_of(packed)) == [100] * 1020
+
+
+def test_packing_ends_when_no_sequence_can_be_filled(spark):
+    pieces = spark.createDataFrame([(60,)] * 200, "length int")
+    packed = pack_pieces(pieces, capacity=100, batch_pieces=50)
+    assert filled_sequences(rows_of(packed)) == [60] * 200
+
+
 def test_assembled_sequences_give_back_every_piece(spark):
     rows, vocabulary = odd_rows(), queries.VOCABULARY
     pieces = tokenise_in_pieces(documents(spark, rows), tokenizer_file(vocabulary), max_tokens=256)
