@@ -8,8 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from doorstep.llm import filter_audit
+from doorstep.llm.conversation_trie import ConversationTrie
 from doorstep.llm.corpus import read_corpus, whole_text
 from doorstep.llm.exact_dedup import find_copies
+from doorstep.llm.id_digests import digest_ids
 from doorstep.llm.jaccard_join import JaccardJoin
 from doorstep.llm.main_text import extract_main_text
 from doorstep.llm.packing import pack_pieces
@@ -17,12 +20,14 @@ from doorstep.llm.personal_data import CORE_KINDS, find_personal_data
 from doorstep.llm.quality_classifier import score_quality
 from doorstep.llm.quality_rules import judge_quality
 from doorstep.llm.secret_scan import PATTERNS, find_secrets
+from doorstep.llm.sentence_pieces import PieceModel, decode_ids, encode_texts
 from doorstep.llm.source_mixing import cyclic_weights, plan_mix
 from doorstep.llm.substring_dedup import remove_repeats
 from doorstep.llm.tokenising import tokenise_in_pieces, tokenizer_file
 
 SOURCE_WEIGHTS = (3, 1, 2)
 VOCABULARY = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 GOOD_SCORE = 0.7
 
 
@@ -96,6 +101,43 @@ def packing_plan(docs: DataFrame) -> DataFrame:
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its number of SentencePiece ids, and digests of them and of their text."""
+    model = PieceModel.read(tokenizer_file(PIECE_MODEL))
+    return decode_ids(encode_texts(read_corpus(spark, folder), model), model).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def trie_report(trie: ConversationTrie) -> DataFrame:
+    """Per node, its counts and a digest of the ids of the conversations that end there."""
+    ends = digest_ids(trie.endings(), "node", "conv_id").hint("merge")
+    digest = F.coalesce("sha256", F.sha2(F.lit(""), 256))
+    nodes = trie.nodes().join(ends, "node", "left")
+    return nodes.withColumn("ends_sha256", digest).drop("node", "sha256")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source, order of five common filters and step, what is kept, removed and lost."""
+    labels = read_corpus(spark, folder, "labels")
+    audit = filter_audit.FilterAudit(read_corpus(spark, folder), common_filters())
+    return audit.report({"good": labels.where("quality = 1"), "toxic": labels.where("toxic = 1")})
+
+
+def common_filters() -> dict[str, filter_audit.Filter]:
+    """Length, variety, capitals, symbols and copies, under the letters A to E."""
+    return {
+        "A": filter_audit.too_short(200),
+        "B": filter_audit.too_repetitive(50),
+        "C": filter_audit.too_many_capitals(2),
+        "D": filter_audit.matches("[#$%&*|]"),
+        "E": filter_audit.later_copy(),
+    }
+
+
 def _span_report(found: DataFrame, kinds: Sequence[str]) -> DataFrame:
     def of_kinds(*wanted: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*wanted))

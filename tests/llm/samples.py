@@ -13,7 +13,8 @@ DOCUMENTS = pa.schema(
 )
 # Names that the operators use for their own working and result columns.
 CLASHING = """row row_no key key_id key_hash size kept spans score count copies start end piece
-    length offset sequence_id bytes point anchor group component_id n_words hex a.b""".split()
+    length offset sequence_id bytes point anchor group component_id n_words hex a.b ids part
+    row_id measure measure_0 prefix filter tally""".split()
 
 _SYLLABLES = "ba con de fi gor han il jo ka lem mo nu or pe qui ras so té un ver".split()
 
@@ -70,7 +71,8 @@ def documents(spark, rows):
 
 def run_sql(statement, folder):
     with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW documents AS FROM '{folder}/documents.parquet'")
+        for table in ("documents", "labels"):
+            connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
         return connection.sql(statement).fetchall()
 
 
