@@ -9,6 +9,7 @@ from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 from typing import Self
 
@@ -158,9 +159,11 @@ class _Speller:
         data, places = text_bytes(self._surfaces.take(ids))
         borders = places[offsets_of(lists.value_lengths().fill_null(0).to_numpy())]
         openers = np.searchsorted(places, borders[:-1], side="right") - 1
-        texts = []
+        # No character continues across an id that spells nothing.
+        gaps, texts = places[:-1][np.diff(places) == 0], []
         for start, end, opener in zip(borders, borders[1:], openers):
-            text = data[start:end].tobytes().decode(errors="surrogateescape")
+            cuts = [start, *gaps[slice(*np.searchsorted(gaps, [start, end]))], end]
+            text = "".join(str(data[a:b], errors="surrogateescape") for a, b in pairwise(cuts))
             # Only a piece can hold the space that encoding puts first; a byte id's space stays.
             if text.startswith(" ") and ids[opener].as_py() in self._piece_ids:
                 text = text[1:]
