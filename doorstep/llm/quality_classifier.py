@@ -65,7 +65,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, **training) -> DataFrame:
     """
     features = store(quality_features(docs))
     known = labels.where(F.col("quality").isin(0, 1)).groupBy(doc_id())
-    examples = features.join(known.agg(F.min("quality").alias("label")), "doc_id")
+    examples = store(features.join(known.agg(F.min("quality").alias("label")), "doc_id"))
     return features.select("doc_id", fit_rule_ensemble(examples, **training).score().alias("score"))
 
 
@@ -83,7 +83,7 @@ def fit_rule_ensemble(
     fitting needs. A larger `penalty` leaves fewer rules. Without examples of both labels, the model
     is the smoothed share of label 1, which is a half if there are none at all.
     """
-    drawn = examples.orderBy(F.xxhash64("doc_id", F.lit(seed)), *FEATURES).limit(max_examples)
+    drawn = _draw(examples, max_examples, seed)
     sample = store(drawn.select(*FEATURES, F.col("label").cast("double")))
     size, good = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     rules = _tree_rules(sample, trees, depth, seed) if 0 < good < size else []
@@ -97,6 +97,13 @@ def fit_rule_ensemble(
     return RuleEnsemble(intercept, {r: w for r, w in zip(rules, weights.tolist()) if w})
 
 
+def _draw(examples: DataFrame, size: int, seed: int) -> DataFrame:
+    """The `size` rows of least hash. Only about twice as many pass a threshold to be sorted."""
+    lot = F.xxhash64("doc_id", F.lit(seed))
+    share = (2 * size + 100) / max(examples.count(), 1)
+    return examples.where(lot / 2.0**64 + 0.5 <= share).orderBy(lot, *FEATURES).limit(size)
+
+
 def lasso_logistic(
     holds: np.ndarray, counts: np.ndarray, goods: np.ndarray, penalty: float
 ) -> tuple[float, np.ndarray]:

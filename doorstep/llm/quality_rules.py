@@ -34,15 +34,15 @@ _NOISY_WORDS = 30
 class OutlierRules:
     """How texts are compared with others of their `groups`.
 
-    Each group's estimate rests on its most concentrated share `support`. One with fewer than
-    `min_group_rows` borrows a wider group's. A text is an outlier if normal data would be as far
-    out with a probability below `significance`.
+    Each group's estimate rests on its most concentrated share `support`. It is shrunk towards the
+    wider group's, which counts as much as `prior_rows` texts. A text is an outlier if normal data
+    would be as far out with a probability below `significance`.
     """
 
     groups: Sequence[str] = ("lang", "source")
     significance: float = 1e-6
     support: float = 0.6
-    min_group_rows: int = 50
+    prior_rows: float = 10
 
 
 def judge_quality(docs: DataFrame, rules: OutlierRules = OutlierRules()) -> DataFrame:
@@ -81,7 +81,7 @@ def _with_verdicts(rows: DataFrame, corpus: DataFrame, rules: OutlierRules) -> D
     ]
     spreads = [_LEAST_SPREAD_OF_LOG_WORD_LENGTH, *_SHARES.values()]
     estimates = RobustEstimates(
-        corpus, vector, spreads, rules.groups, ~base_failed, rules.support, rules.min_group_rows
+        corpus, vector, spreads, rules.groups, ~base_failed, rules.support, rules.prior_rows
     )
     distance = F.sqrt(F.col("squared_distance") * words / (words + _NOISY_WORDS))
     limit = chi_squared_quantile(1 - rules.significance, len(vector)) ** 0.5

@@ -37,9 +37,12 @@ class RobustEstimates:
 
     Estimates use all rows that meet `fit_on`, and rest on the share `support` of them. The squares
     of `least_spreads` are added to the variances, which keeps the estimate regular where most of
-    a group is alike. A group with under `min_group_rows` such rows is judged by the wider group
-    that lacks the last of the `groups` columns, and so on up to the whole table. `rows` is read
-    several times, so it should be stored.
+    a group is alike. `rows` is read several times, so it should be stored.
+
+    Every group has an estimate of its own, which is shrunk towards that of the wider group that
+    lacks the last of the `groups` columns, and so on up to the whole table. With n rows, its own
+    has the weight n / (n + `prior_rows`). The two are averaged as precisions, so a few scattered
+    rows can neither widen the estimate much nor drag it away.
     """
 
     def __init__(
@@ -50,39 +53,37 @@ class RobustEstimates:
         groups: Sequence[str],
         fit_on: Column,
         support: float,
-        min_group_rows: int,
+        prior_rows: float,
     ):
         blanks = [F.isnull(name) for name in groups]
         nested = [F.xxhash64(F.lit(n), *groups[:n], *blanks[:n]) for n in range(len(groups) + 1)]
-        self._placing = {"point": F.array(F.lit(1.0), *vector), "nested": F.array(nested)}
+        self._placing = {"point": F.array(F.lit(1.0), *vector), "narrowest": nested[-1]}
         self._distance = _squared_distance(len(vector)).alias("squared_distance")
-        points = rows.withColumns(self._placing)
-        cohorts = store(_choose_cohorts(points, fit_on, min_group_rows))
-        members = store(
-            points.where(fit_on)
-            .select("point", F.explode("nested").alias("cohort"))
-            .join(cohorts.select("cohort"), "cohort", "left_semi")
-        )
-        self._cohorts = as_lookup(cohorts, measure_bytes(cohorts))
-        self._models = _fit(members, np.array(least_spreads), support)
+        points = rows.where(fit_on).withColumns(self._placing | {"nested": F.array(nested)})
+        points = store(points.select("point", "narrowest", "nested"))
+        members = points.select("point", F.explode("nested").alias("cohort"))
+        estimates = _fit(members, np.array(least_spreads), support)
+
+        def shrink(chain: pd.DataFrame) -> pd.DataFrame:
+            return _shrink(chain, prior_rows)
+
+        chains = points.select("narrowest", "nested").distinct()
+        chains = chains.select("narrowest", F.posexplode("nested").alias("level", "cohort"))
+        chains = chains.join(estimates, "cohort").groupBy("narrowest")
+        models = store(chains.applyInPandas(shrink, "narrowest long, whitener array<array<double>>"))
+        self._models = as_lookup(models, models.count() * _model_bytes(len(vector)))
 
     def with_distance(self, rows: DataFrame) -> DataFrame:
         """Add `squared_distance`: that of each row's vector from the estimate of its group.
 
-        It is null in a group that the fit did not see, and if no row at all met `fit_on`.
+        It is null in a group of which no row met `fit_on`.
         """
-        points = rows.withColumns(self._placing).join(self._cohorts, "nested", "left")
-        return points.join(self._models, "cohort", "left").select(*rows.columns, self._distance)
+        points = rows.withColumns(self._placing).join(self._models, "narrowest", "left")
+        return points.select(*rows.columns, self._distance)
 
 
-def _choose_cohorts(points: DataFrame, fit_on: Column, min_rows: int) -> DataFrame:
-    """For each chain of `nested` groups, the narrowest one that is large enough: its `cohort`."""
-    sizes = points.groupBy("nested").agg(F.count_if(fit_on).alias("size"))
-    levels = sizes.select("*", F.posexplode("nested").alias("level", "cohort"))
-    large = levels.groupBy("level", "cohort").agg(F.sum("size").alias("total"))
-    large = large.where((F.col("total") >= min_rows) | (F.col("level") == 0))
-    chains = levels.join(large, ["level", "cohort"]).groupBy("nested")
-    return chains.agg(F.max_by("cohort", "level").alias("cohort"))
+def _model_bytes(dimensions: int) -> int:
+    return 8 * (dimensions + 3) ** 2
 
 
 def _squared_distance(dimensions: int) -> Column:
@@ -95,31 +96,30 @@ def _squared_distance(dimensions: int) -> Column:
 
 
 def _fit(members: DataFrame, least_spreads: np.ndarray, support: float) -> DataFrame:
-    """Each cohort's `whitener`. Determinants have a floor, so every cohort comes to rest."""
+    """Each cohort's `size`, `mean` and `covariance`. Determinants have a floor, so all settle."""
     dimensions = len(least_spreads)
     cells = combinations_with_replacement(range(dimensions + 1), 2)
     moments = F.expr(f"array({', '.join(f'sum(point[{i}] * point[{j}])' for i, j in cells)})")
     ring = F.floor(_RINGS_PER_DOUBLING * F.log2(_squared_distance(dimensions) + 0.01))
-    model_bytes = 8 * (dimensions + 3) ** 2
+    found = "size double, mean array<double>, covariance array<array<double>>, settled boolean"
 
     def step(rings: pd.DataFrame) -> pd.DataFrame:
         return _concentrate(rings, least_spreads, support)
 
     moving = store(_first_estimates(members, least_spreads))
-    cohort_count = moving_count = moving.count()
-    settled = [moving.limit(0)]
-    while moving_count:
+    settled, moving_count = [], moving.count()
+    while moving_count or not settled:
         stepped = store(
-            members.join(as_lookup(moving, moving_count * model_bytes), "cohort")
+            members.join(as_lookup(moving, moving_count * _model_bytes(dimensions)), "cohort")
             .groupBy("cohort", "log_det", ring.alias("ring"))
             .agg(moments.alias("moments"))
             .groupBy("cohort")
-            .applyInPandas(step, f"{moving.schema.toDDL()}, settled boolean")
+            .applyInPandas(step, f"{moving.schema.toDDL()}, {found}")
         )
         settled.append(stepped.where("settled"))
-        moving = stepped.where("NOT settled").drop("settled")
+        moving = stepped.where("NOT settled").select(moving.columns)
         moving_count = moving.count()
-    return as_lookup(stack(settled).select("cohort", "whitener"), cohort_count * model_bytes)
+    return stack(settled).select("cohort", "size", "mean", "covariance")
 
 
 def _first_estimates(members: DataFrame, least_spreads: np.ndarray) -> DataFrame:
@@ -143,19 +143,43 @@ def _concentrate(rings: pd.DataFrame, least_spreads: np.ndarray, support: float)
     dimensions = len(least_spreads)
     sums = np.stack(rings.sort_values("ring")["moments"])
     sizes = sums[:, 0]
-    taken = np.clip((support * sizes.sum() - (sizes.cumsum() - sizes)) / sizes, 0, 1)
+    wanted = max(round(support * sizes.sum()), 1)
+    taken = np.clip((wanted - (sizes.cumsum() - sizes)) / sizes, 0, 1)
     moments = np.zeros((dimensions + 1, dimensions + 1))
     moments[np.triu_indices(dimensions + 1)] = taken @ sums / (taken @ sizes)
     moments += np.triu(moments, 1).T
 
     mean = moments[0, 1:]
     scatter = (moments[1:, 1:] - np.outer(mean, mean)) * _consistency(support, dimensions)
-    root = np.linalg.cholesky(scatter + np.diag(least_spreads**2))
-    whitener = np.linalg.solve(root, np.column_stack([-mean, np.eye(dimensions)]))
-    log_det = 2 * np.log(np.diag(root)).sum()
-    settled = log_det > rings["log_det"].iloc[0] - _TOLERANCE
-    model = {"whitener": whitener.tolist(), "log_det": log_det, "settled": settled}
-    return pd.DataFrame([{"cohort": rings["cohort"].iloc[0]} | model])
+    covariance = scatter + np.diag(least_spreads**2)
+    log_det = np.linalg.slogdet(covariance).logabsdet
+    model = {
+        "cohort": rings["cohort"].iloc[0],
+        "whitener": _whitener(mean, covariance),
+        "log_det": log_det,
+        "size": sizes.sum(),
+        "mean": mean.tolist(),
+        "covariance": covariance.tolist(),
+        "settled": log_det > rings["log_det"].iloc[0] - _TOLERANCE,
+    }
+    return pd.DataFrame([model])
+
+
+def _shrink(chain: pd.DataFrame, prior_rows: float) -> pd.DataFrame:
+    """One group's model, from the estimates of the whole table down to its own."""
+    precision = pull = 0
+    for _, own in chain.sort_values("level").iterrows():
+        trust = own["size"] / (own["size"] + prior_rows) if own["level"] else 1
+        own_precision = np.linalg.inv(np.stack(own["covariance"]))
+        precision = trust * own_precision + (1 - trust) * precision
+        pull = trust * own_precision @ own["mean"] + (1 - trust) * pull
+    whitener = _whitener(np.linalg.solve(precision, pull), np.linalg.inv(precision))
+    return pd.DataFrame([{"narrowest": own["narrowest"], "whitener": whitener}])
+
+
+def _whitener(mean: np.ndarray, covariance: np.ndarray) -> list[list[float]]:
+    centring = np.column_stack([-mean, np.eye(len(mean))])
+    return np.linalg.solve(np.linalg.cholesky(covariance), centring).tolist()
 
 
 def _consistency(support: float, dimensions: int) -> float:
