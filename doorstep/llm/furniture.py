@@ -1,27 +1,27 @@
-"""Tell the furniture of a page, such as menus, notices, adverts and comments, from its content.
+"""Weigh the elements of a page: 1 for plain content, down to 0 for menus, notices and comments.
 
-Tags and class names are the best evidence, but many sites generate their names. Furniture is
-therefore also known by its links, by the label above it, and by the shape of a comment thread.
+Tags, class names, links, labels and the shape of a comment thread are evidence that an element is
+furniture. Its prose and its place in the story are evidence against. No length decides anything,
+and no name can cost a page its headlined story.
 """
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from math import inf
 
 from doorstep.llm.page_tree import (
-    ARTICLE_WORDS,
-    COMMENT_WORDS,
     FURNITURE,
-    FURNITURE_WORDS,
+    GROUPS,
     HEADINGS,
-    Block,
+    PARAGRAPHS,
     Element,
     PageTree,
     Totals,
 )
 
 MENU_LINK_DENSITY = 0.7
-MAX_BYLINE_CHARS = 60
-MAX_NOTICE_CHARS = 400
+# Text in an element of less weight is left out, even where it lies within the article.
+LEAST_WEIGHT = 0.5
 
 # What sites write above comments, lists of other pages and adverts, and within legal notices, in
 # English, German, French and Spanish.
@@ -35,113 +35,134 @@ _SECTION_LABEL = re.compile(
     re.IGNORECASE | re.VERBOSE,
 )
 _ADVERT_LABEL = re.compile(r"(?i)\W*(?:advertisement|sponsored|anzeige|publicité|publicidad)\W*")
-_NOTICE = re.compile(
-    r"(?i)©|all rights reserved|\b(?:uses?|verwende[nt]|utili[sz]\w+) (?:des )?cookies"
-)
+_NOTICE = re.compile(r"©|all rights reserved|\b(?:uses?|verwende[nt]|utili[sz]\w+) (?:des )?cookies")
+_NOTICE_CUES = ("©", "reserved", "cookies")
 
 _BOXES = frozenset("div section center".split())
 _POSTS = frozenset("div li article".split())
+_TABLE_PARTS = frozenset("thead tbody tfoot tr td th caption".split())
 
 
-def find_furniture(tree: PageTree) -> set[Element]:
-    """The elements that are no part of any article, with their descendants."""
-    page = _Page(tree)
-    page.mark_by_markup()
-    page.mark_by_wording()
-    page.mark_threads()
-    return page.furniture
+def weigh_elements(tree: PageTree) -> dict[Element, float]:
+    """Each element's weight: its parent's, less the net evidence that it is furniture."""
+    page, weights = _Page(tree), {tree.elements[0]: 1.0}
+    for element in tree.elements[1:]:
+        weight = weights[element.parent]
+        weights[element] = weight and weight * min(max(1 - page.evidence(element), 0), 1)
+    return weights | page.weights_in_article_heads(weights)
 
 
 class _Page:
     def __init__(self, tree: PageTree):
-        self.furniture: set[Element] = set()
-        self._blocks, (self._root, *self._elements) = tree.blocks, tree.elements
-        self._chars = Totals(len(b.text) for b in tree.blocks)
-        self._link_chars = Totals(0 if b.is_sentence else b.link_chars for b in tree.blocks)
-        self._links = Totals(b.links for b in tree.blocks)
-        self._headlines = Totals(b.owner.tag == "h1" for b in tree.blocks)
-        self._headings = Totals(b.owner.tag in HEADINGS for b in tree.blocks)
-        self._sentences = Totals(b.is_sentence for b in tree.blocks)
-        self._prose = Totals(
-            len(b.text) - b.link_chars if b.owner.tag != "h1" else 0 for b in tree.blocks
+        blocks = self._blocks = tree.blocks
+        self._root, *self._elements = tree.elements
+        self._chars = Totals(len(b.text) for b in blocks)
+        self._link_chars = Totals(0 if b.is_sentence else b.link_chars for b in blocks)
+        self._links = Totals(b.links for b in blocks)
+        self._headlines = Totals(b.owner.tag == "h1" for b in blocks)
+        self._headings = Totals(b.owner.tag in HEADINGS for b in blocks)
+        self._sentences = Totals(b.is_sentence for b in blocks)
+        self._prose = Totals((len(b.text) - b.link_chars) * (b.owner.tag != "h1") for b in blocks)
+        self._in_paragraphs = Totals(
+            len(b.text) * (b.is_sentence and b.owner.tag in PARAGRAPHS) for b in blocks
         )
+        self._in_notices = Totals(len(b.text) * _is_notice(b.text) for b in blocks)
 
-        self._holds_main, self._holds_declared, self._in_article = set(), set(), set()
+        self._holds_main, self._holds_declared, self._holds_control = set(), set(), set()
         for element in reversed(self._elements):
-            if element.tag == "main" or element in self._holds_main:
-                self._holds_main |= {element, element.parent}
-            if element.declares_article or element in self._holds_declared:
-                self._holds_declared |= {element, element.parent}
+            for holders, holds in (
+                (self._holds_main, element.tag == "main"),
+                (self._holds_declared, element.declares_article),
+                (self._holds_control, element.has_control),
+            ):
+                if holds or element in holders:
+                    holders.update((element, element.parent))
+        self._prose_of_shape = Counter()
+        self._in_article, self._article_heads = set(), set()
         for element in self._elements:
+            self._prose_of_shape[_shape(element)] += self._prose[element]
             if element.tag in ("article", "main") or element.parent in self._in_article:
                 self._in_article.add(element)
+            if element.is_header and (element.parent in self._in_article or element.names_article):
+                self._article_heads.add(element)
 
-    def mark_by_markup(self) -> None:
-        """What is hidden, has a telling tag or name, or is little but links."""
-        furniture, article_heads = self.furniture, set()
-        for element in self._elements:
-            parent, marks = element.parent, element.names & FURNITURE_WORDS
-            marks |= FURNITURE & {element.tag}
-            of_article = parent in self._in_article or element.names & ARTICLE_WORDS
-            if element.hidden or (parent in furniture and parent not in article_heads):
-                furniture.add(element)
-            elif element.tag in HEADINGS and marks <= {"header"}:
-                pass
-            elif (marks == {"header"} and of_article) or (parent in article_heads and not marks):
-                # Of an article's own header, only the headings are text.
-                furniture.add(element)
-                article_heads.add(element)
-            elif not self._wraps_page(element) if marks else self._is_links(element):
-                furniture.add(element)
-
-    def mark_by_wording(self) -> None:
-        """Sections under a label such as "Comments", labelled adverts, and legal notices."""
-        for number, block in enumerate(self._blocks):
-            owner = block.owner
-            if len(block.text) > MAX_NOTICE_CHARS or owner is self._root or owner in self.furniture:
-                continue
-            if _SECTION_LABEL.fullmatch(block.text) and owner.tag in HEADINGS - {"h1"}:
-                self._mark(*_section_under(owner))
-            elif _ADVERT_LABEL.fullmatch(block.text) and owner.tag != "h1":
-                boxes = [e for e in (owner.parent, owner) if e.first == number and self._is_note(e)]
-                self._mark(*boxes)
-            elif owner not in self._in_article and self._is_note(owner):
-                if _NOTICE.search(block.text):
-                    self._mark(owner)
-
-    def mark_threads(self) -> None:
-        """Runs of signed posts after the story's own container, and articles nested within it."""
-        story = self._story()
+        self._story = self._find_story()
+        self._spine = set(_with_ancestors(self._story))
+        self._article_heads -= self._spine
+        of_story = range(self._story.first, self._story.last) if self._story else ()
+        self._lead = next((n for n in of_story if blocks[n].is_sentence), -1)
+        self._under_labels = {
+            element
+            for block in blocks
+            if block.owner.tag in HEADINGS - {"h1"} and _SECTION_LABEL.fullmatch(block.text)
+            for element in _section_under(block.owner)
+        }
+
+    def evidence(self, element: Element) -> float:
+        """That for an element's being furniture, less that against. 1 or more leaves no weight."""
+        if element.hidden:
+            return inf
+        if element in self._spine or element in self._holds_main or element in self._article_heads:
+            return 0
+        if self._has_furniture_tag(element) or element in self._under_labels:
+            return inf
+        if self._is_links(element) or self._is_comments(element):
+            return inf
+        suspicion = element.suspicion + self._wording(element)
+        return suspicion and suspicion - self._credit(element)
+
+    def weights_in_article_heads(self, weights: dict[Element, float]) -> dict[Element, float]:
+        """Of an article's own header, only the headings are text."""
+        inside = {}
+        for element in self._elements if self._article_heads else ():
+            if element in self._article_heads or element.parent in inside:
+                inside[element] = weights[element] * (element.tag in HEADINGS)
+        return inside
+
+    def _credit(self, element: Element) -> float:
+        """The evidence that a suspicious element is part of the article after all."""
+        chars, story = max(self._chars[element], 1), self._story
+        credit = (self._in_paragraphs[element] - 2 * self._link_chars[element]) / chars
         if story is None:
-            return
-        for element in self._elements:
-            if element in self.furniture or self._headlines[element]:
-                continue
-            if story.first < element.first < story.last:
-                if story.tag == element.tag == "article":
-                    self._mark(element)
-            elif element.first >= story.last and self._is_thread(element):
-                self._mark(element)
-
-    def _mark(self, *elements: Element) -> None:
-        pending = list(elements)
-        while pending:
-            self.furniture.add(element := pending.pop())
-            pending += element.children
-
-    def _wraps_page(self, element: Element) -> bool:
-        """Some sites put the whole page in a form, or name its wrapper after the sidebar."""
-        if element in self._holds_main:
-            return True
-        if element.tag in FURNITURE - {"form"} or not self._holds_most(element):
-            return False
-        if self._headlines[element]:
-            return True
-        if self._headlines[self._root] or element.names & COMMENT_WORDS:
+            wraps_article = element in self._holds_declared and self._holds_most(element)
+            return credit + (3 if element.declares_article else 2 * wraps_article)
+        if not story.first <= element.first < story.last:
+            return credit + 2 * element.declares_article - 1
+        is_body = element.first <= self._lead < element.last
+        is_body = is_body and self._sentences[element] > max(self._sentences[story] / 2, 1)
+        if is_body or element.tag in _TABLE_PARTS or element.tag in HEADINGS:
+            return credit + 3
+        is_text = element.tag in PARAGRAPHS or element.tag in GROUPS or element.tag == "section"
+        return credit + is_text + 2 * (element.declares_article or self._is_anchor(element))
+
+    def _is_anchor(self, element: Element) -> bool:
+        """Whether a section is named after its own heading, as for a table of contents."""
+        if element.tag != "section" or not self._headings[element]:
             return False
-        if element.tag == "form":
-            return self._sentences[element] > 1 and self._chars[element] == self._chars[self._root]
-        return element in self._holds_declared and not element.names <= FURNITURE_WORDS
+        return element.names <= set(re.findall("[a-z]+", self._blocks[element.first].text.lower()))
+
+    def _wording(self, element: Element) -> float:
+        """The evidence of an advert's label or a notice's phrases, in a box unlike its siblings."""
+        if element.tag not in _BOXES or element.first == element.last:
+            return 0
+        opening = self._blocks[element.first].text
+        if _ADVERT_LABEL.fullmatch(opening):
+            evidence = 3
+        elif self._in_notices[element]:
+            evidence = 2 * self._in_notices[element] / self._chars[element]
+            evidence += _is_notice(opening) + 2 * (element in self._holds_control)
+        else:
+            return 0
+        own, alike = self._prose[element], self._prose_of_shape[_shape(element)]
+        if self._story is None and self._sentences[element] > self._sentences[self._root] / 2:
+            return 0
+        return evidence * (1 - (alike - own) / max(self._prose[element.parent] - own, 1))
+
+    def _has_furniture_tag(self, element: Element) -> bool:
+        """Some sites put the whole page in a form."""
+        if element.tag == "form" and self._chars[element] == self._chars[self._root]:
+            return self._sentences[element] < 2
+        return element.tag in FURNITURE
 
     def _holds_most(self, element: Element) -> bool:
         return self._prose[element] > self._prose[self._root] / 2
@@ -154,33 +175,81 @@ class _Page:
         is_dense = self._links[element] > 1 and link_chars > MENU_LINK_DENSITY * chars
         return is_dense and not (element.children and self._holds_most(element))
 
-    def _is_note(self, element: Element) -> bool:
-        """A small box beside the text."""
-        is_small = self._chars[element] <= MAX_NOTICE_CHARS and not self._holds_most(element)
-        return element.tag in _BOXES and is_small and not self._headlines[element]
-
-    def _story(self) -> Element | None:
-        """The first headline's `article`, or else the nearest element with text under it."""
-        owners = (b.owner for b in self._blocks if b.owner not in self.furniture)
-        around = next((owner for owner in owners if owner.tag == "h1"), None)
-        nearest = None
-        while around and around.tag != "article":
-            if not nearest and self._sentences[around]:
-                nearest = around
-            around = around.parent
-        return around or nearest
-
-    def _is_thread(self, element: Element) -> bool:
-        """Whether like posts, each of a short line and sentences, make up most of an element."""
+    def _find_story(self) -> Element | None:
+        """The `article` of a headline, or else the nearest element with sentences under one.
+
+        Within suspicious elements it must be an `article` or outweigh the page's unsuspected
+        sentences, since a site's name and motto look like a story too.
+        """
+        ruled_out, suspected = set(), set()
+        for element in self._elements:
+            by_tag = element.tag in FURNITURE - {"form"} and element not in self._article_heads
+            by_tag = by_tag and element not in self._holds_main
+            if element.hidden or by_tag or element.parent in ruled_out:
+                ruled_out.add(element)
+            if element.suspicion or element.tag in FURNITURE or element.parent in suspected:
+                suspected.add(element)
+        unsuspected = sum(b.is_sentence and b.owner not in suspected for b in self._blocks)
+
+        stories = []
+        for headline in (e for e in self._elements if e.tag == "h1" and e not in ruled_out):
+            around = [e for e in _with_ancestors(headline) if self._sentences[e]]
+            stories += [e for e in around if e.tag == "article"][:1] or around[:1]
+        credible = (
+            story
+            for story in stories
+            if story not in suspected
+            or story.tag == "article"
+            or self._sentences[story] > unsuspected
+        )
+        return max(
+            credible,
+            key=lambda e: (e is not self._root, e not in suspected, e.tag == "article"),
+            default=None,
+        )
+
+    def _is_comments(self, element: Element) -> bool:
+        """A run of signed posts after the story's own container, or an article nested within it."""
+        story = self._story
+        if story is None or self._headlines[element]:
+            return False
+        if element.first < story.last:
+            return story.tag == element.tag == "article" and element.first > self._lead
         if len(element.children) < 2 or element.declares_article:
             return False
-        posts, chars = Counter(), Counter()
+        posts = defaultdict(list)
         for child in element.children:
             if child.tag in _POSTS and self._sentences[child] and child.last - child.first > 1:
-                if any(_is_byline(self._blocks[n]) for n in (child.first, child.last - 1)):
-                    posts[child.tag] += 1
-                    chars[child.tag] += self._chars[child]
-        return any(posts[tag] > 1 and chars[tag] > 0.8 * self._chars[element] for tag in posts)
+                posts[child.tag].append(child)
+        return any(self._signed_chars(own) > 0.8 * self._chars[element] for own in posts.values())
+
+    def _signed_chars(self, posts: list[Element]) -> int:
+        """A byline opens or closes a post. It is no sentence, or starts like all the others."""
+        signed = set()
+        for ends in ([post.first for post in posts], [post.last - 1 for post in posts]):
+            lines = [self._blocks[end] for end in ends]
+            is_formula = len({line.text.partition(" ")[0] for line in lines}) == 1
+            for post, line in zip(posts, lines):
+                if (is_formula or not line.is_sentence) and line.owner.tag not in ("h2", "h3"):
+                    signed.add(post)
+        return sum(self._chars[post] for post in signed) if len(signed) > 1 else 0
+
+
+def _is_notice(text: str) -> bool:
+    text = text.lower()
+    return any(cue in text for cue in _NOTICE_CUES) and bool(_NOTICE.search(text))
+
+
+def _shape(element: Element) -> tuple:
+    return element.parent, element.tag, element.names, min(element.last - element.first, 2)
+
+
+def _with_ancestors(element: Element | None) -> list[Element]:
+    line = []
+    while element:
+        line.append(element)
+        element = element.parent
+    return line
 
 
 def _section_under(heading: Element) -> list[Element]:
@@ -197,8 +266,3 @@ def _section_under(heading: Element) -> list[Element]:
     if len(section) > 2 and section[1].tag in ("ul", "ol") and section[2].tag == "p":
         return section[:2]
     return section
-
-
-def _is_byline(block: Block) -> bool:
-    is_title = block.owner.tag in ("h1", "h2", "h3")
-    return len(block.text) <= MAX_BYLINE_CHARS and not block.is_sentence and not is_title

@@ -1,8 +1,8 @@
 """Extract the article of each web page by scoring its element tree.
 
-Paragraphs pass points for their length and commas to their ancestors. The container with the most
-points, after a discount for its share of link text, is the article, together with those of its
-siblings that read like it. Pages are independent, so the job is one scan without a shuffle.
+Paragraphs pass points for their length and commas to their ancestors, fewer where the markup looks
+like furniture. The container with the most points, after a discount for its share of link text, is
+the article, with the siblings that read like it. Pages are independent, so there is no shuffle.
 """
 
 from collections import defaultdict
@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.llm.furniture import find_furniture
+from doorstep.llm.furniture import LEAST_WEIGHT, weigh_elements
 from doorstep.llm.page_tree import GROUPS, HEADINGS, PARAGRAPHS, Block, Element, PageTree, Totals
 from doorstep.llm.words import slices
 
@@ -42,12 +42,15 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 def main_text(page: str) -> str:
     """The article of one page."""
-    return "\n\n".join(block.text for block in _ScoredPage(PageTree(page)).article())
+    return "\n\n".join(block.text for block in ScoredPage(PageTree(page)).article())
 
 
-class _ScoredPage:
+class ScoredPage:
+    """A page with the `scores` of the containers that its paragraphs give points to."""
+
     def __init__(self, tree: PageTree):
-        self.blocks, self.furniture = tree.blocks, find_furniture(tree)
+        self.blocks, weights = tree.blocks, weigh_elements(tree)
+        self.furniture = {element for element, weight in weights.items() if weight < LEAST_WEIGHT}
         content = [None if b.owner in self.furniture else b for b in tree.blocks]
         self.chars = Totals(len(b.text) if b else 0 for b in content)
         self.link_chars = Totals(b.link_chars if b else 0 for b in content)
@@ -57,7 +60,7 @@ class _ScoredPage:
 
         points = defaultdict(float)
         for block in filter(None, content):
-            container, worth = block.owner, _points(block)
+            container, worth = block.owner, weights[block.owner] * _points(block)
             while container.tag in PARAGRAPHS:
                 container = container.parent
             for share in ANCESTOR_SHARES:

@@ -4,8 +4,10 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterable
-from dataclasses import dataclass, field
-from itertools import accumulate
+from dataclasses import dataclass
+from functools import lru_cache
+from itertools import accumulate, groupby
+from typing import NamedTuple
 
 # HTML elements by how they bear on the text of a page.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -21,21 +23,25 @@ _ENDED_BY_NEXT = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"
 _ENDED_BY_NEXT |= {"th": {"td", "th"}, "tr": {"tr", "td", "th"}}
 _BLOCKS = PARAGRAPHS | GROUPS | CONTAINERS | FURNITURE
 
-# Words in a class, id or role that mark comments, any page furniture, and the article.
-COMMENT_WORDS = frozenset("comment comments discussion disqus replies reply respond".split())
-FURNITURE_WORDS = COMMENT_WORDS | frozenset(
-    """ad ads adsbygoogle advert adverts advertisement advertising alert alertdialog banner
-    breadcrumb breadcrumbs complementary consent contentinfo cookie cookies dialog footer gdpr
-    header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
-    recommended related share sharing sidebar signup social sponsor sponsored subscribe toolbar
-    topbar widget""".split()
-)
+# Words in a class, id or role, by how strongly they point to furniture: those for comments, those
+# that sites use for little else, and everyday words.
+_SUSPECT_WORDS = {
+    5: "comment comments disqus replies",
+    4: """ad ads adsbygoogle advert adverts advertisement advertising breadcrumb breadcrumbs
+    complementary consent contentinfo cookie cookies footer gdpr masthead menu modal nav navbar
+    navigation newsletter pager pagination promo sidebar signup sponsored subscribe toolbar topbar
+    widget""",
+    2: """alert alertdialog banner dialog discussion header notice popup recommended related reply
+    respond share sharing social sponsor""",
+}
+SUSPICION = {word: level for level, words in _SUSPECT_WORDS.items() for word in words.split()}
+# Words that mark the article.
 ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
 
 _MARKUP = re.compile(
     rf"""<(?:
         !--.*?(?:-->|\Z)
-        | ({_UNPARSED})(?=[\s/>]).*?(?:</\1\s*>|\Z)
+        | ({_UNPARSED})(?=[\s/>])(?:[^<>]*+(?<=/)>|.*?(?:</\1\s*>|\Z))
         | (/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)(?:>|\Z)
         | [!?/][^>]*+(?:>|\Z)
     )""",
@@ -52,22 +58,38 @@ _STATE_CLASS = re.compile(r"(?i)(?<![a-z])(?:has|with|without|no|tag|category)[-
 _INVISIBLE = re.compile(r"(?i)display\s*:\s*none|visibility\s*:\s*hidden")
 
 
-@dataclass(eq=False)
-class Element:
-    """A block element, at `place` among its siblings. Its text is `blocks[first:last]`."""
+class Markup(NamedTuple):
+    """What an element's attributes say. `names` are the words of its class, id and role.
+
+    `suspicion` is that of its most telling name, one less if the name also has harmless words. It
+    `declares_article` if a name without any suspect word does.
+    """
 
-    tag: str
-    parent: "Element | None"
     names: frozenset[str] = frozenset()
+    suspicion: int = 0
+    declares_article: bool = False
     hidden: bool = False
-    place: int = 0
-    first: int = 0
-    last: int = 0
-    children: list["Element"] = field(default_factory=list)
+
+
+class Element:
+    """A block element, at `place` among its siblings. Its text is `blocks[first:last]`."""
+
+    def __init__(self, tag: str, parent: "Element | None", markup: Markup, first: int):
+        self.tag, self.parent, self.first, self.last = tag, parent, first, first
+        self.names, self.suspicion, declared, self.hidden = markup
+        self.declares_article = declared or tag in ("article", "main")
+        self.place = len(parent.children) if parent else 0
+        self.children: list[Element] = []
+        self.has_control = False
+
+    @property
+    def names_article(self) -> bool:
+        return not self.names.isdisjoint(ARTICLE_WORDS)
 
     @property
-    def declares_article(self) -> bool:
-        return self.tag in ("article", "main") or not self.names.isdisjoint(ARTICLE_WORDS)
+    def is_header(self) -> bool:
+        marks = self.names.intersection(SUSPICION) | (FURNITURE & {self.tag})
+        return marks == {"header"} and self.tag in ("header", "div", "section", "hgroup")
 
 
 @dataclass
@@ -98,10 +120,10 @@ class PageTree:
     """`elements` in the order they open, the root first, and `blocks` in page order."""
 
     def __init__(self, page: str):
-        self.elements, self.blocks = [Element("body", None)], []
+        self.elements, self.blocks = [Element("body", None, Markup(), 0)], []
         self._current, self._open = self.elements[0], Counter()
         self._parts, self._link_chars, self._links, self._in_link = [], 0, 0, False
-        self._muted_tag, self._muted_depth, self._muted_in = None, 0, None
+        self._muted, self._suspected = _InlineRun(), _InlineRun()
         self._after_break = self._has_own_words = False
 
         pieces = _MARKUP.split(page)
@@ -117,15 +139,14 @@ class PageTree:
             self._close()
 
     def _start_tag(self, tag: str, attributes: str) -> None:
-        names, hidden = _described(attributes) if attributes else (frozenset(), False)
+        markup = _described(attributes)
         if tag in _BLOCKS:
             ended = _ENDED_BY_NEXT.get(tag, ())
             while (last := self._current.tag) == "p" or last in HEADINGS or last in ended:
                 self._close()
             self._end_block()
-            siblings = self._current.children
-            element = Element(tag, self._current, names, hidden, len(siblings), len(self.blocks))
-            siblings.append(element)
+            element = Element(tag, self._current, markup, len(self.blocks))
+            self._current.children.append(element)
             self.elements.append(element)
             self._current = element
             self._open[tag] += 1
@@ -136,18 +157,21 @@ class PageTree:
             self._end_block()
         elif tag in _VOID or tag in _IMPLIED or (attributes.endswith("/") and tag != "a"):
             pass
-        elif self._muted_depth:
-            self._muted_depth += tag == self._muted_tag
-        elif hidden or tag in CONTROLS or (names & FURNITURE_WORDS and not self._open["pre"]):
-            self._muted_tag, self._muted_depth, self._muted_in = tag, 1, self._current
-        elif tag == "a":
-            self._in_link = "href" in attributes.lower()
-            self._links += self._in_link
+        elif self._muted.depth or markup.hidden or tag in CONTROLS:
+            self._muted.enter(tag, self._current)
+            self._current.has_control |= tag == "button"
+        else:
+            if self._suspected.depth or (markup.suspicion > 1 and not self._open["pre"]):
+                self._suspected.enter(tag, self._current)
+            if tag == "a":
+                self._in_link = "href" in attributes.lower()
+                self._links += self._in_link and not self._suspected.depth
 
     def _end_tag(self, tag: str) -> None:
-        if self._muted_depth and tag == self._muted_tag:
-            self._muted_depth -= 1
-        elif tag == "a":
+        if self._muted.leave(tag):
+            return
+        self._suspected.leave(tag)
+        if tag == "a":
             self._in_link = False
         elif self._open[tag]:
             while self._close().tag != tag:
@@ -161,42 +185,89 @@ class PageTree:
         element = self._current
         element.last, self._current, self._in_link = len(self.blocks), element.parent, False
         self._open[element.tag] -= 1
-        if element is self._muted_in:
-            self._muted_depth = 0
+        for run in (self._muted, self._suspected):
+            if element is run.within:
+                run.depth = 0
         return element
 
     def _add_text(self, written: str) -> None:
-        if not self._muted_depth:
-            self._parts.append(text := _decoded(written) if "&" in written else written)
+        if not self._muted.depth:
+            text = _decoded(written) if "&" in written else written
+            self._parts.append((text, self._suspected.depth > 0))
             self._after_break = self._after_break and text.isspace()
             if self._in_link:
-                self._link_chars += len(text.strip())
+                self._link_chars += 0 if self._suspected.depth else len(text.strip())
             elif not self._has_own_words:
                 self._has_own_words = any(map(str.isalpha, text))
 
     def _end_block(self) -> None:
         if self._parts:
-            if text := " ".join("".join(self._parts).split()):
-                owner, link_chars = self._current, min(self._link_chars, len(text))
+            owner = self._current
+            if text := " ".join(_without_asides(self._parts, owner.tag in HEADINGS).split()):
+                link_chars = min(self._link_chars, len(text))
                 is_worded = self._has_own_words and owner.tag not in HEADINGS
                 is_sentence = is_worded and bool(_SENTENCE_END.search(text[-2:]))
                 self.blocks.append(Block(owner, text, link_chars, self._links, is_sentence))
             self._parts, self._link_chars, self._links, self._has_own_words = [], 0, 0, False
 
 
-def _described(attributes: str) -> tuple[frozenset[str], bool]:
-    """The words of an element's class, id and role, and whether it is hidden."""
+@dataclass
+class _InlineRun:
+    """An inline element that is open `depth` times, and the block element it started `within`."""
+
+    tag: str = ""
+    depth: int = 0
+    within: Element | None = None
+
+    def enter(self, tag: str, within: Element) -> None:
+        if not self.depth:
+            self.tag, self.within = tag, within
+        self.depth += tag == self.tag
+
+    def leave(self, tag: str) -> bool:
+        is_own = self.depth > 0 and tag == self.tag
+        self.depth -= is_own
+        return is_own
+
+
+def _without_asides(parts: list[tuple[str, bool]], is_heading: bool) -> str:
+    """Join a block's text, less the suspected runs that stand between sentences, not within one."""
+    runs = [(key, "".join(text for text, _ in own)) for key, own in groupby(parts, lambda p: p[1])]
+    kept, between_sentences = [], not is_heading
+    for n, (is_suspected, text) in enumerate(runs):
+        following = runs[n + 1][1].lstrip()[:1] if n + 1 < len(runs) else ""
+        if not (is_suspected and between_sentences and (following.isupper() or not following)):
+            kept.append(text)
+            if ending := text.rstrip()[-2:]:
+                between_sentences = bool(_SENTENCE_END.search(ending))
+    return "".join(kept)
+
+
+@lru_cache(4096)
+def _named(value: str) -> Markup:
+    names, suspicion, declares_article = set(), 0, False
+    for name in _STATE_CLASS.sub("", value).split():
+        words = {word.lower() for word in _NAME_WORD.findall(name)}
+        words.update(_RUN_TOGETHER.findall(" ".join(words.difference(SUSPICION))))
+        levels = [SUSPICION.get(word, 0) for word in words]
+        suspicion = max(suspicion, min(sum(levels), max(_SUSPECT_WORDS)) - (0 in levels))
+        declares_article |= not any(levels) and not words.isdisjoint(ARTICLE_WORDS)
+        names |= words
+    return Markup(frozenset(names), suspicion, declares_article)
+
+
+def _described(attributes: str) -> Markup:
     names, hidden = [], False
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name in ("class", "id", "role", "itemprop"):
-            names += _NAME_WORD.findall(_STATE_CLASS.sub("", value))
+            names.append(value)
         elif name == "style":
             hidden |= bool(_INVISIBLE.search(value))
         else:
             hidden |= name == "hidden" or (name == "aria-hidden" and "true" in value)
-    words = " ".join(names).lower()
-    return frozenset(words.split() + _RUN_TOGETHER.findall(words)), hidden
+    markup = _named(" ".join(names))
+    return markup._replace(hidden=True) if hidden else markup
 
 
 def _decoded(written: str) -> str:

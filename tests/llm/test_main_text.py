@@ -8,7 +8,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from doorstep.llm import queries
-from doorstep.llm.main_text import extract_main_text, main_text
+from doorstep.llm.main_text import ANCESTOR_SHARES, ScoredPage, extract_main_text, main_text
+from doorstep.llm.page_tree import PageTree
 from tests.llm.samples import plan_of
 from tests.support.builders import read_rows
 from tests.support.compare import assert_rows
@@ -19,6 +20,8 @@ NOISE = "This is not the article, however long it runs, and however many commas,
 MENU = '<ul><li><a href="/">Home</a><li><a href="/news">News</a><li><a href="/x">Sport</a></ul>'
 STORY = f"<h1>Flood</h1><p>{ONE}</p><p>{TWO}</p>"
 POST = f"<div><b>reader 7</b><p>{NOISE}</p></div>"
+NOTICE = "We use cookies to remember you." + " They are also shared, as we see fit, with others." * 20
+BYLINE = "Posted by a reader from the upper town, who has lived there for many years, at 10:15"
 SCRAPS = [*"<>/=&\"' a", "<p>", "</p>", "<li>", "</div>", "<div ", "<svg>"]
 
 
@@ -57,6 +60,21 @@ SCRAPS = [*"<>/=&\"' a", "<p>", "</p>", "<li>", "</div>", "<div ", "<svg>"]
         f'<div class="sidebar-right"><div id="content"><h2>Flood</h2><p>{ONE}<p>{TWO}</div></div>',
         f"<form>{MENU}<div><h2>Flood</h2><p>{ONE}<p>{TWO}</div></form>",
         f'<div class="commentary">{STORY}</div><div class="widget">{NOISE * 3}</div>',
+        f'<article class="post comments-open">{STORY}</article><div id="comments">{POST * 9}</div>',
+        f'<article class="topic-social">{STORY}</article><div class="comments">{POST * 9}</div>',
+        f'<div class="comments-open">{STORY}</div><div class="comments">{POST * 9}</div>',
+        f"<article><h1>Flood</h1><p>{ONE}<svg><title/></svg><p>{TWO}</article>",
+        f"<main><div>We use cookies. <button>Accept</button></div>{STORY}</main>",
+        f"<article>{STORY}<div><p>This site uses cookies.</p></div></article>",
+        f"<article><h1>Flood</h1><div><p>{NOTICE}</p></div><p>{ONE}<p>{TWO}</article>",
+        f"<div>{NOTICE}</div>{STORY}",
+        f"<div>{NOTICE}</div><div>{STORY}</div>",
+        f"<main>{STORY}<div><h2>Privacy</h2><p>We use cookies.<p>{NOISE}<button>OK</button></div>",
+        f"<div>{STORY}</div><div>{f'<div><b>{BYLINE}</b><p>{NOISE}</div>' * 3}</div>",
+        f"<div>{STORY}</div><div>{f'<div><p>{BYLINE} a.m.<p>{NOISE}</div>' * 3}</div>",
+        f"<article>{STORY}<div><i>Advertisement</i><p>{NOISE * 9}</div></article>",
+        f'<h1>Flood</h1><p>{ONE} <span class="ad">Buy boots!</span><p><a class="share">Share</a>{TWO}',
+        f'<div class="header"><h1>Paper</h1><p>All the news.</div><div><h2>Flood</h2><p>{ONE}<p>{TWO}',
     ],
     ids=lambda page: page[:40],
 )
@@ -73,6 +91,11 @@ def test_only_the_article_is_kept(page):
         ("<h2>Comments by the mayor</h2><p>None.", 2),
         ("<p>Comments<p>Advertisement", 2),
         ("<div><div><b>Step 1</b><p>Row.</div><div><b>Step 2</b><p>Bail.</div></div>", 4),
+        (f'<section id="market-share"><h2>Who sells boats</h2><p>{TWO}</section>', 2),
+        (f'<div id="social-impact"><p>{TWO}</div>', 1),
+        (f'<section id="advertising"><h2>Advertising</h2><p>{TWO}</section>', 2),
+        ('<h2 id="social">Neighbours</h2><p>They helped.', 2),
+        ('<table><tr class="header"><th>Day<th>Level<tr class="odd"><td>1<td>4 m</table>', 4),
     ],
 )
 @pytest.mark.parametrize("container", ["article", "div"])
@@ -93,6 +116,64 @@ def test_a_page_without_an_article_is_empty(page):
     assert main_text(page) == ""
 
 
+@pytest.mark.parametrize(
+    "sentence",
+    [
+        'It is a <span class="share-price">42 dollar</span> price, says <a class="popup">he</a>.',
+        '<a class="popup" href="/mayor">The mayor</a> said so.',
+        'They chose from the <span class="menu">Daily Menu</span> Board.',
+    ],
+)
+def test_no_name_removes_words_within_a_sentence(sentence):
+    text = main_text(f"<article>{STORY}<p>{sentence}</article>")
+    assert text.split("\n\n")[-1] == re.sub("<[^>]*>", "", sentence)
+
+
+# A paragraph is its number of words, commas and linked words; a box is a list of either.
+PARAGRAPH = st.tuples(st.integers(1, 90), st.integers(0, 3), st.integers(0, 5))
+BOX = st.recursive(
+    st.lists(PARAGRAPH, min_size=1, max_size=3),
+    lambda inner: st.lists(inner | PARAGRAPH, min_size=1, max_size=3),
+)
+
+
+def markup_of(node):
+    if isinstance(node, list):
+        return f"<div>{''.join(map(markup_of, node))}</div>"
+    words, commas, linked = node
+    return f'<p>{"word " * words}{"and, " * commas}<a href="/">{"link" * linked}</a>.</p>'
+
+
+def plain_points(node, level=-1):
+    if isinstance(node, list):
+        return sum(plain_points(child, level + 1) for child in node)
+    size = len(re.sub("<[^>]*>", "", markup_of(node)))
+    worth = size / 50 if size < 25 else 1 + node[1] + min(size / 100, 3)
+    return worth * ANCESTOR_SHARES[level] if level < len(ANCESTOR_SHARES) else 0
+
+
+def plain_scores(box):
+    text = re.sub("<[^>]*>", "", markup_of(box))
+    yield plain_points(box) * (1 - 4 * text.count("link") / len(text))
+    for child in box:
+        if isinstance(child, list):
+            yield from plain_scores(child)
+
+
+@given(BOX)
+def test_scores_equal_a_plain_recursion(box):
+    tree = PageTree(markup_of(box))
+    scores = ScoredPage(tree).scores
+    found = [scores.get(element, 0) for element in tree.elements if element.tag == "div"]
+    assert found == pytest.approx(list(plain_scores(box)))
+
+
+def test_the_first_of_equal_containers_wins():
+    twin = ONE.replace("river", "flood")
+    for first, second in ((ONE, twin), (twin, ONE)):
+        assert main_text(f"<article><p>{first}</article><article><p>{second}</article>") == first
+
+
 def test_blocks_keep_their_order_and_short_lines():
     page = """<article><h1> A &amp;\n B </h1><p><b>un<i>closed<br>line<p>1 < 2 &#x1F600;&lt;p&gt;
         <ul><li>x<li>see <a href="/y">y</a></ul>loose<blockquote>Yes.</blockquote></article>"""
