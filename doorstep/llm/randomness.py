@@ -1,80 +1,123 @@
 """Column expressions that test whether a token looks like a random draw from its alphabet."""
 
+import json
+from statistics import fmean, pvariance
 from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_VOWELS_AND_CONSONANTS = ("aeiou", "bcdfghjklmnpqrstvwxyz")
+
 # The character classes of the encodings that keys are written in, narrowest encoding first.
 ENCODINGS = {
     "hex": (digits, "abcdef"),
     "upper hex": (digits, "ABCDEF"),
+    "lower letters": _VOWELS_AND_CONSONANTS,
+    "upper letters": tuple(map(str.upper, _VOWELS_AND_CONSONANTS)),
     "base32": ("234567", ascii_uppercase),
     "base36": (digits, ascii_lowercase),
     "upper base36": (digits, ascii_uppercase),
+    "letters": (ascii_uppercase, ascii_lowercase),
     "base62": (digits, ascii_uppercase, ascii_lowercase),
     "base64": (digits, ascii_uppercase, ascii_lowercase, "+/"),
     "url base64": (digits, ascii_uppercase, ascii_lowercase, "_-"),
+    "mixed base64": (digits, ascii_uppercase, ascii_lowercase, "+/_-"),
 }
+# The letters that words in the Latin alphabet use most and least.
+COMMON_LETTERS, RARE_LETTERS = "acdehilnorstu", "jkqvxz"
+
+_FIRST_RANK = ord("0")
+_RANKS = "".join(map(chr, range(_FIRST_RANK, 127)))
+_DESCRIPTION = """struct<alphabet: string, classes: array<array<string>>, run: string,
+    mean_use: double, use_variance: double>"""
 
 
 def infer_encoding(token: Column) -> Column:
-    """The narrowest encoding that can spell `token`. Plain words and plain numbers have none."""
-    fits = [F.when(token.rlike(f"^[{''.join(c)}]+$"), name) for name, c in ENCODINGS.items()]
-    return F.when(token.rlike("[0-9]") & token.rlike("[A-Za-z]"), F.coalesce(*fits))
+    """The narrowest encoding that can spell `token`, or null if none can."""
+    fits = [F.when(token.rlike(f"^[{''.join(c)}]++$"), name) for name, c in ENCODINGS.items()]
+    return F.coalesce(*fits)
 
 
 def with_randomness(rows: DataFrame, token: Column) -> DataFrame:
     """Add the token's `encoding`, and the `p_value` of its being uniformly random in it.
 
-    Fisher's method combines four tests: chi-squared on the characters and on their classes, the
-    number of runs of one class, and the correlation of neighbours. Both columns are null for a
-    token without an encoding.
+    Fisher's method combines five tests: chi-squared on the characters and on their classes, a
+    leaning to the letters of words, the number of runs of one class, and the correlation of
+    neighbours. Both columns are null for a token without an encoding. A token of any length is
+    tested whole, in linear time.
     """
-    classes_of = F.create_map(*[F.lit(x) for n, c in ENCODINGS.items() for x in (n, list(c))])
-    alphabet, size = F.array_join("classes", ""), F.length(token).cast("double")
-
-    def class_of(char: Column) -> Column:
-        return F.array_position(F.transform("classes", lambda c: c.contains(char)), True)
+    described = json.dumps({name: _describe(classes) for name, classes in ENCODINGS.items()})
+    descriptions = F.from_json(F.lit(described), f"map<string, {_DESCRIPTION}>")
+    size, alphabet = F.octet_length(token), F.col("of.alphabet")
+    common, rare = (
+        F.regexp_count(token, F.lit(f"(?i)[{letters}]"))
+        for letters in (COMMON_LETTERS, RARE_LETTERS)
+    )
 
-    def count_of(chars: Column) -> Column:
-        return F.regexp_count(token, F.concat(F.lit("["), chars, F.lit("]"))).cast("double")
+    def count_each(chars: Column) -> Column:
+        return F.transform(chars, lambda char: size - F.octet_length(F.replace(token, char)))
 
     counted = (
         rows.withColumn("encoding", infer_encoding(token))
-        .withColumn("classes", classes_of[F.col("encoding")])
-        .withColumn("chars", F.when(F.isnotnull("encoding"), F.split(token, "")))
+        .withColumn("of", descriptions[F.col("encoding")])
         .withColumns(
             {
-                "values": F.transform("chars", lambda char: F.instr(alphabet, char)),
-                "char_classes": F.transform("chars", class_of),
-                "class_counts": F.transform("classes", count_of),
-                "char_counts": F.transform(
-                    F.split(alphabet, ""), lambda char: size - F.length(F.replace(token, char))
-                ),
+                "counts": F.transform("of.classes", count_each),
+                "surplus_use": common - rare - size * F.col("of.mean_use"),
+                "runs": F.regexp_count(token, "of.run"),
+                "products": _neighbour_products(token, alphabet),
             }
         )
     )
-    symbols = F.length(alphabet).cast("double")
+    size, symbols = size.cast("double"), F.length(alphabet)
     tests = [
-        _uniformity(F.col("char_counts"), F.array_repeat(size / symbols, F.length(alphabet))),
+        _uniformity(F.flatten("counts"), F.array_repeat(size / symbols, symbols)),
         _uniformity(
-            F.col("class_counts"), F.transform("classes", lambda c: size * F.length(c) / symbols)
+            F.transform("counts", _total),
+            F.transform("counts", lambda chars: size * F.size(chars) / symbols),
         ),
-        _runs(F.col("char_classes"), F.col("class_counts"), size),
-        _serial_correlation(F.col("values"), symbols, size),
+        _normal_tail(F.col("surplus_use") / F.sqrt(size * F.col("of.use_variance"))),
+        _runs(F.col("runs"), F.transform("counts", _total), size),
+        _serial_correlation(F.col("products"), symbols, size),
     ]
     p_value = F.when(F.isnotnull("encoding"), _fisher(tests))
     return counted.select(*rows.columns, "encoding", p_value.alias("p_value"))
 
 
-def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+def _describe(classes: tuple[str, ...]) -> dict:
+    """What the tests expect of an encoding. A letter's use is 1 if common and -1 if rare."""
+    alphabet = "".join(classes)
+    uses = [(char in COMMON_LETTERS) - (char in RARE_LETTERS) for char in alphabet.lower()]
+    return {
+        "alphabet": alphabet,
+        "classes": [list(chars) for chars in classes],
+        "run": "|".join(f"[{chars}]++" for chars in classes),
+        "mean_use": fmean(uses),
+        "use_variance": pvariance(uses),
+    }
+
 
+def _neighbour_products(token: Column, alphabet: Column) -> Column:
+    """Sum the products of neighbours' centred ranks. A long token is split a piece at a time."""
 
-def _neighbours(values: Column, combine) -> Column:
-    count = F.size(values) - 1
-    return F.zip_with(F.slice(values, 1, count), F.slice(values, 2, count), combine)
+    def state(total: Column, last: Column, centre: Column) -> Column:
+        return F.struct(total.alias("total"), last.alias("last"), centre.alias("centre"))
+
+    def step(so_far: Column, rank: Column) -> Column:
+        value = F.ascii(rank) - so_far["centre"]
+        return state(so_far["total"] + so_far["last"] * value, value, so_far["centre"])
+
+    ranks = F.call_function("translate", token, alphabet, F.lit(_RANKS))
+    return F.aggregate(
+        F.regexp_extract_all(ranks, F.lit(".{1,4096}"), 0),
+        state(F.lit(0.0), F.lit(0.0), _FIRST_RANK + (F.length(alphabet) - 1) / 2),
+        lambda so_far, piece: F.aggregate(F.split(piece, ""), so_far, step),
+    )["total"]
+
+
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
 def _uniformity(counts: Column, expected: Column) -> Column:
@@ -82,9 +125,8 @@ def _uniformity(counts: Column, expected: Column) -> Column:
     return _chi_squared_tail(chi_squared, F.size(counts) - 1)
 
 
-def _runs(classes: Column, counts: Column, size: Column) -> Column:
+def _runs(runs: Column, counts: Column, size: Column) -> Column:
     """The Wald-Wolfowitz test for several classes, two-sided."""
-    runs = 1 + _total(_neighbours(classes, lambda a, b: (a != b).cast("double")))
     squares = _total(F.transform(counts, lambda n: n**2))
     cubes = _total(F.transform(counts, lambda n: n**3))
     mean = size + 1 - squares / size
@@ -93,14 +135,12 @@ def _runs(classes: Column, counts: Column, size: Column) -> Column:
     return 2 * _normal_tail(F.abs(runs - mean) / F.sqrt(variance))
 
 
-def _serial_correlation(values: Column, symbols: Column, size: Column) -> Column:
-    mean, variance = (symbols + 1) / 2, (symbols**2 - 1) / 12
-    products = _total(_neighbours(values, lambda a, b: (a - mean) * (b - mean)))
-    return 2 * _normal_tail(F.abs(products) / (variance * F.sqrt(size - 1)))
+def _serial_correlation(products: Column, symbols: Column, size: Column) -> Column:
+    return 2 * _normal_tail(F.abs(products) / ((symbols**2 - 1) / 12 * F.sqrt(size - 1)))
 
 
 def _fisher(p_values: list[Column]) -> Column:
-    """With Brown's correction: runs and correlation overlap, so four tests count as three."""
+    """With Brown's correction: the tests overlap, so five count as four."""
     logs = sum(F.log(F.greatest(p, F.lit(1e-300))) for p in p_values)
     independent = len(p_values) - 1
     return _chi_squared_tail(-2 * logs * independent / len(p_values), F.lit(2 * independent))

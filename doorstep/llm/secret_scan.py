@@ -35,12 +35,13 @@ def find_secrets(
 
     Positions count code points, end exclusive. Spans of one kind are leftmost and do not overlap.
     Kind `random` marks tokens of at least `min_token_chars` in which the tests discover no
-    structure, and such parts, between separators, of the other tokens. The discoveries are
-    controlled over the whole corpus, per encoding and length: of the candidates dismissed, a share
-    of about `false_discovery_rate` at most is truly random.
+    structure, and such parts, between separators, of the other tokens, unless a span of another
+    kind covers them. The discoveries are controlled over the whole corpus, per encoding and length:
+    of the candidates dismissed, a share of about `false_discovery_rate` at most is truly random.
 
-    A null or empty text has no spans. Repeated rows and null ids each get their own result.
-    Only positions are stored or shuffled, never the secrets.
+    A null or empty text has no spans. A token of any length, such as an embedded image, is tested
+    whole. Repeated rows and null ids each get their own result. Only positions are stored or
+    shuffled, never the secrets.
     """
     kind, match = F.col("kind"), F.col("match")
     is_known = kind.isin(*PATTERNS)
@@ -69,11 +70,12 @@ def find_secrets(
 
 
 def _spans_per_row(judged: DataFrame) -> DataFrame:
-    """Gather the matches that are secrets, less the parts of tokens that are reported whole."""
+    """Gather the matches that are secrets, less the candidates within an earlier secret."""
     kind, is_secret = F.col("kind"), F.col("is_secret")
-    from_left = Window.partitionBy("row_no").orderBy("start")
-    reported_to = F.max(F.when(is_secret & (kind == "token"), F.col("end"))).over(from_left)
-    is_new = (kind != "part") | (F.col("end") > F.zeroifnull(reported_to))
+    from_left = Window.partitionBy("row_no").orderBy("start", F.desc("end"), F.desc("by_pattern"))
+    earlier = from_left.rowsBetween(Window.unboundedPreceding, -1)
+    reported_to = F.max(F.when(is_secret, F.col("end"))).over(earlier)
+    is_new = F.col("by_pattern") | (F.col("end") > F.zeroifnull(reported_to))
 
     shown = F.when(kind.isin(*PATTERNS), kind).otherwise("random")
     span = F.struct("start", F.array_position(F.lit(KINDS), shown), shown.alias("kind"), "end")

@@ -1,12 +1,17 @@
 """Every password, key and token here is made up for the tests."""
 
+import math
 import random
 import re
+import string
+from collections import Counter, defaultdict
+from itertools import groupby, pairwise
+from statistics import fmean, pstdev
 
 from pyspark.sql import functions as F
 
 from doorstep.llm import queries
-from doorstep.llm.randomness import ENCODINGS, with_randomness
+from doorstep.llm.randomness import COMMON_LETTERS, ENCODINGS, RARE_LETTERS, with_randomness
 from doorstep.llm.secret_scan import find_secrets
 from tests.llm.samples import documents, odd_rows, prose, sha256
 from tests.support.builders import read_rows
@@ -37,15 +42,18 @@ def test_known_forms_match_a_plain_search(spark):
     assert_rows(found, [(row[0], plain_spans(row[1] or "")) for row in rows])
 
 
-def random_tokens(count):
+USUAL_ENCODINGS = [name for name in ENCODINGS if "letters" not in name and "mixed" not in name]
+
+
+def random_tokens(count, encodings=USUAL_ENCODINGS):
     draw = random.Random(2)
-    alphabets = ["".join(classes) for classes in ENCODINGS.values()]
+    alphabets = ["".join(ENCODINGS[name]) for name in encodings]
     shapes = ((draw.choice(alphabets), draw.choice((24, 32, 40, 64))) for _ in range(count))
     return ["".join(draw.choices(alphabet, k=size)) for alphabet, size in shapes]
 
 
 def test_p_values_of_random_tokens_are_about_uniform(spark):
-    tokens = spark.createDataFrame([(token,) for token in random_tokens(2000)], "token string")
+    tokens = spark.createDataFrame(zip(random_tokens(2000, ENCODINGS)), "token string")
     tested = rows_of(with_randomness(tokens, F.col("token")).dropna())
     assert {row["encoding"] for row in tested} == set(ENCODINGS)
     for level, slack in ((0.01, 0.015), (0.1, 0.04), (0.5, 0.06)):
@@ -69,7 +77,7 @@ def test_random_tokens_are_found_and_structured_ones_are_not(spark):
         row["doc_id"]: (span["start"], span["end"])
         for row in rows_of(find_secrets(documents(spark, rows)))
         for span in row["spans"]
-        if span["kind"] == "random"
+        if span["kind"] == "random" or row["doc_id"] < len(keys)
     }
     assert len(found) >= 0.95 * len(keys)
     assert found.items() <= {n: (2, 2 + len(key)) for n, key in enumerate(keys)}.items()
@@ -91,7 +99,6 @@ def test_keys_are_found_behind_a_prefix_and_within_a_path(spark):
         (row["doc_id"], span["start"], span["end"])
         for row in rows_of(find_secrets(documents(spark, list(enumerate(texts)))))
         for span in row["spans"]
-        if span["kind"] == "random"
     }
     assert found <= wanted and len(found) >= 0.95 * len(keys)
 
@@ -103,6 +110,86 @@ def test_a_key_with_separators_is_reported_once(spark):
     assert sum(whole) >= 0.9 * len(keys) > 0
 
 
+LONG_WORDS = """donaudampfschifffahrtsgesellschaft anticonstitutionnellement electroencefalografista
+    counterrevolutionaries internationalization Rechtsschutzversicherungsgesellschaften
+    uncharacteristically INSTITUTIONALISATION getElementsByClassName NullPointerExceptionHandler
+    setDefaultCloseOperation ConcurrentModificationException""".split()
+
+
+def plain_p_value(token):
+    """The battery, with the same approximations of the normal and chi-squared tails."""
+
+    def normal_tail(z):
+        return 1 / (1 + math.exp(min(1.5976 * z + 0.070566 * z**3, 700)))
+
+    def chi_squared_tail(statistic, freedom):
+        variance = 2 / (9 * freedom)
+        return normal_tail((math.cbrt(statistic / freedom) - 1 + variance) / variance**0.5)
+
+    def uniformity(kind_of):
+        due, seen = Counter(map(kind_of, alphabet)), Counter(map(kind_of, token))
+        due = {kind: n * count / len(alphabet) for kind, count in due.items()}
+        return chi_squared_tail(sum((seen[k] - e) ** 2 / e for k, e in due.items()), len(due) - 1)
+
+    def class_of(char):
+        return next(chars for chars in classes if char in chars)
+
+    name, classes = next(e for e in ENCODINGS.items() if set(token) <= set("".join(e[1])))
+    alphabet, n = "".join(classes), len(token)
+    squares, cubes = (sum(c**p for c in Counter(map(class_of, token)).values()) for p in (2, 3))
+    variance = (squares * (squares + n * (n + 1)) - 2 * n * cubes - n**3) / (n**2 * (n - 1))
+    surplus_runs = len(list(groupby(token, class_of))) - (n + 1 - squares / n)
+    ranks = [alphabet.index(char) - (len(alphabet) - 1) / 2 for char in token]
+    correlation = sum(a * b for a, b in pairwise(ranks)) / ((len(alphabet) ** 2 - 1) / 12)
+    used, due = (
+        [(char in COMMON_LETTERS) - (char in RARE_LETTERS) for char in chars.lower()]
+        for chars in (token, alphabet)
+    )
+    p_values = [
+        uniformity(str),
+        uniformity(class_of),
+        normal_tail((fmean(used) - fmean(due)) / pstdev(due) * n**0.5),
+        2 * normal_tail(abs(surplus_runs) / max(variance, 0.25) ** 0.5),
+        2 * normal_tail(abs(correlation) / (n - 1) ** 0.5),
+    ]
+    return name, chi_squared_tail(-1.6 * sum(math.log(max(p, 1e-300)) for p in p_values), 8)
+
+
+def test_p_values_and_cutoffs_match_a_plain_version(spark):
+    tokens = [token for token in random_tokens(300, ENCODINGS) if token.isalnum()] + LONG_WORDS
+    tokens += [token[:12] + "a" * n + token[12:] for n, token in enumerate(tokens[:30])]
+    tokens = [token for token in tokens if not plain_spans(token)]
+    tested = with_randomness(spark.createDataFrame(zip(tokens), "token string"), F.col("token"))
+    assert_rows(tested, [(token, *plain_p_value(token)) for token in tokens])
+
+    families, kept = defaultdict(list), []
+    for n, token in enumerate(tokens):
+        encoding, p_value = plain_p_value(token)
+        rounded = 10 ** (math.ceil(20 * math.log10(p_value + 1e-20)) / 20)
+        families[encoding, math.floor(2 * math.log2(len(token)))].append((rounded, n))
+    for family in map(sorted, families.values()):
+        ranks = [k for k, (p, _) in enumerate(family, 1) if p <= 0.05 * k / len(family)]
+        kept += [(n,) for _, n in family[max(ranks, default=0) :]]
+    found = find_secrets(documents(spark, list(enumerate(tokens)))).where("size(spans) > 0")
+    assert_rows(found.select("doc_id"), kept)
+
+
+def test_keys_of_letters_alone_are_found_and_long_words_are_not(spark):
+    draw = random.Random(3)
+    alphabets = [string.ascii_letters, string.ascii_lowercase, string.ascii_uppercase]
+    keys = ["".join(draw.choices(alphabet, k=32)) for alphabet in alphabets * 20]
+    found = find_secrets(documents(spark, list(enumerate(keys + LONG_WORDS))))
+    flagged = {row["doc_id"] for row in rows_of(found) if row["spans"]}
+    assert flagged <= set(range(len(keys))) and len(flagged) >= 0.95 * len(keys)
+
+
+def test_very_long_tokens_are_tested_whole_and_known_forms_reported_once(spark):
+    image = "".join(random.Random(4).choices("".join(ENCODINGS["base62"]), k=1_000_000))
+    texts = [image, image[:900_000] + "A" * 100_000, sha256("made up")]
+    found = find_secrets(documents(spark, list(enumerate(texts))))
+    assert_rows(found.select("doc_id", F.inline("spans")), [(0, "random", 0, 10**6), (2, "hex", 0, 64)])
+
+
 def test_empty_table(spark):
     assert_rows(find_secrets(documents(spark, [])), [])
 
