@@ -47,6 +47,14 @@ def test_each_filter_takes_odd_rows_that_no_earlier_stage_has_cleaned(spark, nam
     assert Counter(kept) <= Counter(docs.collect())
 
 
+def test_mixing_and_packing_take_odd_rows_too(spark):
+    docs, ids = documents(spark, odd_rows()), [row[0] for row in odd_rows()]
+    mixed = corpus_pipeline.source_mixing(spark, docs, "unused").collect()
+    assert set(mixed) <= set(docs.collect()) and [row["doc_id"] for row in mixed].count(-5) == 4
+    packed = corpus_pipeline.packing(spark, docs, "unused").where("piece = 0")
+    assert_rows(packed.select("doc_id"), [(doc_id,) for doc_id in ids])
+
+
 def test_an_empty_folder_of_documents(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert_rows(corpus_pipeline.run(spark, str(tmp_path)), [])
