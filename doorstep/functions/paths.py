@@ -4,7 +4,9 @@
     data_downloaded/<survey>/<survey>.zip         unpacked
     data_downloaded/<survey>/microdata/<name>
     data_downloaded/<survey>/documentation/<name>
-    set_aside/<survey>/<random>.zip               a bad download, or a ZIP that was replaced
+    incoming/<survey>.zip                         a new release, until its survey is up to date
+    set_aside/<survey>/<digest>.zip               a bad download, or a ZIP that was replaced
+    superseded/<survey>/<digest>/<name>           a file that a new release dropped or changed
 """
 
 from pyspark.sql import Column
@@ -13,7 +15,8 @@ from pyspark.sql import functions as F
 from doorstep.functions.text import first_group
 from doorstep.programme import MODULES
 
-DOWNLOADS, SET_ASIDE = "data_downloaded", "set_aside"
+DOWNLOADS, INCOMING = "data_downloaded", "incoming"
+SET_ASIDE, SUPERSEDED = "set_aside", "superseded"
 ARCHIVE, MICRODATA, DOCUMENTATION = "archive", "microdata", "documentation"
 
 # Name endings of documentation files. Case matters and no dot is needed.
@@ -67,6 +70,21 @@ def fetched_path(survey: Column) -> Column:
     return F.concat_ws("/", F.lit(DOWNLOADS), safe_name(archive_name(survey)))
 
 
+def incoming_path(survey: Column) -> Column:
+    """Where a new release's ZIP lies while its survey's folder is brought up to date."""
+    return F.concat_ws("/", F.lit(INCOMING), safe_name(archive_name(survey)))
+
+
+def superseded_path(survey: Column, digest: Column, old_path: Column) -> Column:
+    """Where the old bytes of a survey's file are kept."""
+    return F.concat_ws("/", F.lit(SUPERSEDED), safe_name(survey), digest, base_name(old_path))
+
+
+def holding_folder(path: Column) -> Column:
+    """The name of the survey folder that a file lies under, or beside as its ZIP; else null."""
+    return first_group(path, rf"^{DOWNLOADS}/([^/]+)(?:/|\.zip\z)")
+
+
 def survey_of_archive(path: Column) -> Column:
     """The survey whose ZIP lies at `path`, unpacked or not; null for any other path."""
     return first_group(path, rf"^{DOWNLOADS}/([^/]*)(?:/\1)?\.zip\z")

@@ -12,14 +12,14 @@ import posixpath
 import re
 import uuid
 from collections import deque
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager, suppress
 from functools import partial, reduce
 from typing import BinaryIO
 from urllib.parse import quote
 
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.session import materialise
@@ -28,8 +28,17 @@ from doorstep.sources.row_tasks import expand_rows, for_each_row
 FOLDERS_PER_VISIT = 2_000
 BYTES_PER_TASK = 128 << 20
 PIECE_BYTES = 1 << 20
+# The folder, at the top of a tree, for files that are not complete yet. Listings leave it out.
+STAGING = "_staging"
+
 _OPENING_COST_BYTES = 64 << 10
-_SPARK_OUTPUT = re.compile(r"\.?(part-|_SUCCESS)|_temporary|\.spark-staging-|survey_id=")
+_SPARK_OUTPUT = re.compile(rf"\.?(part-|_SUCCESS)|_temporary|\.spark-staging-|survey_id=|{STAGING}$")
+_THIS_RUN = uuid.uuid4().hex[:16]
+
+
+def own_name() -> str:
+    """A new name of 32 hexadecimal digits, by which this run knows the files that it has made."""
+    return _THIS_RUN + uuid.uuid4().hex[:16]
 
 
 class Folder:
@@ -38,7 +47,7 @@ class Folder:
     def __init__(self, root: str):
         uri = re.sub("^s3a:", "s3:", _resolve(root))
         self._fs, path = fs.FileSystem.from_uri(quote(uri, safe="/:@"))
-        self._prefix = path.rstrip("/") + "/"
+        self._prefix, self._run = path.rstrip("/") + "/", _THIS_RUN
 
     def info(self, path: str) -> fs.FileInfo:
         """Return the type, size and time of whatever lies at `path`."""
@@ -68,13 +77,19 @@ class Folder:
 
     @contextmanager
     def writing(self, path: str) -> Iterator[BinaryIO]:
-        """Write a file under a temporary name first, so that a stop never leaves half of it."""
+        """Write a file in `STAGING` first, so that a stop never leaves half of it in its place."""
         folder = posixpath.dirname(_inside(path))
-        partial_path = self._prefix + posixpath.join(folder, f".{uuid.uuid4().hex}.partial")
-        self.create(folder)
-        with self._fs.open_output_stream(partial_path, None, PIECE_BYTES) as file:
-            yield file
-        self._fs.move(partial_path, self._prefix + path)
+        staged = f"{self._prefix}{STAGING}/{uuid.uuid4().hex}.partial"
+        self.create(STAGING)
+        try:
+            with self._fs.open_output_stream(staged, None, PIECE_BYTES) as file:
+                yield file
+            self.create(folder)
+            self._fs.move(staged, self._prefix + path)
+        except BaseException:
+            with suppress(OSError):
+                self._fs.delete_file(staged)
+            raise
 
     def write(self, path: str, body: bytes | Iterable[bytes]) -> None:
         """Write a file from its bytes or its pieces, wholly or not at all."""
@@ -88,6 +103,14 @@ class Folder:
             self.create(posixpath.dirname(_inside(target)))
             self._fs.move(self._prefix + path, self._prefix + target)
 
+    def remove_if_own(self, path: str) -> bool:
+        """Remove a file only if this run made it under an `own_name`; say whether it is gone."""
+        if self._run not in path:
+            return False
+        with suppress(FileNotFoundError):
+            self._fs.delete_file(self._prefix + _inside(path))
+        return True
+
 
 class _Reader(io.BufferedReader):
     def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
@@ -112,20 +135,29 @@ def measure(pieces: Iterable[bytes]) -> dict:
     return {"size_bytes": size, "sha256": digest.hexdigest()}
 
 
-def list_files(spark: SparkSession, root: str, visit: int = FOLDERS_PER_VISIT) -> DataFrame:
+def list_files(
+    spark: SparkSession,
+    root: str,
+    visit: int = FOLDERS_PER_VISIT,
+    enters: Callable[[str], object] = bool,
+    keeps: Callable[[str], object] = bool,
+) -> DataFrame:
     """List every file at any depth as `file_path` (relative), `size_bytes` and `modified_at`.
 
     A walk stops after `visit` folders and hands those it has not reached back to Spark, which
     spreads them over the cluster. However lopsided the tree is, no task walks much of it.
+
+    It `enters` only the folders, and `keeps` only the files, whose relative paths pass these tests.
+    Nothing in or below any other folder is listed.
     """
     tree = Folder(root)
     if not tree.exists():
         raise FileNotFoundError(f"there is no folder {root}")
     schema = "folder string, file_path string, size_bytes bigint, modified_at timestamp"
     folders = spark.createDataFrame([("",)], "folder string").coalesce(1)
-    passes = []
+    passes, walk = [], partial(_walk, tree, visit, enters, keeps)
     while True:
-        passes.append(materialise(expand_rows(folders, partial(_walk, tree, visit), schema)))
+        passes.append(materialise(expand_rows(folders, walk, schema)))
         unvisited = passes[-1].select("folder").dropna()
         if unvisited.isEmpty():
             return reduce(DataFrame.union, passes).where(F.isnull("folder")).drop("folder")
@@ -138,11 +170,15 @@ def probe_files(candidates: DataFrame, root: str) -> DataFrame:
     return materialise(expand_rows(candidates, probe, "size_bytes bigint", candidates.columns))
 
 
-def spread_files(listing: DataFrame) -> DataFrame:
-    """Deal rows of `file_path` and `size_bytes` into tasks with a fair load of reading each."""
-    load = listing.agg(F.sum(F.col("size_bytes") + _OPENING_COST_BYTES)).first()[0] or 0
+def spread_files(listing: DataFrame, size: Column | None = None, *part: str) -> DataFrame:
+    """Deal rows of `file_path` and `size_bytes` into tasks with a fair load of reading each.
+
+    Rows that stand for a `part` of their file give its `size`.
+    """
+    size = F.col("size_bytes") if size is None else size
+    load = listing.agg(F.sum(size + _OPENING_COST_BYTES)).first()[0] or 0
     cores = listing.sparkSession.sparkContext.defaultParallelism
-    return listing.repartition(max(cores, math.ceil(load / BYTES_PER_TASK)), "file_path")
+    return listing.repartition(max(cores, math.ceil(load / BYTES_PER_TASK)), "file_path", *part)
 
 
 def read_files(listing: DataFrame, root: str) -> DataFrame:
@@ -185,15 +221,17 @@ def _resolve(root: str) -> str:
     return path.getFileSystem(context._jsc.hadoopConfiguration()).makeQualified(path).toString()
 
 
-def _walk(tree: Folder, visit: int, row: dict) -> Iterator[dict]:
+def _walk(tree: Folder, visit: int, enters: Callable, keeps: Callable, row: dict) -> Iterator[dict]:
     queue = deque([row["folder"]])
     for _ in range(visit):
         if not queue:
             return
         for path, info in tree.entries(queue.popleft()):
-            if info.type == fs.FileType.Directory:
+            if info.base_name == STAGING and not info.is_file:
+                continue
+            if info.type == fs.FileType.Directory and enters(path):
                 queue.append(path)
-            elif info.is_file:
+            elif info.is_file and keeps(path):
                 yield {"file_path": path, "size_bytes": info.size, "modified_at": info.mtime}
     yield from ({"folder": path} for path in queue)
 

@@ -1,7 +1,8 @@
 """Download hosts. Each answers a table of links with a table of outcomes.
 
 `fetch` writes each body to its row's `file_path` in the task that receives it, so a stopped run
-keeps what it has downloaded. It keeps the columns of its input and adds:
+keeps what it has downloaded, and the next one resumes a broken transfer. It keeps the columns of
+its input and adds:
 
 - `outcome`: `no_link`, `too_many_redirects`, `unreachable`, `http_error` or `ok`;
 - `final_url` and `redirects`, unless there is no link or no end to the redirects;
@@ -9,10 +10,13 @@ keeps what it has downloaded. It keeps the columns of its input and adds:
 - `size_bytes` and `sha256` of the body, for `ok` only.
 """
 
+import hashlib
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from datetime import UTC, datetime
+from email.utils import format_datetime, mktime_tz, parsedate_tz
 from functools import partial
-from typing import Protocol
 from urllib.parse import urljoin
 
 from pyspark.sql import Column, DataFrame
@@ -21,8 +25,9 @@ from pyspark.sql import functions as F
 from doorstep.operators.chains import follow_chains
 from doorstep.operators.joins import as_lookup, measure_bytes, stack
 from doorstep.session import materialise
-from doorstep.sources.file_tree import PIECE_BYTES, Folder, measure, pieces_of
+from doorstep.sources.file_tree import PIECE_BYTES, Folder
 from doorstep.sources.row_tasks import expand_rows
+from doorstep.sources.transfers import Transfer
 
 try:
     import requests
@@ -35,31 +40,47 @@ REDIRECT_STATUSES = [301, 302, 303, 307, 308]
 _MEASURED = "size_bytes bigint, sha256 string"
 
 
-class Host(Protocol):
+class Host(ABC):
     """Anything that can answer links."""
 
     def fetch(self, links: DataFrame, root: str) -> DataFrame:
         """Request each row's `link`. A failure becomes an outcome and never stops the others."""
+        unheld = links.withColumn("stored_at", F.lit(None).cast("timestamp"))
+        return self.fetch_if_newer(unheld, root).drop("stored_at", "released_at", "is_current")
+
+    @abstractmethod
+    def fetch_if_newer(self, links: DataFrame, root: str) -> DataFrame:
+        """Like `fetch`, for rows that also say at what time a copy was `stored_at`, if any.
+
+        An `ok` row gains the time that the host's file was `released_at`, if known. The copy
+        `is_current` if that was not later. Then no body is transferred, and none is measured.
+        """
 
 
 @dataclass(frozen=True)
-class RecordedHost:
-    """Answers from a table of `url`, `http_status`, `redirect_to` and `body`, such as a crawl."""
+class RecordedHost(Host):
+    """Answers from a table of `host_responses`, such as a crawl."""
 
     responses: DataFrame
 
-    def fetch(self, links: DataFrame, root: str) -> DataFrame:
+    def fetch_if_newer(self, links: DataFrame, root: str) -> DataFrame:
         """Look the links up, then read each body once. A list that fits travels to the bodies."""
-        tree, log = Folder(root), materialise(self.look_up(links))
+        is_ok, tree = F.col("outcome") == "ok", Folder(root)
+        log = self.look_up(links, F.col("modified_at").alias("released_at"))
+        log = log.withColumn("released_at", F.when(is_ok, F.col("released_at")))
+        log = materialise(log.withColumn("is_current", F.expr("(released_at <= stored_at) IS TRUE")))
 
         def save(row: dict) -> Iterator[dict]:
-            tree.write(row["file_path"], body := row["body"] or b"")
-            yield measure([body])
+            body = row["body"] or b""
+            transfer = Transfer(tree, row["file_path"], hashlib.sha256(body).hexdigest())
+            start = transfer.received_bytes()
+            yield transfer.complete([body[start:]], resumed=start > 0)
 
-        succeeded = as_lookup(log.where(F.col("outcome") == "ok"), measure_bytes(log))
+        is_due = is_ok & ~F.col("is_current")
+        due = as_lookup(log.where(is_due), measure_bytes(log))
         bodies = self.responses.select(F.col("url").alias("final_url"), "body")
-        saved = expand_rows(bodies.join(succeeded, "final_url"), save, _MEASURED, log.columns)
-        return materialise(stack([saved, log.where(F.col("outcome") != "ok")]))
+        saved = expand_rows(bodies.join(due, "final_url"), save, _MEASURED, log.columns)
+        return materialise(stack([saved, log.where(~is_due)]))
 
     def look_up(self, links: DataFrame, *described: Column) -> DataFrame:
         """The outcomes alone, with columns that are `described` where the final body is read."""
@@ -85,7 +106,7 @@ class RecordedHost:
 
 
 @dataclass(frozen=True)
-class WebHost:
+class WebHost(Host):
     """Requests links over HTTP from the executors, at most `connections` at a time.
 
     `new_session` can supply a session that is signed in, retries or goes through a proxy.
@@ -99,35 +120,60 @@ class WebHost:
         if requests is None:
             raise ImportError("downloading over HTTP needs Requests: install doorstep[web]")
 
-    def fetch(self, links: DataFrame, root: str) -> DataFrame:
+    def fetch_if_newer(self, links: DataFrame, root: str) -> DataFrame:
         """Request every link once, and stream each body to its file."""
-        schema = f"outcome string, final_url string, redirects int, http_status int, {_MEASURED}"
+        schema = (
+            "outcome string, final_url string, redirects int, http_status int, "
+            f"released_at timestamp, is_current boolean, {_MEASURED}"
+        )
         spread, request = links.repartition(self.connections), partial(self._request, Folder(root))
         return materialise(expand_rows(spread, request, schema, links.columns))
 
     def _request(self, tree: Folder, row: dict) -> Iterator[dict]:
         if row["link"] is None:
-            yield {"outcome": "no_link"}
+            yield {"outcome": "no_link", "is_current": False}
             return
         with (self.new_session or requests.Session)() as session:
-            log = self._follow(session, row["link"], partial(tree.write, row["file_path"]))
-        if log["outcome"] == "ok":
-            with tree.open(row["file_path"]) as file:
-                log |= measure(pieces_of(file))
-        yield log
-
-    def _follow(self, session: "requests.Session", url: str, save: Callable) -> dict:
-        options = {"allow_redirects": False, "timeout": self.timeout_seconds, "stream": True}
-        for redirects in range(MAX_REDIRECTS + 1):
-            reached = {"final_url": url, "redirects": redirects}
-            try:
-                with session.get(url, **options) as response:
-                    if (status := response.status_code) == 200:
-                        save(response.iter_content(PIECE_BYTES))
-                        return reached | {"outcome": "ok", "http_status": status}
-            except (requests.RequestException, ValueError):
-                return reached | {"outcome": "unreachable"}
-            if status not in REDIRECT_STATUSES or "location" not in response.headers:
-                return reached | {"outcome": "http_error", "http_status": status}
-            url = urljoin(url, response.headers["location"])
-        return {"outcome": "too_many_redirects"}
+            # Byte ranges count the bytes as sent, so a body must not be compressed on its way.
+            session.headers["Accept-Encoding"] = "identity"
+            options = {"allow_redirects": False, "timeout": self.timeout_seconds, "stream": True}
+            yield {"is_current": False} | _follow(partial(session.get, **options), tree, row)
+
+
+def _follow(get: Callable, tree: Folder, row: dict) -> dict:
+    url, stored_at, condition = row["link"], row["stored_at"], {}
+    if stored_at:
+        condition["If-Modified-Since"] = format_datetime(stored_at.astimezone(UTC), usegmt=True)
+    for redirects in range(MAX_REDIRECTS + 1):
+        reached = {"final_url": url, "redirects": redirects}
+        try:
+            with get(url, headers=condition) as response:
+                status, released_at = response.status_code, _release_time(response)
+                if status == 200 or (status == 304 and stored_at):
+                    found = {"outcome": "ok", "http_status": status, "released_at": released_at}
+                    if status == 304 or (stored_at and released_at and released_at <= stored_at):
+                        return reached | found | {"is_current": True}
+                    return reached | found | _receive(get, url, response, tree, row["file_path"])
+        except (requests.RequestException, ValueError):
+            return reached | {"outcome": "unreachable"}
+        if status not in REDIRECT_STATUSES or "location" not in response.headers:
+            return reached | {"outcome": "http_error", "http_status": status}
+        url = urljoin(url, response.headers["location"])
+    return {"outcome": "too_many_redirects"}
+
+
+def _receive(get: Callable, url: str, whole: "requests.Response", tree: Folder, path: str) -> dict:
+    """Store the `whole` body, unless part of this version is here and the host sends the rest."""
+    version = whole.headers.get("ETag") or whole.headers.get("Last-Modified")
+    transfer = Transfer(tree, path, version)
+    if start := transfer.received_bytes():
+        with get(url, headers={"Range": f"bytes={start}-", "If-Range": version}) as rest:
+            sent = rest.headers.get("Content-Range", "")
+            if rest.status_code == 206 and sent.startswith(f"bytes {start}-"):
+                return transfer.complete(rest.iter_content(PIECE_BYTES), resumed=True)
+    return transfer.complete(whole.iter_content(PIECE_BYTES))
+
+
+def _release_time(response: "requests.Response") -> datetime | None:
+    fields = parsedate_tz(response.headers.get("Last-Modified"))
+    return fields and datetime.fromtimestamp(mktime_tz(fields), UTC)
