@@ -6,65 +6,84 @@ counts once. Each table takes one writer at a time.
 """
 
 import re
-import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from doorstep.operators.joins import as_lookup, join_null_safe, stack
+from doorstep.operators.joins import join_null_safe
 from doorstep.session import materialise
-from doorstep.sources.file_tree import Folder
+from doorstep.sources.file_tree import Folder, own_name
 
 SNAPSHOT_EVERY = 16
-MERGED_BATCHES = 8
-
-_COMMIT_MARK = re.compile(r"_committed/((\d+)-(?:changes|snapshot)-[0-9a-f]+)")
+# Marks are filed on shelves, so that finding the latest batches does not list all that ever were.
+MARKS_PER_SHELF = 1_000
+# The files that a table writes, with their batch number as the first group.
+BATCH_FILE = (
+    r"(?:_committed/\d+/)?(\d+)-(?:changes|snapshot)-[0-9a-f]{32}"
+    r"(?:/\.?(?:part-[\w.-]+\.parquet|_SUCCESS)(?:\.crc)?)?"
+)
+
+
+class BatchLog:
+    """The committed batches of the table at `path`, each as its number and the name of its folder."""
+
+    def __init__(self, path: str):
+        self._table = Folder(path)
+
+    def newest_first(self, before: int | None = None) -> Iterator[tuple[int, str]]:
+        """All batches, or those before a given one."""
+        for shelf in sorted((path for path, _ in self._table.entries("_committed")), reverse=True):
+            if before is None or shelf <= _shelf_of(before):
+                paths = sorted(path for path, _ in self._table.entries(shelf))
+                marks = filter(None, map(re.compile(BATCH_FILE).fullmatch, paths))
+                folders = {int(mark[1]): mark[0].rpartition("/")[2] for mark in marks}
+                yield from (b for b in reversed(folders.items()) if before is None or b[0] < before)
+
+    def next_number(self) -> int:
+        """One more than the last batch's number, or 0."""
+        return next((batch_no + 1 for batch_no, _ in self.newest_first()), 0)
+
+    @contextmanager
+    def committing(self, batch_no: int, kind: str = "changes") -> Iterator[str]:
+        """Name a new folder for a batch, and commit it if the block ends without an error."""
+        folder = f"{batch_no:010d}-{kind}-{own_name()}"
+        yield folder
+        self._table.write(f"{_shelf_of(batch_no)}/{folder}", b"")
 
 
 class AppendTable:
     """A table whose rows are those of all its batches."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
-        self._spark = spark
-        self._path = path
+        self._spark, self._path, self.log = spark, path, BatchLog(path)
         self._empty = spark.createDataFrame([], f"{schema}, batch_no bigint").limit(0)
 
     def is_started(self) -> bool:
         """Say whether any batch has been committed."""
-        return bool(self._folders())
+        return self.log.next_number() > 0
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before a batch. Later writes do not change it."""
-        return self._scan(list(self._folders(before).values())).drop("batch_no")
+        return self._scan([folder for _, folder in self.log.newest_first(before)]).drop("batch_no")
 
     def append(self, rows: DataFrame, batch_no: int | None = None) -> DataFrame:
         """Commit `rows` as the next batch, or as the given one, and return them as stored."""
         return self._scan([self._commit(rows, batch_no, "changes")]).drop("batch_no")
 
-    def _folders(self, before: int | None = None) -> dict[int, str]:
-        paths = sorted(path for path, _ in Folder(self._path).entries("_committed"))
-        marks = filter(None, map(_COMMIT_MARK.fullmatch, paths))
-        return {int(m[2]): m[1] for m in marks if before is None or int(m[2]) < before}
-
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         paths = [f"{self._path}/{folder}" for folder in folders]
-        reader = self._spark.read.schema(self._empty.schema).option("recursiveFileLookup", True)
-        return reader.parquet(*paths) if paths else self._empty
+        return self._spark.read.schema(self._empty.schema).parquet(*paths) if paths else self._empty
 
     def _commit(self, rows: DataFrame, batch_no: int | None, kind: str) -> str:
-        if batch_no is None:
-            batch_no = max(self._folders(), default=-1) + 1
-        folder = f"{batch_no:010d}-{kind}-{uuid.uuid4().hex}"
+        batch_no = self.log.next_number() if batch_no is None else batch_no
         typed = [F.col(field.name).cast(field.dataType) for field in self._empty.schema]
         batch = rows.withColumn("batch_no", F.lit(batch_no)).select(*typed)
-        self._write(batch, f"{self._path}/{folder}")
-        Folder(self._path).write(f"_committed/{folder}", b"")
+        with self.log.committing(batch_no, kind) as folder:
+            batch.write.parquet(f"{self._path}/{folder}")
         return folder
 
-    def _write(self, batch: DataFrame, path: str) -> None:
-        batch.write.parquet(path)
-
 
 class KeyedTable(AppendTable):
     """A table in which the rows of a key are those of the last batch that mentions it.
@@ -79,13 +98,17 @@ class KeyedTable(AppendTable):
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before a batch. Later writes do not change it."""
-        folders = self._since_snapshot(before)
+        folders = list(self._since_snapshot(before).values())
         rows = self._scan(folders)
         if len(folders) > 1:
             newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("batch_no"))
             rows = rows.withColumn("newness", F.rank().over(newest_first)).where("newness = 1")
         return rows.drop("batch_no", "newness")
 
+    def oldest_needed(self) -> int:
+        """The number of the oldest batch that reading the table as it is now opens."""
+        return min(self._since_snapshot(None), default=0)
+
     def upsert(self, changes: DataFrame, batch_no: int | None = None) -> None:
         """Replace the rows of every key that `changes` has, all at once."""
         if len(self._since_snapshot(batch_no)) < SNAPSHOT_EVERY:
@@ -111,54 +134,14 @@ class KeyedTable(AppendTable):
         stored = join_null_safe(self.read(batch_no), parts, self._keys, "left_semi")
         self.upsert(stored.unionByName(parts).groupBy(self._keys).agg(*aggregates), batch_no)
 
-    def _since_snapshot(self, before: int | None) -> list[str]:
-        folders = list(self._folders(before).values())
-        snapshots = [n for n, folder in enumerate(folders) if "-snapshot-" in folder]
-        return folders[max(snapshots, default=0) :]
+    def _since_snapshot(self, before: int | None) -> dict[int, str]:
+        folders = {}
+        for batch_no, folder in self.log.newest_first(before):
+            folders[batch_no] = folder
+            if "-snapshot-" in folder:
+                break
+        return folders
 
 
-class SurveyHistory(AppendTable):
-    """An `AppendTable` for streams that look back at a few surveys in every batch.
-
-    Batches are numbered without gaps, and stored in `buckets` by a hash of `survey`. Like the
-    digits of a counter, `MERGED_BATCHES` folders of one size merge into one of the next. A look
-    back thus opens logarithmically many folders, and in them only the buckets that it needs.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, buckets: int = 32):
-        super().__init__(spark, path, schema)
-        self._bucket = F.pmod(F.xxhash64("survey"), F.lit(buckets))
-
-    def add(self, rows: DataFrame, batch_no: int) -> None:
-        """Commit `rows` as the given batch."""
-        first = batch_no + 1 - _batches_held(batch_no)
-        merged = [folder for n, folder in self._folders(batch_no).items() if n >= first]
-        self._commit(stack([rows, self._scan(merged)]), batch_no, "changes")
-
-    def of_surveys(self, surveys: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows of the given distinct surveys, now or before a batch."""
-        touched = {f"bucket={n}" for (n,) in surveys.select(self._bucket).distinct().collect()}
-        table = Folder(self._path)
-        held = (path for f in self._folders(before).values() for path, _ in table.entries(f))
-        rows = self._scan([path for path in held if path.rpartition("/")[2] in touched])
-        return rows.drop("batch_no").join(as_lookup(surveys), "survey", "left_semi")
-
-    def _folders(self, before: int | None = None) -> dict[int, str]:
-        committed, live = super()._folders(before), {}
-        batch_no = max(committed, default=-1)
-        while batch_no >= 0:
-            live[batch_no] = committed[batch_no]
-            batch_no -= _batches_held(batch_no)
-        return live
-
-    def _write(self, batch: DataFrame, path: str) -> None:
-        bucketed = batch.withColumn("bucket", self._bucket).hint("rebalance", "bucket")
-        bucketed.sortWithinPartitions("bucket", "survey").write.partitionBy("bucket").parquet(path)
-
-
-def _batches_held(batch_no: int) -> int:
-    """How many batches, up to this one, its folder holds."""
-    held = 1
-    while (batch_no + 1) % (held * MERGED_BATCHES) == 0:
-        held *= MERGED_BATCHES
-    return held
+def _shelf_of(batch_no: int) -> str:
+    return f"_committed/{batch_no // MARKS_PER_SHELF:010d}"

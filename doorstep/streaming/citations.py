@@ -11,6 +11,7 @@ from doorstep.operators.overlap import join_overlapping
 from doorstep.operators.reconciliation import SURVEY_KEY
 from doorstep.stores.batch_tables import KeyedTable
 from doorstep.streaming.arrivals import run, to_parquet
+from doorstep.streaming.first_arrivals import first_arrivals
 
 _DAY_MICROS = 24 * 60 * 60 * 1_000_000
 
@@ -29,8 +30,8 @@ def maintain_holdings(
 ) -> DataFrame:
     """Keep each cited survey's number of distinct observations and their first and last arrival.
 
-    The stream's state is only the ids seen. Names are looked up inside each batch, after it has
-    been reduced to spellings, so a much-cited survey is one row by then.
+    The stream's state is a bitmap of the ids seen. Names are looked up inside each batch, after it
+    has been reduced to spellings, so a much-cited survey is one row by then.
     """
     table = holdings_table(observations.sparkSession, output)
 
@@ -44,11 +45,8 @@ def maintain_holdings(
         table.accumulate(holdings.identify(spellings, countries), combine, batch_no)
 
     cited = holdings.with_citations(observations).select("obs_id", "country", "year", "loaded_at")
-    run(
-        {"holdings": cited.dropDuplicates(["obs_id"]).writeStream.foreachBatch(update)},
-        output,
-        every,
-    )
+    writer = first_arrivals(cited, "obs_id").writeStream.foreachBatch(update)
+    run({"holdings": writer}, output, every)
     return table.read()
 
 

@@ -14,8 +14,9 @@ from doorstep.plans.merge import COLLECTION, merge_of_files
 from doorstep.programme import MERGED_ROUNDS, PERSON_KEY, all_wanted
 from doorstep.session import materialise
 from doorstep.sources.module_files import CONTENT_SCHEMA, ModuleFiles, find_module_files
-from doorstep.stores.batch_tables import AppendTable, SurveyHistory
+from doorstep.stores.batch_tables import AppendTable
 from doorstep.stores.person_collection import PersonCollection
+from doorstep.stores.survey_history import SurveyHistory
 from doorstep.streaming.arrivals import run
 
 _ANSWER_SCHEMA = (
@@ -79,11 +80,11 @@ def collect_disagreements(
 
     A partner may come at any time, so every answer must be kept. They go to the table
     `answers_seen` and not into join state, where a hot key would be tied to one task for good.
-    A batch reads back its own surveys' buckets once, and makes only pairs that have a new record.
+    A batch reads back only the files of its own clusters, and makes only pairs with a new record.
     """
     spark, codebook = roster.sparkSession, Codebook(variables)
     table = disagreements_table(spark, output, comparison)
-    seen = SurveyHistory(spark, f"{output}/answers_seen", _ANSWER_SCHEMA)
+    seen = SurveyHistory(spark, f"{output}/answers_seen", _ANSWER_SCHEMA, cluster="hh1")
 
     def update(batch: DataFrame, batch_no: int) -> None:
         answers = stack(
@@ -93,7 +94,7 @@ def collect_disagreements(
             for module, name in comparison.compared.items()
         ).where((F.col("module") == "hl") | F.isnotnull("answer"))
         seen.add(new := materialise(answers), batch_no)
-        earlier = seen.of_surveys(new.select("survey").distinct(), before=batch_no)
+        earlier = seen.of_surveys(new, before=batch_no)
         keys = new.select(*PERSON_KEY).distinct()
         old = materialise(join_null_safe(earlier, keys, PERSON_KEY, "left_semi"))
         pairs = [_differing(new, stack([old, new]), comparison), _differing(old, new, comparison)]

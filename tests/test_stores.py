@@ -2,6 +2,7 @@
 
 import csv
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,9 +11,10 @@ from doorstep.plans import merge
 from doorstep.queries import people, quality
 from doorstep.sources.csv_files import read_csv
 from doorstep.sources.file_tree import Folder
-from doorstep.stores import batch_tables
-from doorstep.stores.batch_tables import AppendTable, KeyedTable, SurveyHistory
+from doorstep.stores import batch_tables, survey_history
+from doorstep.stores.batch_tables import AppendTable, KeyedTable
 from doorstep.stores.person_collection import PersonCollection
+from doorstep.stores.survey_history import SurveyHistory
 from tests.support.builders import read_rows
 from tests.support.compare import assert_rows, rows_of, run_sql
 from tests.support.stopping import stopped_at
@@ -53,6 +55,7 @@ def test_batch_counts_once_and_only_when_committed(spark, rows, tmp_path):
 
 def test_keyed_table_through_replays_and_snapshots(spark, rows, tmp_path, monkeypatch):
     monkeypatch.setattr(batch_tables, "SNAPSHOT_EVERY", 2)
+    monkeypatch.setattr(batch_tables, "MARKS_PER_SHELF", 3)
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.upsert(rows(("rest", 7)))
     for batch_no in (1, 1, 2, 2, 3):
@@ -64,8 +67,8 @@ def test_keyed_table_through_replays_and_snapshots(spark, rows, tmp_path, monkey
     assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) == 2
 
 
-def test_history_opens_few_folders_and_only_touched_buckets(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(batch_tables, "MERGED_BATCHES", 2)
+def test_history_gathers_a_survey_that_comes_in_every_batch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(survey_history, "MERGED_BATCHES", 2)
     history = SurveyHistory(spark, str(tmp_path), "survey string, amount bigint")
     for batch_no in (0, 1, 1, 2, 3, 4):
         batch = spark.createDataFrame([(s, batch_no) for s in "ABC"], ["survey", "amount"])
@@ -77,6 +80,25 @@ def test_history_opens_few_folders_and_only_touched_buckets(spark, tmp_path, mon
     assert len({path.rsplit("/", 1)[0] for path in one.inputFiles()}) == 2
 
 
+def test_a_look_back_reads_no_more_as_unrelated_history_grows(spark, tmp_path):
+    history = SurveyHistory(spark, str(tmp_path), "survey string, hh1 bigint", cluster="hh1")
+
+    def rows_read(survey, cluster, before):
+        keys = spark.range(1).select(F.lit(survey).alias("survey"), (F.col("id") + cluster).alias("hh1"))
+        found = history.of_surveys(keys, before)
+        return found.count(), sum(pq.read_metadata(path).num_rows for path in found.inputFiles())
+
+    for batch_no in range(20):
+        batch = spark.range(500).selectExpr(f"'S' || ({50 * batch_no} + id % 50) AS survey", "1 hh1")
+        if batch_no in (3, 12):
+            batch = batch.union(spark.range(7).selectExpr("'large'", f"{batch_no}"))
+        history.add(batch, batch_no)
+
+    assert [rows_read("S7", 1, before) for before in (1, 9, 20)] == [(10, 500)] * 3
+    assert rows_read("S999", 1, before=19) == rows_read("large", 5, before=20) == (0, 0)
+    assert rows_read("large", 12, before=20) == (7, 507)
+
+
 def test_collection_replaces_surveys_whole_or_not_at_all(spark, release, tmp_path):
     collection = PersonCollection(spark, str(tmp_path))
     assert collection.people().columns == STANDARD_COLUMNS

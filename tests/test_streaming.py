@@ -1,7 +1,7 @@
 """Each stream gets shuffled deliveries and a restart, and must end like a batch run."""
 
 from collections import Counter
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from random import Random
 
 import pytest
@@ -13,7 +13,8 @@ from doorstep.sources.tables import Tables
 from doorstep.stores.batch_tables import KeyedTable
 from doorstep.stores.person_collection import PersonCollection
 from doorstep.streaming import citations, downloads, people
-from doorstep.streaming.arrivals import read_arrivals
+from doorstep.streaming.arrivals import read_arrivals, run, to_parquet
+from doorstep.streaming.first_arrivals import first_arrivals
 from tests.support import plain_coverage, plain_files
 from tests.support.builders import read_rows, write_rows
 from tests.support.compare import assert_rows, run_sql
@@ -73,6 +74,21 @@ def test_holdings(feed, countries, data_dir, tmp_path):
     assert_rows(table, expected)
 
 
+def test_ids_pass_once_with_one_row_of_state_per_range(spark, tmp_path):
+    # An hour that the tests' time zone has twice.
+    moment = datetime(2024, 4, 6, 13, 30, 0, 7, tzinfo=UTC)
+    deliveries = [[*range(0, 70_000, 2), 4, -1, 2**62], [*range(70_000), -1, -(2**63)]]
+    for n, ids in enumerate(deliveries):
+        rows = [{"obs_id": obs_id, "loaded_at": moment} for obs_id in ids]
+        write_rows(tmp_path / f"in/{n}.parquet", "observations", rows)
+        passed = first_arrivals(read_arrivals(spark, f"{tmp_path}/in", "observations"), "obs_id")
+        run({"ids": to_parquet(passed, f"{tmp_path}/out")}, str(tmp_path), None)
+
+    stored = spark.read.parquet(f"{tmp_path}/out").groupBy("loaded_at", "note")
+    assert_rows(stored.agg(F.count("*"), F.count_distinct("obs_id")), [(moment, None, 70_003, 70_003)])
+    assert spark.read.format("statestore").load(f"{tmp_path}/checkpoints/ids").count() == 6
+
+
 def test_open_gaps(spark, feed, countries, data_dir, tmp_path):
     notes, catalogue = feed("observations"), Tables(spark, data_dir)["survey_catalogue"]
     table = run_with_a_stop(
@@ -181,7 +197,7 @@ def test_person_collection(spark, feed, data_dir, tmp_path):
 
 @pytest.mark.parametrize("merged_batches", [2, 8])
 def test_disagreements(spark, feed, data_dir, tmp_path, monkeypatch, merged_batches):
-    monkeypatch.setattr("doorstep.stores.batch_tables.MERGED_BATCHES", merged_batches)
+    monkeypatch.setattr("doorstep.stores.survey_history.MERGED_BATCHES", merged_batches)
     roster, women = feed("roster"), feed("women")
     variables = Tables(spark, data_dir)["module_variables"]
     table = run_with_a_stop(
