@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from doorstep.operators.dictionary import code_list
 from doorstep.programme import MERGED_ROUNDS, all_wanted
 from doorstep.sources.csv_files import write_csv
-from doorstep.sources.file_tree import list_files
-from doorstep.sources.module_files import ModuleFiles, find_module_files
+from doorstep.sources.module_files import ModuleFiles, list_module_files
 from doorstep.sources.tables import save_table
 from doorstep.stores.case_store import CaseStore
+from doorstep.stores.spss_store import SpssStore
 
 
 def read_module_files(
@@ -25,8 +25,7 @@ def read_module_files(
 
     Files are chosen by path, so no other file is opened. `names` of None loads all variables.
     """
-    listing = find_module_files(list_files(spark, root), rounds)
-    files = ModuleFiles.decode(listing, names, root)
+    files = ModuleFiles.decode(list_module_files(spark, root, rounds), names, root)
     write_csv(files.unreadable().hint("rebalance"), f"{output}/unreadable_files")
     return files
 
@@ -57,3 +56,10 @@ def full_interview_records(spark: SparkSession, root: str, output: str) -> DataF
     store = CaseStore(spark, output)
     store.replace_all(read_module_files(spark, root, output, names=None, rounds=None))
     return store.interviews()
+
+
+def load_spss_files(spark: SparkSession, root: str, output: str) -> DataFrame:
+    """Store every SPSS file under `root` with its texts and numbers; return a row per value."""
+    store = SpssStore(spark, output)
+    store.replace_all(root)
+    return store.cells()

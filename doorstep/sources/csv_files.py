@@ -1,18 +1,27 @@
-"""UTF-8 CSV files as spreadsheets read and write them: doubled quotes, text kept as it is."""
+"""UTF-8 CSV files as spreadsheets read and write them: doubled quotes, text kept as it is.
+
+Spark reads a file whose fields may hold line breaks in one task. Large files are therefore first
+cut into records by `csv_records`, and parsed from those.
+"""
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from doorstep.operators.joins import stack
+from doorstep.sources.byte_ranges import split_bytes
+from doorstep.sources.csv_records import read_records
 from doorstep.sources.file_tree import check_replaceable
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
-_READ_OPTIONS = {
+# A path's file system, and the endings of compressed files, which cannot be split.
+_FILE_SYSTEM, _COMPRESSED = r"^[^:]+:(?://[^/]*)?/", r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zstd?)$"
+
+_PARSE_OPTIONS = {"escape": '"', "mode": "FAILFAST"}
+_READ_OPTIONS = _PARSE_OPTIONS | {
     "header": True,
-    "escape": '"',
     "multiLine": True,
-    "mode": "FAILFAST",
     "enforceSchema": False,
     "recursiveFileLookup": True,
 }
@@ -40,7 +49,7 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: str) -> DataFra
         raise ValueError(f"the CSV header in {path} lacks {', '.join(lacking)}")
     as_text = StructType([StructField(name, StringType()) for name in header])
     typed = [F.col(field.name).cast(field.dataType).alias(field.name) for field in declared]
-    return _reader(spark).schema(as_text).csv(path).select(typed)
+    return _scan(spark, path, as_text).select(typed)
 
 
 def read_header(spark: SparkSession, path: str | list[str]) -> list[str]:
@@ -63,7 +72,7 @@ def csv_line(*values: Column | str) -> Column:
 
 def read_csv_per_survey(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read back what `write_csv_per_survey` made of rows with this schema."""
-    return _reader(spark).schema(schema).csv(path)
+    return _scan(spark, path, schema)
 
 
 def csv_writer(rows: DataFrame, byte_order_mark: bool = False) -> DataFrameWriter:
@@ -74,5 +83,40 @@ def csv_writer(rows: DataFrame, byte_order_mark: bool = False) -> DataFrameWrite
     return rows.write.options(**_WRITE_OPTIONS)
 
 
+def _scan(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
+    """The rows of all files. Each header must name the columns of `schema`, in that order."""
+    unsplit = _reader(spark).schema(schema).csv(path)
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    splittable = files.where(~F.col("path").rlike(_COMPRESSED)).select(
+        F.regexp_extract("path", _FILE_SYSTEM, 0).alias("root"),
+        F.regexp_replace("path", _FILE_SYSTEM, "").alias("file_path"),
+        F.col("length").alias("size_bytes"),
+    )
+    if (size := split_bytes(splittable)) is None:
+        return unsplit
+
+    large = splittable.where(F.col("size_bytes") > size)
+    roots = [root for (root,) in large.select("root").distinct().collect()]
+    records = stack(read_records(large.where(F.col("root") == r), r, size) for r in roots)
+    is_small = F.col("_metadata.file_size") <= size
+    others = unsplit.where(is_small | F.col("_metadata.file_name").rlike(_COMPRESSED))
+    return others.union(_parse(records, schema))
+
+
+def _parse(records: DataFrame, schema: StructType) -> DataFrame:
+    line = F.rtrim(F.col("record").cast("string"), F.lit("\r\n"))
+
+    def fields(*types: str) -> Column:
+        columns = ", ".join(f"field_{n} {kind}" for n, kind in enumerate(types))
+        return F.from_csv(line, columns, _PARSE_OPTIONS)
+
+    names = F.lower(F.to_csv(fields(*["string"] * len(schema))))
+    expected = F.lower(F.to_csv(F.struct([F.lit(n or None).cast("string") for n in schema.names])))
+    refusal = F.raise_error(F.concat(F.lit("a CSV header differs from the first: "), line))
+    is_row = F.when(~F.col("is_header"), line != "").when(names != expected, refusal)
+    parsed = fields(*(field.dataType.simpleString() for field in schema))
+    return records.where(is_row).select(F.inline(F.array(parsed)))
+
+
 def _reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.options(**_READ_OPTIONS)

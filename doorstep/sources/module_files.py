@@ -1,23 +1,21 @@
 """Turn the SPSS module files of all surveys into tables.
 
 Each file is decoded once, block by block, into rows that each hold a run of its cases and one that
-describes it. The runs are spread over the cluster, so a large file is only one task's work until it
-is numbers.
+describes it. The runs are spread over the cluster.
 """
 
-import io
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
 from typing import Self
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep import programme
 from doorstep.functions.answers import answer_text, number
-from doorstep.functions.paths import module_of_file, survey_of_microdata
+from doorstep.functions.paths import MICRODATA, module_of_file, survey_of_microdata
 from doorstep.functions.surveys import (
     is_merged_round,
     is_wanted,
@@ -28,14 +26,11 @@ from doorstep.functions.surveys import (
 from doorstep.operators.codebook import Codebook
 from doorstep.operators.joins import as_lookup, join_null_safe
 from doorstep.operators.modules import Modules
-from doorstep.session import materialise
-from doorstep.sources.file_tree import Folder, spread_files
-from doorstep.sources.row_tasks import expand_rows
+from doorstep.sources.file_tree import list_files
 from doorstep.sources.spss import SystemFile, UnreadableFile
+from doorstep.sources.spss_files import decode_files, run_slices
 
 LENIENT_SETTING = "spark.doorstep.lenientSpss"
-CASES_PER_RUN = 4_096
-_VALUES_PER_RUN = 1 << 18
 
 CONTENT_SCHEMA = (
     "problem string, variables array<struct<var: string, label: string, "
@@ -54,6 +49,22 @@ def find_module_files(files: DataFrame, rounds: Iterable[int] | None = None) ->
     return found if rounds is None else found.where(round_number().isin(*rounds))
 
 
+def list_module_files(
+    spark: SparkSession, root: str, rounds: Collection[int] | None = None
+) -> DataFrame:
+    """`find_module_files` in a tree. The `microdata` folders of other rounds are never entered."""
+    round_in = re.compile(rf"{programme.programme_name()}([0-9])").search
+
+    def enters(folder: str) -> bool:
+        *above, name = folder.split("/")
+        if rounds is None or name != MICRODATA or not above:
+            return True
+        return bool(found := round_in(above[-1])) and int(found[1]) in rounds
+
+    listing = list_files(spark, root, enters=enters, keeps=re.compile(r"(?i)\.sav\Z").search)
+    return find_module_files(listing, rounds)
+
+
 def module_file_inventory(listing: DataFrame) -> DataFrame:
     """List the module files of a tree, each with the `decision` on merging its survey."""
     files = find_module_files(listing)
@@ -93,17 +104,7 @@ class ModuleFiles:
         """
         lenient = files.sparkSession.conf.get(LENIENT_SETTING, "false").lower() == "true"
         names = None if names is None else frozenset(name.lower() for name in names)
-        decode = partial(_decode, Folder(root) if root else None, names, lenient)
-        files = spread_files(files) if root else files
-        rows = expand_rows(files, decode, CONTENT_SCHEMA, files.drop("body").columns, batch_rows=32)
-        rows = materialise(rows.repartition("file_path", "first_case"))
-
-        # A long file may prove unreadable after some of its runs have left the task.
-        withdrawn = rows.dropna(subset=["problem", "last_case"]).select("file_path").toDF("path")
-        if withdrawn.isEmpty():
-            return cls(rows)
-        is_their_run = (F.col("file_path") == F.col("path")) & F.isnotnull("first_case")
-        return cls(rows.join(as_lookup(withdrawn), is_their_run, "left_anti"))
+        return cls(decode_files(files, root, _Answers(names, lenient)))
 
     def files(self) -> DataFrame:
         """One row per file, with the `problem` that makes it unreadable, else null."""
@@ -205,46 +206,44 @@ def _keys() -> list[Column]:
     return [number(key).cast("long").alias(key) for key in programme.PERSON_KEY[1:]]
 
 
-def _decode(
-    tree: Folder | None, names: frozenset[str] | None, lenient: bool, file: dict
-) -> Iterator[dict]:
-    run = {}
-    with tree.open(file["file_path"]) if tree else io.BytesIO(file["body"]) as stream:
-        try:
-            content = SystemFile(stream, lenient)
-            for run in _runs(content, names):
-                yield run
-        except UnreadableFile as error:
-            yield {"problem": str(error), "last_case": run.get("last_case")}
-            return
-    described = [
-        (v.name, v.label, list(v.value_labels.items()), v.missing_codes) for v in content.variables
-    ]
-    yield {"variables": described}
-
-
-def _runs(content: SystemFile, names: frozenset[str] | None) -> Iterator[dict]:
-    """The runs of a file. If no variable is asked for, its cases are only checked."""
-    wanted = {
-        name: variable
-        for variable in content.variables
-        if (name := variable.name.lower()) in programme.KEY_VARIABLES
-        or names is None
-        or name in names
-    }
-    keys = [key for key in ("hh1", "hh2", "hl1" if "hl1" in wanted else "ln") if key in wanted]
-    size, done = min(CASES_PER_RUN, _VALUES_PER_RUN // (len(wanted) + 1) + 1), 0
-    for cases in content.cases(list(wanted.values())):
-        numbers = {
-            name: np.where(np.isin(values, variable.missing_codes), np.nan, values)
-            for (name, variable), values in zip(wanted.items(), cases.T)
+@dataclass(frozen=True)
+class _Answers:
+    """The reading of the keys and the variables in `names`, or of all numbers for None."""
+
+    names: frozenset[str] | None
+    lenient: bool
+    schema = CONTENT_SCHEMA
+
+    def describe(self, content: SystemFile) -> dict:
+        described = [
+            (v.name, v.label, [*v.value_labels.items()], v.missing_codes) for v in content.variables
+        ]
+        return {"variables": described}
+
+    def runs(self, content: SystemFile) -> Iterator[dict]:
+        """If no variable is asked for, the cases are only checked."""
+        names, done = self.names, content.first_case
+        wanted = {
+            name: variable
+            for variable in content.variables
+            if (name := variable.name.lower()) in programme.KEY_VARIABLES
+            or names is None
+            or name in names
         }
-        for key in keys:
-            filled = numbers[key][~np.isnan(numbers[key])]
-            if ((filled != np.trunc(filled)) | (np.abs(filled) >= 2**63)).any():
-                raise UnreadableFile(f"the key {key.upper()} is not a whole number")
-        for first in range(0, len(cases) if names is None or names else 0, size):
-            end = min(first + size, len(cases))
-            run = [(name, values[first:end]) for name, values in numbers.items()]
-            yield {"first_case": done + first, "last_case": done + end - 1, "numbers": run}
-        done += len(cases)
+        keys = [key for key in ("hh1", "hh2", "hl1" if "hl1" in wanted else "ln") if key in wanted]
+        for cases in content.cases(list(wanted.values())):
+            numbers = {
+                name: np.where(np.isin(values, variable.missing_codes), np.nan, values)
+                for (name, variable), values in zip(wanted.items(), cases.T)
+            }
+            for key in keys:
+                filled = numbers[key][~np.isnan(numbers[key])]
+                if ((filled != np.trunc(filled)) | (np.abs(filled) >= 2**63)).any():
+                    raise UnreadableFile(f"the key {key.upper()} is not a whole number")
+            for run in run_slices(*cases.shape) if names is None or names else ():
+                yield {
+                    "first_case": done + run.start,
+                    "last_case": done + run.stop - 1,
+                    "numbers": [(name, values[run]) for name, values in numbers.items()],
+                }
+            done += len(cases)
