@@ -9,7 +9,11 @@ from importlib import resources
 
 def statement(name: str) -> str:
     """Return the complete SQL of `<name>.sql`, over views named like the tables."""
-    text = resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    return completed(resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8"))
+
+
+def completed(text: str) -> str:
+    """Put each statement that `text` refers to in its place."""
     return re.sub(r"\{\{(\w+)\}\}", lambda other: f"(\n{statement(other[1])})", text)
 
 
