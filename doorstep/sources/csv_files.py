@@ -41,7 +41,8 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: str) -> DataFra
     Columns are found by name in any case and order, further columns are ignored, a byte order
     mark is optional and an empty field is null. Types are never inferred, so a column of years
     stays text. A header that lacks a declared column is refused at once if it is the first one
-    read; a later file whose header differs from the first fails the job that reads it.
+    read; a later file whose header differs from the first fails the job that reads it. In a file
+    whose lines end in CR LF, that pair reads as a plain line break within a field too.
     """
     declared, header = StructType.fromDDL(schema), read_header(spark, path)
     lacking = [name for name in declared.names if name.lower() not in header]
@@ -104,7 +105,9 @@ def _scan(spark: SparkSession, path: str | list[str], schema: StructType) -> Dat
 
 
 def _parse(records: DataFrame, schema: StructType) -> DataFrame:
-    line = F.rtrim(F.col("record").cast("string"), F.lit("\r\n"))
+    text, crlf = F.col("record").cast("string"), F.lit("\r\n")
+    plain = F.when(text.endswith(crlf), F.replace(text, crlf, F.lit("\n"))).otherwise(text)
+    line = F.rtrim(plain, crlf)
 
     def fields(*types: str) -> Column:
         columns = ", ".join(f"field_{n} {kind}" for n, kind in enumerate(types))

@@ -119,7 +119,8 @@ def test_one_csv_file_is_parsed_by_all_tasks(spark, configure, tmp_path):
     csv.writer(text).writerows([("", "ID", "Note"), *((0, *row) for row in rows)])
     body = ("﻿" + text.getvalue() + '\r\n0,300,5" disk').encode()
     files = {"a é%20.csv": body, "small.csv": b",id,note\n0,-1,x\n", "b.csv.gz": gzip.compress(body)}
-    root, rows = write_tree(tmp_path / "in 100%", files), [*rows, (300, '5" disk')]
+    root = write_tree(tmp_path / "in 100%", files)
+    rows = [(n, note and note.replace("\r\n", "\n")) for n, note in [*rows, (300, '5" disk')]]
 
     configure({byte_ranges.SPLIT_SETTING: "1000"})
     table = read_csv(spark, root, "id bigint, note string")
