@@ -46,7 +46,7 @@ class Codebook:
             .agg(F.map_from_entries(F.collect_list(F.struct("name", "entry"))).alias("entries"))
             .selectExpr("file_id", *[f"entries.`{n}` AS `{n}_entry`" for n in texts + codes])
         )
-        lookup = as_lookup(per_file, self.size_bytes(texts + codes) if texts else None)
+        lookup = as_lookup(per_file, self.size_bytes(texts + codes) if texts else self._code_bytes)
         return join_null_safe(records, lookup, ["file_id"], "left")
 
     def decode(
@@ -75,6 +75,13 @@ class Codebook:
         unmeasured = min(largest.values()) if len(largest) == _MEASURED_NAMES else 0
         return sum(largest.get(name, unmeasured) for name in names)
 
+    @cached_property
+    def _code_bytes(self) -> int:
+        """An upper bound on the size of any variables' entries without labels."""
+        codes = F.size("missing_codes")
+        size = F.octet_length(F.col("file_id").cast("string")) + 64 + 8 * codes
+        return self.variables.where(codes > 0).agg(F.sum(size)).first()[0] or 0
+
     @cached_property
     def _largest_variables(self) -> dict[str, int]:
         text = F.octet_length(F.concat_ws("", "file_id", "label", "value_labels.label"))

@@ -26,6 +26,8 @@ from doorstep.operators.modules import Modules
 from doorstep.programme import PERSON_KEY
 
 CHECKED = "checked"
+# Sex, age and area.
+ROSTER_BACKGROUND = ("hl4", "hl6", "hh6")
 
 
 @dataclass(frozen=True)
@@ -154,7 +156,7 @@ def review_sample(report: DataFrame, size: int = 5) -> DataFrame:
 
 
 def respondents_with_roster(
-    modules: Modules, variables: Sequence[str] = ("hl4", "hl6", "hh6")
+    modules: Modules, variables: Sequence[str] = ROSTER_BACKGROUND
 ) -> DataFrame:
     """Every individual interview, once per roster row of its key, with that row's `variables`."""
     respondents = stack(

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from doorstep.functions.surveys import round_number
 from doorstep.functions.text import recode
 from doorstep.operators.codebook import Codebook, read_with_entries
-from doorstep.operators.joins import stack
-from doorstep.programme import MERGED_ROUNDS, QUESTIONS, WEIGHTS, is_weight
+from doorstep.operators.joins import find_hot_keys, join_in_slices, stack
+from doorstep.programme import MERGED_ROUNDS, PERSON_KEY, QUESTIONS, WEIGHTS, is_weight
 from doorstep.session import use_all_cores
 from doorstep.sources.tables import Tables
 
@@ -57,6 +57,21 @@ class Modules:
         numbered = self.records[module].withColumn("round_no", round_number())
         return numbered.where(F.col("round_no").isin(*rounds))
 
+    def join_people(self, columns: Mapping[str, Sequence[Column]]) -> DataFrame:
+        """Everyone in any of these modules `of_rounds`: the key, `<module>_id` and their `columns`.
+
+        Null keys match, and repeated keys give all combinations. Name the largest module last, so
+        that it is shuffled only once.
+        """
+        # Sorting is much faster on a leading hash than on survey ids, which all begin alike.
+        scatter, sides = F.xxhash64(*PERSON_KEY).alias("scatter"), {}
+        for module, own in columns.items():
+            record_id = F.col("record_id").alias(name := f"{module}_id")
+            sides[name] = self.of_rounds(module).select(scatter, *PERSON_KEY, record_id, *own)
+        hot_keys = find_hot_keys([self.records[module] for module in columns], PERSON_KEY)
+        keys = ["scatter", *PERSON_KEY]
+        return join_in_slices(sides, keys, "full", hot_keys.select("*", scatter)).drop("scatter")
+
     def answers(
         self,
         module: str,

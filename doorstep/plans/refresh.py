@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorstep.functions.paths import ARCHIVE, MICRODATA, module_of_file
+from doorstep.functions.paths import ARCHIVE
 from doorstep.functions.surveys import is_merged_round
 from doorstep.operators.download_list import manifest_surveys
 from doorstep.operators.people import ROUND_SKIPPED, TOO_FEW_FILES
@@ -19,7 +19,7 @@ from doorstep.sources.file_tree import Folder
 from doorstep.sources.hosts import Host
 from doorstep.sources.module_files import ModuleFiles
 from doorstep.sources.zip_archives import BAD_ARCHIVE
-from doorstep.stores.archive_store import FETCH_ERROR, ArchiveStore
+from doorstep.stores.archive_store import FETCH_ERROR, ArchiveStore, stored_module_files
 from doorstep.stores.batch_tables import KeyedTable
 from doorstep.stores.person_collection import PersonCollection
 
@@ -58,12 +58,7 @@ class SurveyWarehouse:
         )
         if self._finished.is_started() and unfinished.isEmpty():
             return
-        listing = (
-            unfinished.where(F.col("kind") == MICRODATA)
-            .withColumn("module", module_of_file(F.col("name")))
-            .select("file_path", "size_bytes", "survey", "module")
-            .dropna(subset="module")
-        )
+        listing = stored_module_files(unfinished)
         files = ModuleFiles.decode(listing, all_wanted(extra), self.archives.root)
         self.unreadable_files.upsert(files.unreadable())
 

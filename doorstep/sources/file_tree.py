@@ -45,8 +45,8 @@ class Folder:
     """A root folder, with the few operations on relative paths that the jobs need."""
 
     def __init__(self, root: str):
-        uri = re.sub("^s3a:", "s3:", _resolve(root))
-        self._fs, path = fs.FileSystem.from_uri(quote(uri, safe="/:@"))
+        self.uri = _resolve(root)
+        self._fs, path = fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", self.uri), safe="/:@"))
         self._prefix, self._run = path.rstrip("/") + "/", _THIS_RUN
 
     def info(self, path: str) -> fs.FileInfo:

@@ -14,10 +14,14 @@ def rows_of(frame):
 
 
 def run_sql(name, data_dir):
+    return run_statement(statement(name), data_dir)
+
+
+def run_statement(text, data_dir):
     with duckdb.connect() as connection:
         for table in SCHEMAS:
             connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
-        result = connection.sql(statement(name))
+        result = connection.sql(text)
         columns = result.columns
         return [dict(zip(columns, row)) for row in result.fetchall()]
 

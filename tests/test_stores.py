@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 
 from doorstep.operators.people import STANDARD_COLUMNS
 from doorstep.plans import merge
+from doorstep.plans.retire import retire_old_releases
 from doorstep.queries import people, quality
+from doorstep.sources import file_tree
 from doorstep.sources.csv_files import read_csv
 from doorstep.sources.file_tree import Folder
 from doorstep.stores import batch_tables, survey_history
 from doorstep.stores.batch_tables import AppendTable, KeyedTable
 from doorstep.stores.person_collection import PersonCollection
 from doorstep.stores.survey_history import SurveyHistory
-from tests.support.builders import read_rows
+from tests.support.builders import read_rows, read_tree, write_tree
 from tests.support.compare import assert_rows, rows_of, run_sql
 from tests.support.stopping import stopped_at
 
@@ -135,14 +137,58 @@ def test_loading_a_survey_opens_only_its_files(spark, release, tmp_path):
     assert collection.load("unknown").isEmpty()
 
 
+def test_old_releases_go_and_all_else_stays(spark, release, tmp_path):
+    collection = PersonCollection(spark, path := str(tmp_path))
+    for n, surveys in enumerate(({"A": "x", "B": "yy"}, {"A": "uu"}, {"A": "vvv"})):
+        collection.replace(*release(f"answer{n}", **surveys))
+    (oldest,) = collection.load("A", delivery=1).inputFiles()
+    folders = [folder.relative_to(tmp_path) for folder in tmp_path.glob("*/*")]
+    foreign = {f"{folder}/_notes.txt": b"" for folder in folders}
+    write_tree(tmp_path, foreign := foreign | {f"{oldest.partition(path)[2][1:]}.bak": b"copy"})
+
+    states = [("A", 1, "retired", 1, 0), ("A", 2, "kept", 2, 2), ("A", 3, "live", 3, 3)]
+    assert_rows(retire_old_releases(spark, path, keep=2), [*states, ("B", 1, "live", 2, 2)])
+    assert_rows(collection.load("A", delivery=2), [("A", "u")] * 2)
+    assert_rows(collection.dictionary(delivery=1).select("survey", "var"), [("B", "answer0")])
+    with pytest.raises(KeyError):
+        collection.load("A", delivery=1)
+    with pytest.raises(ValueError):
+        collection.retire(keep=0)
+
+    files = read_tree(tmp_path)
+    assert foreign.items() <= files.items()
+    assert len(list(tmp_path.glob("index/_committed/*/*"))) == 1
+    assert len({file.parent for file in tmp_path.glob("index/*/*.parquet")}) == 1
+    collection.retire(keep=2)
+    assert collection.unreachable_files().isEmpty() and read_tree(tmp_path) == files
+
+
+def test_files_of_an_earlier_run_are_listed_and_never_removed(spark, release, tmp_path, monkeypatch):
+    collection = PersonCollection(spark, str(tmp_path))
+    with monkeypatch.context() as earlier_run:
+        earlier_run.setattr(file_tree, "_THIS_RUN", "e" * 16)
+        for answers in ("x", "yy"):
+            collection.replace(*release("ed3", A=answers))
+    before = read_tree(tmp_path)
+
+    states = retire_old_releases(spark, str(tmp_path), keep=1)
+    assert_rows(states, [("A", 1, "retired", 1, 1), ("A", 2, "live", 2, 2)])
+    assert before.items() <= read_tree(tmp_path).items()
+    for (path,) in read_csv(spark, f"{tmp_path}/expired_files", "file_path string").collect():
+        (tmp_path / path).unlink()
+    assert_rows(collection.people_in_storage(), [("A", 1, 0), ("A", 2, 2)])
+
+
 def test_export_has_one_file_per_survey_at_any_size(spark, tmp_path):
     def export(size, other):
         table = spark.range(size).selectExpr(f"if(id < 4, 'small', '{other}') survey", "-id hh1")
         filled = table.withColumns(dict.fromkeys(merge.EXPORT_ORDER[1:], F.lit("é, ")))
-        merge.export_survey_csv(filled, str(tmp_path))
+        return merge.export_survey_csv(filled, str(tmp_path))
 
     export(6, "old")
-    export(1_100_004, "big")
+    read_back = export(1_100_004, "big").where("survey = 'big' AND hh1 - row_no = -1100003")
+    per_task = [row["count"] for row in read_back.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(per_task) > 1 and sum(per_task) == 1_100_000
 
     sizes = {}
     for path in tmp_path.glob("survey_csv/*/*"):
