@@ -20,9 +20,12 @@ from doorstep.plans import (
     ingest,
     load,
     merge,
+    progress,
     publish,
     reconcile,
     refresh,
+    retire,
+    revalidate,
 )
 from doorstep.programme import NAME_SETTING, all_wanted
 from doorstep.session import build_session
@@ -31,6 +34,7 @@ from doorstep.sources.hosts import Host, RecordedHost, WebHost
 from doorstep.sources.listing_pages import extract_links, read_pages
 from doorstep.sources.module_files import LENIENT_SETTING, module_file_inventory
 from doorstep.sources.tables import Tables, read_download_list, read_table, save_table
+from doorstep.stores.bucketed_modules import BucketedModules
 from doorstep.stores.person_collection import PersonCollection
 from doorstep.streaming import citations, downloads, people
 from doorstep.streaming.arrivals import read_arrivals
@@ -38,13 +42,16 @@ from doorstep.streaming.arrivals import read_arrivals
 _OPTIONS = {
     "aliases": {"help": "name corrections (origin, raw_name, canonical), CSV or Parquet"},
     "arrivals": {"help": "folder in which Parquet files arrive"},
+    "bucketed": {"help": "folder that bucket-tables has written"},
     "catalogue": {"help": "survey catalogue, CSV or Parquet"},
+    "collection": {"help": "folder of a person collection"},
     "countries": {"help": "country list (country_id, country_name_en), CSV or Parquet"},
     "deliveries": {"help": "CSV files, or folders of them", "nargs": "+"},
     "download_list": {"help": "surveys to fetch, such as a manifest; CSV or Parquet"},
     "every": {"help": "keep running and look for files this often, as in '5 minutes'"},
     "extra": {"help": "further variables to load in every round", "nargs": "+"},
     "first": {"help": "take only this many surveys from the top of the list", "type": int},
+    "keep": {"help": "releases to keep of each survey, at least 1", "type": int},
     "manifest": {"help": "folder of a download manifest"},
     "name": {"help": "which query", "choices": sorted(queries.by_name()), "metavar": "NAME"},
     "observations": {"help": "extract of the indicator database with its notes, CSV or Parquet"},
@@ -58,6 +65,7 @@ _OPTIONS = {
     "roster_line": {"help": "roster variable that the women's line number refers to"},
     "round_no": {"help": "round to check", "type": int},
     "rule": {"help": "how notes are read", "choices": [reconcile.STANDING, reconcile.CORRECTED]},
+    "spss_files": {"help": "folder that holds SPSS files, at any depth"},
     "tables": {"help": "folder of the Parquet tables"},
     "tolerance_years": {"help": "count periods this far apart as one survey", "type": int},
     "women_arrivals": {"help": "folder in which Parquet files of women's records arrive"},
@@ -169,6 +177,13 @@ def acquire_archives(spark, download_list, root, first=None, responses=None):
     return acquire.acquire_archives(lines, _host(spark, responses), root, first)
 
 
+@_command
+def revalidate_archives(spark, download_list, root, responses=None):
+    """Fetch the listed surveys that are new or re-released, and leave current ones alone."""
+    lines = read_download_list(spark, download_list)
+    return revalidate.revalidate_archives(lines, _host(spark, responses), root)
+
+
 @_command
 def resume_extraction(spark, root):
     """Restore the files that stored ZIPs hold but their surveys' folders lack."""
@@ -193,6 +208,12 @@ def ingest_answers(spark, root, output, extra=()):
     return ingest.ingest_answers(spark, root, output, extra)
 
 
+@_command
+def load_spss_files(spark, spss_files, output):
+    """Store any SPSS files with all their variables, texts as well as numbers."""
+    return ingest.load_spss_files(spark, spss_files, output)
+
+
 @_command
 def merge_files(spark, root, output, extra=()):
     """Merge the downloaded SPSS files into person tables and a variable dictionary."""
@@ -205,6 +226,18 @@ def merge_tables(spark, tables, output, extra=()):
     return merge.write_people(PersonMerge(Modules.read(spark, tables), extra), output)
 
 
+@_command
+def bucket_tables(spark, tables, output):
+    """Store the module tables in buckets by person, so that merging them needs no shuffle."""
+    return BucketedModules.save(Modules.read(spark, tables), output).keys
+
+
+@_command
+def merge_bucketed(spark, bucketed, output, extra=()):
+    """Merge bucketed module tables into person tables and a variable dictionary."""
+    return merge.write_people(PersonMerge(BucketedModules.open(spark, bucketed), extra), output)
+
+
 @_command
 def update_collection(spark, root, output, extra=()):
     """Bring newly downloaded surveys into the collection that a merge has stored."""
@@ -213,6 +246,18 @@ def update_collection(spark, root, output, extra=()):
     return merge.update_collection(merge.merge_of_files(files, extra), collection)
 
 
+@_command
+def retire_releases(spark, collection, keep):
+    """Retire all but each survey's newest releases, and list the files that can be deleted."""
+    return retire.retire_old_releases(spark, collection, keep)
+
+
+@_command
+def survey_progress(spark, tables, root, output):
+    """Report how far each survey has come, from the catalogue to the indicator database."""
+    return progress.report_progress(Tables(spark, tables), root, output)
+
+
 @_command
 def check_files(spark, root, output, round_no=5, pair=None, roster_line="HL1"):
     """Compare an answer between the roster and the women's module in the SPSS files."""

@@ -34,7 +34,8 @@ class BatchLog:
 
     def newest_first(self, before: int | None = None) -> Iterator[tuple[int, str]]:
         """All batches, or those before a given one."""
-        for shelf in sorted((path for path, _ in self._table.entries("_committed")), reverse=True):
+        shelves = [path for path, info in self._table.entries("_committed") if not info.is_file]
+        for shelf in sorted(shelves, reverse=True):
             if before is None or shelf <= _shelf_of(before):
                 paths = sorted(path for path, _ in self._table.entries(shelf))
                 marks = filter(None, map(re.compile(BATCH_FILE).fullmatch, paths))
