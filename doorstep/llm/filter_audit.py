@@ -39,8 +39,8 @@ def too_short(min_words: int) -> Filter:
 
 def too_repetitive(min_distinct_percent: int) -> Filter:
     """Fails a text with fewer distinct words than this share of its words."""
-    distinct = F.size(F.array_distinct(_words()))
-    return Filter(100 * distinct.cast("long") < min_distinct_percent * F.size(_words()).cast("long"))
+    distinct = F.size(F.array_distinct(_words())).cast("long")
+    return Filter(100 * distinct < min_distinct_percent * F.size(_words()).cast("long"))
 
 
 def too_many_capitals(max_percent: int) -> Filter:
@@ -134,7 +134,8 @@ class FilterAudit:
         ).hint("shuffle_hash")
 
         def join_failures(rows: DataFrame, filters: str, how: str) -> DataFrame:
-            return rows.join(failures, F.expr(f"row_id = failed_id AND {filters} & failed > 0"), how)
+            fails_one = F.expr(f"row_id = failed_id AND {filters} & failed > 0")
+            return rows.join(failures, fails_one, how)
 
         prefix = F.explode(F.sequence(F.lit(0), F.lit(sum(self._bits.values())))).alias("prefix")
 

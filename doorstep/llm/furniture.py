@@ -35,7 +35,9 @@ _SECTION_LABEL = re.compile(
     re.IGNORECASE | re.VERBOSE,
 )
 _ADVERT_LABEL = re.compile(r"(?i)\W*(?:advertisement|sponsored|anzeige|publicité|publicidad)\W*")
-_NOTICE = re.compile(r"©|all rights reserved|\b(?:uses?|verwende[nt]|utili[sz]\w+) (?:des )?cookies")
+_NOTICE = re.compile(
+    r"©|all rights reserved|\b(?:uses?|verwende[nt]|utili[sz]\w+) (?:des )?cookies"
+)
 _NOTICE_CUES = ("©", "reserved", "cookies")
 
 _BOXES = frozenset("div section center".split())

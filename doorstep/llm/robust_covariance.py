@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.llm.corpus import store
-from doorstep.operators.joins import as_lookup, measure_bytes, stack
+from doorstep.operators.joins import as_lookup, stack
 
 _RINGS_PER_DOUBLING = 16
 # A step that shrinks the logarithm of the determinant by less than this is a group's last.
@@ -70,7 +70,8 @@ class RobustEstimates:
         chains = points.select("narrowest", "nested").distinct()
         chains = chains.select("narrowest", F.posexplode("nested").alias("level", "cohort"))
         chains = chains.join(estimates, "cohort").groupBy("narrowest")
-        models = store(chains.applyInPandas(shrink, "narrowest long, whitener array<array<double>>"))
+        schema = "narrowest long, whitener array<array<double>>"
+        models = store(chains.applyInPandas(shrink, schema))
         self._models = as_lookup(models, models.count() * _model_bytes(len(vector)))
 
     def with_distance(self, rows: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ NOISE = "This is not the article, however long it runs, and however many commas,
 MENU = '<ul><li><a href="/">Home</a><li><a href="/news">News</a><li><a href="/x">Sport</a></ul>'
 STORY = f"<h1>Flood</h1><p>{ONE}</p><p>{TWO}</p>"
 POST = f"<div><b>reader 7</b><p>{NOISE}</p></div>"
-NOTICE = "We use cookies to remember you." + " They are also shared, as we see fit, with others." * 20
+NOTICE = "We use cookies to remember you." + " They are shared, as we see fit, with others." * 20
 BYLINE = "Posted by a reader from the upper town, who has lived there for many years, at 10:15"
 SCRAPS = [*"<>/=&\"' a", "<p>", "</p>", "<li>", "</div>", "<div ", "<svg>"]
 
@@ -73,8 +73,8 @@ SCRAPS = [*"<>/=&\"' a", "<p>", "</p>", "<li>", "</div>", "<div ", "<svg>"]
         f"<div>{STORY}</div><div>{f'<div><b>{BYLINE}</b><p>{NOISE}</div>' * 3}</div>",
         f"<div>{STORY}</div><div>{f'<div><p>{BYLINE} a.m.<p>{NOISE}</div>' * 3}</div>",
         f"<article>{STORY}<div><i>Advertisement</i><p>{NOISE * 9}</div></article>",
-        f'<h1>Flood</h1><p>{ONE} <span class="ad">Buy boots!</span><p><a class="share">Share</a>{TWO}',
-        f'<div class="header"><h1>Paper</h1><p>All the news.</div><div><h2>Flood</h2><p>{ONE}<p>{TWO}',
+        f'<h1>Flood</h1><p>{ONE} <i class="ad">Buy boots!</i><p><a class="share">Share</a>{TWO}',
+        f'<div class="header"><h1>Paper</h1><p>News.</div><div><h2>Flood</h2><p>{ONE}<p>{TWO}',
     ],
     ids=lambda page: page[:40],
 )

@@ -187,7 +187,8 @@ def test_very_long_tokens_are_tested_whole_and_known_forms_reported_once(spark):
     image = "".join(random.Random(4).choices("".join(ENCODINGS["base62"]), k=1_000_000))
     texts = [image, image[:900_000] + "A" * 100_000, sha256("made up")]
     found = find_secrets(documents(spark, list(enumerate(texts))))
-    assert_rows(found.select("doc_id", F.inline("spans")), [(0, "random", 0, 10**6), (2, "hex", 0, 64)])
+    spans = found.select("doc_id", F.inline("spans"))
+    assert_rows(spans, [(0, "random", 0, len(image)), (2, "hex", 0, 64)])
 
 
 def test_empty_table(spark):
