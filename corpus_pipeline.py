@@ -5,6 +5,8 @@ further ones included, whatever their names. Texts are read whole however long t
 empty table gives an empty table.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.llm.corpus import read_corpus, store
@@ -13,6 +15,7 @@ from doorstep.llm.jaccard_join import drop_near_copies
 from doorstep.llm.quality_rules import drop_low_quality
 from doorstep.llm.queries import SOURCE_WEIGHTS, packing_plan
 from doorstep.llm.source_mixing import cyclic_weights, mix_sources
+from doorstep.session import keep_only_result
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,5 +71,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply `STAGES` to the folder's documents, storing each result as Parquet for the next."""
     docs = read_corpus(spark, sf_dir)
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        docs = keep_only_result(partial(stage, spark, docs, sf_dir), store)
     return docs

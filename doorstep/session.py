@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark import SparkContext, inheritable_thread_target
@@ -26,6 +27,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_SCRATCH_OF_STEP: ContextVar[list[str]] = ContextVar("scratch_of_step")
+
 
 def build_session(
     name: str = "doorstep", settings: Mapping[str, str] | None = None
@@ -58,7 +61,9 @@ def new_folder(spark: SparkSession, name: str) -> str:
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """Like `new_folder`, for intermediate results. They are removed when the application ends."""
-    return f"{_scratch_root(spark.sparkContext, shared_folder(spark))}/{name}-{uuid.uuid4().hex}"
+    folder = f"{_scratch_root(spark.sparkContext, shared_folder(spark))}/{name}-{uuid.uuid4().hex}"
+    _SCRATCH_OF_STEP.get([]).append(folder)
+    return folder
 
 
 @cache
@@ -85,6 +90,21 @@ def materialise_wide(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def keep_only_result(
+    step: Callable[[], DataFrame], keep: Callable[[DataFrame], DataFrame] = materialise_wide
+) -> DataFrame:
+    """Run a step and `keep` its rows; then remove the scratch folders that it made on the way."""
+    outer = _SCRATCH_OF_STEP.set(folders := [])
+    try:
+        rows = step()
+    finally:
+        _SCRATCH_OF_STEP.reset(outer)
+    result, context = keep(rows), rows.sparkSession.sparkContext
+    for path in map(context._jvm.org.apache.hadoop.fs.Path, folders):
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+    return result
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps at once, so that small jobs fill the gaps of large ones."""
     with ThreadPoolExecutor(len(steps)) as pool:
