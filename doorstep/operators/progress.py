@@ -17,7 +17,7 @@ def survey_progress(seen: Mapping[str, DataFrame], holdings: DataFrame) -> DataF
 
     `seen` has a table with `survey` for each stage but `cited`; repeats change nothing. The rows
     of `extracted` are module files, and those with a `problem` count as `unreadable_files`. A
-    survey is cited if `holdings` has its country code with a period that shares a year with its own.
+    survey is cited if `holdings` has its country code with an overlapping period.
     """
     sightings = stack(
         rows.select("survey", *{"problem"}.intersection(rows.columns), F.lit(stage).alias("seen"))

@@ -22,6 +22,7 @@ def report_progress(tables: Tables, root: str, output: str) -> DataFrame:
         "extracted": ModuleFiles.decode(list_module_files(tables.spark, root), (), root).files(),
         "loaded": tables["module_variables"],
     }
-    report = materialise(survey_progress(seen, corrected_holdings(tables["observations"], countries)))
+    holdings = corrected_holdings(tables["observations"], countries)
+    report = materialise(survey_progress(seen, holdings))
     write_csv(report.orderBy("survey"), f"{output}/survey_progress", byte_order_mark=True)
     return report

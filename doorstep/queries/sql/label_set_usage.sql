@@ -1,4 +1,5 @@
-SELECT coalesce(array_to_string([concat_ws('=', e.code, e.label) FOR e IN entries], '; '), '') AS labels,
+SELECT coalesce(array_to_string([concat_ws('=', e.code, e.label) FOR e IN entries], '; '), '')
+           AS labels,
        coalesce(array_to_string(codes, '; '), '') AS missing,
        count(*) AS variables, count(DISTINCT lower(var)) AS names,
        count(DISTINCT file_id) AS files, count(DISTINCT survey) AS surveys

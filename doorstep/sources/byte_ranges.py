@@ -1,4 +1,4 @@
-"""Cut large files into stretches of whole records, for formats that cannot be entered just anywhere.
+"""Cut large files into stretches of whole records, in formats that mark no borders.
 
 Where a record starts depends on all the bytes before it, but only through a small state, such as
 being inside quotes. Every byte range is therefore scanned on its own, once for each state in which
@@ -34,7 +34,7 @@ class Passage(NamedTuple):
 
 
 class Stretch(NamedTuple):
-    """The bytes between two borders. The last of a file, like a whole file, has no `items` count."""
+    """The bytes between two borders. One that runs to the file's end has no `items` count."""
 
     start: int = 0
     end: int | None = None
@@ -69,7 +69,7 @@ def find_stretches(listing: DataFrame, root: str, scan: RangeScan, size: int) ->
         with tree.open(row["file_path"]) as file:
             yield {"passages": scan(file, row["at"], min(row["at"] + size, row["size_bytes"]))}
 
-    starts = F.sequence(F.lit(0).cast("long"), F.greatest(F.col("size_bytes") - 1, F.lit(0)), F.lit(size))
+    starts = F.expr(f"sequence(0L, greatest(size_bytes - 1, 0), {size}L)")
     ranges = spread_files(listing.withColumn("at", F.explode(starts)), F.lit(size), "at")
     scanned = expand_rows(ranges, scan_range, _PASSAGES, ranges.columns)
     in_order = F.sort_array(F.collect_list(F.struct("at", "passages")))["passages"]

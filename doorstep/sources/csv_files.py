@@ -16,7 +16,8 @@ from doorstep.sources.file_tree import check_replaceable
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 # A path's file system, and the endings of compressed files, which cannot be split.
-_FILE_SYSTEM, _COMPRESSED = r"^[^:]+:(?://[^/]*)?/", r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zstd?)$"
+_FILE_SYSTEM = r"^[^:]+:(?://[^/]*)?/"
+_COMPRESSED = r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zstd?)$"
 
 _PARSE_OPTIONS = {"escape": '"', "mode": "FAILFAST"}
 _READ_OPTIONS = _PARSE_OPTIONS | {

@@ -21,7 +21,7 @@ _RECORDS_PER_BATCH = 10_000
 
 
 def read_records(listing: DataFrame, root: str, split_bytes: int) -> DataFrame:
-    """Each `record` of the listed files as bytes with its line break, and whether it `is_header`."""
+    """Each `record` of the listed files, with its line break, and whether it `is_header`."""
     stretches = spread_stretches(find_stretches(listing, root, scan_quotes, split_bytes))
     return stretches.mapInArrow(partial(_read, Folder(root)), "record binary, is_header boolean")
 

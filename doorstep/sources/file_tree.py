@@ -32,7 +32,7 @@ PIECE_BYTES = 1 << 20
 STAGING = "_staging"
 
 _OPENING_COST_BYTES = 64 << 10
-_SPARK_OUTPUT = re.compile(rf"\.?(part-|_SUCCESS)|_temporary|\.spark-staging-|survey_id=|{STAGING}$")
+_SPARK_OUTPUT = re.compile(r"\.?(part-|_SUCCESS)|_temporary|\.spark-staging-|survey_id=")
 _THIS_RUN = uuid.uuid4().hex[:16]
 
 
@@ -227,9 +227,7 @@ def _walk(tree: Folder, visit: int, enters: Callable, keeps: Callable, row: dict
         if not queue:
             return
         for path, info in tree.entries(queue.popleft()):
-            if info.base_name == STAGING and not info.is_file:
-                continue
-            if info.type == fs.FileType.Directory and enters(path):
+            if info.type == fs.FileType.Directory and path != STAGING and enters(path):
                 queue.append(path)
             elif info.is_file and keeps(path):
                 yield {"file_path": path, "size_bytes": info.size, "modified_at": info.mtime}

@@ -68,7 +68,7 @@ class RecordedHost(Host):
         is_ok, tree = F.col("outcome") == "ok", Folder(root)
         log = self.look_up(links, F.col("modified_at").alias("released_at"))
         log = log.withColumn("released_at", F.when(is_ok, F.col("released_at")))
-        log = materialise(log.withColumn("is_current", F.expr("(released_at <= stored_at) IS TRUE")))
+        log = materialise(log.selectExpr("*", "(released_at <= stored_at) IS TRUE AS is_current"))
 
         def save(row: dict) -> Iterator[dict]:
             body = row["body"] or b""

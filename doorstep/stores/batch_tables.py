@@ -27,7 +27,7 @@ BATCH_FILE = (
 
 
 class BatchLog:
-    """The committed batches of the table at `path`, each as its number and the name of its folder."""
+    """The committed batches of the table at `path`, each as its number and its folder's name."""
 
     def __init__(self, path: str):
         self._table = Folder(path)

@@ -52,7 +52,8 @@ class BucketedModules(Modules):
         keys = materialise(keys.withColumn("person", _person()))
         people = math.prod(F.greatest(F.col(f"{m}_records"), F.lit(1.0)) for m in MODULES)
         hot_keys = as_lookup(keys.where(people > hot_key_people).select("person"))
-        buckets = max(math.ceil(keys.count() / KEYS_PER_BUCKET), spark.sparkContext.defaultParallelism)
+        cores = spark.sparkContext.defaultParallelism
+        buckets = max(math.ceil(keys.count() / KEYS_PER_BUCKET), cores)
 
         interned = LabelSets.of(modules.codebook)
         plain = {"variables": interned.variables, "label_sets": interned.sets}
@@ -74,7 +75,7 @@ class BucketedModules(Modules):
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Self:
-        """Read what was last saved at `path`, declaring its buckets in the session's own catalog."""
+        """Read what was last saved at `path`, declaring its buckets in the session's catalog."""
         if (newest := next(BatchLog(path).newest_first(), None)) is None:
             raise FileNotFoundError(f"no module tables have been saved at {path}")
         folder = f"{path}/{newest[1]}"
@@ -82,12 +83,12 @@ class BucketedModules(Modules):
         codebook = LabelSets(sets, variables).codebook()
         ordinary = {module: _read_buckets(spark, folder, module) for module in MODULES}
         hot = {module: spark.read.parquet(f"{folder}/hot_{module}") for module in MODULES}
-        records = {module: stack([ordinary[module].drop("person"), hot[module]]) for module in MODULES}
+        records = {m: stack([ordinary[m].drop("person"), hot[m]]) for m in MODULES}
         keys = _read_buckets(spark, folder, "keys")
         return cls(records, codebook, keys, Modules(ordinary, codebook), Modules(hot, codebook))
 
     def join_people(self, columns: Mapping[str, Sequence[Column]]) -> DataFrame:
-        """As `Modules.join_people`. Ordinary keys meet within their bucket, and hot ones in slices."""
+        """As `Modules.join_people`. Ordinary keys meet in their bucket, and hot ones in slices."""
         people = self.keys.select("person", *PERSON_KEY)
         for module, own in columns.items():
             record_id = F.col("record_id").alias(f"{module}_id")

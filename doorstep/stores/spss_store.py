@@ -43,7 +43,8 @@ class SpssStore:
 
     def variables(self) -> DataFrame:
         """One row per file and variable: its `var`, `label`, `value_labels` and if it `is_text`."""
-        return self._table("file_variables").select("file_path", F.inline("variables")).drop("place")
+        files = self._table("file_variables")
+        return files.select("file_path", F.inline("variables")).drop("place")
 
     def load(self, file_path: str) -> DataFrame:
         """One file: `case_no`, and a text or number column per variable, spelt as in the file."""

@@ -74,14 +74,15 @@ class SurveyHistory:
         return _with_file(rows).join(entries, ["survey", "file"], "left_semi").select(rows.columns)
 
     def _gather(self, index: DataFrame, folder: str) -> DataFrame:
-        """Copy together the small portions of surveys that have many; return the index after that."""
+        """Copy together the small portions of surveys that have many; return the new index."""
         small = index.where(F.col("rows") * MERGED_BATCHES <= ROWS_PER_FILE)
         scattered = small.groupBy("survey").count().where(F.col("count") >= MERGED_BATCHES)
         portions = materialise(small.join(scattered, "survey", "left_semi"))
         if portions.isEmpty():
             return index
-        rows = self._rows_of(portions).withColumn("of", F.xxhash64("survey")).hint("rebalance", "of")
-        self._writer(rows, "of").partitionBy("of").parquet(f"{self._path}/{folder}/gathered")
+        rows = self._rows_of(portions).withColumn("of", F.xxhash64("survey"))
+        writer = self._writer(rows.hint("rebalance", "of"), "of").partitionBy("of")
+        writer.parquet(f"{self._path}/{folder}/gathered")
         others = index.join(portions, ["survey", "file"], "left_anti")
         return stack([others, self._index_files(f"{folder}/gathered")])
 

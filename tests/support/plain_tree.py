@@ -28,7 +28,8 @@ def revalidation(data_dir):
     rows, tree = [], {file["file_path"]: file["body"] for file in files}
     for survey, body in plain.fetch_all(data_dir, links).items():
         folder, url = f"data_downloaded/{survey}", links[survey]
-        held = [f for f in files if f"{f['file_path']}/".startswith((f"{folder}/", f"{folder}.zip/"))]
+        held = [file for file in files if file["file_path"].startswith(f"{folder}/")]
+        held += [file for file in files if file["file_path"] == f"{folder}.zip"]
         while body is not None and host[url]["http_status"] != 200:
             url = host[url]["redirect_to"]
         stored_at = min((file["modified_at"] for file in held), default=None)

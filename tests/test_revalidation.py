@@ -24,6 +24,7 @@ from tests.support.compare import assert_rows, rows_of
 from tests.support.stopping import stopped_at
 
 MARCH, MAY, JULY = (datetime(2024, month, 1, tzinfo=UTC) for month in (3, 5, 7))
+FAILURES = ("bad_archive", "fetch_error")
 RELEASE = zip_file(("a/hl.sav", b"new"), ("wm.sav", b"same"), ("../read.txt", b"paper"))
 
 
@@ -83,7 +84,7 @@ def test_revalidation_a_second_run_and_a_restart(spark, releases, tmp_path):
     log = run(root)
     assert_rows(log.drop("problem"), expected)
     assert ("A_R_Y", "replaced", MARCH, MAY, 2, 2, 1, 1) in expected
-    assert_rows(log.dropna(subset="problem").select("outcome"), [("bad_archive",), ("fetch_error",)])
+    assert_rows(log.select("outcome", "problem").dropna().drop("problem"), zip(FAILURES))
     after = files_of(root)
     aside = sorted(body for path, body in after.items() if path not in tree)
     assert tree.items() <= after.items() and aside == [b"Sign in", b"old", b"stopped", b"stray"]
@@ -192,7 +193,8 @@ def test_a_shared_zip_is_verified_once(spark, tmp_path, monkeypatch):
 
     monkeypatch.setattr(zip_archives, "_unpack", watched)
     responses = [{"url": url, "http_status": 200, "body": RELEASE} for url in "uv"]
-    folder = write_tables(tmp_path / "in", {"download_list": listed(*"uuv"), "host_responses": responses})
+    rows = {"download_list": listed(*"uuv"), "host_responses": responses}
+    folder = write_tables(tmp_path / "in", rows)
     tables, store = Tables(spark, folder), write_tree(tmp_path / "store", {})
     acquire.acquire_archives(tables["download_list"], RecordedHost(tables["host_responses"]), store)
 
@@ -203,6 +205,7 @@ def test_a_shared_zip_is_verified_once(spark, tmp_path, monkeypatch):
 def test_progress_of_every_survey(spark, data_dir, download_tree, tmp_path):
     expected = list(plain_tree.progress(data_dir))
     assert len({row["stage"] for row in expected}) >= 4
-    assert_rows(progress.report_progress(Tables(spark, data_dir), download_tree, str(tmp_path)), expected)
+    report = progress.report_progress(Tables(spark, data_dir), download_tree, str(tmp_path))
+    assert_rows(report, expected)
     schema = "survey string, cited boolean, unreadable_files bigint, stage string"
     assert_rows(read_csv(spark, f"{tmp_path}/survey_progress", schema), expected)

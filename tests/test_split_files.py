@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from doorstep.plans import ingest
 from doorstep.sources import byte_ranges, file_tree, spss_files
-from doorstep.sources.csv_files import read_csv
+from doorstep.sources.csv_files import BYTE_ORDER_MARK, read_csv
 from doorstep.sources.csv_records import scan_quotes
 from doorstep.sources.module_files import ModuleFiles, list_module_files
 from doorstep.sources.spss import SystemFile, UnreadableFile, scan_commands
@@ -32,7 +32,8 @@ def stretches_of(body, scan, size):
         [passage._asdict() for passage in scan(io.BytesIO(body), at, min(at + size, len(body)))]
         for at in range(0, len(body), size)
     ]
-    return [row["stretch"] for row in byte_ranges._chain({"ranges": ranges, "size_bytes": len(body)})]
+    file = {"ranges": ranges, "size_bytes": len(body)}
+    return [row["stretch"] for row in byte_ranges._chain(file)]
 
 
 def cases_in_stretches(body, size):
@@ -84,7 +85,8 @@ def test_one_module_file_is_decoded_by_all_tasks(spark, configure, tmp_path):
     parts = spss_files._in_parts(listing.where("survey = 'whole'"), root)
     assert parts.select(F.spark_partition_id()).distinct().count() == 4
     files = ModuleFiles.decode(listing, None, root)
-    assert_rows(files.files().select("survey", F.isnull("problem")), zip(bodies, [True] * 2 + [False] * 3))
+    readable = files.files().select("survey", F.isnull("problem"))
+    assert_rows(readable, [(name, name in ("whole", "small")) for name in bodies])
     expected = [("whole", case[0], list(map(float, case))) for case in cases]
     expected += [("small", *case[1:]) for case in expected[:3]]
     assert_rows(files.cases().select("survey", "case_no", "codes"), expected)
@@ -99,7 +101,7 @@ fields = st.one_of(
 @settings(database=None, deadline=None, max_examples=500)
 @given(
     st.lists(st.lists(fields, min_size=1, max_size=3), min_size=1, max_size=8),
-    st.sampled_from(["", "﻿"]),
+    st.sampled_from(["", BYTE_ORDER_MARK]),
     st.sampled_from(["\n", "\r\n"]),
     st.integers(1, 12),
 )
@@ -117,8 +119,8 @@ def test_one_csv_file_is_parsed_by_all_tasks(spark, configure, tmp_path):
     notes = ["a\r\nb", '"', '1,"x"\n2,y\n', " é ", "\\", "\n" * 3000, "#x", None]
     rows = [(n, draw.choice(notes)) for n in range(300)]
     csv.writer(text).writerows([("", "ID", "Note"), *((0, *row) for row in rows)])
-    body = ("﻿" + text.getvalue() + '\r\n0,300,5" disk').encode()
-    files = {"a é%20.csv": body, "small.csv": b",id,note\n0,-1,x\n", "b.csv.gz": gzip.compress(body)}
+    body = (BYTE_ORDER_MARK + text.getvalue() + '\r\n0,300,5" disk').encode()
+    files = {"a é%20.csv": body, "c.csv": b",id,note\n0,-1,x\n", "b.csv.gz": gzip.compress(body)}
     root = write_tree(tmp_path / "in 100%", files)
     rows = [(n, note and note.replace("\r\n", "\n")) for n, note in [*rows, (300, '5" disk')]]
 

@@ -86,12 +86,12 @@ def test_a_look_back_reads_no_more_as_unrelated_history_grows(spark, tmp_path):
     history = SurveyHistory(spark, str(tmp_path), "survey string, hh1 bigint", cluster="hh1")
 
     def rows_read(survey, cluster, before):
-        keys = spark.range(1).select(F.lit(survey).alias("survey"), (F.col("id") + cluster).alias("hh1"))
+        keys = spark.sql(f"SELECT '{survey}' AS survey, {cluster}L AS hh1")
         found = history.of_surveys(keys, before)
         return found.count(), sum(pq.read_metadata(path).num_rows for path in found.inputFiles())
 
     for batch_no in range(20):
-        batch = spark.range(500).selectExpr(f"'S' || ({50 * batch_no} + id % 50) AS survey", "1 hh1")
+        batch = spark.range(500).selectExpr(f"'S' || ({50 * batch_no} + id % 50) survey", "1 hh1")
         if batch_no in (3, 12):
             batch = batch.union(spark.range(7).selectExpr("'large'", f"{batch_no}"))
         history.add(batch, batch_no)
@@ -163,7 +163,7 @@ def test_old_releases_go_and_all_else_stays(spark, release, tmp_path):
     assert collection.unreachable_files().isEmpty() and read_tree(tmp_path) == files
 
 
-def test_files_of_an_earlier_run_are_listed_and_never_removed(spark, release, tmp_path, monkeypatch):
+def test_files_of_an_earlier_run_are_only_listed(spark, release, tmp_path, monkeypatch):
     collection = PersonCollection(spark, str(tmp_path))
     with monkeypatch.context() as earlier_run:
         earlier_run.setattr(file_tree, "_THIS_RUN", "e" * 16)

@@ -85,7 +85,8 @@ def test_ids_pass_once_with_one_row_of_state_per_range(spark, tmp_path):
         run({"ids": to_parquet(passed, f"{tmp_path}/out")}, str(tmp_path), None)
 
     stored = spark.read.parquet(f"{tmp_path}/out").groupBy("loaded_at", "note")
-    assert_rows(stored.agg(F.count("*"), F.count_distinct("obs_id")), [(moment, None, 70_003, 70_003)])
+    counts = stored.agg(F.count("*"), F.count_distinct("obs_id"))
+    assert_rows(counts, [(moment, None, 70_003, 70_003)])
     assert spark.read.format("statestore").load(f"{tmp_path}/checkpoints/ids").count() == 6
 
 
