@@ -36,7 +36,10 @@ _SECTION_LABEL = re.compile(
 )
 _ADVERT_LABEL = re.compile(r"(?i)\W*(?:advertisement|sponsored|anzeige|publicité|publicidad)\W*")
 _NOTICE = re.compile(
-    r"©|all rights reserved|\b(?:uses?|verwende[nt]|utili[sz]\w+) (?:des )?cookies"
+    r"""^(?:copyright\W*)?©|©\W*\d{4}|all\ rights\ reserved|utilizamos\ cookies
+    |\b(?:we|this|our|wir|diese|unsere|nous|ce|notre|est[ae])\ [^.]{0,40}?
+        (?:uses?|verwende[nt]|utili[sz]\w+)\ (?:des\ )?cookies""",
+    re.VERBOSE,
 )
 _NOTICE_CUES = ("©", "reserved", "cookies")
 
@@ -61,13 +64,12 @@ class _Page:
         self._chars = Totals(len(b.text) for b in blocks)
         self._link_chars = Totals(0 if b.is_sentence else b.link_chars for b in blocks)
         self._links = Totals(b.links for b in blocks)
+        self._link_lines = Totals(b.links > 0 and not b.is_sentence for b in blocks)
         self._headlines = Totals(b.owner.tag == "h1" for b in blocks)
         self._headings = Totals(b.owner.tag in HEADINGS for b in blocks)
         self._sentences = Totals(b.is_sentence for b in blocks)
         self._prose = Totals((len(b.text) - b.link_chars) * (b.owner.tag != "h1") for b in blocks)
-        self._in_paragraphs = Totals(
-            len(b.text) * (b.is_sentence and b.owner.tag in PARAGRAPHS) for b in blocks
-        )
+        self._in_sentences = Totals(len(b.text) * b.is_sentence for b in blocks)
         self._in_notices = Totals(len(b.text) * _is_notice(b.text) for b in blocks)
 
         self._holds_main, self._holds_declared, self._holds_control = set(), set(), set()
@@ -92,13 +94,13 @@ class _Page:
         self._spine = set(_with_ancestors(self._story))
         self._article_heads -= self._spine
         of_story = range(self._story.first, self._story.last) if self._story else ()
-        self._lead = next((n for n in of_story if blocks[n].is_sentence), -1)
-        self._under_labels = {
-            element
-            for block in blocks
-            if block.owner.tag in HEADINGS - {"h1"} and _SECTION_LABEL.fullmatch(block.text)
-            for element in _section_under(block.owner)
-        }
+        self._headline = next((n for n in of_story if blocks[n].owner.tag == "h1"), -1)
+        self._lead = next((n for n in of_story if n > self._headline and blocks[n].is_sentence), -1)
+        self._under_labels, covered = set(), 0
+        for heading in (b for b in blocks if b.owner.tag in HEADINGS and b.owner.tag != "h1"):
+            if heading.owner.first >= covered and _SECTION_LABEL.fullmatch(heading.text):
+                self._under_labels.update(section := _section_under(heading.owner))
+                covered = section[-1].last
 
     def evidence(self, element: Element) -> float:
         """That for an element's being furniture, less that against. 1 or more leaves no weight."""
@@ -123,29 +125,37 @@ class _Page:
 
     def _credit(self, element: Element) -> float:
         """The evidence that a suspicious element is part of the article after all."""
-        chars, story = max(self._chars[element], 1), self._story
-        credit = (self._in_paragraphs[element] - 2 * self._link_chars[element]) / chars
+        story, tag = self._story, element.tag
+        credit = self._in_sentences[element] / max(self._chars[element], 1)
+        credit -= 2 * self._link_lines[element] / max(element.last - element.first, 1)
         if story is None:
             wraps_article = element in self._holds_declared and self._holds_most(element)
-            return credit + (3 if element.declares_article else 2 * wraps_article)
-        if not story.first <= element.first < story.last:
+            credit += 2 * (wraps_article and not element.declares_article)
+        elif not story.first <= element.first < story.last:
             return credit + 2 * element.declares_article - 1
-        is_body = element.first <= self._lead < element.last
-        is_body = is_body and self._sentences[element] > max(self._sentences[story] / 2, 1)
-        if is_body or element.tag in _TABLE_PARTS or element.tag in HEADINGS:
-            return credit + 3
-        is_text = element.tag in PARAGRAPHS or element.tag in GROUPS or element.tag == "section"
-        return credit + is_text + 2 * (element.declares_article or self._is_anchor(element))
-
-    def _is_anchor(self, element: Element) -> bool:
-        """Whether a section is named after its own heading, as for a table of contents."""
-        if element.tag != "section" or not self._headings[element]:
+        elif element.first <= self._lead < element.last:
+            credit += 2 * (self._sentences[element] > max(self._sentences[story] / 2, 1))
+        if tag in _TABLE_PARTS or tag in HEADINGS:
+            credit += 2 + ("header" in element.names)
+        elif tag in PARAGRAPHS or tag in GROUPS or tag == "section":
+            credit += 1
+        return credit + 3 * (element.declares_article or self._is_chapter(element))
+
+    def _is_chapter(self, element: Element) -> bool:
+        """Whether an element's id spells its own heading, as for a table of contents."""
+        if not (element.anchor and self._headings[element]) or element in self._holds_control:
             return False
-        return element.names <= set(re.findall("[a-z]+", self._blocks[element.first].text.lower()))
+        spelt = (element.anchor, self._blocks[element.first].text)
+        return len({re.sub("[^a-z]", "", words.lower()) for words in spelt}) == 1
 
     def _wording(self, element: Element) -> float:
-        """The evidence of an advert's label or a notice's phrases, in a box unlike its siblings."""
-        if element.tag not in _BOXES or element.first == element.last:
+        """The evidence of an advert's label or a notice's phrases, in a box unlike its siblings.
+
+        A paragraph counts as a box if it has a button or comes before the headline.
+        """
+        stands_apart = element.has_control or element.last <= self._headline
+        is_box = element.tag in _BOXES or (element.tag == "p" and stands_apart)
+        if not is_box or element.first == element.last:
             return 0
         opening = self._blocks[element.first].text
         if _ADVERT_LABEL.fullmatch(opening):
@@ -155,10 +165,11 @@ class _Page:
             evidence += _is_notice(opening) + 2 * (element in self._holds_control)
         else:
             return 0
-        own, alike = self._prose[element], self._prose_of_shape[_shape(element)]
         if self._story is None and self._sentences[element] > self._sentences[self._root] / 2:
             return 0
-        return evidence * (1 - (alike - own) / max(self._prose[element.parent] - own, 1))
+        own = self._prose[element]
+        alike = 0 if element.tag == "p" else self._prose_of_shape[_shape(element)] - own
+        return evidence * (1 - alike / max(self._prose[element.parent] - own, 1))
 
     def _has_furniture_tag(self, element: Element) -> bool:
         """Some sites put the whole page in a form."""
@@ -180,10 +191,11 @@ class _Page:
     def _find_story(self) -> Element | None:
         """The `article` of a headline, or else the nearest element with sentences under one.
 
-        Within suspicious elements it must be an `article` or outweigh the page's unsuspected
-        sentences, since a site's name and motto look like a story too.
+        A site's name and motto, or a teaser, look like a story too. Within suspicious elements, it
+        must therefore outweigh the unsuspected sentences, or be an `article` of several.
         """
-        ruled_out, suspected = set(), set()
+        ruled_out, suspected, stories = set(), set(), []
+        around = {self._root: self._root if self._sentences[self._root] else None}
         for element in self._elements:
             by_tag = element.tag in FURNITURE - {"form"} and element not in self._article_heads
             by_tag = by_tag and element not in self._holds_main
@@ -191,18 +203,18 @@ class _Page:
                 ruled_out.add(element)
             if element.suspicion or element.tag in FURNITURE or element.parent in suspected:
                 suspected.add(element)
-        unsuspected = sum(b.is_sentence and b.owner not in suspected for b in self._blocks)
+            around[element] = outer = around[element.parent]
+            if self._sentences[element] and (element.tag == "article" or outer.tag != "article"):
+                around[element] = element
+            if element.tag == "h1" and element not in ruled_out and outer:
+                stories.append(outer)
 
-        stories = []
-        for headline in (e for e in self._elements if e.tag == "h1" and e not in ruled_out):
-            around = [e for e in _with_ancestors(headline) if self._sentences[e]]
-            stories += [e for e in around if e.tag == "article"][:1] or around[:1]
+        unsuspected = sum(b.is_sentence and b.owner not in suspected for b in self._blocks)
         credible = (
             story
             for story in stories
-            if story not in suspected
-            or story.tag == "article"
-            or self._sentences[story] > unsuspected
+            if (story.parent if story.tag == "article" else story) not in suspected
+            or self._sentences[story] > min(unsuspected, 1 if story.tag == "article" else inf)
         )
         return max(
             credible,

@@ -5,7 +5,6 @@ import re
 from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import accumulate, groupby
 from typing import NamedTuple
 
@@ -15,8 +14,8 @@ PARAGRAPHS = HEADINGS | frozenset("p pre li dt dd caption figcaption summary add
 GROUPS = frozenset("ul ol dl blockquote figure table thead tbody tfoot tr".split())
 CONTAINERS = frozenset("div article section main td th center details hgroup fieldset".split())
 FURNITURE = frozenset("nav header footer aside form menu dialog".split())
-CONTROLS = frozenset("button select label svg canvas object video audio template".split())
-_UNPARSED = "script|style|title|textarea|noscript|iframe|noframes"
+CONTROLS = frozenset("button select svg canvas object video audio template".split())
+_UNPARSED = "script|style|title(?![^<]*+</svg)|textarea|noscript|iframe|noframes"
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _IMPLIED = frozenset("html head body".split())
 _ENDED_BY_NEXT = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}}
@@ -24,15 +23,15 @@ _ENDED_BY_NEXT |= {"th": {"td", "th"}, "tr": {"tr", "td", "th"}}
 _BLOCKS = PARAGRAPHS | GROUPS | CONTAINERS | FURNITURE
 
 # Words in a class, id or role, by how strongly they point to furniture: those for comments, those
-# that sites use for little else, and everyday words.
+# that sites use for little else, those for kinds of box, and those that can be a text's subject.
 _SUSPECT_WORDS = {
     5: "comment comments disqus replies",
     4: """ad ads adsbygoogle advert adverts advertisement advertising breadcrumb breadcrumbs
     complementary consent contentinfo cookie cookies footer gdpr masthead menu modal nav navbar
     navigation newsletter pager pagination promo sidebar signup sponsored subscribe toolbar topbar
     widget""",
-    2: """alert alertdialog banner dialog discussion header notice popup recommended related reply
-    respond share sharing social sponsor""",
+    3: "alert alertdialog banner dialog header notice popup",
+    2: "discussion recommended related reply respond share sharing social sponsor",
 }
 SUSPICION = {word: level for level, words in _SUSPECT_WORDS.items() for word in words.split()}
 # Words that mark the article.
@@ -41,7 +40,7 @@ ARTICLE_WORDS = frozenset("article body content entry main post story text".spli
 _MARKUP = re.compile(
     rf"""<(?:
         !--.*?(?:-->|\Z)
-        | ({_UNPARSED})(?=[\s/>])(?:[^<>]*+(?<=/)>|.*?(?:</\1\s*>|\Z))
+        | ({_UNPARSED})(?=[\s/>])(?:/>|[^<>]*+(?<=[\s"']/)>|.*?(?:</\1\s*>|\Z))
         | (/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)(?:>|\Z)
         | [!?/][^>]*+(?:>|\Z)
     )""",
@@ -62,13 +61,14 @@ class Markup(NamedTuple):
     """What an element's attributes say. `names` are the words of its class, id and role.
 
     `suspicion` is that of its most telling name, one less if the name also has harmless words. It
-    `declares_article` if a name without any suspect word does.
+    `declares_article` if a name without any suspect word does. `anchor` is its id.
     """
 
     names: frozenset[str] = frozenset()
     suspicion: int = 0
     declares_article: bool = False
     hidden: bool = False
+    anchor: str = ""
 
 
 class Element:
@@ -76,7 +76,7 @@ class Element:
 
     def __init__(self, tag: str, parent: "Element | None", markup: Markup, first: int):
         self.tag, self.parent, self.first, self.last = tag, parent, first, first
-        self.names, self.suspicion, declared, self.hidden = markup
+        self.names, self.suspicion, declared, self.hidden, self.anchor = markup
         self.declares_article = declared or tag in ("article", "main")
         self.place = len(parent.children) if parent else 0
         self.children: list[Element] = []
@@ -139,7 +139,7 @@ class PageTree:
             self._close()
 
     def _start_tag(self, tag: str, attributes: str) -> None:
-        markup = _described(attributes)
+        markup = _described(attributes) if attributes else Markup()
         if tag in _BLOCKS:
             ended = _ENDED_BY_NEXT.get(tag, ())
             while (last := self._current.tag) == "p" or last in HEADINGS or last in ended:
@@ -161,7 +161,8 @@ class PageTree:
             self._muted.enter(tag, self._current)
             self._current.has_control |= tag == "button"
         else:
-            if self._suspected.depth or (markup.suspicion > 1 and not self._open["pre"]):
+            is_suspected = tag == "label" or (markup.suspicion > 1 and not self._open["pre"])
+            if is_suspected or self._suspected.depth:
                 self._suspected.enter(tag, self._current)
             if tag == "a":
                 self._in_link = "href" in attributes.lower()
@@ -243,8 +244,7 @@ def _without_asides(parts: list[tuple[str, bool]], is_heading: bool) -> str:
     return "".join(kept)
 
 
-@lru_cache(4096)
-def _named(value: str) -> Markup:
+def _named(value: str) -> tuple[frozenset[str], int, bool]:
     names, suspicion, declares_article = set(), 0, False
     for name in _STATE_CLASS.sub("", value).split():
         words = {word.lower() for word in _NAME_WORD.findall(name)}
@@ -253,21 +253,20 @@ def _named(value: str) -> Markup:
         suspicion = max(suspicion, min(sum(levels), max(_SUSPECT_WORDS)) - (0 in levels))
         declares_article |= not any(levels) and not words.isdisjoint(ARTICLE_WORDS)
         names |= words
-    return Markup(frozenset(names), suspicion, declares_article)
+    return frozenset(names), suspicion, declares_article
 
 
 def _described(attributes: str) -> Markup:
-    names, hidden = [], False
+    names, hidden = {}, False
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name in ("class", "id", "role", "itemprop"):
-            names.append(value)
+            names[name] = value
         elif name == "style":
             hidden |= bool(_INVISIBLE.search(value))
         else:
             hidden |= name == "hidden" or (name == "aria-hidden" and "true" in value)
-    markup = _named(" ".join(names))
-    return markup._replace(hidden=True) if hidden else markup
+    return Markup(*_named(" ".join(names.values())), hidden, names.get("id", ""))
 
 
 def _decoded(written: str) -> str:

@@ -6,9 +6,8 @@ submitting machine; the tasks split texts with `BacktrackingEncoder`.
 
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
 from typing import Self
@@ -16,7 +15,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -59,15 +58,10 @@ class PieceModel:
                 surfaces.append(piece.encode())
         scores = {piece: library.get_score(number) for piece, number in ids.items()}
         model = cls(ids, scores, [number for _, number in sorted(byte_ids.items())], surfaces)
-        if len(byte_ids) < 256 or _Codec(model).ids_of(f" {_PROBE}") != library.encode(_PROBE):
+        if len(byte_ids) < 256 or TextEncoder(model).ids_of(f" {_PROBE}") != library.encode(_PROBE):
             raise ValueError(f"{path} is no BPE model with byte fallback and without normalisation")
         return model
 
-    @cached_property
-    def codec(self) -> "_Codec":
-        """Built once in each Python worker, whose tasks then share what it remembers."""
-        return _Codec(self)
-
 
 def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
     """One row per input row: `doc_id`, and the `ids` of its whole text without begin or end ids.
@@ -75,11 +69,11 @@ def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
     A null or empty text has no ids. Of merges with equal scores the leftmost comes first. Repeated
     rows and null ids each get their own result, and an empty table gives an empty one.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    encoder = _per_worker(docs.sparkSession, model, TextEncoder)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, size=4 << 20):
-            ids = shared.value.codec.encode(batch["text"])
+            ids = encoder().encode(batch["text"])
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
 
     return docs.select(doc_id(), whole_text()).mapInArrow(encode, "doc_id long, ids array<int>")
@@ -91,20 +85,33 @@ def decode_ids(encoded: DataFrame, model: PieceModel) -> DataFrame:
     Control ids, null ids and a null list spell nothing. Each byte that is no part of a UTF-8
     character becomes U+FFFD. An id outside the vocabulary is an error.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(model)
+    speller = _per_worker(encoded.sparkSession, model, _Speller)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        speller = _Speller(shared.value)
         for batch in batches:
             for first in range(0, len(batch), _DECODED_ROWS):
                 rows = batch.slice(first, _DECODED_ROWS)
-                yield rows.append_column("text", speller.spell(rows["ids"]))
+                yield rows.append_column("text", speller().spell(rows["ids"]))
 
     rows = encoded.select(doc_id(), F.col("ids").cast("array<int>"))
     return rows.mapInArrow(decode, "doc_id long, ids array<int>, text string")
 
 
-class _Codec:
+def _per_worker[T](
+    spark: SparkSession, model: PieceModel, build: Callable[[PieceModel], T]
+) -> Callable[[], T]:
+    """Build a tool once in each Python worker, whose tasks then share what it remembers."""
+    shared = spark.sparkContext.broadcast({"fields": vars(model)})
+
+    def tool() -> T:
+        if "tool" not in shared.value:
+            shared.value["tool"] = build(PieceModel(**shared.value["fields"]))
+        return shared.value["tool"]
+
+    return tool
+
+
+class TextEncoder:
     """Cuts texts wherever no piece could span the cut, and encodes each distinct chunk once."""
 
     def __init__(self, model: PieceModel):

@@ -68,6 +68,11 @@ SCRAPS = [*"<>/=&\"' a", "<p>", "</p>", "<li>", "</div>", "<div ", "<svg>"]
         f"<article>{STORY}<div><p>This site uses cookies.</p></div></article>",
         f"<article><h1>Flood</h1><div><p>{NOTICE}</p></div><p>{ONE}<p>{TWO}</article>",
         f"<div>{NOTICE}</div>{STORY}",
+        f"<main><p>We use cookies to improve this site.</p>{STORY}</main>",
+        f'<main><div class="site-notice"><p>{NOISE}</div>{STORY}<p class="notice">{NOISE}</main>',
+        f'<h1>Flood</h1><div class="sidebar">{f"<p>{NOISE}" * 6}</div><div><p>{ONE}<p>{TWO}</div>',
+        f'<div class="widget"><article><h1>Else</h1><p>{NOISE}</div><h2>Flood</h2><p>{ONE}<p>{TWO}',
+        f"<article><h1>Flood</h1><p>{ONE}<svg><title>Icon</svg><script src=/a/>x</script><p>{TWO}",
         f"<div>{NOTICE}</div><div>{STORY}</div>",
         f"<main>{STORY}<div><h2>Privacy</h2><p>We use cookies.<p>{NOISE}<button>OK</button></div>",
         f"<div>{STORY}</div><div>{f'<div><b>{BYLINE}</b><p>{NOISE}</div>' * 3}</div>",
@@ -94,6 +99,8 @@ def test_only_the_article_is_kept(page):
         (f'<section id="market-share"><h2>Who sells boats</h2><p>{TWO}</section>', 2),
         (f'<div id="social-impact"><p>{TWO}</div>', 1),
         (f'<section id="advertising"><h2>Advertising</h2><p>{TWO}</section>', 2),
+        (f'<div id="navigation"><h2>Navigation</h2><p>{TWO}</div>', 2),
+        (f"<div><p>Most sites use cookies.<p>{TWO} (Photo © Agency)</div>", 2),
         ('<h2 id="social">Neighbours</h2><p>They helped.', 2),
         ('<table><tr class="header"><th>Day<th>Level<tr class="odd"><td>1<td>4 m</table>', 4),
     ],

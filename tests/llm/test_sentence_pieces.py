@@ -10,7 +10,14 @@ from sentencepiece import SentencePieceProcessor
 
 from doorstep.llm import queries
 from doorstep.llm.backtracking import BacktrackingEncoder
-from doorstep.llm.sentence_pieces import SPACE_MARK, PieceModel, decode_ids, encode_texts
+from doorstep.llm.corpus import store
+from doorstep.llm.sentence_pieces import (
+    SPACE_MARK,
+    PieceModel,
+    TextEncoder,
+    decode_ids,
+    encode_texts,
+)
 from doorstep.llm.tokenising import tokenizer_file
 from tests.llm.samples import documents, odd_rows, plan_of, sha256
 from tests.support.builders import read_rows
@@ -53,21 +60,19 @@ def test_random_strings_of_pieces_get_the_library_ids(model, library):
     pool = [*model.ids, *odd * 1000]
     texts = ["".join(draw.choices(pool, k=draw.randrange(12))) for _ in range(5000)]
     texts += [" " * n + "a" * (n % 3) for n in range(70)]
-    assert model.codec.encode(pa.array(texts)).to_pylist() == library.encode(texts)
+    assert TextEncoder(model).encode(pa.array(texts)).to_pylist() == library.encode(texts)
 
 
-def test_odd_rows_round_trip_without_a_shuffle(spark, library, capsys):
-    model = PieceModel.read(tokenizer_file(queries.PIECE_MODEL))
+def test_odd_rows_round_trip_without_a_shuffle(spark, model, library, capsys):
     rows = [*odd_rows(), (1, f" a{SPACE_MARK}b "), (2, " " * 50_000)]
-    decoded = decode_ids(encode_texts(documents(spark, rows), model), model)
+    decoded = decode_ids(encode_texts(store(documents(spark, rows)), model), model)
     ids = [library.encode(row[1] or "") for row in rows]
     assert_rows(decoded, [(row[0], own, library.decode(own) or "") for row, own in zip(rows, ids)])
     assert_rows(decode_ids(encode_texts(documents(spark, []), model), model), [])
-    assert plan_of(decoded, capsys).count("Exchange") <= 2
+    assert "Exchange" not in plan_of(decoded, capsys)
 
 
-def test_any_ids_decode_as_in_the_library(spark, library):
-    model = PieceModel.read(tokenizer_file(queries.PIECE_MODEL))
+def test_any_ids_decode_as_in_the_library(spark, model, library):
     draw, pool = random.Random(1), [*range(300), *[0, 1, 2, 35, 28705] * 20]
     lists = [draw.choices(pool, k=draw.randint(1, 8)) for _ in range(2000)]
     rows = [(n, ids, library.decode(ids)) for n, ids in enumerate(lists)]
