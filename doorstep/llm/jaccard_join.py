@@ -8,11 +8,12 @@ verified (Bouros, Ge and Mamoulis, 2012).
 A family of near copies has quadratically many links, but few are needed to connect it. To find
 components, the join therefore runs twice. First each group meets only the leaders of its prefix
 shingles, which is linear. Then the full join runs, but only between sets not yet connected.
+To count links, the sets so near their family's core that any two must link are likewise left out.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorstep.llm.components import connected_components
@@ -20,6 +21,8 @@ from doorstep.llm.corpus import ROW_KEY, keyed_rows, store
 from doorstep.llm.shingles import BITMAP, SET_KEY, ShingleSets
 from doorstep.operators.joins import find_hot_keys, join_in_slices, join_null_safe
 
+_VOTERS = 9
+
 
 class JaccardJoin:
     """Links the documents whose shingle sets share at least `percent` of their union.
@@ -39,10 +42,11 @@ class JaccardJoin:
         only where there is no other. `is_first` holds for one key per component, with that id.
         `count_links` adds the `n_links` of `link_counts`.
         """
-        labelled = self._sets.distinct.join(self._connect(), "set_id", "left")
+        families = store(self._connect()) if count_links else self._connect()
+        labelled = self._sets.distinct.join(families, "set_id", "left")
         counts = [F.zeroifnull("n_links").alias("n_links")] if count_links else []
         if count_links:
-            labelled = labelled.join(self._count_links(), "set_id", "left")
+            labelled = labelled.join(self._count_links(families), "set_id", "left")
         component = F.coalesce("component", "set_id").alias("component")
         labels = labelled.select(*SET_KEY, component, *counts)
         rows = store(self._sets.documents.join(labels, SET_KEY, "left").drop(*SET_KEY))
@@ -72,15 +76,14 @@ class JaccardJoin:
 
     def link_counts(self) -> DataFrame:
         """One row per input row: `doc_id`, and `n_links` to other rows, its copies included."""
-        counts = self._sets.distinct.join(self._count_links(), "set_id").select(*SET_KEY, "n_links")
-        counted = self._sets.documents.join(counts, SET_KEY, "left")
-        return counted.select("doc_id", F.zeroifnull("n_links").alias("n_links"))
+        return self.components(count_links=True).select("doc_id", "n_links")
 
-    def _count_links(self) -> DataFrame:
+    def _count_links(self, families: DataFrame) -> DataFrame:
         """For each `set_id`, the `n_links` of a row that has this set.
 
         Sets of one size that differ only in shingles of their own are of a kind. They have the same
-        overlap with every other set, so one of them is joined for all.
+        overlap with every other set, so one of them is joined for all. The links within a clique
+        are counted without being made.
         """
         copies = self._sets.documents.groupBy(SET_KEY).agg(F.count("*").alias("copies"))
         copies = store(self._sets.distinct.join(copies, SET_KEY).select("set_id", "copies"))
@@ -91,9 +94,13 @@ class JaccardJoin:
         kinds = store(members.groupBy(kind).agg(*totals))
 
         agents = linkable.join(kinds.select(F.col("agent").alias("set_id")), "set_id", "left_semi")
-        links = self._all_links(_Groups(agents, self._percent))
+        cliques = store(self._cliques(agents, families).join(kinds, F.expr("set_id = agent")))
+        links = self._all_links(_Groups(agents, self._percent, cliques.select("set_id", "part")))
         both_ways = links.selectExpr("stack(2, set_a, set_b, set_b, set_a) AS (own, agent)")
-        reached = both_ways.join(kinds, "agent").groupBy("own").agg(F.sum("rows"))
+        sizes = cliques.groupBy("part").agg(F.sum("rows").alias("in_clique"))
+        near = join_null_safe(cliques, sizes, ["part"], "inner")
+        far = both_ways.join(kinds, "agent").select("own", "rows")
+        reached = far.union(near.selectExpr("agent", "in_clique - rows")).groupBy("own").sum("rows")
         kinds = kinds.join(store(reached.toDF("agent", "reached")), "agent", "left")
 
         is_clique = self._suffices(F.col("shared"), 2 * F.col("size"))
@@ -104,6 +111,27 @@ class JaccardJoin:
         n_links = (F.col("copies") - 1 + F.zeroifnull("others")).alias("n_links")
         return copies.join(others, "set_id", "left").select("set_id", n_links)
 
+    def _cliques(self, sets: DataFrame, families: DataFrame) -> DataFrame:
+        """Each `set_id` that surely links with all the others of its `part`.
+
+        Two sets that hold j and k of any c shingles share at least j + k - c. So a set is in its
+        family's clique if it holds enough of the family's core to bring its own half of a link.
+        The core is what most of a few members hold; a poor one costs time, but never a link.
+        """
+        sets = sets.select("set_id", "size", "tokens").join(families, "set_id")
+        at_random = Window.partitionBy("component").orderBy(F.xxhash64("set_id"))
+        voters = sets.withColumn("turn", F.row_number().over(at_random)).where(f"turn <= {_VOTERS}")
+        votes = voters.groupBy("component").agg(F.collect_list("tokens").alias("votes"))
+        votes = votes.where(F.size("votes") == _VOTERS)
+        held = votes.select("component", F.explode(F.flatten("votes")).alias("token"))
+        agreed = held.groupBy("component", "token").count().where(f"2 * count > {_VOTERS}")
+        cores = agreed.groupBy("component").agg(F.collect_list("token").alias("core"))
+
+        assured = 2 * F.size(F.array_intersect("tokens", "core")).cast("long") - F.size("core")
+        compared = join_null_safe(sets, cores.hint("merge"), ["component"], "inner")
+        near = compared.where(self._suffices(assured, 2 * F.col("size")))
+        return near.selectExpr("set_id", "component AS part")
+
     def _connect(self) -> DataFrame:
         """A `component` label for each `set_id` that has a link."""
         linkable = self._sets.linkable

@@ -80,6 +80,22 @@ def test_links_are_counted_among_sets_that_differ_in_words_of_their_own(spark):
     assert_rows(report, plain_report(rows, width=1))
 
 
+def test_links_near_the_core_of_a_family_are_counted_without_being_verified(spark, monkeypatch):
+    draw, family, verified = random.Random(7), prose("family", 250), []
+    edits = [2] * 300 + [3, 4, 5, 6] * 5
+    rows = list(enumerate(edited(family, draw.sample(range(0, 250, 4), n), "x") for n in edits))
+    verify = JaccardJoin._verify
+
+    def watched(join, pairs):
+        verified.append(pairs)
+        return verify(join, pairs)
+
+    monkeypatch.setattr(JaccardJoin, "_verify", watched)
+    expected = [(row[0], row[3]) for row in plain_report(rows)]
+    assert_rows(JaccardJoin(documents(spark, rows)).link_counts(), expected)
+    assert verified[-1].count() <= 20 * len(rows) < sum(links for _, links in expected) / 10
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     edges = [(n, n + 1) for n in range(40)] + [(900, n) for n in range(500, 800)] + [(99, 99)]
     expected = [(n, 0) for n in range(41)] + [(n, 500) for n in (*range(500, 800), 900)]
