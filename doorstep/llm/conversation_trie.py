@@ -2,7 +2,7 @@
 
 Conversations are cut into blocks of a few turns and grouped by the digests of their blocks so far.
 A group without siblings is a plain chain of nodes. Only where siblings diverge are a block's turns
-compared one by one. Texts are never shuffled, and the number of passes does not depend on the depth.
+compared one by one. Texts are never shuffled, and the number of passes is the same at any depth.
 
 Every node is owned by its smallest member. A subtree is then just what the members of its top own
 from that depth on, so sums over subtrees need no walk through the tree.
@@ -14,16 +14,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorstep.llm.corpus import store, whole_text
+from doorstep.llm.running_totals import XOR, with_totals_before
 from doorstep.llm.words import WORD
 from doorstep.operators.joins import stack
 
 # The rows of a popular opening meet their totals in up to this many tasks.
 _SALTS = 1_024
+# A long conversation is worked on in segments of 2 ** SEGMENT_BITS turn numbers, or blocks.
+SEGMENT_BITS = 12
 _OF_SUBTREE = ("n_leaves", "saved_tokens")
 
 
 class ConversationTrie:
-    """The trie of `turns`, a table of `conv_id`, `turn`, `role` and `text`.
+    """The trie of `turns`, a table of `conv_id`, a whole number `turn`, `role` and `text`.
 
     A conversation's rows are ordered by `turn`, null first, then by role and by the SHA-256 of the
     text. A null role or text is empty, texts count whole, and a repeated row is a further turn. A
@@ -62,33 +65,36 @@ class ConversationTrie:
 
         Block 0 holds the root alone.
         """
-        conv_id = F.col("conv_id").cast("long")
+        turn = F.when(~F.col("is_end"), F.struct("depth", "said.*"))
+        in_order = F.sort_array(F.collect_list(turn))
+        block_no = F.ceil((F.col("depth") - F.col("is_end").cast("int")) / self._block_turns)
+        blocks = store(
+            self._numbered_turns()
+            .groupBy("conv_id", block_no.alias("block_no"))
+            .agg(in_order.alias("turns"), F.max("is_end").alias("is_last"))
+        ).withColumn("segment", F.shiftright("block_no", SEGMENT_BITS))
+
+        # A block's digest covers the depths of its turns, so the digests can be chained by XOR.
+        own = dict(zip(("high", "low"), _digest(F.col("turns"))))
+        block = F.array([F.col(earlier).bitwiseXOR(half) for earlier, half in own.items()])
+        chained = with_totals_before(blocks, "conv_id", ["block_no"], own, XOR)
+        return store(chained.withColumns({"parent": F.array(*own), "block": block}).drop(*own))
+
+    def _numbered_turns(self) -> DataFrame:
+        """What is `said` at each `depth` of a conversation, between its root and an end mark."""
+        conv_id, turn = (F.col(name).cast("long") for name in ("conv_id", "turn"))
         said = F.struct(
             F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
             F.unhex(F.sha2(whole_text(), 256)).alias("digest"),
             F.regexp_count(whole_text(), F.lit(WORD)).alias("words"),
         )
-        named = [rows for rows in (self._turns, self._conversations) if rows is not None]
-        roots = stack(rows.select(conv_id) for rows in named).distinct()
-        rows = stack([self._turns.select(conv_id, "turn", said.alias("said")), roots])
-        depth = F.row_number().over(Window.partitionBy("conv_id").orderBy("turn", "said")) - 1
-        in_order = F.sort_array(F.collect_list(F.struct("depth", "said.*")))
-        blocks = (
-            rows.dropna(subset="conv_id")
-            .withColumn("depth", depth.cast("long"))
-            .groupBy("conv_id", F.ceil(F.col("depth") / self._block_turns).alias("block_no"))
-            .agg(in_order.alias("turns"))
-        )
-
-        # A block's digest covers the depths of its turns, so the digests can be chained by XOR.
-        along = Window.partitionBy("conv_id").orderBy("block_no")
-        so_far = along.rowsBetween(Window.unboundedPreceding, 0)
-        block = F.array([F.bit_xor(half).over(so_far) for half in _digest(F.col("turns"))])
-        neighbours = {"parent": F.lag("block"), "following": F.lead("block_no")}
-        chained = blocks.withColumn("block", block).withColumns(
-            {name: neighbour.over(along) for name, neighbour in neighbours.items()}
-        )
-        return store(chained.withColumn("is_last", F.isnull("following")).drop("following"))
+        turns = store(self._turns.select(conv_id, turn, said.alias("said")))
+        named = stack(t.select(conv_id) for t in (turns, self._conversations) if t is not None)
+        marks = named.distinct().withColumn("is_end", F.explode(F.lit([False, True])))
+        rows = stack([turns, marks]).dropna(subset="conv_id").fillna({"is_end": False})
+        outermost = F.when(F.col("is_end"), 2**62).otherwise(-(2**62))
+        rows = rows.withColumn("segment", F.coalesce(F.shiftright(turn, SEGMENT_BITS), outermost))
+        return with_totals_before(rows, "conv_id", ["turn", "said"], {"depth": F.lit(1)})
 
     def _groups(self) -> DataFrame:
         """The conversations that agree up to a block's end, and whether a sibling `diverges`."""
@@ -99,14 +105,10 @@ class ConversationTrie:
                 F.count_if("is_last").alias("n_ends"),
             )
         ).withColumn("salt", F.pmod(F.xxhash64("conv_id"), F.lit(_SALTS)))
-        parents = groups.selectExpr("block AS parent", "conv_id AS parent_conv_id")
-        families = (
-            groups.groupBy("parent", "salt")
-            .count()
-            .join(parents.hint("merge"), "parent")
-            .withColumn("diverges", F.sum("count").over(Window.partitionBy("parent")) > 1)
-        )
-        placed = groups.join(families.drop("count").hint("merge"), ["parent", "salt"], "left")
+        parents = groups.selectExpr("block AS parent", "conv_id AS parent_conv_id").hint("merge")
+        families = _totals_by_salt(groups, "parent", (F.count("*") > 1).alias("diverges"))
+        families = families.join(parents, "parent").hint("merge")
+        placed = groups.join(families, ["parent", "salt"], "left")
         return store(placed.fillna({"diverges": False}))
 
     def _steps(self) -> DataFrame:
@@ -119,13 +121,8 @@ class ConversationTrie:
             .withColumn("n_ends", F.when(so_far == F.size("turns"), F.col("n_ends")).otherwise(0))
             .drop("parent", "turns", "turn", "place")
         )
-        forking, of_node = steps.where("diverges"), Window.partitionBy("node")
-        totals = (
-            forking.groupBy("node", "salt")
-            .agg(F.min("conv_id").alias("owner"), *_sums("n_convs", "n_ends"))
-            .withColumn("owner", F.min("owner").over(of_node))
-            .withColumns({name: F.sum(name).over(of_node) for name in ("n_convs", "n_ends")})
-        )
+        forking, owner = steps.where("diverges"), F.min("conv_id").alias("owner")
+        totals = _totals_by_salt(forking, "node", owner, *_sums("n_convs", "n_ends"))
         refined = forking.drop("n_convs", "n_ends").join(totals.hint("merge"), ["node", "salt"])
         chains = steps.where("NOT diverges").withColumn("owner", F.col("conv_id"))
         return store(chains.unionByName(refined).drop("salt"))
@@ -151,20 +148,28 @@ class ConversationTrie:
         )
 
     def _beyond_blocks(self, steps: DataFrame) -> DataFrame:
-        """Per group, what its members own in later blocks, and how many `branches` leave its end."""
-        opens_block = F.pmod(F.col("depth") - 1, F.lit(self._block_turns)) == 0
-        owned = steps.where("owns = 1").select(
-            "conv_id",
-            F.ceil(F.col("depth") / self._block_turns).alias("block_no"),
-            opens_block.cast("long").alias("branches"),
-            *_OF_SUBTREE,
-        )
-        upwards = Window.partitionBy("conv_id").orderBy(F.desc("block_no"))
-        later = upwards.rangeBetween(Window.unboundedPreceding, -1)
-        beyond = {f"later_{name}": F.sum(name).over(later) for name in _OF_SUBTREE}
-        beyond["branches"] = F.sum("branches").over(upwards.rangeBetween(-1, -1))
-        both = stack([self._blocks.select("conv_id", "block_no", "block"), owned])
-        return both.withColumns(beyond).dropna(subset="block").groupBy("block").agg(*_sums(*beyond))
+        """Per group, what its members own in later blocks, and the `branches` from its end."""
+        block_no = F.ceil(F.col("depth") / self._block_turns)
+        owned = steps.where("owns = 1").withColumn("block_no", block_no)
+        openers = owned.where(F.pmod(F.col("depth") - 1, F.lit(self._block_turns)) == 0)
+        facts = [
+            self._blocks.select("conv_id", "block_no", "block"),
+            owned.select("conv_id", "block_no", *_OF_SUBTREE),
+            openers.selectExpr("conv_id", "block_no - 1 AS block_no", "1 AS branches"),
+        ]
+        blocks = stack(facts).groupBy("conv_id", "block_no")
+        blocks = store(blocks.agg(F.max("block").alias("block"), *_sums("branches", *_OF_SUBTREE)))
+
+        blocks = blocks.withColumn("segment", -F.shiftright("block_no", SEGMENT_BITS))
+        later = {f"later_{name}": F.col(name) for name in _OF_SUBTREE}
+        summed = with_totals_before(blocks, "conv_id", [F.desc("block_no")], later)
+        return summed.groupBy("block").agg(*_sums("branches", *later))
+
+
+def _totals_by_salt(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
+    """Each key's `totals` over all its rows, once for every `salt` that they have."""
+    salted = rows.groupBy(key).agg(*totals, F.collect_set("salt").alias("salt"))
+    return salted.withColumn("salt", F.explode("salt"))
 
 
 def _digest(*values: Column) -> list[Column]:

@@ -56,8 +56,9 @@ def branching_rows():
     return [(c, 2 * n, roles[n % 2], t) for c, p in zip(ids, paths) for n, t in enumerate(p)]
 
 
-@pytest.mark.parametrize("block_turns", [1, 3, 4])
-def test_branching_conversations(spark, block_turns):
+@pytest.mark.parametrize(("block_turns", "segment_bits"), [(1, 2), (3, 1), (4, 12)])
+def test_branching_conversations(spark, monkeypatch, block_turns, segment_bits):
+    monkeypatch.setattr("doorstep.llm.conversation_trie.SEGMENT_BITS", segment_bits)
     rows = branching_rows()
     trie = ConversationTrie(table_of(spark, rows), block_turns=block_turns)
     assert_rows(trie_report(trie), list(plain_trie(rows)))
