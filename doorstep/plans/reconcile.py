@@ -57,15 +57,15 @@ class Reconciliation:
         aliases: str,
     ) -> Self:
         """Take the pages from a folder tree and the other inputs from CSV or Parquet files."""
-        return cls(
-            read_pages(spark, pages),
-            read_table(spark, catalogue, "survey_catalogue"),
-            read_table(spark, observations, "observations", only=["note"]),
-            Countries(
-                read_table(spark, countries, "country_codes"),
-                read_table(spark, aliases, "country_aliases"),
-            ),
+        *inputs, codes, corrections = run_together(
+            spark,
+            lambda: read_pages(spark, pages),
+            lambda: read_table(spark, catalogue, "survey_catalogue"),
+            lambda: read_table(spark, observations, "observations", only=["note"]),
+            lambda: read_table(spark, countries, "country_codes"),
+            lambda: read_table(spark, aliases, "country_aliases"),
         )
+        return cls(*inputs, Countries(codes, corrections))
 
     def available(self) -> DataFrame:
         """The downloadable surveys with their links, standard names and codes."""
