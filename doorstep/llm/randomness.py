@@ -29,8 +29,9 @@ COMMON_LETTERS, RARE_LETTERS = "acdehilnorstu", "jkqvxz"
 
 _FIRST_RANK = ord("0")
 _RANKS = "".join(map(chr, range(_FIRST_RANK, 127)))
-_DESCRIPTION = """struct<alphabet: string, classes: array<array<string>>, run: string,
-    mean_use: double, use_variance: double>"""
+_MOST_CLASSES = max(map(len, ENCODINGS.values()))
+_DESCRIPTION = """struct<alphabet: string, chars: array<string>, classes: array<string>,
+    shares: array<double>, mean_use: double, use_variance: double>"""
 
 
 def infer_encoding(token: Column) -> Column:
@@ -49,36 +50,36 @@ def with_randomness(rows: DataFrame, token: Column) -> DataFrame:
     """
     described = json.dumps({name: _describe(classes) for name, classes in ENCODINGS.items()})
     descriptions = F.from_json(F.lit(described), f"map<string, {_DESCRIPTION}>")
-    size, alphabet = F.octet_length(token), F.col("of.alphabet")
-    common, rare = (
-        F.regexp_count(token, F.lit(f"(?i)[{letters}]"))
-        for letters in (COMMON_LETTERS, RARE_LETTERS)
-    )
+    with_token = rows.withColumn("tested", token)
+    token, alphabet, size = F.col("tested"), F.col("of.alphabet"), F.octet_length("tested")
+
+    def count_of(pattern: Column) -> Column:
+        return size - F.octet_length(F.regexp_replace(token, pattern, ""))
 
-    def count_each(chars: Column) -> Column:
-        return F.transform(chars, lambda char: size - F.octet_length(F.replace(token, char)))
+    def add_square(total: Column, char: Column) -> Column:
+        return total + (size - F.octet_length(F.replace(token, char))) ** 2
 
+    common, rare = (count_of(F.lit(f"(?i)[{some}]++")) for some in (COMMON_LETTERS, RARE_LETTERS))
+    class_counts = [count_of(F.get("of.classes", n)) for n in range(_MOST_CLASSES)]
     counted = (
-        rows.withColumn("encoding", infer_encoding(token))
+        with_token.withColumn("encoding", infer_encoding(token))
         .withColumn("of", descriptions[F.col("encoding")])
         .withColumns(
             {
-                "counts": F.transform("of.classes", count_each),
+                "squared_counts": F.aggregate("of.chars", F.lit(0.0), add_square),
+                "counts": F.slice(F.array(class_counts), 1, F.size("of.classes")),
                 "surplus_use": common - rare - size * F.col("of.mean_use"),
-                "runs": F.regexp_count(token, "of.run"),
+                "runs": F.regexp_count(token, F.array_join("of.classes", "|")),
                 "products": _neighbour_products(token, alphabet),
             }
         )
     )
     size, symbols = size.cast("double"), F.length(alphabet)
     tests = [
-        _uniformity(F.flatten("counts"), F.array_repeat(size / symbols, symbols)),
-        _uniformity(
-            F.transform("counts", _total),
-            F.transform("counts", lambda chars: size * F.size(chars) / symbols),
-        ),
+        _chi_squared_tail(F.col("squared_counts") * symbols / size - size, symbols - 1),
+        _uniformity(F.col("counts"), F.transform("of.shares", lambda share: size * share)),
         _normal_tail(F.col("surplus_use") / F.sqrt(size * F.col("of.use_variance"))),
-        _runs(F.col("runs"), F.transform("counts", _total), size),
+        _runs(F.col("runs"), F.col("counts"), size),
         _serial_correlation(F.col("products"), symbols, size),
     ]
     p_value = F.when(F.isnotnull("encoding"), _fisher(tests))
@@ -91,8 +92,9 @@ def _describe(classes: tuple[str, ...]) -> dict:
     uses = [(char in COMMON_LETTERS) - (char in RARE_LETTERS) for char in alphabet.lower()]
     return {
         "alphabet": alphabet,
-        "classes": [list(chars) for chars in classes],
-        "run": "|".join(f"[{chars}]++" for chars in classes),
+        "chars": list(alphabet),
+        "classes": [f"[{chars}]++" for chars in classes],
+        "shares": [len(chars) / len(alphabet) for chars in classes],
         "mean_use": fmean(uses),
         "use_variance": pvariance(uses),
     }
@@ -100,20 +102,19 @@ def _describe(classes: tuple[str, ...]) -> dict:
 
 def _neighbour_products(token: Column, alphabet: Column) -> Column:
     """Sum the products of neighbours' centred ranks. A long token is split a piece at a time."""
+    ranks = F.call_function("translate", token, alphabet, F.lit(_RANKS))
 
-    def state(total: Column, last: Column, centre: Column) -> Column:
-        return F.struct(total.alias("total"), last.alias("last"), centre.alias("centre"))
+    def of_piece(piece: Column) -> Column:
+        return F.transform(F.array(F.transform(F.split(piece, ""), F.ascii)), of_values)[0]
 
-    def step(so_far: Column, rank: Column) -> Column:
-        value = F.ascii(rank) - so_far["centre"]
-        return state(so_far["total"] + so_far["last"] * value, value, so_far["centre"])
+    def of_values(values: Column) -> Column:
+        centre, pairs = _FIRST_RANK + (F.length(alphabet) - 1) / 2, F.size(values) - 1
+        raw = F.transform(F.slice(values, 2, pairs), lambda value, n: value * values[n])
+        products, total = (F.aggregate(v, F.lit(0), lambda a, b: a + b) for v in (raw, values))
+        return products - centre * (2 * total - values[0] - values[pairs] - pairs * centre)
 
-    ranks = F.call_function("translate", token, alphabet, F.lit(_RANKS))
-    return F.aggregate(
-        F.regexp_extract_all(ranks, F.lit(".{1,4096}"), 0),
-        state(F.lit(0.0), F.lit(0.0), _FIRST_RANK + (F.length(alphabet) - 1) / 2),
-        lambda so_far, piece: F.aggregate(F.split(piece, ""), so_far, step),
-    )["total"]
+    overlapping = F.regexp_extract_all(ranks, F.lit("(?=(.{2,4097})).{1,4096}"), 1)
+    return _total(F.transform(overlapping, of_piece))
 
 
 def _total(values: Column) -> Column:

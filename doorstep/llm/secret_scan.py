@@ -2,7 +2,7 @@
 
 Three patterns catch the well-known forms. Any other long token is a candidate that must pass a
 battery of randomness tests, since keys are drawn at random and identifiers and slugs are not.
-A readable prefix or a URL's path would hide a key, so the long parts of a token are tested too.
+A readable prefix or a URL's path would hide a key, so long parts of tokens are tested too.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -46,6 +46,7 @@ def find_secrets(
     kind, match = F.col("kind"), F.col("match")
     is_known = kind.isin(*PATTERNS)
     tested = with_randomness(_matches(docs, min_token_chars), F.when(~is_known, match))
+    tested = _with_parts(tested, min_token_chars, false_discovery_rate)
     assigned = F.length(F.regexp_extract(match, PATTERNS["assign"], 2))
     by_pattern = is_known & ((kind != "assign") | (assigned >= MIN_ASSIGNED_CHARS))
     candidates = store(
@@ -61,12 +62,21 @@ def find_secrets(
 
     # At most one row per encoding and half doubling of the length, whatever the corpus.
     cutoffs = F.broadcast(_cutoffs(candidates, false_discovery_rate))
-    so_far = Window.partitionBy("row_no", "kind").orderBy("match_no")
-    end = F.sum(F.col("gap") + F.col("size")).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
     is_secret = F.col("by_pattern") | (F.col("p_value") > F.zeroifnull("cutoff"))
     by_row = candidates.join(cutoffs, ["encoding", "band"], "left").repartition("row_no")
-    judged = by_row.withColumns({"end": end, "is_secret": is_secret})
-    return _spans_per_row(judged.withColumn("start", F.col("end") - F.col("size")))
+    return _spans_per_row(_with_positions(by_row).withColumn("is_secret", is_secret))
+
+
+def _with_positions(matches: DataFrame) -> DataFrame:
+    """Add `start` and `end` from the gaps: a match's within its text, a part's within its token."""
+    size, is_whole, so_far = F.col("size"), F.isnull("part_no"), (Window.unboundedPreceding, 0)
+    step = F.col("gap") + size
+    of_kind = Window.partitionBy("row_no", "kind").orderBy("match_no", "part_no")
+    of_match = Window.partitionBy("row_no", "kind", "match_no").orderBy("part_no")
+    whole_end = F.sum(F.when(is_whole, step)).over(of_kind.rowsBetween(*so_far))
+    from_end = F.sum(F.when(is_whole, -size).otherwise(step)).over(of_match.rowsBetween(*so_far))
+    placed = matches.withColumn("end", whole_end + F.when(is_whole, 0).otherwise(from_end))
+    return placed.withColumn("start", F.col("end") - size)
 
 
 def _spans_per_row(judged: DataFrame) -> DataFrame:
@@ -91,36 +101,44 @@ def _spans_per_row(judged: DataFrame) -> DataFrame:
 
 def _matches(docs: DataFrame, min_chars: int) -> DataFrame:
     """Each match with its `gap` after the last of its kind; a row of nulls where there is none."""
-    run = f"[{_ALPHANUMERIC}]{{{min_chars},}}+"
-    patterns = PATTERNS | {
-        "token": f"[{_ALPHANUMERIC}{_SEPARATORS}]{{{min_chars},}}",
-        "part": f"(?<=[{_SEPARATORS}]){run}|(?<![{_ALPHANUMERIC}]){run}(?=[{_SEPARATORS}])",
-    }
-
-    def all_of(kind: str) -> Column:
-        return F.regexp_extract_all("text", F.lit(patterns[kind]), 0)
+    patterns = PATTERNS | {"token": f"[{_ALPHANUMERIC}{_SEPARATORS}]{{{min_chars},}}"}
 
     def described(kind: str) -> Column:
-        gaps = F.when(F.size(kind) > 0, F.slice(F.split("text", patterns[kind]), 1, F.size(kind)))
-        pairs = F.arrays_zip(F.col(kind).alias("match"), gaps.alias("gap"))
         return F.transform(
-            pairs,
-            lambda pair, number: F.struct(
-                F.lit(kind).alias("kind"),
-                number.alias("match_no"),
-                F.length(pair["gap"]).alias("gap"),
-                pair["match"].alias("match"),
-            ),
+            _with_gaps(F.col("text"), F.col(kind), patterns[kind]),
+            lambda each, n: each.withField("kind", F.lit(kind)).withField("match_no", n),
         )
 
     found = docs.select(F.monotonically_increasing_id().alias("row_no"), doc_id(), whole_text())
-    found = found.withColumns({kind: all_of(kind) for kind in (*PATTERNS, "token")})
-    has_parts = F.exists("token", lambda token: token.rlike(patterns["part"]))
-    found = found.withColumn("part", F.when(has_parts, all_of("part")))
+    found = found.withColumns(
+        {kind: F.regexp_extract_all("text", F.lit(patterns[kind]), 0) for kind in patterns}
+    )
     of_all_kinds = F.flatten(F.array_compact(F.array(*map(described, patterns))))
     return found.select("row_no", "doc_id", F.inline_outer(of_all_kinds))
 
 
+def _with_parts(tested: DataFrame, min_chars: int, rate: float) -> DataFrame:
+    """Add and test the long parts of the tokens that could be dismissed, each with a `part_no`."""
+    pattern, match = f"[{_ALPHANUMERIC}]{{{min_chars},}}", F.col("match")
+    has_parts = (F.col("p_value") <= rate) & match.rlike(f"[{_SEPARATORS}]")
+    parts = _with_gaps(match, F.regexp_extract_all(match, F.lit(pattern), 0), pattern)
+    whole_first = F.array(F.array(F.struct("gap", "match")), F.when(has_parts, parts))
+    rows = tested.select(
+        *tested.drop("gap", "match", "encoding", "p_value").columns,
+        F.struct("encoding", "p_value").alias("whole"),
+        F.posexplode(F.flatten(F.array_compact(whole_first))),
+    ).selectExpr("*", "col.*", "nullif(pos, 0) AS part_no")
+    retested = with_randomness(rows.drop("pos", "col"), F.when(F.isnotnull("part_no"), match))
+    results = {name: F.coalesce(name, f"whole.{name}") for name in ("encoding", "p_value")}
+    return retested.withColumns(results).drop("whole")
+
+
+def _with_gaps(text: Column, matches: Column, pattern: str) -> Column:
+    """Each `match` of a pattern with the length of the `gap` before it; null if there is none."""
+    gaps = F.transform(F.slice(F.split(text, pattern), 1, F.size(matches)), F.length)
+    return F.when(F.size(matches) > 0, F.arrays_zip(gaps.alias("gap"), matches.alias("match")))
+
+
 def _rounded_up(p_value: Column) -> Column:
     """To the next of a few hundred levels, so that all p-values fit a small histogram."""
     level = F.ceil(_LEVELS_PER_DECADE * F.log10(p_value + _SMALLEST_P_VALUE))
