@@ -20,7 +20,7 @@ from doorstep.llm.personal_data import CORE_KINDS, find_personal_data
 from doorstep.llm.quality_classifier import score_quality
 from doorstep.llm.quality_rules import judge_quality
 from doorstep.llm.secret_scan import PATTERNS, find_secrets
-from doorstep.llm.sentence_pieces import PieceModel, decode_ids, encode_texts
+from doorstep.llm.sentence_pieces import PieceModel, encode_texts
 from doorstep.llm.source_mixing import cyclic_weights, plan_mix
 from doorstep.llm.substring_dedup import remove_repeats
 from doorstep.llm.tokenising import tokenise_in_pieces, tokenizer_file
@@ -104,7 +104,7 @@ def packing_plan(docs: DataFrame) -> DataFrame:
 def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its number of SentencePiece ids, and digests of them and of their text."""
     model = PieceModel.read(tokenizer_file(PIECE_MODEL))
-    return decode_ids(encode_texts(read_corpus(spark, folder), model), model).select(
+    return encode_texts(read_corpus(spark, folder), model, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

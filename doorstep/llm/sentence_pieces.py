@@ -27,6 +27,8 @@ SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
 _REMEMBERED_CHUNKS, _LONGEST_REMEMBERED = 400_000, 64
 _DECODED_ROWS = 256
+_ENCODED = "doc_id long, ids array<int>"
+_DECODED = f"{_ENCODED}, text string"
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 # Any normalisation, and any other kind of model, shows in the ids of this text.
 _PROBE = "  The ﬁrst   Ｗide\tÅngström\n counterrevolutionaries misunderstood \U0001f9ff 2024 "
@@ -63,20 +65,24 @@ class PieceModel:
         return model
 
 
-def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
+def encode_texts(docs: DataFrame, model: PieceModel, round_trip: bool = False) -> DataFrame:
     """One row per input row: `doc_id`, and the `ids` of its whole text without begin or end ids.
 
     A null or empty text has no ids. Of merges with equal scores the leftmost comes first. Repeated
     rows and null ids each get their own result, and an empty table gives an empty one.
+
+    `round_trip` adds the `text` of `decode_ids` in the same pass, with one worker in place of two.
     """
-    encoder = _per_worker(docs.sparkSession, model, TextEncoder)
+    encoder, speller = (_per_worker(docs.sparkSession, model, t) for t in (TextEncoder, _Speller))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, size=4 << 20):
+        for batch in slices(batches, size=2 << 20):
             ids = encoder().encode(batch["text"])
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
+            spelt = {"text": speller().spell(ids)} if round_trip else {}
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids} | spelt)
 
-    return docs.select(doc_id(), whole_text()).mapInArrow(encode, "doc_id long, ids array<int>")
+    schema = _DECODED if round_trip else _ENCODED
+    return docs.select(doc_id(), whole_text()).mapInArrow(encode, schema)
 
 
 def decode_ids(encoded: DataFrame, model: PieceModel) -> DataFrame:
@@ -94,7 +100,7 @@ def decode_ids(encoded: DataFrame, model: PieceModel) -> DataFrame:
                 yield rows.append_column("text", speller().spell(rows["ids"]))
 
     rows = encoded.select(doc_id(), F.col("ids").cast("array<int>"))
-    return rows.mapInArrow(decode, "doc_id long, ids array<int>, text string")
+    return rows.mapInArrow(decode, _DECODED)
 
 
 def _per_worker[T](
