@@ -107,31 +107,30 @@ def maintain_daily_citations(
     """Count per UTC day of publication the observations, those citing a survey and those late.
 
     A row is late if it arrives more than 24 hours after publication; its day is then corrected.
-    Rows without a publication time go to `undated_observations`.
+    Rows without a publication time go to `undated_observations`. The streams' only state is a
+    bitmap of the ids seen; the counts live in the table.
     """
     table = daily_table(observations.sparkSession, output)
+    counts = {
+        "observations": F.count("*"), "citing": F.count_if("cites"), "late": F.count_if("is_late")
+    }
+
+    def update(batch: DataFrame, batch_no: int) -> None:
+        days = batch.groupBy(F.date_from_unix_date("day").alias("published_day"))
+        days = days.agg(*(count.alias(name) for name, count in counts.items()))
+        table.accumulate(days, dict.fromkeys(counts, F.sum), batch_no)
+
     published = F.unix_micros("published_at")
-    day = ((published - F.pmod(published, _DAY_MICROS)) / _DAY_MICROS).cast("int")
-    days = (
-        observations.dropna(subset="published_at")
-        .select(
-            "obs_id",
-            F.date_from_unix_date(day).alias("published_day"),
-            cited_year(F.col("note")).isNotNull().alias("cites"),
-            (F.unix_micros("loaded_at") - published > _DAY_MICROS).alias("is_late"),
-        )
-        .dropDuplicates(["obs_id"])
-        .groupBy("published_day")
-        .agg(
-            F.count("*").alias("observations"),
-            F.count_if("cites").alias("citing"),
-            F.count_if("is_late").alias("late"),
-        )
+    dated = observations.dropna(subset="published_at").select(
+        "obs_id",
+        ((published - F.pmod(published, _DAY_MICROS)) / _DAY_MICROS).cast("int").alias("day"),
+        cited_year(F.col("note")).isNotNull().alias("cites"),
+        (F.unix_micros("loaded_at") - published > _DAY_MICROS).alias("is_late"),
     )
-    undated = observations.where(F.isnull("published_at")).dropDuplicates(["obs_id"])
+    undated = observations.where(F.isnull("published_at"))
     writers = {
-        "days": days.writeStream.outputMode("update").foreachBatch(table.upsert),
-        "undated": to_parquet(undated, f"{output}/undated_observations"),
+        "days": first_arrivals(dated, "obs_id").writeStream.foreachBatch(update),
+        "undated": to_parquet(first_arrivals(undated, "obs_id"), f"{output}/undated_observations"),
     }
     run(writers, output, every)
     return table.read()

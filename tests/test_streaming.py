@@ -14,7 +14,7 @@ from doorstep.stores.batch_tables import KeyedTable
 from doorstep.stores.person_collection import PersonCollection
 from doorstep.streaming import citations, downloads, people
 from doorstep.streaming.arrivals import read_arrivals, run, to_parquet
-from doorstep.streaming.first_arrivals import first_arrivals
+from doorstep.streaming.first_arrivals import RANGE_BITS, first_arrivals
 from tests.support import plain_coverage, plain_files
 from tests.support.builders import read_rows, write_rows
 from tests.support.compare import assert_rows, run_sql
@@ -107,12 +107,13 @@ def test_open_gaps(spark, feed, countries, data_dir, tmp_path):
     assert_rows(table, expected)
 
 
-def test_daily_citations(spark, feed, data_dir, tmp_path):
+@pytest.mark.parametrize("stopped", [stopped_at, stopped_after])
+def test_daily_citations(spark, feed, data_dir, tmp_path, stopped):
     notes = feed("observations")
     table = run_with_a_stop(
         lambda: citations.maintain_daily_citations(notes.stream, str(tmp_path)),
         [notes],
-        stopped_at(KeyedTable, "upsert"),
+        stopped(KeyedTable, "upsert"),
     )
     citing = {row["obs_id"] for row in plain_coverage.citations(data_dir)}
     rows = distinct(read_rows(data_dir, "observations"))
@@ -125,6 +126,9 @@ def test_daily_citations(spark, feed, data_dir, tmp_path):
         late = sum(row["loaded_at"] - row["published_at"] > timedelta(hours=24) for row in rows)
         expected.append((day, len(rows), sum(row["obs_id"] in citing for row in rows), late))
     assert_rows(table, expected)
+    ranges = {row["obs_id"] >> RANGE_BITS for rows in days.values() for row in rows}
+    state = spark.read.format("statestore").load(f"{tmp_path}/checkpoints/days")
+    assert state.count() == len(ranges)
 
 
 def test_latest_links(feed, data_dir, tmp_path):
