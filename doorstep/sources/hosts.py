@@ -74,7 +74,7 @@ class RecordedHost(Host):
             body = row["body"] or b""
             transfer = Transfer(tree, row["file_path"], hashlib.sha256(body).hexdigest())
             start = transfer.received_bytes()
-            yield transfer.complete([body[start:]], resumed=start > 0)
+            yield transfer.complete([body[start:]], start)
 
         is_due = is_ok & ~F.col("is_current")
         due = as_lookup(log.where(is_due), measure_bytes(log))
@@ -170,7 +170,7 @@ def _receive(get: Callable, url: str, whole: "requests.Response", tree: Folder,
         with get(url, headers={"Range": f"bytes={start}-", "If-Range": version}) as rest:
             sent = rest.headers.get("Content-Range", "")
             if rest.status_code == 206 and sent.startswith(f"bytes {start}-"):
-                return transfer.complete(rest.iter_content(PIECE_BYTES), resumed=True)
+                return transfer.complete(rest.iter_content(PIECE_BYTES), start)
     return transfer.complete(whole.iter_content(PIECE_BYTES))
 
 

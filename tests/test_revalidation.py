@@ -15,9 +15,10 @@ import requests
 from doorstep.plans import acquire, progress, revalidate
 from doorstep.sources import zip_archives
 from doorstep.sources.csv_files import read_csv
-from doorstep.sources.file_tree import PIECE_BYTES, Folder
+from doorstep.sources.file_tree import PIECE_BYTES, Folder, measure
 from doorstep.sources.hosts import RecordedHost, WebHost
 from doorstep.sources.tables import Tables
+from doorstep.sources.transfers import Transfer
 from tests.support import plain_tree
 from tests.support.builders import read_tree, write_tables, write_tree, zip_file
 from tests.support.compare import assert_rows, rows_of
@@ -149,6 +150,27 @@ def test_a_broken_transfer_goes_on_unless_the_file_has_changed(spark, tmp_path):
     assert stored == {"a": first, "b": second}
 
 
+@pytest.mark.parametrize(("killed_at", "saved"), [(5, 0), (10, 10), (35, 20), (45, 40), (80, 80)])
+def test_a_killed_transfer_goes_on_from_its_last_save(
+    spark, tmp_path, monkeypatch, killed_at, saved
+):
+    monkeypatch.setattr("doorstep.sources.transfers.FIRST_SAVE_BYTES", 10)
+    body, transfer = bytes(range(80)), Transfer(Folder(str(tmp_path)), "a.zip", "first")
+
+    def until_killed():
+        yield from (body[at : at + 5] for at in range(0, killed_at, 5))
+        raise SystemExit
+
+    with pytest.raises(SystemExit):
+        transfer.complete(until_killed())
+    assert transfer.received_bytes() == saved
+    with pytest.raises(OSError):
+        transfer.complete([body[saved + 1 :]], saved + 1)
+    # An attempt that began before the last save counts on fewer bytes than there are by now.
+    assert transfer.complete([body[saved // 2 :]], saved // 2) == measure([body])
+    assert read_tree(tmp_path) == {"a.zip": body}
+
+
 def test_a_read_error_at_any_point_is_no_bad_archive():
     class Failing(io.BytesIO):
         def read(self, size=-1):
@@ -183,7 +205,8 @@ def test_a_stop_within_a_member_leaves_nothing_behind(spark, tmp_path):
     assert read_tree(tmp_path) == {}
 
 
-def test_a_shared_zip_is_verified_once(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("runs", [[3], [2, 3]])
+def test_a_shared_zip_is_verified_once(spark, tmp_path, monkeypatch, runs):
     unpack, log = zip_archives._unpack, str(tmp_path / "verified")
 
     def watched(tree, chunk_bytes, row):
@@ -196,7 +219,9 @@ def test_a_shared_zip_is_verified_once(spark, tmp_path, monkeypatch):
     rows = {"download_list": listed(*"uuv"), "host_responses": responses}
     folder = write_tables(tmp_path / "in", rows)
     tables, store = Tables(spark, folder), write_tree(tmp_path / "store", {})
-    acquire.acquire_archives(tables["download_list"], RecordedHost(tables["host_responses"]), store)
+    host = RecordedHost(tables["host_responses"])
+    for first in runs:
+        acquire.acquire_archives(tables["download_list"], host, store, first)
 
     assert len(Path(log).read_text().split()) == 1
     assert files_of(store) == plain_tree.revalidation(folder)[1]
