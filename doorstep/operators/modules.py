@@ -63,14 +63,13 @@ class Modules:
         Null keys match, and repeated keys give all combinations. Name the largest module last, so
         that it is shuffled only once.
         """
-        # Sorting is much faster on a leading hash than on survey ids, which all begin alike.
-        scatter, sides = F.xxhash64(*PERSON_KEY).alias("scatter"), {}
+        sides = {}
         for module, own in columns.items():
             record_id = F.col("record_id").alias(name := f"{module}_id")
-            sides[name] = self.of_rounds(module).select(scatter, *PERSON_KEY, record_id, *own)
+            sides[name] = self.of_rounds(module).select(scatter(), *PERSON_KEY, record_id, *own)
         hot_keys = find_hot_keys([self.records[module] for module in columns], PERSON_KEY)
         keys = ["scatter", *PERSON_KEY]
-        return join_in_slices(sides, keys, "full", hot_keys.select("*", scatter)).drop("scatter")
+        return join_in_slices(sides, keys, "full", hot_keys.select("*", scatter())).drop("scatter")
 
     def answers(
         self,
@@ -115,6 +114,11 @@ class Modules:
         return read_with_entries(described, texts, codes).where(where)
 
 
+def scatter() -> Column:
+    """A hash to lead the person key: it sorts much faster than survey ids, which begin alike."""
+    return F.xxhash64(*PERSON_KEY).alias("scatter")
+
+
 def has_whole_key() -> Column:
     """True for records whose cluster, household and line are all filled."""
     return F.isnotnull("hh1") & F.isnotnull("hh2") & F.isnotnull("ln")
