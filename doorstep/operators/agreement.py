@@ -1,7 +1,7 @@
 """Statistics on how far individual interviews agree with the household roster.
 
 They are defined over pairs of records with the same person key, but the pairs are never made.
-Each side is first reduced to counts per key and answer, and counts are multiplied. A key that is
+Rows with one key and the same answers are counted, and counts are multiplied. A key that is
 repeated a million times then costs no more than its few distinct answers.
 """
 
@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorstep.functions.totals import sum_if
-from doorstep.operators.joins import join_null_safe, stack
-from doorstep.operators.modules import Modules, has_whole_key
+from doorstep.operators.joins import find_hot_keys, join_null_safe, stack
+from doorstep.operators.modules import Modules, has_whole_key, scatter
 from doorstep.programme import PERSON_KEY, SHARED_VARIABLES
 from doorstep.session import materialise
 
@@ -20,18 +20,33 @@ from doorstep.session import materialise
 LEVEL_ROUNDS = [4, 5]
 
 
-def count_pairs(respondents: DataFrame, roster: DataFrame, how: str) -> DataFrame:
-    """Join the distinct rows of both sides on the person key, nulls matching, and count `pairs`.
+def count_pairs(
+    respondents: DataFrame, roster: DataFrame, how: str, records: Sequence[DataFrame] = ()
+) -> DataFrame:
+    """Join both sides on the person key, nulls matching; a row stands for a number of `pairs`.
 
     In a `left` join a respondent without a partner counts once and has null `roster_rows`.
+
+    Each side is shuffled once. Equal respondents are counted in the task that joins them, so the
+    result grows with the roster and not with the pairs. Only the rows of hot keys are counted
+    before the shuffle. Those keys are looked for in the two sides' raw `records`, if given.
     """
-    joined = join_null_safe(
-        respondents.groupBy(respondents.columns).agg(F.count("*").alias("own_rows")),
-        roster.groupBy(roster.columns).agg(F.count("*").alias("roster_rows")).hint("merge"),
-        PERSON_KEY,
-        how,
-    )
-    return joined.withColumn("pairs", F.col("own_rows") * F.coalesce("roster_rows", F.lit(1)))
+    person = F.struct(*PERSON_KEY).alias("person")
+    hot_keys = find_hot_keys(records or [respondents, roster], PERSON_KEY)
+    hot = [row["scatter"] for row in hot_keys.select(scatter()).collect()]
+
+    def keyed(rows: DataFrame, count: str) -> DataFrame:
+        rows = rows.select(scatter(), person, *rows.drop(*PERSON_KEY).columns)
+        is_hot = F.col("scatter").isin(hot)
+        counted = rows.where(is_hot).groupBy(rows.columns).agg(F.count("*").alias(count))
+        return stack([counted, rows.where(~is_hot).withColumn(count, F.lit(1))])
+
+    keys, own = ["scatter", "person"], keyed(respondents, "own_rows")
+    alike = own.repartition(*keys).groupBy(own.drop("own_rows").columns)
+    own = alike.agg(F.sum("own_rows").alias("own_rows"))
+    joined = own.join(keyed(roster, "roster_rows").hint("merge"), keys, how)
+    pairs = F.col("own_rows") * F.coalesce("roster_rows", F.lit(1))
+    return joined.select("person.*", *joined.drop(*keys).columns, pairs.alias("pairs"))
 
 
 def disagreement_rates(modules: Modules, items: Sequence[str] = ("ever", "level")) -> DataFrame:
@@ -47,8 +62,9 @@ def disagreement_rates(modules: Modules, items: Sequence[str] = ("ever", "level"
     by_item = F.stack(F.lit(len(items)), *cells).alias("item", "own", "on_roster")
     unpaired = F.isnull("roster_rows")
     failing = F.col("no_roster_row") + F.col("roster_blank") + F.col("different")
+    records = [stack(modules.records[module] for module in ("wm", "mn")), modules.records["hl"]]
     return (
-        count_pairs(respondents, roster, "left")
+        count_pairs(respondents, roster, "left", records)
         .select("survey", "module", "pairs", "roster_rows", by_item)
         .dropna(subset="own")
         .groupBy("survey", "module", "item")
@@ -192,6 +208,7 @@ def _level_pairs(modules: Modules, women_codes: Sequence[str] = ()) -> DataFrame
         women.select(*PERSON_KEY, "wb4", *women_codes).dropna(subset=["wb4", *women_codes]),
         roster.select(*PERSON_KEY, "ed4a").dropna(subset="ed4a"),
         "inner",
+        [modules.records["wm"], modules.records["hl"]],
     )
 
 
