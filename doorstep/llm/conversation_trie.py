@@ -8,19 +8,20 @@ Every node is owned by its smallest member. A subtree is then just what the memb
 from that depth on, so sums over subtrees need no walk through the tree.
 """
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorstep.llm.corpus import store, whole_text
-from doorstep.llm.running_totals import XOR, with_totals_before
+from doorstep.llm.running_totals import XOR, with_plain_totals_before, with_totals_before
 from doorstep.llm.words import WORD
-from doorstep.operators.joins import stack
+from doorstep.operators.joins import as_lookup, stack
 
 # The rows of a popular opening meet their totals in up to this many tasks.
 _SALTS = 1_024
-# A long conversation is worked on in segments of 2 ** SEGMENT_BITS turn numbers, or blocks.
+# Beyond 2 ** SEGMENT_BITS turns, a conversation goes in segments of as many turn numbers or blocks.
 SEGMENT_BITS = 12
 _OF_SUBTREE = ("n_leaves", "saved_tokens")
 
@@ -49,11 +50,9 @@ class ConversationTrie:
         Its subtree, itself included, has `n_leaves`, and `saved_tokens` is the sum over that
         subtree of the words in each node's last text, for every member but one.
         """
-        steps = self._with_subtrees(self._steps())
-        own = ["node", F.col("owner").alias("conv_id"), "depth", "parent_conv_id", "n_convs"]
-        summed = ["n_children", *_OF_SUBTREE]
-        refined = steps.where("diverges").groupBy(own).agg(*_sums(*summed))
-        return steps.where("NOT diverges").select(*own, *summed).unionByName(refined)
+        steps = self._with_subtrees(self._steps()).withColumn("conv_id", F.col("owner"))
+        alike = [F.min(n).alias(n) for n in ("conv_id", "depth", "parent_conv_id", "n_convs")]
+        return steps.groupBy("node").agg(*alike, *_sums("n_children", *_OF_SUBTREE))
 
     def endings(self) -> DataFrame:
         """Each `conv_id` with the `node` of its whole conversation. Equal ones share their node."""
@@ -65,36 +64,67 @@ class ConversationTrie:
 
         Block 0 holds the root alone.
         """
-        turn = F.when(~F.col("is_end"), F.struct("depth", "said.*"))
-        in_order = F.sort_array(F.collect_list(turn))
-        block_no = F.ceil((F.col("depth") - F.col("is_end").cast("int")) / self._block_turns)
-        blocks = store(
-            self._numbered_turns()
-            .groupBy("conv_id", block_no.alias("block_no"))
-            .agg(in_order.alias("turns"), F.max("is_end").alias("is_last"))
-        ).withColumn("segment", F.shiftright("block_no", SEGMENT_BITS))
-
-        # A block's digest covers the depths of its turns, so the digests can be chained by XOR.
-        own = dict(zip(("high", "low"), _digest(F.col("turns"))))
-        block = F.array([F.col(earlier).bitwiseXOR(half) for earlier, half in own.items()])
-        chained = with_totals_before(blocks, "conv_id", ["block_no"], own, XOR)
-        return store(chained.withColumns({"parent": F.array(*own), "block": block}).drop(*own))
+        marks = self._lengths.select("conv_id", F.explode(F.lit([False, True])).alias("is_end"))
+        rows = stack([self._said, marks]).fillna({"is_end": False})
+        return store(self._per_conversation(rows, self._chained_blocks))
 
-    def _numbered_turns(self) -> DataFrame:
-        """What is `said` at each `depth` of a conversation, between its root and an end mark."""
+    @cached_property
+    def _said(self) -> DataFrame:
+        """Each `conv_id` and `turn` with what is `said`: role, digest and number of words."""
         conv_id, turn = (F.col(name).cast("long") for name in ("conv_id", "turn"))
         said = F.struct(
             F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
             F.unhex(F.sha2(whole_text(), 256)).alias("digest"),
             F.regexp_count(whole_text(), F.lit(WORD)).alias("words"),
         )
-        turns = store(self._turns.select(conv_id, turn, said.alias("said")))
-        named = stack(t.select(conv_id) for t in (turns, self._conversations) if t is not None)
-        marks = named.distinct().withColumn("is_end", F.explode(F.lit([False, True])))
-        rows = stack([turns, marks]).dropna(subset="conv_id").fillna({"is_end": False})
+        return store(self._turns.select(conv_id, turn, said.alias("said")).dropna(subset="conv_id"))
+
+    @cached_property
+    def _lengths(self) -> DataFrame:
+        """Every `conv_id` once, with its `n_turns`."""
+        named = [self._said.selectExpr("conv_id", "1 AS n_turns")]
+        if self._conversations is not None:
+            named.append(self._conversations.select(F.col("conv_id").cast("long")).dropna())
+        return store(stack(named).groupBy("conv_id").agg(*_sums("n_turns")))
+
+    @cached_property
+    def _long(self) -> DataFrame | None:
+        """The `conv_id`s with too many turns for one task, if there are any."""
+        long = self._lengths.where(F.col("n_turns") > 1 << SEGMENT_BITS).select("conv_id")
+        return None if long.isEmpty() else as_lookup(long)
+
+    def _per_conversation(self, rows: DataFrame, step: Callable) -> DataFrame:
+        """Apply a `step` that is given rows and a function for running totals along them.
+
+        An ordinary conversation is shuffled once and then stays in its task for the whole step. A
+        long one goes through the same step in segments, which many tasks share.
+        """
+        if self._long is None:
+            return step(rows.repartition("conv_id"), with_plain_totals_before)
+        ordinary, long = (rows.join(self._long, "conv_id", how) for how in ("anti", "semi"))
+        in_segments = step(long, lambda each, *rest: with_totals_before(store(each), *rest))
+        return stack([step(ordinary.repartition("conv_id"), with_plain_totals_before), in_segments])
+
+    def _chained_blocks(self, rows: DataFrame, with_totals: Callable) -> DataFrame:
+        """Number the turns between each conversation's root and end mark, then cut and chain."""
         outermost = F.when(F.col("is_end"), 2**62).otherwise(-(2**62))
-        rows = rows.withColumn("segment", F.coalesce(F.shiftright(turn, SEGMENT_BITS), outermost))
-        return with_totals_before(rows, "conv_id", ["turn", "said"], {"depth": F.lit(1)})
+        rows = rows.withColumn("segment", F.coalesce(F.shiftright("turn", SEGMENT_BITS), outermost))
+        numbered = with_totals(rows, "conv_id", ["turn", "said"], {"depth": F.lit(1)})
+
+        turn = F.when(~F.col("is_end"), F.struct("depth", "said.*"))
+        in_order = F.sort_array(F.collect_list(turn))
+        block_no = F.ceil((F.col("depth") - F.col("is_end").cast("int")) / self._block_turns)
+        blocks = (
+            numbered.groupBy("conv_id", block_no.alias("block_no"))
+            .agg(in_order.alias("turns"), F.max("is_end").alias("is_last"))
+            .withColumn("segment", F.shiftright("block_no", SEGMENT_BITS))
+        )
+
+        # A block's digest covers the depths of its turns, so the digests can be chained by XOR.
+        own = dict(zip(("high", "low"), _digest(F.col("turns"))))
+        block = F.array([F.col(earlier).bitwiseXOR(half) for earlier, half in own.items()])
+        chained = with_totals(blocks, "conv_id", ["block_no"], own, XOR)
+        return chained.withColumns({"parent": F.array(*own), "block": block}).drop(*own)
 
     def _groups(self) -> DataFrame:
         """The conversations that agree up to a block's end, and whether a sibling `diverges`."""
@@ -157,12 +187,15 @@ class ConversationTrie:
             owned.select("conv_id", "block_no", *_OF_SUBTREE),
             openers.selectExpr("conv_id", "block_no - 1 AS block_no", "1 AS branches"),
         ]
-        blocks = stack(facts).groupBy("conv_id", "block_no")
-        blocks = store(blocks.agg(F.max("block").alias("block"), *_sums("branches", *_OF_SUBTREE)))
-
-        blocks = blocks.withColumn("segment", -F.shiftright("block_no", SEGMENT_BITS))
         later = {f"later_{name}": F.col(name) for name in _OF_SUBTREE}
-        summed = with_totals_before(blocks, "conv_id", [F.desc("block_no")], later)
+
+        def from_the_end(rows: DataFrame, with_totals: Callable) -> DataFrame:
+            blocks = rows.groupBy("conv_id", "block_no")
+            blocks = blocks.agg(F.max("block").alias("block"), *_sums("branches", *_OF_SUBTREE))
+            blocks = blocks.withColumn("segment", -F.shiftright("block_no", SEGMENT_BITS))
+            return with_totals(blocks, "conv_id", [F.desc("block_no")], later)
+
+        summed = self._per_conversation(stack(facts), from_the_end)
         return summed.groupBy("block").agg(*_sums("branches", *later))
 
 

@@ -18,6 +18,20 @@ SUM = Totalling(F.sum, lambda a, b: a + b)
 XOR = Totalling(F.bit_xor, lambda a, b: a.bitwiseXOR(b))
 
 
+def with_plain_totals_before(
+    rows: DataFrame,
+    group: str,
+    order: Sequence[Column | str],
+    values: Mapping[str, Column],
+    how: Totalling = SUM,
+) -> DataFrame:
+    """`with_totals_before` by a single window, for groups that are known to fit a task."""
+    earlier = Window.partitionBy(group).orderBy("segment", *order)
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    totals = {name: F.zeroifnull(how.aggregate(v).over(earlier)) for name, v in values.items()}
+    return rows.withColumns(totals).drop("segment")
+
+
 def with_totals_before(
     rows: DataFrame,
     group: str,

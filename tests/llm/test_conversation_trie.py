@@ -75,6 +75,14 @@ def test_nulls_ties_repeats_long_texts_and_turnless_conversations(spark):
     assert_rows(trie_report(trie), list(plain_trie(rows, turnless=[0, 9])))
 
 
+def test_a_conversation_too_long_for_one_task_beside_its_own_opening(spark):
+    size = 5_000
+    rows = [(c, n, "user", f"turn {n}") for c, turns in ((1, 2), (2, size)) for n in range(turns)]
+    shared = [(1, 0, None, 2, 1, 1, 4), (1, 1, 1, 2, 1, 1, 4), (1, 2, 1, 2, 1, 1, 2)]
+    alone = [(2, d, 1 if d == 3 else 2, 1, int(d < size), 1, 0) for d in range(3, size + 1)]
+    assert_rows(ConversationTrie(table_of(spark, rows)).nodes().drop("node"), shared + alone)
+
+
 def test_no_conversations_give_no_nodes(spark):
     assert_rows(trie_report(ConversationTrie(table_of(spark, []))), [])
 
