@@ -9,7 +9,7 @@ task has to read more than its range.
 from collections.abc import Callable, Iterator, Sequence
 from typing import BinaryIO, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.session import materialise
@@ -45,6 +45,11 @@ class Stretch(NamedTuple):
 RangeScan = Callable[[BinaryIO, int, int], Sequence[Passage]]
 
 
+def max_split_bytes(spark: SparkSession) -> int:
+    """The most bytes of one file that a task should read in one stretch."""
+    return int(spark.conf.get(SPLIT_SETTING, str(DEFAULT_SPLIT_BYTES)))
+
+
 def split_bytes(listing: DataFrame) -> int | None:
     """The size above which a listed file should be split, or None if none is that large.
 
@@ -53,7 +58,7 @@ def split_bytes(listing: DataFrame) -> int | None:
     spark = listing.sparkSession
     total, largest = listing.agg(F.sum("size_bytes"), F.max("size_bytes")).fillna(0).first()
     share = max(total // spark.sparkContext.defaultParallelism, _LEAST_SPLIT_BYTES)
-    size = min(share, int(spark.conf.get(SPLIT_SETTING, str(DEFAULT_SPLIT_BYTES))))
+    size = min(share, max_split_bytes(spark))
     return size if largest > size else None
 
 

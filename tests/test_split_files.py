@@ -5,6 +5,7 @@ import gzip
 import io
 import random
 import struct
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -68,7 +69,8 @@ def test_some_stretch_of_a_cut_file_is_unreadable(compressed):
             cases_in_stretches(body[:size], 40)
 
 
-def test_one_module_file_is_decoded_by_all_tasks(spark, configure, tmp_path):
+@pytest.mark.parametrize("in_cells", [False, True])
+def test_one_module_file_is_decoded_by_all_tasks(spark, configure, tmp_path, in_cells):
     configure({byte_ranges.SPLIT_SETTING: "10000"})
     cases = [[n, 1, n % 3 + 0.5] for n in range(20_000)]
     body = spss_file(["HH1", "HL1", "HL4"], cases)
@@ -84,7 +86,11 @@ def test_one_module_file_is_decoded_by_all_tasks(spark, configure, tmp_path):
 
     parts = spss_files._in_parts(listing.where("survey = 'whole'"), root)
     assert parts.select(F.spark_partition_id()).distinct().count() == 4
-    files = ModuleFiles.decode(listing, None, root)
+    source = (file_tree.read_files(listing, root), None) if in_cells else (listing, None, root)
+    with patch.object(spss_files, "split_index", wraps=spss_files.split_index) as indexed:
+        files = ModuleFiles.decode(*source)
+    large, large_root, _ = indexed.call_args.args
+    assert large.count() == 4 and file_tree.Folder(large_root).exists() != in_cells
     readable = files.files().select("survey", F.isnull("problem"))
     assert_rows(readable, [(name, name in ("whole", "small")) for name in bodies])
     expected = [("whole", case[0], list(map(float, case))) for case in cases]
