@@ -8,6 +8,7 @@ A root is a path on a shared mount or any URI that Arrow can open (`s3`, `gs`, `
 import hashlib
 import io
 import math
+import os
 import posixpath
 import re
 import uuid
@@ -26,6 +27,7 @@ from doorstep.session import materialise
 from doorstep.sources.row_tasks import expand_rows, for_each_row
 
 FOLDERS_PER_VISIT = 2_000
+ENTRIES_PER_FOLDER = 20_000
 BYTES_PER_TASK = 128 << 20
 PIECE_BYTES = 1 << 20
 # The folder, at the top of a tree, for files that are not complete yet. Listings leave it out.
@@ -57,10 +59,21 @@ class Folder:
         """Say whether anything lies at `path`."""
         return self.info(path).type != fs.FileType.NotFound
 
-    def entries(self, path: str = "") -> Iterator[tuple[str, fs.FileInfo]]:
-        """Yield the relative path and details of everything directly in a folder, if it exists."""
-        for info in self._fs.get_file_info(fs.FileSelector(self._prefix + path, True)):
-            yield posixpath.join(path, info.base_name), info
+    def entries(
+        self, path: str = "", detailed: float = math.inf
+    ) -> Iterator[tuple[str, fs.FileInfo | None]]:
+        """Yield the relative path and details of everything directly in a folder, if it exists.
+
+        On a mount, names are streamed and details cost a request each, so only the first `detailed`
+        entries get theirs. Other stores send all details with the names.
+        """
+        if not isinstance(self._fs, fs.LocalFileSystem):
+            for info in self._fs.get_file_info(fs.FileSelector(self._prefix + path, True)):
+                yield posixpath.join(path, info.base_name), info
+        elif self.exists(path):
+            with os.scandir(self._prefix + path) as names:
+                for n, entry in enumerate(posixpath.join(path, each.name) for each in names):
+                    yield entry, self.info(entry) if n < detailed else None
 
     def open(self, path: str) -> BinaryIO:
         """Open a file for reading and seeking."""
@@ -145,7 +158,8 @@ def list_files(
     """List every file at any depth as `file_path` (relative), `size_bytes` and `modified_at`.
 
     A walk stops after `visit` folders and hands those it has not reached back to Spark, which
-    spreads them over the cluster. However lopsided the tree is, no task walks much of it.
+    spreads them over the cluster. However lopsided the tree is, no task walks much of it. Of a
+    mounted folder with over `ENTRIES_PER_FOLDER` entries, the further names are handed back too.
 
     It `enters` only the folders, and `keeps` only the files, whose relative paths pass these tests.
     Nothing in or below any other folder is listed.
@@ -153,15 +167,15 @@ def list_files(
     tree = Folder(root)
     if not tree.exists():
         raise FileNotFoundError(f"there is no folder {root}")
-    schema = "folder string, file_path string, size_bytes bigint, modified_at timestamp"
-    folders = spark.createDataFrame([("",)], "folder string").coalesce(1)
-    passes, walk = [], partial(_walk, tree, visit, enters, keeps)
+    places = spark.createDataFrame([("", None)], "folder string, entry string").coalesce(1)
+    schema = f"{places.schema.toDDL()}, file_path string, size_bytes bigint, modified_at timestamp"
+    passes, walk = [], partial(_walk, tree, visit, ENTRIES_PER_FOLDER, enters, keeps)
     while True:
-        passes.append(materialise(expand_rows(folders, walk, schema)))
-        unvisited = passes[-1].select("folder").dropna()
+        passes.append(materialise(expand_rows(places, walk, schema)))
+        unvisited = passes[-1].where(F.isnull("file_path")).select(places.columns)
         if unvisited.isEmpty():
-            return reduce(DataFrame.union, passes).where(F.isnull("folder")).drop("folder")
-        folders = unvisited.repartition(4 * spark.sparkContext.defaultParallelism, "folder")
+            return reduce(DataFrame.union, passes).dropna(subset="file_path").drop(*places.columns)
+        places = unvisited.repartition(4 * spark.sparkContext.defaultParallelism, *places.columns)
 
 
 def probe_files(candidates: DataFrame, root: str) -> DataFrame:
@@ -221,16 +235,27 @@ def _resolve(root: str) -> str:
     return path.getFileSystem(context._jsc.hadoopConfiguration()).makeQualified(path).toString()
 
 
-def _walk(tree: Folder, visit: int, enters: Callable, keeps: Callable, row: dict) -> Iterator[dict]:
-    queue = deque([row["folder"]])
+def _walk(
+    tree: Folder, visit: int, detailed: int, enters: Callable, keeps: Callable, row: dict
+) -> Iterator[dict]:
+    """Go on from a `folder` that is to be entered, or from an `entry` known only by its name."""
+    queue = deque([] if row["entry"] else [row["folder"]])
+
+    def sort_out(path: str, info: fs.FileInfo | None) -> Iterator[dict]:
+        if info is None:
+            yield {"entry": path}
+        elif info.type == fs.FileType.Directory and path != STAGING and enters(path):
+            queue.append(path)
+        elif info.is_file and keeps(path):
+            yield {"file_path": path, "size_bytes": info.size, "modified_at": info.mtime}
+
+    if row["entry"]:
+        yield from sort_out(row["entry"], tree.info(row["entry"]))
     for _ in range(visit):
         if not queue:
             return
-        for path, info in tree.entries(queue.popleft()):
-            if info.type == fs.FileType.Directory and path != STAGING and enters(path):
-                queue.append(path)
-            elif info.is_file and keeps(path):
-                yield {"file_path": path, "size_bytes": info.size, "modified_at": info.mtime}
+        for path, info in tree.entries(queue.popleft(), detailed):
+            yield from sort_out(path, info)
     yield from ({"folder": path} for path in queue)
 
 

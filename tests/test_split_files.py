@@ -98,6 +98,19 @@ def test_one_module_file_is_decoded_by_all_tasks(spark, configure, tmp_path, in_
     assert_rows(files.cases().select("survey", "case_no", "codes"), expected)
 
 
+def test_a_crowded_folder_is_described_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(file_tree, "ENTRIES_PER_FOLDER", 3)
+    wanted = {f"{folder}{n}.html": bytes(n) for folder in ("", "a/", "a/b/") for n in range(40)}
+    unwanted = dict.fromkeys(["closed/1.html", "_staging/2.html", "3.css", "a/4.css"], b"")
+    root = write_tree(tmp_path, wanted | unwanted)
+    listing = file_tree.list_files(
+        spark, root, enters=lambda path: path != "closed", keeps=lambda path: "html" in path
+    )
+    assert_rows(listing.drop("modified_at"), [(path, len(body)) for path, body in wanted.items()])
+    per_task = listing.groupBy(F.spark_partition_id()).count()
+    assert per_task.agg(F.max("count")).first()[0] < 20
+
+
 fields = st.one_of(
     st.text('a,"\n\r', max_size=6).map(lambda text: '"' + text.replace('"', '""') + '"'),
     st.sampled_from(["", "a", '5" disk', 'a""b', "é"]),
@@ -142,9 +155,9 @@ def test_one_csv_file_is_parsed_by_all_tasks(spark, configure, tmp_path):
 
 def test_the_walk_enters_no_microdata_of_other_rounds(spark, tmp_path, monkeypatch):
     class Watched(file_tree.Folder):
-        def entries(self, path=""):
+        def entries(self, path, detailed):
             assert not path.endswith(("HELS4_2010/microdata", "pilot/microdata")), path
-            return super().entries(path)
+            return super().entries(path, detailed)
 
     monkeypatch.setattr(file_tree, "Folder", Watched)
     surveys = ["A_HELS5_2014", "A_HELS4_2010", "pilot", "A_HELS4_2010/copy/B_HELS5_2015"]
