@@ -1,6 +1,8 @@
 """The session and the table folders that the tests share."""
 
+import io
 import os
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import pytest
@@ -43,6 +45,27 @@ def configure(spark):
         spark.conf.unset(key)
 
 
+@pytest.fixture
+def plans_run(spark, monkeypatch):
+    """Run a job; give the plans of its result and of all that it checkpoints or writes."""
+    frame_type, frames = type(spark.range(0)), []
+
+    def noting(method):
+        return lambda frame: frames.append(frame) or method(frame)
+
+    def run(job):
+        with monkeypatch.context() as patch:
+            patch.setattr(frame_type, "checkpoint", noting(frame_type.checkpoint))
+            patch.setattr(frame_type, "write", property(noting(frame_type.write.fget)))
+            frames.append(job())
+        with redirect_stdout(io.StringIO()) as plans:
+            for frame in frames:
+                frame.explain("formatted")
+        return plans.getvalue()
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def data_root():
     if "TEST_DATA_DIR" not in os.environ:
