@@ -17,13 +17,13 @@ INCOMPLETE_KEY, REPEATED_KEY = "incomplete_key", "repeated_key"
 
 def mark_key_faults(modules: Modules) -> Modules:
     """Add each record's `key_fault`, if any, and whether it `is_first` by id of a whole key."""
-    repeated = as_lookup(
-        modules.stacked()
-        .where(has_whole_key())
-        .groupBy("module", *PERSON_KEY)
-        .agg(F.min("record_id").alias("first_id"), F.count("*").alias("key_rows"))
-        .where(F.col("key_rows") > 1)
+    keys = modules.grouping().aggregate(
+        modules.stacked().where(has_whole_key()),
+        F.min("record_id").alias("first_id"),
+        F.count("*").alias("key_rows"),
+        also_by=["module"],
     )
+    repeated = as_lookup(keys.where(F.col("key_rows") > 1))
     fault = F.when(~has_whole_key(), INCOMPLETE_KEY).when(F.isnotnull("first_id"), REPEATED_KEY)
     is_first = has_whole_key() & (F.coalesce("first_id", "record_id") == F.col("record_id"))
     marks = [fault.alias("key_fault"), is_first.alias("is_first")]

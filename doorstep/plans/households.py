@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from doorstep.functions.answers import usable_weight
 from doorstep.functions.surveys import is_merged_round
 from doorstep.functions.text import recode
+from doorstep.operators.grouping import Grouping
 from doorstep.operators.joins import stack
 from doorstep.operators.literacy import harmonised_literacy
 from doorstep.operators.modules import Modules
@@ -30,11 +31,12 @@ def write_households(modules: Modules, output: str) -> DataFrame:
     save_table(records.dropna(subset="reason"), f"{output}/records_left_out")
 
     firsts = {module: rows.where("is_first") for module, rows in marked.records.items()}
-    households = roll_up_households(replace(marked, records=firsts))
+    by_household = modules.grouping(HOUSEHOLD_KEY)
+    households = roll_up_households(replace(marked, records=firsts), by_household)
     return save_table(households.orderBy(*HOUSEHOLD_KEY), f"{output}/households")
 
 
-def roll_up_households(modules: Modules) -> DataFrame:
+def roll_up_households(modules: Modules, by_household: Grouping | None = None) -> DataFrame:
     """Each household's size, area, weight, children in school and adults who read.
 
     The modules are stacked and not joined, so even a huge household is summed up before its
@@ -50,16 +52,13 @@ def roll_up_households(modules: Modules) -> DataFrame:
     interviews = harmonised_literacy(modules).select(*HOUSEHOLD_KEY, "literate")
     is_child = F.col("hl6").between(*SCHOOL_AGES)
     area = of_first_member(F.when(F.col("hh6").isin(*AREAS), F.col("hh6")))
-    return (
-        stack([roster, interviews])
-        .groupBy(*HOUSEHOLD_KEY)
-        .agg(
-            F.count("is_member").alias("members"),
-            recode(area, AREAS).alias("area"),
-            of_first_member(usable_weight("hhweight")).alias("weight"),
-            F.count_if(is_child).alias("children"),
-            F.count_if(is_child & (F.col("in_school") == YES)).alias("children_in_school"),
-            F.count("literate").alias("tested"),
-            F.count_if("literate").alias("readers"),
-        )
+    return (by_household or modules.grouping(HOUSEHOLD_KEY)).aggregate(
+        stack([roster, interviews]),
+        F.count("is_member").alias("members"),
+        recode(area, AREAS).alias("area"),
+        of_first_member(usable_weight("hhweight")).alias("weight"),
+        F.count_if(is_child).alias("children"),
+        F.count_if(is_child & (F.col("in_school") == YES)).alias("children_in_school"),
+        F.count("literate").alias("tested"),
+        F.count_if("literate").alias("readers"),
     )
