@@ -158,11 +158,12 @@ def literacy_trends(rates: DataFrame, country_codes: DataFrame, sex: str = "fema
 def literacy_by_level(modules: Modules) -> DataFrame:
     """Tested literacy by the school level in the first roster row of the respondent's key.
 
-    Roster and respondents meet in one aggregation by key, which needs no join.
+    Roster and respondents meet in one aggregation by key, which needs no join. Levels stay codes
+    until they are summed up per file.
     """
-    roster = modules.answers("hl", ["level"], where=has_whole_key()).select(
-        *PERSON_KEY, "level", F.col("record_id").alias("roster_id")
-    )
+    coded = ["file_id", "round_no", "level"]
+    roster = modules.raw_answers("hl", ["level"]).where(has_whole_key())
+    roster = roster.select(*PERSON_KEY, *coded, F.col("record_id").alias("roster_id"))
     respondents = harmonised_literacy(modules).dropna(subset=["literate", "weight"])
 
     def totals_of(module: str) -> Column:
@@ -170,20 +171,22 @@ def literacy_by_level(modules: Modules) -> DataFrame:
         counted = F.count_if(among).alias("respondents")
         return F.struct(F.lit(module).alias("module"), counted, *_weighted_totals(among))
 
-    levels = (
-        stack([roster, respondents])
-        .groupBy(*PERSON_KEY)
-        .agg(
-            F.count("roster_id").alias("roster_rows"),
-            F.min_by("level", "roster_id").alias("level"),
-            F.array(*map(totals_of, _SEXES)).alias("totals"),
-        )
-        .where(F.col("roster_rows") > 0)
-        .select("survey", "level", F.inline("totals"))
+    people = modules.grouping().aggregate(
+        stack([roster, respondents]),
+        F.count("roster_id").alias("roster_rows"),
+        *[F.min_by(name, "roster_id").alias(name) for name in coded],
+        F.array(*map(totals_of, _SEXES)).alias("totals"),
+    )
+    sums = [F.sum(name).alias(name) for name in ("respondents", "weight_sum", "literate_sum")]
+    cells = (
+        people.where(F.col("roster_rows") > 0)
+        .select("survey", *coded, F.inline("totals"))
         .where(F.col("respondents") > 0)
-        .groupBy("survey", "module", "level")
-        .agg(*[F.sum(name).alias(name) for name in ("respondents", "weight_sum", "literate_sum")])
+        .groupBy("survey", "module", *coded)
+        .agg(*sums)
     )
+    labelled = modules.read_answers(cells, "hl", ["level"])
+    levels = labelled.groupBy("survey", "module", "level").agg(*sums)
     all_levels = F.sum("weight_sum").over(Window.partitionBy("survey", "module"))
     return levels.select(
         "survey",
