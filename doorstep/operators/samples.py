@@ -74,11 +74,11 @@ def rake_weights(modules: Modules, passes: int = RAKING_PASSES) -> DataFrame:
             _fit_margin(fitted, "area")
         ),
     )
+    people = modules.grouping(of=("hl", "wm")).aggregate(
+        stack([eligible, _interviews(modules)]), F.bool_or("done").alias("done"), *per_person
+    )
     return (
-        stack([eligible, _interviews(modules)])
-        .groupBy(*PERSON_KEY)
-        .agg(F.bool_or("done").alias("done"), *per_person)
-        .groupBy("survey")
+        people.groupBy("survey")
         .agg(F.array(cells).alias("cells"))
         .select("survey", F.inline(raked))
         .where(F.col("respondents") > 0)
