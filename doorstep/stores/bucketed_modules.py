@@ -1,13 +1,14 @@
 """The module tables, stored so that joining them on the person key needs no shuffle.
 
     <batch>/hl, mn, wm                records of ordinary keys, bucketed and sorted by `person`
-    <batch>/keys                      each of those keys once, bucketed alike
+    <batch>/keys                      each key once, bucketed alike, and whether it `is_hot`
     <batch>/hot_hl, hot_mn, hot_wm    records of keys that would overload a bucket
     <batch>/variables, label_sets     the codebook, with equal label sets stored once
 
 Spark cannot use buckets for a join in which nulls match, nor go on using them after a full join.
-`person` therefore spells the whole key as one text that is never null, and every module is joined
-to `keys` from the left.
+`person` is therefore a hash of the whole key, which is never null and sorts quickly, and every
+module is joined to `keys` from the left. Different keys with the same hash count as hot, so they
+are joined on the key itself.
 """
 
 import math
@@ -16,19 +17,19 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from doorstep.operators import consistency
+from doorstep.operators.grouping import Grouping
 from doorstep.operators.joins import as_lookup, stack
 from doorstep.operators.label_sets import LabelSets
 from doorstep.operators.modules import Modules
 from doorstep.programme import MODULES, PERSON_KEY
-from doorstep.session import materialise, run_together
+from doorstep.session import run_together
 from doorstep.sources.file_tree import Folder
 from doorstep.stores.batch_tables import BatchLog
 
-KEYS_PER_BUCKET = 1_000_000
 HOT_KEY_PEOPLE = 10_000
 
 
@@ -47,25 +48,25 @@ class BucketedModules(Modules):
         A key is hot if merging would make more than `hot_key_people` rows of its records.
         """
         spark, log = modules.codebook.variables.sparkSession, BatchLog(path)
-        counts = [F.count_if(F.col("module") == m).alias(f"{m}_records") for m in MODULES]
-        keys = modules.stacked().groupBy(*PERSON_KEY).agg(*counts)
-        keys = materialise(keys.withColumn("person", _person()))
-        people = math.prod(F.greatest(F.col(f"{m}_records"), F.lit(1.0)) for m in MODULES)
-        hot_keys = as_lookup(keys.where(people > hot_key_people).select("person"))
-        cores = spark.sparkContext.defaultParallelism
-        buckets = max(math.ceil(keys.count() / KEYS_PER_BUCKET), cores)
-
-        interned = LabelSets.of(modules.codebook)
-        plain = {"variables": interned.variables, "label_sets": interned.sets}
-        bucketed = {"keys": keys.where(people <= hot_key_people)}
-        for module, records in modules.records.items():
-            records = records.withColumn("person", _person())
-            bucketed[module] = records.join(hot_keys, "person", "left_anti")
-            plain[f"hot_{module}"] = records.join(hot_keys, "person", "left_semi").drop("person")
+        owners = modules.stacked().select(_person().alias("person"), *PERSON_KEY, "module")
+        by_person = Grouping.of(owners, ["person"])
+        keys = stack(_count_records(part, hot_key_people) for part in by_person.split(owners))
+        buckets, interned = by_person.tasks, LabelSets.of(modules.codebook)
+        plain, bucketed = {"variables": interned.variables, "label_sets": interned.sets}, {}
 
         with log.committing(log.next_number(), "snapshot") as batch:
             folder = f"{path}/{batch}"
             Folder(folder).write("buckets", str(buckets).encode())
+            _write_buckets(folder, buckets, "keys", keys)
+            stored_keys = _read_buckets(spark, folder, "keys")
+            hot_keys = as_lookup(stored_keys.where("is_hot").select("person"))
+            for module, records in modules.records.items():
+                ordinary, hot = (
+                    records.withColumn("person", _person()).join(hot_keys, "person", how)
+                    for how in ("left_anti", "left_semi")
+                )
+                bucketed[module] = ordinary.repartition(buckets, "person")
+                plain[f"hot_{module}"] = hot.drop("person")
             run_together(
                 spark,
                 *(partial(_write_buckets, folder, buckets, *table) for table in bucketed.items()),
@@ -85,6 +86,9 @@ class BucketedModules(Modules):
         hot = {module: spark.read.parquet(f"{folder}/hot_{module}") for module in MODULES}
         records = {m: stack([ordinary[m].drop("person"), hot[m]]) for m in MODULES}
         keys = _read_buckets(spark, folder, "keys")
+        # Older stores hold only the ordinary keys, without that mark.
+        if "is_hot" in keys.columns:
+            keys = keys.where("NOT is_hot").drop("is_hot")
         return cls(records, codebook, keys, Modules(ordinary, codebook), Modules(hot, codebook))
 
     def join_people(self, columns: Mapping[str, Sequence[Column]]) -> DataFrame:
@@ -116,8 +120,17 @@ class BucketedModules(Modules):
 
 
 def _person() -> Column:
-    numbers = [F.coalesce(F.col(key).cast("string"), F.lit("")) for key in reversed(PERSON_KEY[1:])]
-    return F.concat_ws(" ", *numbers, "survey")
+    """Hashing skips nulls, so it is told where they are."""
+    numbers = [F.col(key).cast("long") for key in PERSON_KEY[1:]]
+    return F.xxhash64("survey", *numbers, *map(F.isnull, PERSON_KEY))
+
+
+def _count_records(owners: DataFrame, hot_key_people: int) -> DataFrame:
+    counts = [F.count_if(F.col("module") == m).alias(f"{m}_records") for m in MODULES]
+    people = math.prod(F.greatest(F.col(f"{m}_records"), F.lit(1.0)) for m in MODULES)
+    shares_hash = F.count("*").over(Window.partitionBy("person")) > 1
+    keys = owners.groupBy("person", *PERSON_KEY).agg(*counts)
+    return keys.withColumn("is_hot", (people > hot_key_people) | shares_hash)
 
 
 def _table_name(folder: str, name: str) -> str:
@@ -125,7 +138,13 @@ def _table_name(folder: str, name: str) -> str:
 
 
 def _write_buckets(folder: str, buckets: int, name: str, rows: DataFrame) -> None:
-    writer = rows.repartition(buckets, "person").write.bucketBy(buckets, "person").sortBy("person")
+    """Write rows that already lie in a task per bucket.
+
+    The writer's own sort leads with the bucket, which is equal throughout a task, and is slow
+    unless the rows come in order. Observing them keeps Spark from dropping the quick sort before.
+    """
+    in_order = rows.sortWithinPartitions("person").observe(f"{name}_rows", F.count("*"))
+    writer = in_order.write.bucketBy(buckets, "person").sortBy("person")
     writer.saveAsTable(_table_name(folder, name), "parquet", path=Folder(f"{folder}/{name}").uri)
 
 

@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 from doorstep import queries
 from doorstep.operators import grouping, joins
+from doorstep.operators.modules import Modules
+from doorstep.operators.people import STANDARD_COLUMNS, PersonMerge
 from doorstep.queries.sql import is_stated
+from doorstep.stores import bucketed_modules
+from doorstep.stores.bucketed_modules import BucketedModules
 from tests.support.compare import assert_rows, run_sql
 
 
@@ -72,3 +76,25 @@ def test_literacy_meets_levels_in_tasks_sized_by_rows(assert_sized_by_rows):
 
 def test_weights_are_summed_in_tasks_sized_by_rows(assert_sized_by_rows):
     assert_sized_by_rows("weight_raking")
+
+
+def test_keys_reach_their_buckets_in_one_shuffle(spark, awkward_dir, tmp_path, plans_run):
+    modules = Modules.read(spark, awkward_dir)
+    plans = plans_run(lambda: BucketedModules.save(modules, str(tmp_path)).keys)
+    assert "ENSURE_REQUIREMENTS" not in shuffles_by_key(plans)
+    assert plans.count("REPARTITION_BY_NUM") == 4
+
+
+def test_people_with_the_same_hash_stay_apart(spark, awkward_dir, tmp_path, monkeypatch):
+    person = bucketed_modules._person()
+    monkeypatch.setattr(bucketed_modules, "_person", lambda: F.greatest(person, F.lit(0)))
+    modules = BucketedModules.save(Modules.read(spark, awkward_dir), str(tmp_path))
+    assert not modules.keys.isEmpty() and not modules.hot.stacked().isEmpty()
+    people = PersonMerge(modules).in_parts().select(STANDARD_COLUMNS)
+    assert_rows(people, run_sql("person_table", awkward_dir))
+
+
+def test_answers_are_merged_as_one_value_per_module(spark, awkward_dir, plans_run):
+    plans = plans_run(PersonMerge(Modules.read(spark, awkward_dir)).in_parts)
+    shuffled = re.findall(r"\) Exchange\nInput.*hh1#.*", plans)
+    assert shuffled and all("_codes#" in columns and "ed3#" not in columns for columns in shuffled)
