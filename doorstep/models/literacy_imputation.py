@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 
 from doorstep.functions.text import plain_words
 from doorstep.models.holdout import is_held_out
-from doorstep.operators.joins import find_hot_keys, join_in_slices, stack
 from doorstep.operators.literacy import harmonised_literacy
 from doorstep.operators.modules import Modules, has_whole_key
-from doorstep.programme import PERSON_KEY, YES
+from doorstep.programme import YES
 from doorstep.session import materialise
 
 FEATURES = ["module", "age_band", "area", "attended", "level", "level_and_grade", "roster_level"]
@@ -28,25 +27,21 @@ def describe_respondents(modules: Modules) -> DataFrame:
     """Each respondent's `FEATURES`, `literate` and `held_out`; the roster fills in for blanks."""
     asked = ["age", "ever", "grade", "hh6"]
     own = harmonised_literacy(modules, texts=["level"], codes=["grade"])
-    roster = (
-        modules.answers("hl", ["level"], asked, where=has_whole_key())
-        .groupBy(*PERSON_KEY)
-        .agg(
-            F.min("record_id").alias("roster_id"),
-            *[F.min_by(name, "record_id").alias(f"roster_{name}") for name in ("level", *asked)],
-        )
-    )
-    hot_keys = find_hot_keys([stack(modules.records[m] for m in ("wm", "mn")), None], PERSON_KEY)
-    joined = join_in_slices({"record_id": own, "roster_id": roster}, PERSON_KEY, "left", hot_keys)
+    own = own.withColumnsRenamed({name: f"own_{name}" for name in ("age", "level", "grade")})
+    roster = modules.raw_answers("hl", ["level", *asked]).where(has_whole_key())
+    coded = ["file_id", "round_no", "level", *asked]
+    first = [F.min_by(name, "record_id").alias(name) for name in coded]
+    paired = modules.grouping().attach(own, roster, *first)
+    joined = modules.read_answers(paired, "hl", ["level"], asked)
     # Level codes differ between files, so levels enter by their wording.
-    level = plain_words(F.coalesce("level", "roster_level"))
+    level = plain_words(F.coalesce("own_level", "level"))
     features = {
-        "age_band": F.floor(F.coalesce("age", "roster_age") / 5),
-        "area": F.col("roster_hh6"),
-        "attended": F.coalesce("ever_attended", F.col("roster_ever") == YES),
+        "age_band": F.floor(F.coalesce("own_age", "age") / 5),
+        "area": F.col("hh6"),
+        "attended": F.coalesce("ever_attended", F.col("ever") == YES),
         "level": level,
-        "level_and_grade": F.concat_ws("/", level, F.coalesce("grade", "roster_grade")),
-        "roster_level": plain_words(F.col("roster_level")),
+        "level_and_grade": F.concat_ws("/", level, F.coalesce("own_grade", "grade")),
+        "roster_level": plain_words(F.col("level")),
     }
     return joined.select(
         "module",
