@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorstep.functions.totals import sum_if
-from doorstep.operators.joins import find_hot_keys, join_null_safe, stack
+from doorstep.operators.joins import find_hot_keys, stack
 from doorstep.operators.modules import Modules, has_whole_key, scatter
 from doorstep.programme import PERSON_KEY, SHARED_VARIABLES
 from doorstep.session import materialise
@@ -134,28 +134,32 @@ def shared_column_conflicts(
 ) -> DataFrame:
     """Per survey and variable held by both roster and women, how the two copies compare."""
     records = modules.on_all_cores().records
-    roster, women = (
-        modules.codebook.decode(records[module], variables)
-        .groupBy(*PERSON_KEY, *variables)
-        .agg(F.count("*").alias(side))
-        for module, side in (("hl", "roster"), ("wm", "women"))
-    )
-    interviewed = modules.records["wm"].select(*PERSON_KEY).distinct().hint("merge")
-    filled = F.isnotnull("answer")
-    per_key = (
-        stack([join_null_safe(roster, interviewed, PERSON_KEY, "left_semi"), women])
-        .unpivot([*PERSON_KEY, "roster", "women"], list(variables), "var", "answer")
-        .groupBy(*PERSON_KEY, "var", "answer")
-        .agg(*[F.zeroifnull(F.sum(side)).alias(side) for side in ("roster", "women")])
-        .groupBy(*PERSON_KEY, "var")
+    rows = stack(
+        modules.codebook.decode(records[module], variables).select(
+            *PERSON_KEY, *variables, F.lit(module == "hl").alias("on_roster")
+        )
+        for module in ("hl", "wm")
+    )
+    ordinary, *hot = modules.grouping(of=("hl", "wm")).split(rows)
+    of_key = Window.partitionBy("scatter", *PERSON_KEY)
+    is_paired = F.min("on_roster").over(of_key) != F.max("on_roster").over(of_key)
+    paired = ordinary.select("*", scatter()).withColumn("is_paired", is_paired).where("is_paired")
+    filled, on_roster = F.isnotnull("answer"), F.col("on_roster")
+    per_key = stack(
+        part.select(*PERSON_KEY, on_roster, F.posexplode(F.array(*variables)).alias("n", "answer"))
+        .groupBy(*PERSON_KEY, "n", "answer")
+        .agg(F.count_if(on_roster).alias("roster"), F.count_if(~on_roster).alias("women"))
+        .groupBy(*PERSON_KEY, "n")
         .agg(
             sum_if(filled, F.col("roster") * F.col("women")).alias("same"),
             *[sum_if(filled, side).alias(f"{side}_filled") for side in ("roster", "women")],
             *[sum_if(~filled, side).alias(f"{side}_blank") for side in ("roster", "women")],
         )
         .where("roster_filled + roster_blank > 0 AND women_filled + women_blank > 0")
+        for part in (paired, *hot)
     )
-    return per_key.groupBy("survey", F.upper("var").alias("var")).agg(
+    name = F.upper(F.get(F.lit(list(variables)), "n"))
+    return per_key.groupBy("survey", name.alias("var")).agg(
         F.sum("same").alias("agreeing"),
         F.expr("sum(roster_filled * women_filled - same) AS conflicting"),
         F.expr("sum(roster_filled * women_blank) AS roster_only"),
