@@ -8,6 +8,9 @@
 4. Seats are paired off from the best score down, so no record is used twice. A woman who is left
    over falls back on any member of interview age who is, whatever the gap.
 
+In a small household, as nearly all are, each record is a profile of its own, whose seat is its id.
+That gives the same links from a single shuffle, without numbering any seats.
+
 An ordinary household is one block. A crowded one gets the same links from one pass per pattern,
 best first. Each pass joins the free profiles on what its pattern makes equal, which divides them
 into blocks that spread over the cluster. What is left goes on.
@@ -15,15 +18,18 @@ into blocks that spread over the cluster. What is left goes on.
 Line numbers only say which training pairs are known, and never those of held-out clusters.
 """
 
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import replace
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from doorstep.functions.text import plain_words
 from doorstep.models.holdout import is_held_out
+from doorstep.operators.codebook import Codebook
+from doorstep.operators.grouping import tasks_for
 from doorstep.operators.joins import as_lookup, find_hot_keys, join_in_slices, join_null_safe, stack
 from doorstep.operators.modules import Modules
 from doorstep.operators.numbering import number_rows
@@ -34,6 +40,8 @@ from doorstep.session import materialise, materialise_wide
 PRIOR_SCORE = 0.1
 # A household with more profiles is crowded. This decides where links are made, never which.
 ORDINARY_PROFILES = 64
+# Likewise, a household with no more records is small.
+SMALL_HOUSEHOLD = 128
 
 _COMPARED = ["ever", "level", "grade"]
 _ANSWERS = ["sex", "age", *_COMPARED]
@@ -42,20 +50,79 @@ _PATTERN = ["age_gap", *_SIGNS]
 # Wider gaps in age are too rare to be told apart, and share one pattern.
 _WIDEST_GAP = 6
 _BLOCK = [*HOUSEHOLD_KEY, "block"]
+_SEATS = ["seat", "seats", "roster_seat", "roster_seats"]
+_CANDIDATE = [*_BLOCK, *_SEATS, "trains", "of_interview_age", "years_apart", *_PATTERN]
 _RUN_COUNTS = ["profile", "roster_profile", "seat", "roster_seat", "seats"]
 _SEATS_PER_RUN = 10_000
 
 
+class _Households(NamedTuple):
+    """Their `possible` and `known` training pairs, and how to `link` them given the scores."""
+
+    possible: DataFrame
+    known: DataFrame
+    link: Callable[[DataFrame, float], DataFrame]
+
+
 def link_respondents(modules: Modules, min_score: float = 0.02) -> DataFrame:
     """Give each women's record the `roster_record_id` judged to be hers and a `score`, or nulls.
 
     Links that score below `min_score` are only made as the fallback.
     """
-    modules = modules.on_all_cores()
-    women = materialise(_describe(modules, "wm", line="ln"))
-    roster = materialise(_describe(modules, "hl", line="hl7"))
-    known = materialise(_known_pairs(women, roster))
+    household = list(HOUSEHOLD_KEY)
+    records = stack(modules.records[module].select(household) for module in ("wm", "hl")).dropna()
+    large = as_lookup(records.groupBy(household).count().where(F.col("count") > SMALL_HOUSEHOLD))
+    plain = replace(modules.on_all_cores(), codebook=_in_plain_words(modules.codebook))
+    sides = _describe(plain, "wm", line="ln"), _describe(plain, "hl", line="hl7")
+
+    of_small = (side.join(large, household, "left_anti") for side in sides)
+    kinds = [_by_record(*of_small, tasks_for(records))]
+    if not large.isEmpty():
+        of_large = (materialise(side.join(large, household, "left_semi")) for side in sides)
+        kinds.append(_by_profile(*of_large))
+    possible, known = stack(kind.possible for kind in kinds), stack(kind.known for kind in kinds)
+    scores = materialise(_learn_scores(possible, known))
+    links = stack(kind.link(scores, min_score) for kind in kinds)
+    return modules.of_rounds("wm").join(links.hint("merge"), "record_id", "left").select(
+        "record_id", "survey", is_held_out().alias("held_out"), "roster_record_id", "score"
+    )
+
+
+def _by_record(women: DataFrame, roster: DataFrame, tasks: int) -> _Households:
+    """Small households. All their pairs of records are made and linked in the task they meet in."""
+    keys = ["block", *HOUSEHOLD_KEY]
+    in_order = Window.partitionBy(keys).orderBy(*map(F.asc_nulls_last, [*_ANSWERS, "record_id"]))
+    seated = {"seat": F.col("record_id"), "seats": F.lit(1), "rank": F.row_number().over(in_order)}
+    women, roster = (
+        side.withColumn("block", F.xxhash64(*HOUSEHOLD_KEY)).repartition(tasks, *keys)
+        for side in (women, roster)
+    )
+    bearers = F.count("*").over(Window.partitionBy(*keys, "line"))
+    roster = _as_roster(roster.withColumn("bearers", bearers).withColumns(seated), keys)
+    is_known = _is_training() & F.expr("line = roster_line AND roster_bearers = 1")
+    trains = F.count_if("is_known").over(Window.partitionBy(*keys, "seat"))
+    pairs = (
+        women.withColumns(seated)
+        .join(roster.hint("merge"), keys)
+        .withColumns({"is_known": is_known, "is_linkable": ~F.col("roster_sex").eqNullSafe(MALE)})
+        .where("is_known OR is_linkable")
+        .withColumn("trains", trains)
+    )
+    further = ["rank", "roster_rank", "is_known", "is_linkable"]
+    pairs = materialise(_with_pattern(pairs).select(*_CANDIDATE, *further))
+    candidates = pairs.where("is_linkable")
+
+    def link(scores: DataFrame, min_score: float) -> DataFrame:
+        runs = _pair_seats(candidates, scores, min_score)
+        return runs.selectExpr("seat AS record_id", "roster_seat AS roster_record_id", "score")
+
+    known = pairs.where("is_known").select(F.col("seat").alias("record_id"), *_PATTERN)
+    return _Households(candidates.withColumn("possible", F.col("trains")), known, link)
+
 
+def _by_profile(women: DataFrame, roster: DataFrame) -> _Households:
+    """Households of any size."""
+    known = materialise(_known_pairs(women, roster))
     linkable = stack(
         [
             women.join(known.select("record_id", F.lit(1).alias("trains")), "record_id", "left"),
@@ -80,27 +147,36 @@ def link_respondents(modules: Modules, min_score: float = 0.02) -> DataFrame:
     possible = [candidates.withColumn("possible", F.col("trains") * F.col("roster_seats"))]
     if crowded is not None:
         possible.append(_count_pairs(crowded))
-    scores = materialise(_learn_scores(stack(possible), known))
 
-    runs = [_pair_seats(candidates, scores, min_score)]
-    if crowded is not None:
-        runs += _match_in_passes(crowded, scores, min_score)
-    steps = stack(runs).repartition("seat").selectExpr("*", "explode(sequence(0, seats - 1)) AS n")
-    ids = seats.select("row_no", "record_id")
-    links = (
-        steps.selectExpr("seat + n AS seat", "roster_seat + n AS roster_seat", "score")
-        .join(ids.toDF("seat", "record_id"), "seat")
-        .join(ids.toDF("roster_seat", "roster_record_id"), "roster_seat")
-    )
-    return women.join(links, "record_id", "left").select(
-        "record_id", "survey", is_held_out().alias("held_out"), "roster_record_id", "score"
-    )
+    def link(scores: DataFrame, min_score: float) -> DataFrame:
+        runs = [_pair_seats(candidates.repartition(*_BLOCK), scores, min_score)]
+        if crowded is not None:
+            runs += _match_in_passes(crowded, scores, min_score)
+        ids = seats.select("row_no", "record_id")
+        return (
+            stack(runs)
+            .repartition("seat")
+            .selectExpr("*", "explode(sequence(0, seats - 1)) AS n")
+            .selectExpr("seat + n AS seat", "roster_seat + n AS roster_seat", "score")
+            .join(ids.toDF("seat", "record_id"), "seat")
+            .join(ids.toDF("roster_seat", "roster_record_id"), "roster_seat")
+            .select("record_id", "roster_record_id", "score")
+        )
+
+    return _Households(stack(possible), known, link)
+
+
+def _in_plain_words(codebook: Codebook) -> Codebook:
+    """Reduce each label once, and not once for every record that has it."""
+    plain = F.transform("value_labels", lambda v: v.withField("label", plain_words(v.label)))
+    return Codebook(codebook.variables.withColumn("value_labels", plain))
 
 
 def _describe(modules: Modules, module: str, line: str) -> DataFrame:
+    """The records that have a household. Labels must be in plain words; bare codes become so."""
     on_roster = module == "hl"
     codes = ["age", "ever", "grade", *(["hl4"] if on_roster else [])]
-    return modules.answers(module, ["level"], codes).select(
+    return modules.answers(module, ["level"], codes).dropna(subset=HOUSEHOLD_KEY).select(
         *HOUSEHOLD_KEY,
         F.lit(module).alias("module"),
         "record_id",
@@ -108,16 +184,19 @@ def _describe(modules: Modules, module: str, line: str) -> DataFrame:
         (F.col("hl4") if on_roster else F.lit(float(FEMALE))).alias("sex"),
         F.when(F.col("age").between(0, OLDEST_AGE), F.floor("age")).alias("age"),
         "ever",
-        plain_words(F.col("level")).alias("level"),
+        F.replace("level", F.lit("."), F.lit(" ")).alias("level"),
         "grade",
     )
 
 
+def _is_training() -> Column:
+    return F.col("age").between(*INTERVIEW_AGES) & ~is_held_out()
+
+
 def _known_pairs(women: DataFrame, roster: DataFrame) -> DataFrame:
     """The patterns of the training women and the one roster row that bears their line."""
     key = [*HOUSEHOLD_KEY, "line"]
-    is_training = F.col("age").between(*INTERVIEW_AGES) & ~is_held_out()
-    training = women.where(is_training).dropna(subset=key)
+    training = women.where(_is_training()).dropna(subset=key)
     answers = [F.max(name).alias(f"roster_{name}") for name in _ANSWERS]
     bearers = roster.groupBy(key).agg(
         F.count("*").alias("bearers"), F.max("record_id").alias("roster_id"), *answers
@@ -134,7 +213,8 @@ def _match_in_passes(free: DataFrame, scores: DataFrame, min_score: float) -> It
         best = patterns.orderBy(_best_pattern_first()).first()
         if best is None:
             return
-        runs = materialise(_pair_seats(_candidates_with(best, free), scores, min_score))
+        candidates = _candidates_with(best, free).repartition(*_BLOCK)
+        runs = materialise(_pair_seats(candidates, scores, min_score))
         yield runs
         ends = runs.select(F.explode(F.array("profile", "roster_profile")).alias("seat"), "seats")
         used = free.join(ends.groupBy("seat").agg(F.sum("seats").alias("taken")), "seat", "left")
@@ -189,16 +269,18 @@ def _count_pairs(profiles: DataFrame) -> DataFrame:
 
 def _join_sides(profiles: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each women's row beside the roster's rows of the same `keys`."""
-    names = {name: f"roster_{name}" for name in profiles.columns if name not in keys}
-    roster = profiles.where(F.col("module") == "hl").withColumnsRenamed(names)
+    roster = _as_roster(profiles.where(F.col("module") == "hl"), keys)
     women = profiles.where(F.col("module") == "wm")
     return join_null_safe(women, roster.hint("merge"), keys, "inner")
 
 
+def _as_roster(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.withColumnsRenamed({c: f"roster_{c}" for c in rows.columns if c not in keys})
+
+
 def _candidates(pairs: DataFrame, block: Column) -> DataFrame:
-    seats = ["seat", "seats", "trains", "roster_seat", "roster_seats"]
     described = _with_pattern(pairs).withColumn("block", block)
-    return described.select(*_BLOCK, *seats, "of_interview_age", "years_apart", *_PATTERN)
+    return described.selectExpr(*_CANDIDATE, "seat AS rank", "roster_seat AS roster_rank")
 
 
 def _with_pattern(pairs: DataFrame) -> DataFrame:
@@ -236,13 +318,16 @@ def _best_pattern_first() -> list[Column]:
 
 
 def _pair_seats(candidates: DataFrame, scores: DataFrame, min_score: float) -> DataFrame:
-    """Runs of `seats` from `seat` and `roster_seat` on that are linked, and their two profiles."""
-    best_first = [*_best_pattern_first(), "years_apart", "seat", "roster_seat"]
+    """Runs of `seats` from `seat` and `roster_seat` on that are linked, and their two profiles.
+
+    Each block must lie in one task. The profiles' `rank` in their household breaks the last ties.
+    """
+    best_first = [*_best_pattern_first(), "years_apart", "rank", "roster_rank"]
     return (
         _allowed(candidates, scores, min_score)
-        .repartition(*_BLOCK)
-        .sortWithinPartitions(*_BLOCK, *best_first)
-        .select(*_BLOCK, "seat", "seats", "roster_seat", "roster_seats", "score")
+        .withColumn("block", F.xxhash64(*_BLOCK))
+        .sortWithinPartitions("block", *best_first)
+        .select("block", *_SEATS, "score")
         .mapInArrow(_take_best_first, " bigint, ".join([*_RUN_COUNTS, "score double"]))
     )
 
@@ -251,14 +336,16 @@ def _take_best_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     """Walk the sorted candidates and give each as many seats as both its profiles still have."""
     counts = [(name, pa.int64()) for name in _RUN_COUNTS]
     run_type = pa.struct([*counts, ("score", pa.float64())])
-    current, taken = None, Counter()
+    current, taken, others_taken = None, {}, {}
     for batch in batches:
-        runs = []
-        for *block, seat, seats, other, others, score in zip(*batch.to_pydict().values()):
+        runs, columns = [], (column.to_numpy().tolist() for column in batch.columns)
+        for block, seat, seats, other, others, score in zip(*columns):
             if block != current:
-                current, taken = block, Counter()
-            while count := min(seats - taken[seat], others - taken[other], _SEATS_PER_RUN):
-                runs.append((seat, other, seat + taken[seat], other + taken[other], count, score))
-                taken[seat] += count
-                taken[other] += count
+                current, taken, others_taken = block, {}, {}
+            own, theirs = taken.get(seat, 0), others_taken.get(other, 0)
+            while own < seats and theirs < others:
+                count = min(seats - own, others - theirs, _SEATS_PER_RUN)
+                runs.append((seat, other, seat + own, other + theirs, count, score))
+                own = taken[seat] = own + count
+                theirs = others_taken[other] = theirs + count
         yield pa.RecordBatch.from_struct_array(pa.array(runs, run_type))
