@@ -65,7 +65,9 @@ class BucketedModules(Modules):
                     records.withColumn("person", _person()).join(hot_keys, "person", how)
                     for how in ("left_anti", "left_semi")
                 )
-                bucketed[module] = ordinary.repartition(buckets, "person")
+                # Hashes do not compress, so they are made again after the shuffle.
+                dealt = ordinary.drop("person").repartition(buckets, _person())
+                bucketed[module] = dealt.select(_person().alias("person"), "*")
                 plain[f"hot_{module}"] = hot.drop("person")
             run_together(
                 spark,
