@@ -25,11 +25,13 @@ _QUANTILE_ACCURACY = 1_000
 def women_response_rates(modules: Modules) -> DataFrame:
     """Per survey, the roster's eligible women, those with a record and those interviewed."""
     eligible = modules.answers("hl", codes=["hl4", "hl6"], where=_is_eligible() & has_whole_key())
+    people = modules.grouping(of=("hl", "wm")).aggregate(
+        stack([eligible.select(*PERSON_KEY, F.lit(True).alias("eligible")), _interviews(modules)]),
+        F.bool_or("eligible").alias("eligible"),
+        F.bool_or("done").alias("done"),
+    )
     return (
-        stack([eligible.select(*PERSON_KEY, F.lit(True).alias("eligible")), _interviews(modules)])
-        .groupBy(*PERSON_KEY)
-        .agg(F.bool_or("eligible").alias("eligible"), F.bool_or("done").alias("done"))
-        .where("eligible")
+        people.where("eligible")
         .groupBy("survey")
         .agg(
             F.count("*").alias("eligible"),
