@@ -8,7 +8,11 @@ verified (Bouros, Ge and Mamoulis, 2012).
 A family of near copies has quadratically many links, but few are needed to connect it. To find
 components, the join therefore runs twice. First each group meets only the leaders of its prefix
 shingles, which is linear. Then the full join runs, but only between sets not yet connected.
-To count links, the sets so near their family's core that any two must link are likewise left out.
+
+To count links, each set is rewritten as its difference from its family's core. Two sets that hold j
+and k of the core's c shingles share j + k - c shingles, and one more for each difference that they
+have in common. The links that j + k - c alone assures are counted by a running total, without
+pairs. Only those that hinge on a common difference are made, by the same join on the differences.
 """
 
 from collections.abc import Sequence
@@ -18,10 +22,12 @@ from pyspark.sql import functions as F
 
 from doorstep.llm.components import connected_components
 from doorstep.llm.corpus import ROW_KEY, keyed_rows, store
-from doorstep.llm.shingles import BITMAP, SET_KEY, ShingleSets
+from doorstep.llm.shingles import BITMAP, SET_KEY, ShingleSets, order_by_rarity
 from doorstep.operators.joins import find_hot_keys, join_in_slices, join_null_safe
 
 _VOTERS = 9
+# Ordering by rarity scatters the shingles of one edit among a set's other differences.
+_DIFFERENCES_RECALLED = 32
 
 
 class JaccardJoin:
@@ -34,6 +40,11 @@ class JaccardJoin:
 
     def __init__(self, docs: DataFrame, percent: int = 80, shingle_words: int = 5):
         self._percent, self._sets = percent, ShingleSets(docs, percent, shingle_words)
+        # The shingles that a set has to itself are the rarest. They fill its prefix but meet none.
+        prefix_size = F.expr(f"int(shared - ({percent} * size + 99) DIV 100 + 1)")
+        self._linkable = self._sets.linkable.withColumns(
+            {"demand": 2 * percent * F.col("size"), "prefix_size": prefix_size}
+        )
 
     def components(self, count_links: bool = False) -> DataFrame:
         """One row per input row: `doc_id`, its key, `n_shingles`, `component_id` and `is_first`.
@@ -67,77 +78,89 @@ class JaccardJoin:
 
         Each set is named by the smallest id of the documents that have it.
         """
-        links = self._all_links(_Groups(self._sets.linkable, self._percent))
+        links = self._all_links(_Groups(self._linkable))
+        names = self._sets.distinct.select("set_id", "doc_id", "size")
         for side in "ab":
-            names = self._sets.distinct.select("set_id", "doc_id").toDF(f"set_{side}", side)
-            links = links.join(names, f"set_{side}")
+            links = links.join(names.toDF(f"set_{side}", side, f"size_{side}"), f"set_{side}")
         ends = [F.least("a", "b").alias("doc_a"), F.greatest("a", "b").alias("doc_b")]
-        return links.select(*ends, "jaccard")
+        return links.select(*ends, F.expr("overlap / (size_a + size_b - overlap) AS jaccard"))
 
     def link_counts(self) -> DataFrame:
         """One row per input row: `doc_id`, and `n_links` to other rows, its copies included."""
         return self.components(count_links=True).select("doc_id", "n_links")
 
     def _count_links(self, families: DataFrame) -> DataFrame:
-        """For each `set_id`, the `n_links` of a row that has this set.
-
-        Sets of one size that differ only in shingles of their own are of a kind. They have the same
-        overlap with every other set, so one of them is joined for all. The links within a clique
-        are counted without being made.
-        """
+        """For each `set_id`, the `n_links` of a row that has this set."""
         copies = self._sets.documents.groupBy(SET_KEY).agg(F.count("*").alias("copies"))
         copies = store(self._sets.distinct.join(copies, SET_KEY).select("set_id", "copies"))
-        linkable, kind = self._sets.linkable, ["size", "shared", "kind"]
-        members = linkable.select("set_id", "size", "shared", F.xxhash64("tokens").alias("kind"))
-        members = store(members.join(copies, "set_id"))
-        totals = [F.min("set_id").alias("agent"), F.sum("copies").alias("rows")]
-        kinds = store(members.groupBy(kind).agg(*totals))
-
-        agents = linkable.join(kinds.select(F.col("agent").alias("set_id")), "set_id", "left_semi")
-        cliques = store(self._cliques(agents, families).join(kinds, F.expr("set_id = agent")))
-        links = self._all_links(_Groups(agents, self._percent, cliques.select("set_id", "part")))
-        both_ways = links.selectExpr("stack(2, set_a, set_b, set_b, set_a) AS (own, agent)")
-        sizes = cliques.groupBy("part").agg(F.sum("rows").alias("in_clique"))
-        near = join_null_safe(cliques, sizes, ["part"], "inner")
-        far = both_ways.join(kinds, "agent").select("own", "rows")
-        reached = far.union(near.selectExpr("agent", "in_clique - rows")).groupBy("own").sum("rows")
-        kinds = kinds.join(store(reached.toDF("agent", "reached")), "agent", "left")
-
-        is_clique = self._suffices(F.col("shared"), 2 * F.col("size"))
-        within = F.when(is_clique, F.col("rows") - F.col("copies")).otherwise(0)
-        others = join_null_safe(members, kinds, kind, "inner").select(
-            "set_id", (within + F.zeroifnull("reached")).alias("others")
+        sets = store(self._differences(families).join(copies, "set_id"))
+        to_copies = copies.selectExpr("set_id", "copies - 1 AS links")
+        links = to_copies.union(_count_assured(sets)).union(self._count_borderline(sets))
+        return links.groupBy("set_id").agg(F.sum("links").alias("n_links"))
+
+    def _differences(self, families: DataFrame) -> DataFrame:
+        """Each set that has a link, as the shingles `added` to its family's core and `lacking`.
+
+        Its `demand` is lowered by its half of the overlap that the core assures, and so is what
+        common differences still have to meet.
+        """
+        sets = self._linkable.join(families, "set_id")
+        sets = join_null_safe(sets, _cores(sets).hint("merge"), ["component"], "inner")
+        sets = sets.withColumns(
+            {"added": F.array_except("tokens", "core"), "lacking": F.array_except("core", "tokens")}
+        )
+        added, lacking = F.size("added"), F.size("lacking")
+        assured = F.col("shared") - added - lacking
+        demand = F.col("demand") - (100 + self._percent) * assured
+        # If the added shingles fill a prefix, no link can do without one of them.
+        prefix = F.when(added >= F.col("prefix_size"), F.col("prefix_size"))
+        return sets.select(
+            "set_id",
+            "component",
+            "added",
+            "lacking",
+            demand.alias("demand"),
+            prefix.otherwise(added + lacking).alias("prefix_size"),
         )
-        n_links = (F.col("copies") - 1 + F.zeroifnull("others")).alias("n_links")
-        return copies.join(others, "set_id", "left").select("set_id", n_links)
 
-    def _cliques(self, sets: DataFrame, families: DataFrame) -> DataFrame:
-        """Each `set_id` that surely links with all the others of its `part`.
+    def _count_borderline(self, sets: DataFrame) -> DataFrame:
+        """Per `set_id`, the `links` that hold only thanks to common differences from the core.
 
-        Two sets that hold j and k of any c shingles share at least j + k - c. So a set is in its
-        family's clique if it holds enough of the family's core to bring its own half of a link.
-        The core is what most of a few members hold; a poor one costs time, but never a link.
+        Sets of one demand that differ only in differences of their own are of a kind. They link
+        with the same other sets, so one of them is joined for all.
         """
-        sets = sets.select("set_id", "size", "tokens").join(families, "set_id")
-        at_random = Window.partitionBy("component").orderBy(F.xxhash64("set_id"))
-        voters = sets.withColumn("turn", F.row_number().over(at_random)).where(f"turn <= {_VOTERS}")
-        votes = voters.groupBy("component").agg(F.collect_list("tokens").alias("votes"))
-        votes = votes.where(F.size("votes") == _VOTERS)
-        held = votes.select("component", F.explode(F.flatten("votes")).alias("token"))
-        agreed = held.groupBy("component", "token").count().where(f"2 * count > {_VOTERS}")
-        cores = agreed.groupBy("component").agg(F.collect_list("token").alias("core"))
-
-        assured = 2 * F.size(F.array_intersect("tokens", "core")).cast("long") - F.size("core")
-        compared = join_null_safe(sets, cores.hint("merge"), ["component"], "inner")
-        near = compared.where(self._suffices(assured, 2 * F.col("size")))
-        return near.selectExpr("set_id", "component AS part")
+        listed = sets.select("*", F.posexplode(F.concat("added", "lacking")).alias("n", "token"))
+        listed = listed.withColumns(
+            {"shingle": F.xxhash64("component", "token"), "lacks": F.col("n") >= F.size("added")}
+        )
+        members = order_by_rarity(listed.drop("added", "lacking", "n", "token"), "lacks")
+        members = store(members.withColumn("kind", F.xxhash64("demand", "tokens")))
+        kinds = members.groupBy("component", "kind", "demand", "shared", "tokens", *BITMAP).agg(
+            F.min("set_id").alias("set_id"),
+            F.min("prefix_size").alias("prefix_size"),
+            F.sum("copies").alias("rows"),
+        )
+        kinds = store(kinds)
+
+        cliques = kinds.where("demand <= 0").selectExpr("set_id", "component AS part")
+        groups = _Groups(kinds, cliques, recalled=_DIFFERENCES_RECALLED)
+        links = self._all_links(groups, among="a.demand + b.demand > 0")
+        both_ways = links.selectExpr("stack(2, set_a, set_b, set_b, set_a) AS (own, set_id)")
+        reached = both_ways.join(kinds, "set_id").groupBy("own").sum("rows")
+        kinds = kinds.join(store(reached.toDF("set_id", "reached")), "set_id", "left")
+
+        kind, demand = ["component", "kind"], F.col("demand")
+        is_clique = (demand > 0) & self._suffices(F.col("shared"), 2 * demand)
+        within = F.when(is_clique, F.col("rows") - F.col("copies")).otherwise(0)
+        members = join_null_safe(members, kinds.select(*kind, "rows", "reached"), kind, "inner")
+        return members.select("set_id", (within + F.zeroifnull("reached")).alias("links"))
 
     def _connect(self) -> DataFrame:
         """A `component` label for each `set_id` that has a link."""
-        linkable = self._sets.linkable
-        seeds = self._leader_links(_Groups(linkable, self._percent)).select("set_a", "set_b")
+        linkable = self._linkable
+        seeds = self._leader_links(_Groups(linkable)).select("set_a", "set_b")
         parts = store(connected_components(seeds).toDF("set_id", "part"))
-        bridges = self._all_links(_Groups(linkable, self._percent, parts))
+        bridges = self._all_links(_Groups(linkable, parts))
         merged = connected_components(bridges.select("node_a", "node_b"))
         nodes = linkable.select("set_id").join(parts, "set_id", "left")
         nodes = nodes.withColumn("node", F.coalesce("part", "set_id")).join(merged, "node", "left")
@@ -146,7 +169,7 @@ class JaccardJoin:
     def _leader_links(self, groups: "_Groups") -> DataFrame:
         """Links to two leaders per shingle: the set that has it earliest, and one at random."""
         posting = F.col("posting")
-        earliest = F.struct(-posting["remaining"] / posting["size"], posting["leader"])
+        earliest = F.struct(-F.try_divide("posting.remaining", "posting.demand"), posting["leader"])
         choices = [F.min_by(posting, earliest), F.min_by(posting, F.xxhash64(posting["leader"]))]
         leaders = groups.postings.groupBy("token").agg(F.array(choices).alias("b"))
         leaders = leaders.withColumn("b", F.explode(F.array_distinct("b")))
@@ -154,30 +177,33 @@ class JaccardJoin:
         led = met.where(self._may_link()).select("a.group", F.col("b.leader")).distinct()
         pairs = groups.members.join(led, "group").where("set_id != leader")
         ends = [F.least("set_id", "leader"), F.greatest("set_id", "leader")]
-        return self._verify(pairs.select(ends).toDF("set_a", "set_b").distinct())
+        return self._verify(groups.with_sets(pairs.select(ends).toDF("set_a", "set_b").distinct()))
+
+    def _all_links(self, groups: "_Groups", among: str = "true") -> DataFrame:
+        """All links that do not lie within one part, with each end's part or own id as `node`.
 
-    def _all_links(self, groups: "_Groups") -> DataFrame:
-        """All links that do not lie within one part, with each end's part or own id as `node`."""
+        `among` is a condition on the groups `a` and `b` whose links are wanted.
+        """
         members_a, members_b = (
             groups.members.select("group", "set_id", "summary").toDF(f"group_{s}", f"set_{s}", s)
             for s in "ab"
         )
-        pairs = store(self._group_pairs(groups))
+        pairs = store(self._group_pairs(groups, among))
         halves = store(_join_hot({"group_b": pairs, "set_a": members_a}, ["group_a"]))
         expanded = _join_hot({"set_a": halves, "set_b": members_b}, ["group_b"])
         candidates = expanded.where("group_a != group_b OR set_a < set_b").where(self._may_link())
         nodes = [F.coalesce(f"{s}.part", f"set_{s}").alias(f"node_{s}") for s in "ab"]
-        return self._verify(candidates.select("set_a", "set_b", *nodes))
+        return self._verify(groups.with_sets(candidates.select("set_a", "set_b", *nodes)))
 
-    def _group_pairs(self, groups: "_Groups") -> DataFrame:
+    def _group_pairs(self, groups: "_Groups", among: str) -> DataFrame:
         """The pairs of groups that pass the filters, the one with fewer members first.
 
         The groups in a shingle's largest part are insiders there. The join key keeps insiders from
         meeting each other, so a connected family costs nothing, however large it is.
         """
         postings = store(self._contested_postings(groups))
-        # The smaller set of a pair meets a set at least as large, so its prefix can be shorter.
-        in_short_prefix = self._suffices(F.col("posting.remaining"), 2 * F.col("posting.size"))
+        # The smaller demand of a pair meets one at least as large, so its prefix can be shorter.
+        in_short_prefix = self._suffices(F.col("posting.remaining"), 2 * F.col("posting.demand"))
         smaller = postings.where(in_short_prefix).select("*", "posting.group")
         sought = F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("outsider"))))
         larger = postings.withColumn("outsider", sought).select("*", "posting.group")
@@ -188,12 +214,13 @@ class JaccardJoin:
         }
         met = _join_hot(sides, keys).where(
             F.expr(
-                """(a.size, a.group) <= (b.size, b.group)
+                """(a.demand, a.group) <= (b.demand, b.group)
                 AND (a.group != b.group OR a.members > 1)
-                AND (a.part = b.part) IS NOT TRUE
-                AND (a.previous = b.previous) IS NOT TRUE"""
+                AND (a.part = b.part) IS NOT TRUE"""
             )
+            & F.expr(among)
             & self._may_link()
+            & ~F.arrays_overlap("a.previous", "b.previous")
         )
         pair = F.array("a.group", "b.group")
         ordered = F.when(F.col("a.members") <= F.col("b.members"), pair).otherwise(F.reverse(pair))
@@ -203,24 +230,27 @@ class JaccardJoin:
         """The postings that could still give a new link, marked `outsider` or not.
 
         Most cannot: their shingle lies within one part, or too little of them remains to link even
-        with its smallest set.
+        with its set of the smallest demand.
         """
         parts = groups.postings.groupBy("token", "posting.part").agg(
-            F.sum("posting.members").alias("sets"), F.min("posting.size").alias("smallest")
+            F.sum("posting.members").alias("sets"), F.min("posting.demand").alias("smallest")
         )
         tokens = parts.groupBy("token").agg(
             F.expr("sum(if(part IS NULL, sets, 1)) AS rivals"),
             F.expr("max(struct(sets, part)) FILTER (WHERE part IS NOT NULL) AS largest"),
             F.min("smallest").alias("smallest"),
         )
-        in_reach = self._suffices(F.col("posting.remaining"), F.expr("posting.size + smallest"))
+        in_reach = self._suffices(F.col("posting.remaining"), F.expr("posting.demand + smallest"))
         outsider = F.expr("(posting.part = largest.part) IS NOT TRUE AS outsider")
         contested = join_null_safe(groups.postings, tokens.where("rivals > 1"), ["token"], "inner")
         return contested.where(in_reach).select("token", outsider, "posting")
 
-    def _suffices(self, overlap: Column, sizes: Column) -> Column:
-        """Whether `overlap` shingles link two sets that have `sizes` shingles together."""
-        return (100 + self._percent) * overlap >= self._percent * sizes
+    def _suffices(self, overlap: Column, demands: Column) -> Column:
+        """Whether `overlap` tokens link two sets that have these `demands` together.
+
+        A whole set's `demand` is `percent` times its size, doubled so that halves stay integers.
+        """
+        return 2 * (100 + self._percent) * overlap >= demands
 
     def _may_link(self) -> Column:
         """Bound the overlap of the summaries `a` and `b`, of groups or of single sets.
@@ -235,17 +265,13 @@ class JaccardJoin:
         )
         by_bitmap = F.expr(f"(a.shared + b.shared - ({differing})) DIV 2")
         overlap = F.least("a.remaining", "b.remaining", by_bitmap)
-        return self._suffices(overlap, F.col("a.size") + F.col("b.size"))
+        return self._suffices(overlap, F.col("a.demand") + F.col("b.demand"))
 
     def _verify(self, pairs: DataFrame) -> DataFrame:
-        """The pairs of `set_a` and `set_b` that link, with their `jaccard` similarity."""
-        measured, sets = pairs, self._sets.linkable.select("set_id", "size", "tokens")
-        for s in "ab":
-            measured = measured.join(sets.toDF(f"set_{s}", f"size_{s}", f"tokens_{s}"), f"set_{s}")
+        """Those pairs from `_Groups.with_sets` that link, with their `overlap`."""
         overlap = F.size(F.array_intersect("tokens_a", "tokens_b")).cast("long")
-        sizes = F.col("size_a") + F.col("size_b")
-        jaccard = (overlap / (sizes - overlap)).alias("jaccard")
-        return measured.where(self._suffices(overlap, sizes)).select(*pairs.columns, jaccard)
+        links = pairs.where(self._suffices(overlap, F.col("demand_a") + F.col("demand_b")))
+        return links.withColumn("overlap", overlap).drop("tokens_a", "tokens_b")
 
 
 def drop_near_copies(docs: DataFrame, percent: int = 80, shingle_words: int = 5) -> DataFrame:
@@ -256,24 +282,24 @@ def drop_near_copies(docs: DataFrame, percent: int = 80, shingle_words: int = 5)
 
 
 class _Groups:
-    """Sets collapsed by size and prefix, and by their connected `part` where `parts` gives one.
+    """Sets collapsed by demand and prefix, and by their connected `part` where `parts` gives one.
 
     `members` has each set's `group` and a `summary` for the filters. `postings` has, for each
     shingle (`token`) in a group's prefix, the same summary of the whole group from that shingle
-    on. It names the `previous` shingle: two groups that share that one have met there already.
+    on. It lists the `previous` shingles, up to `recalled` of them: two groups that share one of
+    those have met there already.
     """
 
-    def __init__(self, sets: DataFrame, percent: int, parts: DataFrame | None = None):
+    def __init__(self, sets: DataFrame, parts: DataFrame | None = None, recalled: int = 1):
+        self._sets = sets.select("set_id", "demand", "tokens")
         if parts is None:
             sets = sets.withColumn("part", F.lit(None).cast("long"))
         else:
             sets = sets.join(parts, "set_id", "left")
-        # The shingles that a set has to itself are the rarest. They fill its prefix but meet none.
-        length = F.expr(f"int(shared - ({percent} * size + 99) DIV 100 + 1)")
-        sets = sets.withColumn("prefix", F.slice("tokens", 1, length))
-        sets = sets.withColumn("group", F.xxhash64("size", "prefix", "part"))
+        sets = sets.withColumn("prefix", F.slice("tokens", 1, F.col("prefix_size")))
+        sets = sets.withColumn("group", F.xxhash64("demand", "shared", "prefix", "part"))
 
-        common = ["size", "shared", "part"]
+        common = ["demand", "shared", "part"]
         bounds = [(f"all_{bits}", F.bit_and, bits) for bits in BITMAP]
         bounds += [(f"any_{bits}", F.bit_or, bits) for bits in BITMAP]
         own_bits = [F.col(bits).alias(name) for name, _, bits in bounds]
@@ -285,14 +311,51 @@ class _Groups:
             F.min("set_id").alias("leader"),
             *(combine(bits).alias(name) for name, combine, bits in bounds),
         )
+        back = F.least("position", F.lit(recalled))
         posting = F.struct(
             *groups.drop("prefix").columns,
             (F.col("shared") - F.col("position")).alias("remaining"),
-            F.get("prefix", F.col("position") - 1).alias("previous"),
+            F.slice("prefix", F.col("position") - back + 1, back).alias("previous"),
         )
         listed = groups.select("*", F.posexplode("prefix").alias("position", "token"))
         self.postings = listed.select("token", posting.alias("posting"))
 
+    def with_sets(self, pairs: DataFrame) -> DataFrame:
+        """Pairs of `set_a` and `set_b`, with the `demand` and the `tokens` of either."""
+        for s in "ab":
+            ends = self._sets.toDF(f"set_{s}", f"demand_{s}", f"tokens_{s}")
+            pairs = pairs.join(ends, f"set_{s}")
+        return pairs
+
+
+def _cores(sets: DataFrame) -> DataFrame:
+    """The `core` of each `component` of several sets: what most of a few of its members hold.
+
+    A poor core, even an empty one, costs time but never a link.
+    """
+    at_random = Window.partitionBy("component").orderBy(F.xxhash64("set_id"))
+    voters = sets.withColumn("turn", F.row_number().over(at_random)).where(f"turn <= {_VOTERS}")
+    votes = voters.groupBy("component").agg(F.collect_list("tokens").alias("votes"))
+    votes = votes.withColumn("voters", F.size("votes")).where("voters > 1")
+    held = votes.select("component", "voters", F.explode(F.flatten("votes")).alias("token"))
+    tallies = held.groupBy("component", "voters", "token").count()
+    core = F.expr("collect_list(token) FILTER (WHERE 2 * count > voters) AS core")
+    return tallies.groupBy("component").agg(core)
+
+
+def _count_assured(sets: DataFrame) -> DataFrame:
+    """Per `set_id`, the `links` to other sets whose demand and its own add up to nothing or less.
+
+    The running total passes over a family's distinct demands, not over its members.
+    """
+    level = ["component", "demand"]
+    levels = sets.groupBy(level).agg(F.sum("copies").alias("rows"))
+    marks = levels.selectExpr(*level, "stack(2, demand, rows, -demand, 0L) AS (point, offered)")
+    total = F.sum("offered").over(Window.partitionBy("component").orderBy("point"))
+    totals = marks.withColumn("total", total).where("offered = 0").select(*level, "total")
+    links = F.expr("total - if(demand <= 0, copies, 0) AS links")
+    return join_null_safe(sets, totals, level, "inner").select("set_id", links)
+
 
 def _join_hot(tables: dict[str, DataFrame], keys: Sequence[str]) -> DataFrame:
     """An inner join in which a key with many rows on both sides is worked off by many tasks."""

@@ -38,7 +38,9 @@ class ShingleSets:
         chosen = store(self._sieve(texts).select("set_id", "first.*"))
         holders = texts.dropDuplicates(ROW_KEY).join(chosen.hint("merge"), ROW_KEY)
         sets = self._shingled(holders.select("set_id", "text"), share=1)
-        self.linkable = store(self._order_by_rarity(store(sets.drop(*SET_KEY))))
+        sets = store(sets.drop(*SET_KEY))
+        members = sets.select("set_id", "size", F.explode("shingles").alias("shingle"))
+        self.linkable = store(order_by_rarity(members).where(self._is_enough(F.col("shared"))))
 
     def _is_enough(self, shared: Column) -> Column:
         return 100 * shared >= self._percent * F.col("size")
@@ -59,23 +61,6 @@ class ShingleSets:
         counted = counted.withColumn("own", F.zeroifnull(F.when(trusted, F.col("own"))))
         return counted.where(self._is_enough(F.col("size") - F.col("own")))
 
-    def _order_by_rarity(self, sets: DataFrame) -> DataFrame:
-        members = sets.select("set_id", "size", F.explode("shingles").alias("shingle"))
-        shared = members.groupBy("shingle").count().where("count > 1")
-        bit = F.expr("shiftleft(1L, int(shingle & 63))")
-        word = F.pmod(F.shiftright("shingle", 6), F.lit(len(BITMAP)))
-        bitmap = [
-            F.bit_xor(F.when(word == n, bit).otherwise(0)).alias(name)
-            for n, name in enumerate(BITMAP)
-        ]
-        tokens = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
-        return (
-            join_null_safe(members, shared.hint("merge"), ["shingle"], "inner")
-            .groupBy("set_id", "size")
-            .agg(F.count("*").alias("shared"), tokens.alias("tokens"), *bitmap)
-            .where(self._is_enough(F.col("shared")))
-        )
-
     def _shingled(self, texts: DataFrame, share: float) -> DataFrame:
         """Replace `text` by `SET_KEY`, `size`, and the `shingles` in that `share` of all hashes."""
         width = self._width
@@ -99,6 +84,26 @@ class ShingleSets:
         return texts.mapInArrow(shingle, ", ".join([*carried, found]))
 
 
+def order_by_rarity(members: DataFrame, *first_by: str) -> DataFrame:
+    """Gather rows of one `shingle` each into sets, leaving out the shingles that only one set has.
+
+    A set gets the number of its `shared` shingles, their parity `BITMAP`, and the shingles as
+    `tokens`, ordered by `first_by` and then from rare to common. All other columns name the set.
+    """
+    shared = members.groupBy("shingle").count().where("count > 1")
+    bit = F.expr("shiftleft(1L, int(shingle & 63))")
+    word = F.pmod(F.shiftright("shingle", 6), F.lit(len(BITMAP)))
+    bitmap = [
+        F.bit_xor(F.when(word == n, bit).otherwise(0)).alias(name) for n, name in enumerate(BITMAP)
+    ]
+    tokens = F.sort_array(F.collect_list(F.struct(*first_by, "count", "shingle")))["shingle"]
+    return (
+        join_null_safe(members, shared.hint("merge"), ["shingle"], "inner")
+        .groupBy(members.drop("shingle", *first_by).columns)
+        .agg(F.count("*").alias("shared"), tokens.alias("tokens"), *bitmap)
+    )
+
+
 def _distinct_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of each text's distinct shingles end to end, and the offsets between texts."""
     words = Words(pc.ascii_lower(texts))

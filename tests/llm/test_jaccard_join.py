@@ -2,7 +2,7 @@ import random
 from collections import Counter
 from itertools import combinations
 
-from doorstep.llm import queries
+from doorstep.llm import jaccard_join, queries
 from doorstep.llm.components import connected_components
 from doorstep.llm.jaccard_join import JaccardJoin
 from tests.llm.samples import documents, edited, odd_rows, prose, words_of
@@ -96,6 +96,41 @@ def test_links_near_the_core_of_a_family_are_counted_without_being_verified(spar
     assert verified[-1].count() <= 20 * len(rows) < sum(links for _, links in expected) / 10
 
 
+def test_links_of_light_with_heavy_edits_are_counted_without_pairs(spark, monkeypatch):
+    draw, family, met = random.Random(8), prose("family", 400), []
+    edits = [2] * 200 + [6] * 60
+    rows = list(enumerate(edited(family, draw.sample(range(5, 395, 5), n), "x") for n in edits))
+    join_hot = jaccard_join._join_hot
+
+    def watched(tables, keys):
+        met.append(join_hot(tables, keys))
+        return met[-1]
+
+    monkeypatch.setattr(jaccard_join, "_join_hot", watched)
+    expected = [(row[0], row[3]) for row in plain_report(rows)]
+    join = JaccardJoin(documents(spark, rows))
+    assert_rows(join.link_counts(), expected)
+    assert min(links for _, links in expected) >= 200
+    paired = met[-1].selectExpr("explode(array(set_a, set_b)) AS set_id")
+    lightly_edited = join._sets.distinct.where("doc_id < 200")
+    assert paired.join(lightly_edited, "set_id").count() == 0
+
+
+def test_links_are_counted_at_the_threshold_and_far_from_any_core(spark):
+    draw, texts = random.Random(9), []
+    for name, shift in [("a", 0), ("a", 5), ("b", 0)]:
+        words = [f"{name}{n}" for n in range(shift, shift + 30)]
+        for _ in range(120):
+            added = [f"extra{n}" for n in draw.sample(range(12), draw.randint(0, 4))]
+            texts.append(" ".join(draw.sample(words, draw.randint(24, 30)) + added))
+    texts += [" ".join(f"chain{n}" for n in range(start, start + 30)) for start in range(300)]
+    texts += [" ".join(f"cut{n}" for n in range(end)) for end in range(1, 80)]
+    rows = list(enumerate(texts + draw.choices(texts, k=60)))
+    found = JaccardJoin(documents(spark, rows), shingle_words=1).components(count_links=True)
+    report = found.select("doc_id", "n_shingles", "component_id", "n_links")
+    assert_rows(report, plain_report(rows, width=1))
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     edges = [(n, n + 1) for n in range(40)] + [(900, n) for n in range(500, 800)] + [(99, 99)]
     expected = [(n, 0) for n in range(41)] + [(n, 500) for n in (*range(500, 800), 900)]
